@@ -1,0 +1,41 @@
+"""Safe spelling of names and values inside Spark SQL expressions."""
+
+from collections.abc import Iterable
+from datetime import date, datetime
+from decimal import Decimal
+
+
+def quote(name: str) -> str:
+    """A column, table or schema name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote_all(names: Iterable[str]) -> list[str]:
+    return [quote(name) for name in names]
+
+
+def name_list(names: Iterable[str]) -> str:
+    """Quoted names separated by commas."""
+    return ", ".join(quote_all(names))
+
+
+def literal(value: str | int | float | Decimal | date | datetime | None) -> str:
+    """A constant of the matching Spark type; datetimes carry no zone."""
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            # "$" is escaped because Spark substitutes ${...} in SQL text.
+            escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+            return f"'{escaped}'"
+        case datetime():
+            return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
+        case date():
+            return f"DATE'{value.isoformat()}'"
+        case Decimal():
+            return f"{value:f}BD"
+        case float():
+            return f"{value!r}D"
+        case int():
+            return str(value)
+    raise TypeError(f"No SQL literal for {type(value).__name__}")
