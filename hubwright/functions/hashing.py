@@ -1,5 +1,7 @@
 """Business key normalization and the vault's hash keys."""
 
+from collections.abc import Collection
+
 from hubwright.functions.syntax import literal
 
 # The hash format: what separates the parts, and what stands for a null part.
@@ -41,3 +43,9 @@ def hash_key(*values: str) -> str:
 def identity_key(context: str, business_key: str) -> str:
     """The hash key of an id within one system, so equal ids of two systems stay apart."""
     return hash_key(literal(context), business_key)
+
+
+def is_identity_of(column: str, ids: Collection[str | None], contexts: Collection[str]) -> str:
+    """A filter for the hash keys that the ids have in any of the contexts; it reaches the scan."""
+    wanted = [identity_key(context, literal(value)) for value in ids for context in contexts]
+    return f"{column} IN ({', '.join(wanted)})" if wanted else "false"

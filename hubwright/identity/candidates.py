@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from hubwright.functions import text
 from hubwright.functions.syntax import literal
-from hubwright.identity.profiles import is_real_identity
+from hubwright.identity.profiles import is_not_hash_of
 from hubwright.operators.grouping import aggregate
 
 # Each rule's detail and the confidence that a match on it gives.
@@ -19,7 +19,7 @@ PAIR = ("customer_hk_left", "customer_hk_right")
 
 def standardized(details: DataFrame) -> DataFrame:
     """The real identities of `profiles.current_details`, with comparable contact details."""
-    return details.where(is_real_identity("customer_hk")).selectExpr(
+    return details.where(is_not_hash_of("customer_hk", None, "")).selectExpr(
         "* EXCEPT (load_datetime, cpf, email, phone)",
         f"{text.standard_cpf('cpf')} AS cpf",
         f"{text.standard_email('email')} AS email",

@@ -57,7 +57,8 @@ STANDARD_DETAILS = rf"""
     FROM (SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS p,
                  regexp_replace(cpf, '[^0-9]', '', 'g') AS c,
                  regexp_replace(lower(regexp_replace(email, '[\s\v]', '', 'g')), '@+', '@', 'g') AS e
-          FROM ({CURRENT_DETAILS}) SEMI JOIN ({HUB_CUSTOMER}) USING (customer_hk))"""
+          FROM ({CURRENT_DETAILS})
+          WHERE customer_hk NOT IN ({hashed("context", "NULL")}, {hashed("context", "''")}))"""
 
 _HOLDINGS = f"""
     SELECT customer_hk, context, upper(detail) AS match_rule, match_value,
