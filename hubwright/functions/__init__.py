@@ -1,6 +1 @@
-"""Scalar expressions.
-
-Each function takes and returns Spark SQL expression text, for `selectExpr`, `where` or `F.expr`.
-Text reaches the JVM in one call however many columns an expression covers, and it runs as
-built-in expressions: the library has no Python UDFs.
-"""
+"""Column expressions, made of Spark's built-in functions only. They take columns or their names."""

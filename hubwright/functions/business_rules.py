@@ -3,7 +3,12 @@
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from hubwright.functions.syntax import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hubwright.functions.columns import ColumnOrName, as_column
+
+MONEY = "decimal(18,2)"
 
 # Customer groups by total spent and loyalty tiers by points, as (name, exclusive upper limit).
 CUSTOMER_GROUPS = (("Retail", 1000), ("Silver", 5000), ("Gold", 15000), ("Corporate", None))
@@ -30,67 +35,78 @@ POINTS_PER_UNIT_SPENT = 10
 POINT_VALUE = Decimal("0.01")
 OPENING_REDEEMED_SHARE = Decimal("0.4")
 
+# The names of each customer group's account managers.
+Roster = Mapping[str, Sequence[str]]
 
-def money(value: str) -> str:
+
+def money(value: ColumnOrName) -> Column:
     """Cents, with halves going away from zero."""
-    return f"CAST({value} AS DECIMAL(18,2))"
+    return as_column(value).cast(MONEY)
 
 
-def customer_group(total_spent: str) -> str:
+def customer_group(total_spent: ColumnOrName) -> Column:
     band = _band(total_spent, CUSTOMER_GROUPS)
-    return f"IF({total_spent} IS NULL, '{GROUP_WITHOUT_PURCHASES}', {band})"
+    return F.nvl2(total_spent, band, F.lit(GROUP_WITHOUT_PURCHASES))
 
 
-def payment_terms(group: str) -> str:
-    cases = " ".join(f"WHEN '{name}' THEN '{terms}'" for name, terms in PAYMENT_TERMS.items())
-    return f"CASE {group} {cases} END"
+def payment_terms(group: ColumnOrName) -> Column:
+    return _looked_up(group, PAYMENT_TERMS)
 
 
 def credit_limit(
-    total_spent: str, total_orders: str, multiplier: Decimal = CREDIT_MULTIPLIER
-) -> str:
+    total_spent: ColumnOrName, total_orders: ColumnOrName, multiplier: Decimal = CREDIT_MULTIPLIER
+) -> Column:
     """A multiple of the spending, raised for frequent buyers, within the policy's limits."""
-    base = f"greatest({MINIMUM_CREDIT}, coalesce({total_spent}, 0) * {literal(multiplier)})"
-    bonus = f"IF({total_orders} > {FREQUENT_BUYER_ORDERS}, {literal(FREQUENT_BUYER_BONUS)}, 1BD)"
-    return money(f"least({base} * {bonus}, {MAXIMUM_CREDIT})")
+    base = F.greatest(F.lit(MINIMUM_CREDIT), as_column(total_spent) * multiplier)
+    is_frequent = as_column(total_orders) > FREQUENT_BUYER_ORDERS
+    limit = F.when(is_frequent, base * FREQUENT_BUYER_BONUS).otherwise(base)
+    return money(F.least(limit, F.lit(MAXIMUM_CREDIT)))
 
 
-def average_ticket(total_spent: str, total_orders: str) -> str:
-    return money(f"IF({total_orders} > 0, {total_spent} / {total_orders}, 0)")
+def average_ticket(total_spent: ColumnOrName, total_orders: ColumnOrName) -> Column:
+    orders = as_column(total_orders)
+    return money(F.when(orders > 0, as_column(total_spent) / orders).otherwise(0))
 
 
-def manager_slot(customer: str) -> str:
+def manager_slot(customer: ColumnOrName) -> Column:
     """Which of the group's account managers serves the customer; the same in every run."""
-    return f"CAST(pmod(xxhash64('manager', {customer}), {MANAGERS_PER_GROUP}) + 1 AS INT)"
+    return (F.pmod(F.xxhash64(F.lit("manager"), customer), MANAGERS_PER_GROUP) + 1).cast("int")
 
 
-def account_manager(group: str, slot: str, roster: Mapping[str, Sequence[str]]) -> str:
-    """The manager's name from a roster of names by customer group; null if it lists none."""
-    cases = " ".join(
-        f"WHEN {literal(name)} THEN array({', '.join(map(literal, managers))})"
-        for name, managers in roster.items()
-    )
-    return f"try_element_at(CASE {group} {cases} END, {slot})"
+def account_manager(group: ColumnOrName, slot: ColumnOrName, roster: Roster) -> Column:
+    """The name of the group's manager in that slot; null if the roster lists none."""
+    managers = _looked_up(group, {name: list(names) for name, names in roster.items()})
+    return F.try_element_at(managers, slot)
 
 
-def earned_points(total_spent: str) -> str:
+def earned_points(total_spent: ColumnOrName) -> Column:
     """Points for the spending, cut toward zero; none for unknown spending."""
-    return f"CAST(coalesce({total_spent}, 0) * {POINTS_PER_UNIT_SPENT} AS BIGINT)"
+    return (F.zeroifnull(total_spent) * POINTS_PER_UNIT_SPENT).cast("bigint")
 
 
-def share_of_points(points: str, share: Decimal) -> str:
-    return f"CAST({points} * {literal(share)} AS BIGINT)"
+def share_of_points(points: ColumnOrName, share: Decimal) -> Column:
+    return (as_column(points) * share).cast("bigint")
 
 
-def loyalty_tier(points: str) -> str:
+def loyalty_tier(points: ColumnOrName) -> Column:
     return _band(points, LOYALTY_TIERS)
 
 
-def wallet_balance(points: str) -> str:
-    return money(f"{points} * {literal(POINT_VALUE)}")
+def wallet_balance(points: ColumnOrName) -> Column:
+    return money(as_column(points) * POINT_VALUE)
+
 
+def at_least_zero(points: ColumnOrName) -> Column:
+    """Negative and unknown points count as none."""
+    return F.greatest(points, F.lit(0)).cast("bigint")
 
-def _band(value: str, bands: Sequence[tuple[str, int | None]]) -> str:
+
+def _band(value: ColumnOrName, bands: Sequence[tuple[str, int | None]]) -> Column:
     *limited, (top, _) = bands
-    cases = " ".join(f"WHEN {value} < {limit} THEN '{name}'" for name, limit in limited)
-    return f"CASE {cases} ELSE '{top}' END"
+    number = as_column(value)
+    return F.coalesce(*(F.when(number < limit, name) for name, limit in limited), F.lit(top))
+
+
+def _looked_up(key: ColumnOrName, table: Mapping) -> Column:
+    entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
+    return F.try_element_at(entries, key)

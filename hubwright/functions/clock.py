@@ -1,10 +1,25 @@
 """Stored times carry no zone and mean UTC, whatever the session's time zone is."""
 
+from datetime import date, datetime
 
-def as_utc(instant: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hubwright.functions.columns import ColumnOrName
+
+EPOCH = datetime(1970, 1, 1)
+
+
+def utc_time(moment: datetime | date) -> Column:
+    """A constant TIMESTAMP_NTZ. `F.lit` would read the moment in the machine's time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def as_utc(instant: ColumnOrName) -> Column:
     """A TIMESTAMP as the TIMESTAMP_NTZ that a UTC clock showed at that instant."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), utc_time(EPOCH))
 
 
-# One value for all rows of a query.
-UTC_NOW = as_utc("current_timestamp()")
+def utc_now() -> Column:
+    """The time at which the query starts, the same in all rows."""
+    return as_utc(F.current_timestamp())

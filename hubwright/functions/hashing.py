@@ -2,7 +2,10 @@
 
 from collections.abc import Collection
 
-from hubwright.functions.syntax import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hubwright.functions.columns import ColumnOrName, as_column
 
 # The hash format: what separates the parts, and what stands for a null part.
 # Stored keys depend on both.
@@ -10,42 +13,43 @@ DELIMITER = "||"
 NULL_TOKEN = "^^"
 
 
-def normalized(value: str) -> str:
+def normalized(value: ColumnOrName) -> Column:
     """The value as text, without outer spaces, in upper case."""
-    return f"upper(trim(CAST({value} AS STRING)))"
+    return F.upper(_trimmed(value))
 
 
-def is_filled(value: str) -> str:
+def is_filled(value: ColumnOrName) -> Column:
     """A filter that keeps values which are neither null, empty nor only spaces."""
-    return f"trim(CAST({value} AS STRING)) <> ''"
+    return _trimmed(value) != ""
 
 
-def hash_input(*values: str) -> str:
-    """The text that `hash_key` digests."""
-    parts = [f"coalesce({normalized(value)}, '{NULL_TOKEN}')" for value in values]
-    return f"concat_ws({', '.join([literal(DELIMITER), *parts])})"
+def hash_input(*values: ColumnOrName) -> Column:
+    """The text that `hash_key` digests. It is shorter than the hash, so it shuffles faster."""
+    return F.array_join(F.array(*map(normalized, values)), DELIMITER, NULL_TOKEN)
 
 
-def digest(text: str) -> str:
+def digest(text: ColumnOrName) -> Column:
     """Hex SHA-256 of a `hash_input`.
 
     It is never null. Saying so with `coalesce` lets Spark compare hash keys with plain equality,
     which is what bucketed tables need to be joined without a shuffle.
     """
-    return f"coalesce(sha2({text}, 256), '')"
+    return F.coalesce(F.sha2(text, 256), F.lit(""))
 
 
-def hash_key(*values: str) -> str:
+def hash_key(*values: ColumnOrName) -> Column:
     """A hash of the values that ignores their case and outer spaces."""
     return digest(hash_input(*values))
 
 
-def identity_key(context: str, business_key: str) -> str:
+def identity_key(context: str, business_key: ColumnOrName) -> Column:
     """The hash key of an id within one system, so equal ids of two systems stay apart."""
-    return hash_key(literal(context), business_key)
+    return hash_key(F.lit(context), business_key)
 
 
-def is_identity_of(column: str, ids: Collection[str | None], contexts: Collection[str]) -> str:
+def is_identity_of(
+    key: ColumnOrName, ids: Collection[str | None], contexts: Collection[str]
+) -> Column:
     """A filter for the hash keys that the ids have in any of the contexts; it reaches the scan."""
-    wanted = [identity_key(context, literal(value)) for value in ids for context in contexts]
-    return f"{column} IN ({', '.join(wanted)})" if wanted else "false"
+    wanted = [identity_key(context, F.lit(value)) for value in ids for context in contexts]
+    return as_column(key).isin(wanted)

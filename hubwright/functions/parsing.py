@@ -1,56 +1,78 @@
 """Strict readers for amounts, times and JSON held as text. Bad input gives null, not an error."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from hubwright.functions.business_rules import MONEY
+from hubwright.functions.columns import ColumnOrName, as_column, record
+
 # Money as the source systems write it: up to twelve digits and two decimals after a point.
 AMOUNT_PATTERN = r"-?[0-9]{1,12}([.][0-9]{1,2})?"
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = DATE_PATTERN + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_JSON_TOKEN = _JSON_STRING + r'|[{}\[\],]|[^"{}\[\],]++'
+_JSON_PIECE = _JSON_STRING + r'|[{}\[\],]|[^"{}\[\],]++'
 _JSON_MEMBER = rf"(?s)\A\s*({_JSON_STRING})\s*:\s*(.*\S)"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def cast_if_matching(text: str, pattern: str, data_type: str) -> str:
+def cast_if_matching(text: Column, pattern: str, data_type: DataType | str) -> Column:
     """Cast text that matches the whole pattern."""
-    return rf"CASE WHEN {text} RLIKE r'\A(?:{pattern})\z' THEN try_cast({text} AS {data_type}) END"
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
 
 
-def amount(text: str, data_type: str = "DECIMAL(18,2)") -> str:
+def amount(text: ColumnOrName, data_type: DataType | str = MONEY) -> Column:
     """An amount of money; outer spaces are allowed, commas, exponents and words are not."""
-    return cast_if_matching(f"trim({text})", AMOUNT_PATTERN, data_type)
+    return cast_if_matching(F.trim(text), AMOUNT_PATTERN, data_type)
 
 
-def exact_time(text: str) -> str:
+def exact_time(text: ColumnOrName) -> Column:
     """A valid time written exactly as yyyy-MM-dd HH:mm:ss."""
-    return cast_if_matching(f"CAST({text} AS STRING)", TIME_PATTERN, "TIMESTAMP_NTZ")
+    return cast_if_matching(as_column(text).cast("string"), TIME_PATTERN, "timestamp_ntz")
 
 
-def json_members(text: str) -> str:
+def json_members(text: ColumnOrName) -> Column:
     """The top-level members of a JSON object, as array<struct<name, value>>; else null.
 
     Strings are decoded and every other value keeps its spelling. `from_json` alone would turn
     136.50 into 136.5, so it only validates, and the members are cut out of the original text.
     """
-    fields = f"""transform(filter(cut.members, member -> member RLIKE '"'), member -> named_struct(
-        'name', {_json_value(f"regexp_extract(member, r'{_JSON_MEMBER}', 1)")},
-        'value', {_json_value(f"regexp_extract(member, r'{_JSON_MEMBER}', 2)")}))"""
-    ends_member = "cut.depth = 1 AND token IN (',', '}')"
-    return rf"""CASE WHEN from_json({text}, 'map<string,string>', {_STRICT_JSON}) IS NOT NULL THEN
-        aggregate(
-            regexp_extract_all({text}, r'{_JSON_TOKEN}', 0),
-            named_struct(
-                'depth', 0, 'outside', '', 'member', '', 'members', CAST(array() AS ARRAY<STRING>)),
-            (cut, token) -> named_struct(
-                'depth', cut.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
-                'outside', IF(cut.depth < 1, cut.outside || token, cut.outside),
-                'member', IF(cut.depth < 1 OR {ends_member}, '', cut.member || token),
-                'members', IF({ends_member}, cut.members || array(cut.member), cut.members)),
-            cut -> CASE WHEN cut.outside RLIKE r'\A\s*\{{\s*\z' THEN {fields} END)
-        END"""
-
-
-def _json_value(text: str) -> str:
-    decoded = f"get(from_json('[' || {text} || ']', 'array<string>'), 0)"
-    return f"""CASE WHEN startswith({text}, '"') THEN {decoded}
-                    WHEN {text} <> 'null' THEN {text} END"""
+    start = record(
+        depth=F.lit(0), outside=F.lit(""), member=F.lit(""), members=F.array().cast("array<string>")
+    )
+    pieces = F.regexp_extract_all(text, F.lit(_JSON_PIECE), 0)
+    is_object = F.from_json(text, "map<string,string>", STRICT_JSON).isNotNull()
+    return F.when(is_object, F.aggregate(pieces, start, _take_piece, _named_members))
+
+
+def _take_piece(cut: Column, piece: Column) -> Column:
+    """A comma or closing brace that is not nested ends a member; all else adds to it."""
+    is_outside = cut["depth"] < 1
+    ends_member = (cut["depth"] == 1) & piece.isin(",", "}")
+    outside, member, members = cut["outside"], cut["member"], cut["members"]
+    return record(
+        depth=cut["depth"] + piece.isin("{", "[").cast("int") - piece.isin("}", "]").cast("int"),
+        outside=F.when(is_outside, F.concat(outside, piece)).otherwise(outside),
+        member=F.when(is_outside | ends_member, "").otherwise(F.concat(member, piece)),
+        members=F.when(ends_member, F.array_append(members, member)).otherwise(members),
+    )
+
+
+def _named_members(cut: Column) -> Column:
+    def name_and_value(member: Column) -> Column:
+        return record(
+            name=_json_value(F.regexp_extract(member, _JSON_MEMBER, 1)),
+            value=_json_value(F.regexp_extract(member, _JSON_MEMBER, 2)),
+        )
+
+    members = F.filter(cut["members"], lambda member: member.contains('"'))
+    has_no_tail = cut["outside"].rlike(r"\A\s*\{\s*\z")
+    return F.when(has_no_tail, F.transform(members, name_and_value))
+
+
+def _json_value(text: Column) -> Column:
+    decoded = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), 0)
+    return F.when(text.startswith('"'), decoded).when(text != "null", text)

@@ -1,5 +1,10 @@
 """Repairing misread text and standardizing contact details."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hubwright.functions.columns import ColumnOrName, any_of, as_column
+
 # UTF-8 lead bytes of accented letters and typographic marks, as they look when read as Latin-1.
 MISREAD_MARKS = ("Ã", "Â", "â")
 
@@ -10,50 +15,54 @@ ACCENTED_LETTERS = "ÁÀÂÃÄÇÉÈÊËÍÌÎÏÑÓÒÔÕÖÚÙÛÜÝ"
 PLAIN_LETTERS = "AAAAACEEEEIIIINOOOOOUUUUY"
 
 
-def repaired_text(value: str) -> str:
+def repaired_text(value: ColumnOrName) -> Column:
     """Undo one layer of UTF-8 that was read as Latin-1; any other text is returned as it is."""
-    marked = " OR ".join(f"contains({value}, '{mark}')" for mark in MISREAD_MARKS)
-    is_latin1 = rf"NOT {value} RLIKE r'[^\x00-\xFF]'"
-    reread = f"try_validate_utf8(CAST(encode({value}, 'ISO-8859-1') AS STRING))"
-    return f"coalesce(CASE WHEN ({marked}) AND {is_latin1} THEN {reread} END, {value})"
+    text = as_column(value)
+    is_marked = any_of(text.contains(mark) for mark in MISREAD_MARKS)
+    is_latin1 = text.rlike(r"\A[\x00-\xFF]*+\z")
+    reread = F.try_validate_utf8(F.encode(text, "ISO-8859-1").cast("string"))
+    return F.coalesce(F.when(is_marked & is_latin1, reread), text)
 
 
-def joined_if_any(separator: str, *parts: str) -> str:
+def joined_if_any(separator: str, *parts: ColumnOrName) -> Column:
     """The non-null parts, unchanged and joined; null if all are null."""
-    listed = ", ".join(parts)
-    return f"CASE WHEN coalesce({listed}) IS NOT NULL THEN concat_ws('{separator}', {listed}) END"
+    return F.when(F.coalesce(*parts).isNotNull(), F.concat_ws(separator, *parts))
+
+
+def null_if_empty(value: ColumnOrName) -> Column:
+    return F.nullif(value, F.lit(""))
 
 
-def standard_name(*parts: str) -> str:
+def standard_name(*parts: ColumnOrName) -> Column:
     """The trimmed, non-empty parts of a name, separated by single spaces."""
-    return joined_if_any(" ", *(f"nullif(trim({part}), '')" for part in parts))
+    return joined_if_any(" ", *(null_if_empty(F.trim(part)) for part in parts))
 
 
-def digits(value: str) -> str:
-    return f"regexp_replace({value}, '[^0-9]+', '')"
+def digits(value: ColumnOrName) -> Column:
+    return F.regexp_replace(value, "[^0-9]+", "")
 
 
-def standard_phone(value: str) -> str:
+def standard_phone(value: ColumnOrName) -> Column:
     """Area code and number without a country prefix; null if digits are missing."""
     return _matching_part(digits(value), rf"[0-9]{{{PHONE_DIGITS}}}\z")
 
 
-def standard_cpf(value: str) -> str:
+def standard_cpf(value: ColumnOrName) -> Column:
     """The tax number's digits; null for a wrong length or a filler of one repeated digit."""
     return _matching_part(digits(value), rf"\A(?!([0-9])\1*+\z)[0-9]{{{CPF_DIGITS}}}\z")
 
 
-def standard_email(value: str) -> str:
+def standard_email(value: ColumnOrName) -> Column:
     """Lower case, without white space or doubled '@'; null unless that leaves an address."""
-    compact = rf"lower(regexp_replace({value}, r'\s+', ''))"
-    return _matching_part(f"regexp_replace({compact}, '@@+', '@')", r"\A[^@]++@[^@]++\z")
+    compact = F.lower(F.regexp_replace(value, r"\s+", ""))
+    return _matching_part(F.regexp_replace(compact, "@@+", "@"), r"\A[^@]++@[^@]++\z")
 
 
-def plain_letters(value: str) -> str:
+def plain_letters(value: ColumnOrName) -> Column:
     """Repaired, upper-cased words without accents, digits or punctuation."""
-    folded = f"translate(upper({repaired_text(value)}), '{ACCENTED_LETTERS}', '{PLAIN_LETTERS}')"
-    return rf"trim(regexp_replace({folded}, r'\P{{L}}+', ' '))"
+    folded = F.translate(F.upper(repaired_text(value)), ACCENTED_LETTERS, PLAIN_LETTERS)
+    return F.trim(F.regexp_replace(folded, r"\P{L}+", " "))
 
 
-def _matching_part(value: str, pattern: str) -> str:
-    return f"regexp_substr({value}, r'{pattern}')"
+def _matching_part(value: Column, pattern: str) -> Column:
+    return F.regexp_substr(value, F.lit(pattern))

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from hubwright.functions.syntax import name_list, quote, quote_all
 from hubwright.operators.skew import salt_hot_keys
 
 
@@ -22,24 +22,22 @@ def as_of_join(
     into one timeline per key, so they are never multiplied with each other. A hot key gets
     several timelines, each with all of its versions; `census` is as in `skew.lookup`.
     """
-    fact_columns = quote_all(facts.columns)
-    carried = [name for name in versions.columns if name not in on]
+    fact_columns = facts.columns
+    version = F.struct(*(name for name in versions.columns if name not in on))
     versions = versions.dropna(subset=[*on, version_time])
     facts, versions, keys = salt_hot_keys(facts, versions, on, census)
-    timeline = facts.selectExpr("*", f"{quote(fact_time)} AS _time", "true AS _is_fact")
-    timeline = timeline.unionByName(
-        versions.selectExpr(
-            *quote_all(keys),
-            f"{quote(version_time)} AS _time",
-            "false AS _is_fact",
-            f"struct({name_list(carried)}) AS _version",
-        ),
+    timeline = facts.withColumn("_time", F.col(fact_time)).unionByName(
+        versions.select(*keys, F.col(version_time).alias("_time"), version.alias("_version")),
         allowMissingColumns=True,
     )
-    in_force = f"""last(_version, true) OVER (PARTITION BY {name_list(keys)}
-                   ORDER BY _time NULLS FIRST, _is_fact ROWS UNBOUNDED PRECEDING)"""
+    is_fact = F.isnull("_version")
+    so_far = (
+        Window.partitionBy(*keys)
+        .orderBy(F.asc_nulls_first("_time"), is_fact)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     return (
-        timeline.selectExpr(*fact_columns, "_is_fact", f"{in_force} AS _in_force")
-        .where("_is_fact")
-        .selectExpr(*fact_columns, "_in_force.*")
+        timeline.withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
+        .where(is_fact)
+        .select(*fact_columns, "_in_force.*")
     )

@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hubwright.operators.grouping import aggregate
+from hubwright.functions.columns import record
 from hubwright.operators.skew import lookup
 from hubwright.sources.scratch import materialize
 
@@ -13,41 +14,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component's label is one of its nodes. Each level merges every node into the member of
     its neighbourhood that a fresh hash ranks first. That removes a constant share of the nodes
     whatever the graph looks like, so the number of levels is logarithmic even for a long chain,
-    and a finished component costs nothing in later levels.
+    and a finished component costs nothing in later levels. The first level ranks nodes by their
+    value instead, which at once finishes the components whose least node touches all others.
     """
     levels = []
     edges = materialize(edges.select("a", "b"), "edges")
     while not levels or not edges.isEmpty():
-        merged = _merge_into_neighbours(edges, seed=len(levels))
-        levels.append((merged, edges))
+        merged = materialize(_merge_into_neighbours(edges, level=len(levels)), "merged")
+        levels.append(merged)
         edges = materialize(_contract(edges, merged), "edges")
 
-    labels, _ = levels.pop()
-    for merged, level_edges in reversed(levels):
-        outcome = labels.selectExpr("node AS component", "component AS outcome")
-        # No more nodes merge into one node than it has edges.
-        degrees = level_edges.selectExpr("explode(array(a, b)) AS component")
-        labels = lookup(merged, outcome, ["component"], "left", census=degrees).selectExpr(
-            "node", "coalesce(outcome, component) AS component"
-        )
+    labels = levels.pop()
+    for merged in reversed(levels):
+        followed = lookup(merged, labels.toDF("component", "outcome"), ["component"], "left")
+        labels = followed.select("node", F.coalesce("outcome", "component").alias("component"))
     return labels
 
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = f"""least(named_struct('rank', xxhash64({seed}, a), 'node', a),
-                          named_struct('rank', xxhash64({seed}, b), 'node', b))"""
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{first_end} AS offer")
-    return aggregate(offers, ["node"], "min(offer).node AS component")
+def _merge_into_neighbours(edges: DataFrame, level: int) -> DataFrame:
+    def ranked(node: str) -> Column:
+        return record(rank=F.xxhash64(F.lit(level), node), node=node)
+
+    if level:
+        first = F.min(F.least(ranked("a"), ranked("b")))["node"]
+    else:
+        first = F.min(F.least("a", "b"))
+    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    return ends.groupBy("node").agg(first.alias("component"))
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The edges that still lead from one merged node to another."""
     moved = edges
     for end in ("a", "b"):
-        target = merged.selectExpr(f"node AS {end}", f"component AS new_{end}")
-        moved = lookup(moved, target, [end], census=edges)
+        moved = lookup(moved, merged.toDF(end, f"new_{end}"), [end], census=edges)
     return (
-        moved.where("new_a <> new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        moved.where(F.col("new_a") != F.col("new_b"))
+        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )

@@ -3,15 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from hubwright.functions.syntax import quote
+from hubwright.functions.columns import quote
 from hubwright.functions.text import repaired_text
 
 
 def repair_text_columns(rows: DataFrame) -> DataFrame:
     """Repair UTF-8 that was read as Latin-1, in every column that the schema says is text."""
-    columns = []
-    for field in rows.schema:
-        name = quote(field.name)
-        is_text = isinstance(field.dataType, StringType)
-        columns.append(f"{repaired_text(name)} AS {name}" if is_text else name)
-    return rows.selectExpr(*columns)
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    return rows.withColumns({name: repaired_text(quote(name)) for name in texts})

@@ -1,4 +1,4 @@
-"""Aggregations. Each reduces rows within its input partition first, so hot keys stay cheap."""
+"""Combining and reducing rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,28 +6,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubwright.functions.syntax import name_list, quote_all
+from hubwright.functions.columns import quote_all
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-    """Group by columns and compute measures that are given as expression text."""
-    return rows.groupBy(*map(F.expr, quote_all(keys))).agg(*map(F.expr, measures))
-
-
 def least_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by `order` and then by the other columns, nulls first.
 
-    Unlike `dropDuplicates`, this picks the same row whatever the order of the input.
+    Unlike `dropDuplicates`, this picks the same row whatever the order of the input. Every input
+    partition sends just its own least row into the shuffle, so a hot key stays cheap.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    least = aggregate(rows, keys, f"min(struct({name_list([*order, *others])})) AS _least")
-    return least.selectExpr(
+    ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    least = rows.groupBy(*quote_all(keys)).agg(F.min(F.struct(*quote_all(ranked))).alias("_least"))
+    return least.select(
         *(
-            quoted if name in keys else f"_least.{quoted} AS {quoted}"
+            quoted if name in keys else f"_least.{quoted}"
             for name, quoted in zip(rows.columns, quote_all(rows.columns))
         )
     )

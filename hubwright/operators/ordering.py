@@ -6,11 +6,9 @@ shifted by the total of the slices before it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubwright.functions.syntax import name_list, quote, quote_all
-from hubwright.operators.grouping import aggregate
 from hubwright.sources.scratch import materialize
 from hubwright.sources.tables import local_frame
 
@@ -18,16 +16,15 @@ from hubwright.sources.tables import local_frame
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add the gapless numbers start, start + 1, ... in ascending `order`."""
     sliced = _ordered_slices(rows, order)
-    extents = aggregate(sliced, ["_slice"], "min(_position)", "count(*)").collect()
+    # One row per shuffle partition.
+    extents = sliced.groupBy("_slice").agg(F.min("_position"), F.count("*")).collect()
     shifts = []
     for slice_no, first_position, size in sorted(extents):
         shifts.append((slice_no, start - first_position))
         start += size
-    # One row per shuffle partition.
     shift = F.broadcast(local_frame(rows.sparkSession, shifts, "_slice INT, _shift BIGINT"))
-    return sliced.join(shift, "_slice").selectExpr(
-        *quote_all(rows.columns), f"_position + _shift AS {quote(name)}"
-    )
+    number = F.col("_position") + F.col("_shift")
+    return sliced.join(shift, "_slice").select(*rows.columns, number.alias(name))
 
 
 def running_total(
@@ -36,26 +33,27 @@ def running_total(
     """Add the sum of `value` over each non-null key's rows, up to and including the row."""
     sliced = _ordered_slices(rows, [*keys, *order])
     part = [*keys, "_slice"]
-    before = f"""sum(_total) OVER (PARTITION BY {name_list(keys)} ORDER BY _slice
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    carried = (
-        aggregate(sliced, part, f"sum({quote(value)}) AS _total")
-        .selectExpr(*quote_all(part), f"{before} AS _carried")
-        .where("_carried IS NOT NULL")
+    earlier_slices = (
+        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    within = f"""sum(coalesce({quote(value)}, 0)) OVER (PARTITION BY {name_list(part)}
-                 ORDER BY _position ROWS UNBOUNDED PRECEDING)"""
     # Only the first key of a slice can continue an earlier one: one row per shuffle partition.
-    return sliced.join(F.broadcast(carried), part, "left").selectExpr(
-        *quote_all(rows.columns), f"coalesce(_carried, 0) + {within} AS {quote(name)}"
+    carried = (
+        sliced.groupBy(*part)
+        .agg(F.sum(value).alias("_total"))
+        .select(*part, F.sum("_total").over(earlier_slices).alias("_carried"))
+        .dropna(subset=["_carried"])
+    )
+    within_slice = (
+        Window.partitionBy(*part)
+        .orderBy("_position")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    total = F.zeroifnull("_carried") + F.sum(F.zeroifnull(value)).over(within_slice)
+    return sliced.join(F.broadcast(carried), part, "left").select(*rows.columns, total.alias(name))
 
 
 def _ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Range boundaries differ between executions, so the slices are written down once."""
-    columns = quote_all(order)
-    ranged = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    placed = ranged.selectExpr(
-        "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
-    )
-    return materialize(placed, "slices")
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(places), "slices")

@@ -7,11 +7,10 @@ join, so what is found decides how the work is laid out and never what the resul
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hubwright.functions.syntax import name_list
-from hubwright.operators.grouping import aggregate
+from hubwright.functions.columns import quote_all
 from hubwright.sources.tables import local_frame
 
 # Bounds the broadcast list of hot keys, at 16 bytes each. A key that misses a full list has
@@ -19,7 +18,11 @@ from hubwright.sources.tables import local_frame
 HOT_KEY_LIMIT = 10_000
 MAX_SALTS = 4096
 ROWS_PER_SALT = 20_000
+
+# Hot keys are looked for in a sample, and not at all in a table that is too small to have one.
 CENSUS_FRACTION = 0.01
+CENSUS_MIN_BYTES = 8 * 2**20
+
 TILE_SIDE = 500
 PAIRS_PER_TASK = 2_000_000
 MAX_TASKS = 100_000
@@ -52,85 +55,95 @@ def salt_hot_keys(
     The salt is a hash of the row, so that a retried task sends it to the same place; reduce
     exact copies of a fact beforehand.
     """
-    salts = _salts_by_key(facts if census is None else census, on)
-    if not salts:
+    sizes = _hot_key_sizes(facts if census is None else census, on)
+    if not sizes:
         return facts, dimension, list(on)
-    hot = local_frame(facts.sparkSession, salts.items(), "_key BIGINT, _salts INT")
-    facts = _with_layout(facts, on, hot, f"{_one_of('_salts', facts)} AS _salt")
-    dimension = _with_layout(dimension, on, hot, f"{_each_of('_salts')} AS _salt")
-    return facts, dimension, [*on, "_salt"]
+    salts = [(key, _parts(size, ROWS_PER_SALT)) for key, size in sizes]
+    hot = local_frame(facts.sparkSession, salts, "_key BIGINT, _salts INT")
+    return (
+        _laid_out(facts, on, hot, _salt=_one_of("_salts", facts)),
+        _laid_out(dimension, on, hot, _salt=_each_of("_salts")),
+        [*on, "_salt"],
+    )
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join for keys that can have many rows on both sides.
 
-    A hot key's pairs are cut into a grid of tiles that run as separate tasks. Adaptive execution
-    cannot do that: it weighs the input, which is tiny next to the pairs. Both inputs are read
+    A hot key's matches are cut into a grid of tiles that run as separate tasks. Adaptive execution
+    cannot do that: it weighs the input, which is tiny next to the matches. Both inputs are read
     twice, so they should be cheap or materialized.
     """
     spark = left.sparkSession
-    heavy = _heavy_pairings(left, right, on)
+    heavy = _heavy_keys(left, right, on)
     if not heavy:
         return left.join(right, list(on))
     grids = [(key, _parts(m, TILE_SIDE), _parts(n, TILE_SIDE)) for key, m, n in heavy]
     hot = local_frame(spark, grids, "_key BIGINT, _rows INT, _columns INT")
-    left = _with_layout(
-        left, on, hot, f"{_one_of('_rows', left)} AS _row", f"{_each_of('_columns')} AS _column"
-    )
-    right = _with_layout(
-        right, on, hot, f"{_each_of('_rows')} AS _row", f"{_one_of('_columns', right)} AS _column"
-    )
+    left = _laid_out(left, on, hot, _row=_one_of("_rows", left), _column=_each_of("_columns"))
+    right = _laid_out(right, on, hot, _row=_each_of("_rows"), _column=_one_of("_columns", right))
     tile = [*on, "_row", "_column"]
-    pairs = sum(m * n for _, m, n in heavy)
-    tasks = max(_shuffle_partitions(spark), min(pairs // PAIRS_PER_TASK, MAX_TASKS))
+    needed = min(sum(m * n for _, m, n in heavy) // PAIRS_PER_TASK, MAX_TASKS)
+    tasks = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile)
     return joined.drop("_row", "_column")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within the session's limit for broadcasting."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
+def _hot_key_sizes(census: DataFrame, on: Sequence[str]) -> list[Row]:
+    """The hash and the estimated rows of each key that is worth splitting."""
+    if _estimated_bytes(census) < CENSUS_MIN_BYTES:
+        return []
+    return (
+        census.sample(fraction=CENSUS_FRACTION, seed=0)
+        .groupBy(_key_hash(on))
+        .agg((F.count("*") / CENSUS_FRACTION).alias("size"))
+        .where(F.col("size") > ROWS_PER_SALT)
+        .orderBy(F.desc("size"))
+        .take(HOT_KEY_LIMIT)
+    )
 
-def _salts_by_key(census: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    if is_small(census):
-        return {}
-    drawn = census.selectExpr(_key_hash(on)).sample(fraction=CENSUS_FRACTION, seed=0)
-    sizes = aggregate(drawn, ["_key"], f"count(*) / {CENSUS_FRACTION}D AS size")
-    hot = sizes.where(f"size > {ROWS_PER_SALT}").orderBy(F.desc("size")).take(HOT_KEY_LIMIT)
-    return {key: _parts(size, ROWS_PER_SALT) for key, size in hot}
 
+def _heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[Row]:
+    """The hash and the rows on either side of each key that fills more than one tile.
 
-def _heavy_pairings(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[tuple]:
-    sides = left.selectExpr(_key_hash(on), "true AS is_left").union(
-        right.selectExpr(_key_hash(on), "false")
+    A key that is frequent on one side and absent from the other counts too: it matches nothing,
+    but its rows would still be sorted in one task.
+    """
+    sides = left.select(_key_hash(on), F.lit(True).alias("is_left")).union(
+        right.select(_key_hash(on), F.lit(False))
+    )
+    work = (F.col("m") + 1.0) * (F.col("n") + 1.0)
+    return (
+        sides.groupBy("_key")
+        .agg(F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n"))
+        .where((work > TILE_SIDE**2) | (F.greatest("m", "n") > ROWS_PER_SALT))
+        .orderBy(work.desc())
+        .take(HOT_KEY_LIMIT)
     )
-    sizes = aggregate(sides, ["_key"], "count_if(is_left) AS m", "count_if(NOT is_left) AS n")
-    heavy = sizes.where(f"double(m) * n > {TILE_SIDE**2}")
-    return heavy.orderBy(F.expr("-double(m) * n")).take(HOT_KEY_LIMIT)
 
 
-def _with_layout(rows: DataFrame, on: Sequence[str], hot: DataFrame, *added: str) -> DataFrame:
-    marked = rows.selectExpr("*", _key_hash(on)).join(F.broadcast(hot), "_key", "left")
-    return marked.selectExpr("*", *added).drop(*hot.columns)
+def _laid_out(rows: DataFrame, on: Sequence[str], hot: DataFrame, **added: Column) -> DataFrame:
+    marked = rows.select("*", _key_hash(on)).join(F.broadcast(hot), "_key", "left")
+    return marked.withColumns(added).drop(*hot.columns)
 
 
-def _key_hash(on: Sequence[str]) -> str:
-    return f"xxhash64({name_list(on)}) AS _key"
+def _key_hash(on: Sequence[str]) -> Column:
+    return F.xxhash64(*quote_all(on)).alias("_key")
 
 
-def _one_of(parts: str, rows: DataFrame) -> str:
-    return f"IF({parts} > 1, int(pmod(xxhash64({name_list(rows.columns)}), {parts})), 0)"
+def _one_of(parts: str, rows: DataFrame) -> Column:
+    part = F.pmod(F.xxhash64(*quote_all(rows.columns)), parts).cast("int")
+    return F.when(F.col(parts) > 1, part).otherwise(0)
 
 
-def _each_of(parts: str) -> str:
-    return f"explode(sequence(0, coalesce({parts}, 1) - 1))"
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
 
 
 def _parts(rows: float, rows_per_part: int) -> int:
-    return min(ceil(rows / rows_per_part), MAX_SALTS)
+    return min(max(ceil(rows / rows_per_part), 1), MAX_SALTS)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark itself plans with; it has no public accessor."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
