@@ -1,10 +1,11 @@
 """What Bronze lineage tells about the delivered files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hubwright.functions.columns import quote, quote_all, record
 from hubwright.functions.parsing import json_members
-from hubwright.functions.syntax import literal, quote, quote_all
-from hubwright.operators.grouping import aggregate, union_all
+from hubwright.operators.grouping import union_all
 from hubwright.operators.skew import lookup
 from hubwright.sources.datasets import source_columns
 from hubwright.sources.scratch import materialize
@@ -13,6 +14,8 @@ from hubwright.sources.tables import Tables
 # A file's content is compared by this many independent 64-bit sums of its rows' hashes.
 FINGERPRINT_WORDS = 3
 
+_WORDS = [f"word_{n}" for n in range(FINGERPRINT_WORDS)]
+
 
 def rescued_values(bronze: Tables) -> DataFrame:
     """One row per value that did not fit its column, with the record and file it came from.
@@ -20,50 +23,51 @@ def rescued_values(bronze: Tables) -> DataFrame:
     Rescued text that is no JSON object is listed whole, without a column name.
     """
     rescued = union_all(
-        rows.where("_rescued_data IS NOT NULL").selectExpr(
-            f"{literal(name)} AS table_name",
-            f"string({quote(rows.columns[0])}) AS business_key",
-            "_source_file AS source_file",
-            "_source_date AS source_date",
+        rows.where("_rescued_data IS NOT NULL")
+        .select(
+            F.lit(name),
+            F.col(quote(rows.columns[0])).cast("string"),
+            "_source_file",
+            "_source_date",
             "_rescued_data",
         )
+        .toDF("table_name", "business_key", "source_file", "source_date", "text")
         for name, rows in bronze.items()
     )
-    whole_text = "array(named_struct('name', string(NULL), 'value', _rescued_data))"
-    members = f"coalesce({json_members('_rescued_data')}, {whole_text})"
+    whole_text = F.array(record(name=F.lit(None).cast("string"), value="text"))
+    members = F.inline(F.coalesce(json_members("text"), whole_text))
     return (
-        rescued.selectExpr("*", f"inline({members}) AS (column_name, rescued_value)")
+        rescued.select("*", members.alias("column_name", "rescued_value"))
         .where("column_name IS DISTINCT FROM '_file_path'")
-        .drop("_rescued_data")
+        .drop("text")
     )
 
 
 def file_audit(bronze: Tables) -> DataFrame:
     """Each file's rows, lateness and rescued rows, and the earlier file it repeats, if any."""
-    rows = union_all(_hashed_rows(name, table) for name, table in bronze.items())
-    sums = ", ".join(f"sum(word_{n})" for n in range(FINGERPRINT_WORDS))
-    files = aggregate(
-        rows,
-        ["table_name", "source_file"],
-        "count(*) AS row_count",
-        "min(_source_date) AS source_date",
-        "min(_ingested_at) AS ingested_at",
-        "count_if(is_rescued) AS rescued_rows",
-        f"concat_ws(':', table_name, count(*), {sums}) AS content",
+    files = (
+        union_all(_hashed_rows(name, rows) for name, rows in bronze.items())
+        .groupBy("table_name", F.col("_source_file").alias("source_file"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("_source_date").alias("source_date"),
+            F.min("_ingested_at").alias("ingested_at"),
+            F.count("_rescued_data").alias("rescued_rows"),
+            F.concat_ws(":", "table_name", F.count("*"), *map(F.sum, _WORDS)).alias("content"),
+        )
     )
     files = materialize(files, "files")
-    originals = aggregate(
-        files, ["content"], "min(struct(ingested_at, source_file)).source_file AS original"
-    )
-    return lookup(files, originals, ["content"]).selectExpr(
+    first_file = F.min_by("source_file", F.struct("ingested_at", "source_file"))
+    originals = files.groupBy("content").agg(first_file.alias("original"))
+    return lookup(files, originals, ["content"]).select(
         "table_name",
         "source_file",
         "row_count",
         "source_date",
         "ingested_at",
-        "datediff(date(ingested_at), source_date) AS days_late",
+        F.datediff(F.to_date("ingested_at"), "source_date").alias("days_late"),
         "rescued_rows",
-        "nullif(original, source_file) AS repeat_of",
+        F.nullif("original", "source_file").alias("repeat_of"),
     )
 
 
@@ -72,15 +76,9 @@ def _hashed_rows(name: str, rows: DataFrame) -> DataFrame:
 
     Spark's hash skips nulls, so whether a value is null is hashed as well.
     """
-    values = ", ".join(f"isnull({column}), {column}" for column in quote_all(source_columns(rows)))
-    return rows.selectExpr(
-        f"{literal(name)} AS table_name",
-        "_source_file AS source_file",
-        "_source_date",
-        "_ingested_at",
-        "_rescued_data IS NOT NULL AS is_rescued",
-        *(
-            f"CAST(xxhash64({n}, {values}) AS DECIMAL(28,0)) AS word_{n}"
-            for n in range(FINGERPRINT_WORDS)
-        ),
+    values = [*map(F.col, quote_all(source_columns(rows)))]
+    content = F.struct(*map(F.isnull, values), *values)
+    words = {word: F.xxhash64(F.lit(word), content).cast("decimal(28,0)") for word in _WORDS}
+    return rows.withColumns({"table_name": F.lit(name), **words}).selectExpr(
+        "table_name", "_source_file", "_source_date", "_ingested_at", "_rescued_data", *_WORDS
     )

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubwright.functions.syntax import literal, quote
-from hubwright.operators.grouping import aggregate, union_all
+from hubwright.functions.columns import quote, quote_all, record
+from hubwright.operators.grouping import union_all
 from hubwright.sources.tables import Tables, local_frame, session_of
 
 PREVIEW_ROWS = 10
@@ -18,12 +18,15 @@ def table_shapes(tables: Tables) -> DataFrame:
     # A zero for each table, so that an empty one is listed too.
     zeros = local_frame(session_of(tables), shapes, "dataset STRING, column_count INT, n INT")
     ones = (
-        tables[name].selectExpr(f"{literal(name)} AS dataset", f"{width} AS column_count", "1 AS n")
+        tables[name].select(F.lit(name), F.lit(width), F.lit(1)).toDF(*zeros.columns)
         for name, width, _ in shapes
     )
-    return aggregate(
-        union_all([zeros, *ones]), ["dataset", "column_count"], "sum(n) AS row_count"
-    ).selectExpr("dataset", "row_count", "column_count")
+    return (
+        union_all([zeros, *ones])
+        .groupBy("dataset", "column_count")
+        .agg(F.sum("n").alias("row_count"))
+        .select("dataset", "row_count", "column_count")
+    )
 
 
 def previews(tables: Tables, size: int = PREVIEW_ROWS) -> dict[str, DataFrame]:
@@ -34,22 +37,23 @@ def previews(tables: Tables, size: int = PREVIEW_ROWS) -> dict[str, DataFrame]:
 def key_counts(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Row count, exact distinct values and nulls of the named columns of each table."""
 
-    def counts(name: str, columns: Sequence[str]) -> DataFrame:
-        entries = ", ".join(
-            f"""named_struct(
-                'column_name', {literal(column)},
-                'row_count', count(*),
-                'distinct_values', count(DISTINCT {quote(column)}),
-                'null_rows', count_if({quote(column)} IS NULL))"""
-            for column in columns
+    def counts(column: str) -> Column:
+        return record(
+            column_name=F.lit(column),
+            row_count=F.count("*"),
+            distinct_values=F.count_distinct(quote(column)),
+            null_rows=F.count_if(F.isnull(quote(column))),
         )
-        totals = tables[name].selectExpr(f"array({entries}) AS entries")
-        return totals.selectExpr(f"{literal(name)} AS dataset", "inline(entries)")
 
-    return union_all(counts(name, columns) for name, columns in keys.items())
+    return union_all(
+        tables[name]
+        .agg(F.array(*map(counts, columns)).alias("counts"))
+        .select(F.lit(name).alias("dataset"), F.inline("counts"))
+        for name, columns in keys.items()
+    )
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur in more than one row, the most repeated first."""
-    counts = aggregate(rows, key, "count(*) AS row_count")
-    return counts.where("row_count > 1").orderBy(F.desc("row_count"), *key)
+    counts = rows.groupBy(*quote_all(key)).agg(F.count("*").alias("row_count"))
+    return counts.where("row_count > 1").orderBy(F.desc("row_count"), *quote_all(key))

@@ -5,21 +5,21 @@ a customer with very many events weighs on no join. Each function returns the wh
 with `changed` telling whose record the events touched. Events of other people are ignored.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hubwright.changes.events import (
     EVENT_TYPES,
-    ORDER_AMOUNT,
-    REQUESTED_POINTS,
     each_once,
     has_type,
     last_value,
+    order_amount,
+    requested_points,
 )
 from hubwright.functions import business_rules as rules
-from hubwright.functions.syntax import quote
-from hubwright.operators.grouping import aggregate
+from hubwright.functions.columns import all_of, quote_all
 from hubwright.sources.datasets import PERSON
 
 # The CRM columns that each event type sets together, from the payload fields of those names.
@@ -32,50 +32,50 @@ CONTACT_FIELDS = {
 
 def apply_contact_changes(crm: DataFrame, events: DataFrame) -> DataFrame:
     """Set phone, e-mail and address from each type's last event that has all of its fields."""
-    measures, updates = [], {}
+    last_changes, updates = [], {}
     for event_type, fields in CONTACT_FIELDS.items():
-        values = [f"payload.{field}" for field in fields]
-        usable = " AND ".join([has_type(event_type), *(f"{v} IS NOT NULL" for v in values)])
-        measures.append(f"{last_value(f'''array({', '.join(values)})''', usable)} AS {event_type}")
-        for position, field in enumerate(fields):
-            updates[field] = f"coalesce({event_type}[{position}], {field})"
-    latest = aggregate(events.where(has_type(*CONTACT_FIELDS)), [PERSON], *measures)
+        values = [F.col(f"payload.{field}") for field in fields]
+        is_usable = has_type(event_type) & all_of(map(F.isnotnull, values))
+        last_changes.append(last_value(F.when(is_usable, F.struct(*values))).alias(event_type))
+        updates |= {field: F.coalesce(f"{event_type}.{field}", field) for field in fields}
+    latest = events.where(has_type(*CONTACT_FIELDS)).groupBy(PERSON).agg(*last_changes)
     return _update(crm, latest, updates)
 
 
 def apply_logins(accounts: DataFrame, events: DataFrame) -> DataFrame:
     """Move the last login forward and take over browser and device; adds `login_count`."""
-    logins = aggregate(
-        each_once(events, ("LOGIN",), "event_time", "payload.browser", "payload.device"),
-        [PERSON],
-        "count(*) AS logins",
-        "max(event_time) AS new_login",
-        f"{last_value('browser')} AS new_browser",
-        f"{last_value('device')} AS new_device",
+    logins = (
+        each_once(events, ["LOGIN"], "event_time", "payload.browser", "payload.device")
+        .groupBy(PERSON)
+        .agg(
+            F.count("*").alias("logins"),
+            F.max("event_time").alias("new_login"),
+            last_value("browser").alias("new_browser"),
+            last_value("device").alias("new_device"),
+        )
     )
     updates = {
-        "last_login": "greatest(last_login, new_login)",
-        "browser": "coalesce(new_browser, browser)",
-        "device": "coalesce(new_device, device)",
+        "last_login": F.greatest("last_login", "new_login"),
+        "browser": F.coalesce("new_browser", "browser"),
+        "device": F.coalesce("new_device", "device"),
     }
-    return _update(accounts, logins, updates, "coalesce(logins, 0) AS login_count")
+    return _update(accounts, logins, updates, login_count=F.zeroifnull("logins"))
 
 
 def apply_new_orders(
-    erp: DataFrame, events: DataFrame, managers: Mapping[str, Sequence[str]] | None = None
+    erp: DataFrame, events: DataFrame, managers: rules.Roster | None = None
 ) -> DataFrame:
     """Add orders to the totals and derive the buyers' terms anew; adds `new_orders`.
 
-    With `managers`, a roster of names by customer group, buyers also get their group's manager.
+    With a roster of `managers`, buyers also get an account manager of their group.
     """
-    orders = aggregate(
-        each_once(events, ("NEW_ORDER",), f"{ORDER_AMOUNT} AS amount"),
-        [PERSON],
-        "count(*) AS orders",
-        f"{rules.money('sum(amount)')} AS spent",
+    orders = (
+        each_once(events, ["NEW_ORDER"], order_amount().alias("amount"))
+        .groupBy(PERSON)
+        .agg(F.count("*").alias("orders"), rules.money(F.sum("amount")).alias("spent"))
     )
-    total_orders = "(coalesce(total_orders, 0) + orders)"
-    total_spent = rules.money("coalesce(total_spent, 0) + spent")
+    total_orders = F.zeroifnull("total_orders") + F.col("orders")
+    total_spent = rules.money(F.zeroifnull("total_spent") + F.col("spent"))
     group = rules.customer_group(total_spent)
     updates = {
         "total_orders": total_orders,
@@ -88,7 +88,7 @@ def apply_new_orders(
     if managers:
         slot = rules.manager_slot(PERSON)
         updates["account_manager"] = rules.account_manager(group, slot, managers)
-    return _update(erp, orders, updates, "coalesce(orders, 0) AS new_orders")
+    return _update(erp, orders, updates, new_orders=F.zeroifnull("orders"))
 
 
 def recompute_loyalty(members: DataFrame, erp: DataFrame, events: DataFrame) -> DataFrame:
@@ -97,15 +97,20 @@ def recompute_loyalty(members: DataFrame, erp: DataFrame, events: DataFrame) ->
     However redemptions are ordered, together they get the lesser of their sum and the points
     available, so no order is needed here. Tier and wallet follow the points earned.
     """
-    requests = each_once(events, EVENT_TYPES["loyalty_customers"], f"{REQUESTED_POINTS} AS asked")
-    earned = erp.selectExpr(PERSON, f"{rules.earned_points('total_spent')} AS earned")
-    activity = aggregate(requests, [PERSON], "sum(asked) AS asked").join(earned, PERSON, "left")
-    points = "coalesce(earned, points, 0)"
-    redeemed = "(coalesce(redeemed_points, 0) + least(asked, greatest(available_points, 0)))"
+    earned = erp.select(PERSON, rules.earned_points("total_spent").alias("earned"))
+    activity = (
+        each_once(events, EVENT_TYPES["loyalty_customers"], requested_points().alias("asked"))
+        .groupBy(PERSON)
+        .agg(F.sum("asked").alias("asked"))
+        .join(earned, PERSON, "left")
+    )
+    points = F.coalesce("earned", "points", F.lit(0))
+    granted = F.least("asked", rules.at_least_zero("available_points"))
+    redeemed = F.zeroifnull("redeemed_points") + granted
     updates = {
         "points": points,
         "redeemed_points": redeemed,
-        "available_points": f"greatest({points} - {redeemed}, 0)",
+        "available_points": rules.at_least_zero(points - redeemed),
         "tier": rules.loyalty_tier(points),
         "wallet_balance": rules.wallet_balance(points),
     }
@@ -113,15 +118,20 @@ def recompute_loyalty(members: DataFrame, erp: DataFrame, events: DataFrame) ->
 
 
 def _update(
-    state: DataFrame, per_person: DataFrame, updates: Mapping[str, str], *extra: str
+    state: DataFrame, per_person: DataFrame, updates: Mapping[str, Column], **added: Column
 ) -> DataFrame:
-    """Apply expressions over the old values and `per_person` to the people who have a row there."""
-
-    def column(name: str) -> str:
-        old = quote(name)
-        return f"IF(_touched, {updates[name]}, {old}) AS {old}" if name in updates else old
+    """Apply expressions over the old values and `per_person` to the people who have a row there.
 
-    touched = per_person.selectExpr("*", "true AS _touched")
-    return state.join(touched, PERSON, "left").selectExpr(
-        *map(column, state.columns), *extra, "_touched IS NOT NULL AS changed"
+    Updates of columns that the state does not carry are left out.
+    """
+    is_touched = F.isnotnull("_touched")
+    updated = {
+        name: F.when(is_touched, value).otherwise(F.col(name))
+        for name, value in updates.items()
+        if name in state.columns
+    }
+    return (
+        state.join(per_person.withColumn("_touched", F.lit(True)), PERSON, "left")
+        .withColumns({**updated, **added, "changed": is_touched})
+        .selectExpr(*quote_all(state.columns), *added, "changed")
     )

@@ -4,13 +4,18 @@ Rows with equal `event_id` are copies of one event. Events are ordered by `event
 `event_id`; when they were received plays no role.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hubwright.functions.syntax import literal
+from hubwright.functions.business_rules import at_least_zero
+from hubwright.functions.columns import ColumnOrName, record
 from hubwright.sources.datasets import PERSON
 
+EVENT_ORDER = ("event_time", "event_id")
+
 # The event types that touch a customer's record in each dataset.
 EVENT_TYPES = {
     "crm_customers": ("PHONE_CHANGED", "EMAIL_CHANGED", "ADDRESS_CHANGED"),
@@ -19,28 +24,40 @@ EVENT_TYPES = {
     "loyalty_customers": ("NEW_ORDER", "LOYALTY_REDEEM"),
 }
 
-ORDER_AMOUNT = "IF(event_type = 'NEW_ORDER', coalesce(payload.amount, 0), 0)"
-REQUESTED_POINTS = "bigint(IF(event_type = 'LOYALTY_REDEEM', greatest(payload.points, 0), 0))"
+
+def has_type(*types: str) -> Column:
+    return F.col("event_type").isin(*types)
+
+
+def payload_of(event_type: str, field: str) -> Column:
+    """A payload field in events of one type; null in all others."""
+    return F.when(has_type(event_type), F.col(f"payload.{field}"))
+
+
+def order_amount() -> Column:
+    """What an event adds to its customer's spending."""
+    return F.zeroifnull(payload_of("NEW_ORDER", "amount"))
 
 
-def has_type(*types: str) -> str:
-    return f"event_type IN ({', '.join(map(literal, types))})"
+def requested_points() -> Column:
+    """How many points an event asks to redeem."""
+    return at_least_zero(payload_of("LOYALTY_REDEEM", "points"))
 
 
-def each_once(events: DataFrame, types: tuple[str, ...], *columns: str) -> DataFrame:
-    """The id, the person and some more expressions of each event of the given types."""
-    return events.where(has_type(*types)).selectExpr("event_id", PERSON, *columns).distinct()
+def each_once(events: DataFrame, types: Sequence[str], *columns: ColumnOrName) -> DataFrame:
+    """The id, the person and some more columns of each event of the given types."""
+    return events.where(has_type(*types)).select("event_id", PERSON, *columns).distinct()
 
 
-def last_value(value: str, usable: str | None = None) -> str:
-    """An aggregate for the value of the last usable event; by default, the last non-null one."""
-    entry = f"struct(event_time, event_id, {value} AS value)"
-    return f"max(CASE WHEN {usable or f'{value} IS NOT NULL'} THEN {entry} END).value"
+def last_value(value: ColumnOrName) -> Column:
+    """An aggregate for the value of the last event in which it is not null."""
+    entry = record(time="event_time", id="event_id", value=value)
+    return F.max(F.when(F.isnotnull(value), entry))["value"]
 
 
 def last_receipt_date(events: DataFrame) -> date:
     """The date on which a batch of events is run."""
-    (day,) = events.selectExpr("date(max(received_at))").first()
+    (day,) = events.agg(F.to_date(F.max("received_at"))).first()
     if day is None:
         raise ValueError("There are no events to take a run date from")
     return day

@@ -1,16 +1,18 @@
 """How a loyalty balance moves, request by request and day by day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hubwright.changes.events import (
+    EVENT_ORDER,
     EVENT_TYPES,
-    ORDER_AMOUNT,
-    REQUESTED_POINTS,
     each_once,
     has_type,
+    order_amount,
+    requested_points,
 )
 from hubwright.functions import business_rules as rules
-from hubwright.operators.grouping import aggregate
+from hubwright.functions.columns import record
 from hubwright.operators.ordering import running_total
 from hubwright.operators.skew import lookup
 from hubwright.sources.datasets import PERSON
@@ -22,77 +24,81 @@ def grant_redemptions(members: DataFrame, events: DataFrame) -> DataFrame:
     The points granted so far are the points requested so far, capped at the opening balance.
     That makes a running total enough, and no member's requests have to be walked one by one.
     """
-    types = ("LOYALTY_REDEEM",)
-    requests = each_once(events, types, "event_time", f"{REQUESTED_POINTS} AS requested")
-    totals = running_total(requests, [PERSON], ["event_time", "event_id"], "requested", "so_far")
-    granted_so_far = "least(so_far, available)"
+    types = ["LOYALTY_REDEEM"]
+    requests = each_once(events, types, "event_time", requested_points().alias("requested"))
+    totals = running_total(requests, [PERSON], EVENT_ORDER, "requested", "so_far")
+    granted_so_far = F.least("so_far", "available")
+    granted_before = F.least(F.col("so_far") - F.col("requested"), "available")
     census = events.where(has_type(*types))
-    return lookup(totals, _opening_balances(members), [PERSON], census=census).selectExpr(
+    return lookup(totals, _opening_balances(members), [PERSON], census=census).select(
         "event_id",
         PERSON,
         "requested",
-        f"{granted_so_far} - least(so_far - requested, available) AS granted",
-        f"available - {granted_so_far} AS available_after",
-        f"redeemed + {granted_so_far} AS redeemed_after",
+        (granted_so_far - granted_before).alias("granted"),
+        (F.col("available") - granted_so_far).alias("available_after"),
+        (F.col("redeemed") + granted_so_far).alias("redeemed_after"),
     )
 
 
 def daily_ledger(members: DataFrame, erp: DataFrame, events: DataFrame) -> DataFrame:
     """The balance at the end of each day on which a member's orders or redemptions arrived.
 
-    A day first grants redemptions from the points available, and then its orders earn points.
     Events are summed per day beforehand, so a member's fold has one step per calendar day at most.
     """
     moves = each_once(
         events,
         EVENT_TYPES["loyalty_customers"],
-        "date(received_at) AS run_date",
-        f"{REQUESTED_POINTS} AS asked",
-        f"{ORDER_AMOUNT} AS amount",
+        F.to_date("received_at").alias("run_date"),
+        requested_points().alias("asked"),
+        order_amount().alias("spent"),
     )
-    days = aggregate(moves, [PERSON, "run_date"], "sum(asked) AS asked", "sum(amount) AS spent")
-    calendars = aggregate(
-        days, [PERSON], "sort_array(collect_list(struct(run_date, asked, spent))) AS days"
+    calendars = (
+        moves.groupBy(PERSON, "run_date")
+        .agg(F.sum("asked").alias("asked"), F.sum("spent").alias("spent"))
+        .groupBy(PERSON)
+        .agg(F.sort_array(F.collect_list(F.struct("run_date", "asked", "spent"))).alias("days"))
+    )
+    opening = record(
+        run_date=F.lit(None).cast("date"),
+        granted=F.lit(0).cast("bigint"),
+        redeemed_points="redeemed",
+        total_spent=rules.money(F.zeroifnull("total_spent")),
+        points=rules.earned_points("total_spent"),
+        available_points="available",
+    )
+    day_ends = F.aggregate(
+        "days",
+        F.array(opening),
+        lambda ends, day: F.array_append(ends, _end_of_day(F.element_at(ends, -1), day)),
     )
-    spending = erp.selectExpr(PERSON, "coalesce(total_spent, 0) AS opening_spent")
-
-    before = "element_at(ends, -1)"
-    granted = f"least({before}.available_points, today.asked)"
-    redeemed = f"({before}.redeemed_points + {granted})"
-    spent = f"({before}.total_spent + today.spent)"
-    available = f"greatest({rules.earned_points(spent)} - {redeemed}, 0)"
-    opening = _day_end("date(NULL)", "0L", "redeemed", "opening_spent", "available")
-    closing = _day_end("today.run_date", granted, redeemed, spent, available)
-    fold = f"aggregate(days, array({opening}), (ends, today) -> ends || array({closing}))"
-
-    points = rules.earned_points("total_spent")
     return (
         calendars.join(_opening_balances(members), PERSON)
-        .join(spending, PERSON)
-        .selectExpr(PERSON, f"inline({fold})")
+        .join(erp.select(PERSON, "total_spent"), PERSON)
+        .select(PERSON, F.inline(day_ends))
         .where("run_date IS NOT NULL")
-        .selectExpr(
-            PERSON,
-            "run_date",
-            "granted",
-            "redeemed_points",
-            "total_spent",
-            f"{points} AS points",
-            "available_points",
-            f"{rules.loyalty_tier(points)} AS tier",
-        )
+        .withColumn("tier", rules.loyalty_tier("points"))
     )
 
 
 def _opening_balances(members: DataFrame) -> DataFrame:
-    return members.selectExpr(
+    return members.select(
         PERSON,
-        "bigint(greatest(available_points, 0)) AS available",
-        "bigint(coalesce(redeemed_points, 0)) AS redeemed",
+        rules.at_least_zero("available_points").alias("available"),
+        F.zeroifnull("redeemed_points").cast("bigint").alias("redeemed"),
     )
 
 
-def _day_end(run_date: str, granted: str, redeemed: str, spent: str, available: str) -> str:
-    return f"""named_struct(
-        'run_date', {run_date}, 'granted', {granted}, 'redeemed_points', {redeemed},
-        'total_spent', {rules.money(spent)}, 'available_points', {available})"""
+def _end_of_day(before: Column, day: Column) -> Column:
+    """A day first grants redemptions from the points available, and then its orders earn points."""
+    granted = F.least(before["available_points"], day["asked"])
+    redeemed = before["redeemed_points"] + granted
+    spent = rules.money(before["total_spent"] + day["spent"])
+    points = rules.earned_points(spent)
+    return record(
+        run_date=day["run_date"],
+        granted=granted,
+        redeemed_points=redeemed,
+        total_spent=spent,
+        points=points,
+        available_points=rules.at_least_zero(points - redeemed),
+    )

@@ -1,8 +1,9 @@
 """Records for people who have just signed up."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hubwright.changes.events import has_type
+from hubwright.changes.events import EVENT_ORDER, has_type
 from hubwright.customers.layouts import LAYOUTS, in_layout
 from hubwright.customers.master import issued_ids
 from hubwright.customers.terms import with_erp_terms, with_opening_balance
@@ -14,17 +15,8 @@ from hubwright.sources.datasets import PERSON
 
 NEW_ID_DIGITS = 8
 
-_SIGN_UP_FIELDS = (
-    "first_name",
-    "middle_name",
-    "last_name",
-    "email",
-    "phone",
-    "street",
-    "city",
-    "state",
-)
-_EVENT_ORDER = ("event_time", "event_id")
+_NAMES = ("first_name", "middle_name", "last_name")
+_SIGN_UP_FIELDS = (*_NAMES, "email", "phone", "street", "city", "state")
 
 
 def new_customers(events: DataFrame, master: DataFrame) -> DataFrame:
@@ -32,27 +24,32 @@ def new_customers(events: DataFrame, master: DataFrame) -> DataFrame:
 
     The first sign-up counts. Numbers continue after the master's, in the order of the sign-ups.
     """
-    sign_ups = events.where(f"{has_type('NEW_CUSTOMER')} AND {PERSON} IS NOT NULL").selectExpr(
-        PERSON, *_EVENT_ORDER, *(f"payload.{field}" for field in _SIGN_UP_FIELDS)
+    sign_ups = events.where(has_type("NEW_CUSTOMER") & F.isnotnull(PERSON)).select(
+        PERSON, *EVENT_ORDER, *(f"payload.{field}" for field in _SIGN_UP_FIELDS)
     )
-    unknown = least_row(sign_ups, [PERSON], _EVENT_ORDER).join(master, PERSON, "left_anti")
-    full_name = joined_if_any(" ", "first_name", "middle_name", "last_name")
-    people = number_rows(unknown, _EVENT_ORDER, "customer_no", start=master.count() + 1).selectExpr(
-        PERSON,
-        *issued_ids("customer_no", NEW_ID_DIGITS),
-        *_SIGN_UP_FIELDS,
-        *(f"{full_name} AS {name}" for name in ("full_name", "display_name", "member_name")),
-        f"{joined_if_any(', ', 'last_name', 'first_name')} AS customer_name",
-        "email AS email_address",
-        "phone AS phone_number",
-        *(f"date(event_time) AS {name}" for name in ("created_at", "account_created", "join_date")),
-        "'ACTIVE' AS status",
-        "true AS active_member",
-        "0L AS total_orders",
-        f"{money('0')} AS total_spent",
-        f"{money('0')} AS average_ticket",
-        "0 AS wishlist_items",
-        "0 AS abandoned_carts",
+    unknown = least_row(sign_ups, [PERSON], EVENT_ORDER).join(master, PERSON, "left_anti")
+    numbered = number_rows(unknown, EVENT_ORDER, "customer_no", start=master.count() + 1)
+    full_name, sign_up_date = joined_if_any(" ", *_NAMES), F.to_date("event_time")
+    people = numbered.withColumns(
+        {
+            **issued_ids("customer_no", NEW_ID_DIGITS),
+            "full_name": full_name,
+            "display_name": full_name,
+            "member_name": full_name,
+            "customer_name": joined_if_any(", ", "last_name", "first_name"),
+            "email_address": F.col("email"),
+            "phone_number": F.col("phone"),
+            "created_at": sign_up_date,
+            "account_created": sign_up_date,
+            "join_date": sign_up_date,
+            "status": F.lit("ACTIVE"),
+            "active_member": F.lit(True),
+            "total_orders": F.lit(0).cast("bigint"),
+            "total_spent": money(F.lit(0)),
+            "average_ticket": money(F.lit(0)),
+            "wishlist_items": F.lit(0),
+            "abandoned_carts": F.lit(0),
+        }
     )
     return with_opening_balance(with_erp_terms(people))
 

@@ -1,37 +1,37 @@
 """What a batch of events gives the systems to publish."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hubwright.changes.events import EVENT_TYPES, each_once, has_type
-from hubwright.operators.grouping import aggregate, union_all
+from hubwright.functions.columns import one_row_each, record
+from hubwright.operators.grouping import union_all
 from hubwright.operators.skew import lookup
 from hubwright.sources.datasets import DATASETS, PERSON
 from hubwright.sources.tables import Tables
 
+NEW_ORDER_STATUS = "delivered"
+
 
 def changed_keys(held: Tables, events: DataFrame, new_customers: DataFrame) -> DataFrame:
     """The records to publish: 'U' for people whom events touched, 'I' for new customers.
 
     `held` has, for each customer dataset, the people it holds with their id in it.
     """
-    records = union_all(
-        rows.selectExpr(
-            f"'{name}' AS dataset", PERSON, f"{DATASETS[name].id_column} AS business_key"
-        )
+
+    def key_in(name: str) -> Column:
+        return record(dataset=F.lit(name), business_key=DATASETS[name].id_column)
+
+    effects = (record(dataset=F.lit(name), applies=has_type(*EVENT_TYPES[name])) for name in held)
+    touched = events.select(PERSON, one_row_each(effects)).where("applies").distinct()
+    updates = union_all(
+        rows.select(PERSON, one_row_each([key_in(name)]), F.lit("U").alias("operation"))
         for name, rows in held.items()
+    ).join(touched, ["dataset", PERSON], "left_semi")
+    inserts = new_customers.select(
+        PERSON, one_row_each(map(key_in, held)), F.lit("I").alias("operation")
     )
-    effects = ", ".join(f"'{name}', {has_type(*EVENT_TYPES[name])}" for name in held)
-    touched = (
-        events.selectExpr(PERSON, f"stack({len(held)}, {effects}) AS (dataset, is_touched)")
-        .where("is_touched")
-        .distinct()
-    )
-    updates = records.join(touched, ["dataset", PERSON], "left_semi")
-    new_ids = ", ".join(f"'{name}', {DATASETS[name].id_column}" for name in held)
-    inserts = new_customers.selectExpr(
-        PERSON, f"stack({len(held)}, {new_ids}) AS (dataset, business_key)", "'I' AS operation"
-    )
-    return updates.selectExpr("*", "'U' AS operation").unionByName(inserts)
+    return updates.unionByName(inserts)
 
 
 def new_orders(events: DataFrame, erp_ids: DataFrame) -> DataFrame:
@@ -39,21 +39,21 @@ def new_orders(events: DataFrame, erp_ids: DataFrame) -> DataFrame:
 
     Raises ValueError if `erp_ids` has a person twice, since that would multiply their orders.
     """
-    repeated = aggregate(erp_ids, [PERSON], "count(*) AS n").where("n > 1").take(1)
-    if repeated:
-        raise ValueError(f"The ERP holds {repeated[0].n} records for person {repeated[0][PERSON]}")
-    orders = each_once(events, ("NEW_ORDER",), "payload.order_id", "event_time")
-    ids = erp_ids.selectExpr(PERSON, "erp_customer_id")
-    census = events.where(has_type("NEW_ORDER"))
-    return lookup(orders, ids, [PERSON], "left", census).selectExpr(
+    if repeated := erp_ids.groupBy(PERSON).count().where("count > 1").first():
+        raise ValueError(f"The ERP holds {repeated['count']} records of person {repeated[PERSON]}")
+    orders = each_once(events, ["NEW_ORDER"], "payload.order_id", "event_time")
+    ids = erp_ids.select(PERSON, "erp_customer_id")
+    return lookup(orders, ids, [PERSON], "left", census=events.where(has_type("NEW_ORDER"))).select(
         "order_id",
-        "event_time AS order_purchase_timestamp",
-        "'delivered' AS order_status",
+        F.col("event_time").alias("order_purchase_timestamp"),
+        F.lit(NEW_ORDER_STATUS).alias("order_status"),
         "erp_customer_id",
     )
 
 
 def new_payments(events: DataFrame) -> DataFrame:
     """The one payment that comes with each new order."""
-    fields = ("payload.payment_id", "payload.order_id", "payload.amount AS payment_value")
-    return each_once(events, ("NEW_ORDER",), *fields).drop("event_id", PERSON)
+    fields = ("payload.payment_id", "payload.order_id", "payload.amount")
+    return each_once(events, ["NEW_ORDER"], *fields).selectExpr(
+        "payment_id", "order_id", "amount AS payment_value"
+    )

@@ -7,6 +7,7 @@ folder and return what they read back.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hubwright.changes import apply, ledger, onboarding, outputs
 from hubwright.changes.events import last_receipt_date
@@ -33,7 +34,7 @@ def apply_contact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM's contact details after phone, e-mail and address events."""
     tables = _read(spark, data_dir, "crm_customers")
     crm = apply.apply_contact_changes(_state(tables, "crm_customers"), tables["change_events"])
-    return _saved(crm, "crm_customers").selectExpr(
+    return _saved(crm, "crm_customers").select(
         PERSON, "crm_customer_id", "phone", "email", "street", "city", "state", "changed"
     )
 
@@ -42,7 +43,7 @@ def apply_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop accounts' last login, browser and device after login events."""
     tables = _read(spark, data_dir, "ecommerce_customers")
     accounts = apply.apply_logins(_state(tables, "ecommerce_customers"), tables["change_events"])
-    return _saved(accounts, "ecommerce_customers").selectExpr(
+    return _saved(accounts, "ecommerce_customers").select(
         PERSON, "ecommerce_customer_id", "last_login", "browser", "device", "login_count"
     )
 
@@ -51,7 +52,7 @@ def apply_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ERP customers' totals and terms after order events."""
     tables = _read(spark, data_dir, "erp_customers")
     erp = apply.apply_new_orders(_state(tables, "erp_customers"), tables["change_events"])
-    return _saved(erp, "erp_customers").selectExpr(
+    return _saved(erp, "erp_customers").select(
         PERSON,
         "new_orders",
         "total_orders",
@@ -76,7 +77,7 @@ def recompute_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     events = tables["change_events"]
     erp = apply.apply_new_orders(_state(tables, "erp_customers", ["total_spent"]), events)
     members = apply.recompute_loyalty(_state(tables, "loyalty_customers"), erp, events)
-    return _saved(members, "loyalty_customers").selectExpr(
+    return _saved(members, "loyalty_customers").select(
         PERSON, "points", *_BALANCE, "tier", "wallet_balance", "changed"
     )
 
@@ -96,7 +97,7 @@ def onboard_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _read(spark, data_dir)
     customers = onboarding.new_customers(tables["change_events"], tables["customer_master"])
     _new_state(spark).commit("onboarded", append=onboarding.system_records(customers))
-    return customers.selectExpr(
+    return customers.select(
         PERSON,
         "global_customer_id",
         *(DATASETS[name].id_column for name in CUSTOMER_DATASETS),
@@ -138,8 +139,8 @@ def publish_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_payment_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved payments after new ones, which have fewer columns, were appended."""
     payments, events = read_tables(spark, data_dir, ["erp_payments", "change_events"]).values()
-    old = without_lineage(payments).selectExpr("*", "false AS is_new")
-    new = outputs.new_payments(events).selectExpr("*", "true AS is_new")
+    old = without_lineage(payments).withColumn("is_new", F.lit(False))
+    new = outputs.new_payments(events).withColumn("is_new", F.lit(True))
     state = _new_state(spark)
     state.commit("initial", replace={"erp_payments": old})
     state.commit("appended", append={"erp_payments": new})

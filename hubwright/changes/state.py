@@ -3,27 +3,26 @@
 from pyspark.sql import DataFrame
 
 from hubwright.functions.hashing import is_filled, normalized
-from hubwright.functions.syntax import quote_all
 from hubwright.operators.skew import lookup
 from hubwright.sources.datasets import PERSON
+from hubwright.vault.lineage import AUDIT_COLUMNS
 from hubwright.vault.model import Satellite
-from hubwright.vault.satellites import attributes_of, current
+from hubwright.vault.satellites import current
 
 
 def customer_state(master: DataFrame, satellite: Satellite, history: DataFrame) -> DataFrame:
     """The person, the master's id for the system, and the latest version's attributes."""
+    key = satellite.hash_key
     (source,) = satellite.key_sources
-    ids = master.where(is_filled(source.column)).selectExpr(
-        PERSON, source.column, f"{source.hashed} AS {satellite.hash_key}"
-    )
-    return lookup(ids, current(history, satellite.hash_key), [satellite.hash_key]).selectExpr(
-        PERSON, source.column, *quote_all(attributes_of(satellite, history))
+    ids = master.where(is_filled(source.column)).select(
+        PERSON, source.column, source.hashed().alias(key)
     )
+    return lookup(ids, current(history, key), [key]).drop(key, *AUDIT_COLUMNS, "hashdiff")
 
 
 def held_ids(master: DataFrame, records: DataFrame, id_column: str) -> DataFrame:
     """The people whose reserved id a system really has a record for, with that id."""
-    business_key = f"{normalized(id_column)} AS business_key"
-    ids = master.where(is_filled(id_column)).selectExpr(PERSON, id_column, business_key)
-    present = records.selectExpr(business_key).distinct()
+    business_key = normalized(id_column).alias("business_key")
+    ids = master.where(is_filled(id_column)).select(PERSON, id_column, business_key)
+    present = records.select(business_key).distinct()
     return lookup(ids, present, ["business_key"], "left_semi").drop("business_key")

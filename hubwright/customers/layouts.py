@@ -36,12 +36,4 @@ LAYOUTS = {
 
 def in_layout(people: DataFrame, table: str) -> DataFrame:
     """The internal key and a table's columns, taken by name; what is not known stays null."""
-    known = set(people.columns)
-    return people.selectExpr(
-        PERSON,
-        *(
-            f"CAST({field.name if field.name in known else 'NULL'} "
-            f"AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(LAYOUTS[table])
-        ),
-    )
+    return people.to(StructType.fromDDL(f"{PERSON} STRING, {LAYOUTS[table]}"))

@@ -2,73 +2,72 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hubwright.functions.syntax import literal
+from hubwright.functions.columns import one_row_each, record
 from hubwright.operators.grouping import least_row
 from hubwright.operators.ordering import number_rows
 from hubwright.sources.datasets import DATASETS, ID_PREFIXES, PERSON
 
 INITIAL_ID_DIGITS = 7
+GLOBAL_ID_PREFIX = "CUST"
 GLOBAL_ID_DIGITS = 8
 
 # The share of all people that each system besides the CRM holds.
 MEMBERSHIP_SHARES = {"erp": 0.90, "ecommerce": 0.80, "loyalty": 0.35}
 MEMBERSHIP_SEED = 42
 
+_DRAW_OUTCOMES = 2**40
+
 
 def people(source_customers: DataFrame) -> DataFrame:
-    return source_customers.where(f"{PERSON} IS NOT NULL").selectExpr(PERSON).distinct()
+    return source_customers.where(F.isnotnull(PERSON)).select(PERSON).distinct()
 
 
 def master_records(source_customers: DataFrame) -> DataFrame:
-    """Reduce per-order customer rows to people, numbered without gaps in the order of their key."""
-    places = source_customers.where(f"{PERSON} IS NOT NULL").selectExpr(
+    """Reduce per-order customer rows to people, numbered without gaps in the order of their key.
+
+    City and state come from one row of the person, one with a city if there is any.
+    """
+    places = source_customers.where(F.isnotnull(PERSON)).selectExpr(
         PERSON, "customer_city AS city", "customer_state AS state", "isnull(customer_city) AS vague"
     )
     numbered = number_rows(least_row(places, [PERSON], ["vague"]), [PERSON], "customer_no")
-    return numbered.selectExpr(
-        PERSON, "customer_no", *issued_ids("customer_no", INITIAL_ID_DIGITS), "city", "state"
-    )
+    ids = issued_ids("customer_no", INITIAL_ID_DIGITS)
+    return numbered.withColumns(ids).select(PERSON, "customer_no", *ids, "city", "state")
+
 
+def issued_ids(number: str, digits: int) -> dict[str, Column]:
+    """The global id and each system's id of the customer with that number, by column name."""
+    text = F.col(number).cast("string")
 
-def issued_ids(number: str, digits: int) -> list[str]:
-    """Expressions for the global id and each system's id of the customer with that number."""
-    return [
-        f"{_padded_id('CUST', number, GLOBAL_ID_DIGITS)} AS global_customer_id",
-        *(
-            f"{_padded_id(prefix, number, digits)} AS {DATASETS[name].id_column}"
-            for name, prefix in ID_PREFIXES.items()
-        ),
-    ]
+    def padded(prefix: str, width: int) -> Column:
+        return F.concat(F.lit(prefix), F.lpad(text, F.greatest(F.lit(width), F.length(text)), "0"))
 
+    return {
+        "global_customer_id": padded(GLOBAL_ID_PREFIX, GLOBAL_ID_DIGITS),
+        **{DATASETS[name].id_column: padded(prefix, digits) for name, prefix in ID_PREFIXES.items()},
+    }
 
-def is_drawn(system: str, share: float, seed: int = MEMBERSHIP_SEED) -> str:
+
+def is_drawn(system: str, share: float, seed: int = MEMBERSHIP_SEED) -> Column:
     """Whether a person is in a system's sample.
 
     The draw is a hash of the person, so partitioning, row order and retries cannot change it.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"The share of {system} must be from 0 to 1, got {share}")
-    outcomes = 2**40
-    draw = f"pmod(xxhash64({seed}, {literal(system)}, {PERSON}), {outcomes})"
-    return f"{draw} < {int(share * outcomes)}"
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(system), PERSON), _DRAW_OUTCOMES)
+    return draw < int(share * _DRAW_OUTCOMES)
 
 
 def memberships(
     persons: DataFrame, shares: Mapping[str, float] = MEMBERSHIP_SHARES, seed: int = MEMBERSHIP_SEED
 ) -> DataFrame:
     """One row per system and person drawn for it."""
-    draws = ", ".join(
-        f"{literal(system)}, {is_drawn(system, share, seed)}" for system, share in shares.items()
-    )
-    return (
-        persons.selectExpr(f"stack({len(shares)}, {draws}) AS (source_system, drawn)", PERSON)
-        .where("drawn")
-        .drop("drawn")
+    draws = (
+        record(source_system=F.lit(system), drawn=is_drawn(system, share, seed))
+        for system, share in shares.items()
     )
-
-
-def _padded_id(prefix: str, number: str, digits: int) -> str:
-    text = f"string({number})"
-    return f"'{prefix}' || lpad({text}, greatest({digits}, length({text})), '0')"
+    return persons.select(one_row_each(draws), PERSON).where("drawn").drop("drawn")

@@ -1,15 +1,19 @@
 """What each person has ordered, paid and preferred."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hubwright.functions.business_rules import money
 from hubwright.functions.hashing import identity_key, is_filled, normalized
 from hubwright.functions.parsing import amount, exact_time
-from hubwright.operators.grouping import aggregate, least_row
+from hubwright.operators.grouping import least_row
 from hubwright.operators.skew import lookup
 from hubwright.sources.datasets import PERSON
+from hubwright.vault.lineage import load_time
+from hubwright.vault.model import SAT_PRODUCT
+from hubwright.vault.satellites import current
 
-_ORDER_KEY = f"{normalized('order_id')} AS order_bk"
+CATEGORY = "product_category_name"
 
 
 def order_values(payments: DataFrame) -> DataFrame:
@@ -17,40 +21,37 @@ def order_values(payments: DataFrame) -> DataFrame:
 
     A payment may be delivered many times. It counts once, with its latest readable amount.
     """
-    deliveries = payments.where(is_filled("order_id")).selectExpr(
-        _ORDER_KEY,
-        f"{normalized('payment_sequential')} AS payment_no",
-        f"{normalized('payment_id')} AS payment_bk",
-        f"{amount('payment_value')} AS amount",
-        "_ingested_at",
+    deliveries = payments.where(is_filled("order_id")).select(
+        _order_key(),
+        normalized("payment_sequential").alias("payment_no"),
+        normalized("payment_id").alias("payment_bk"),
+        amount("payment_value").alias("amount"),
+        load_time(payments).alias("delivered_at"),
     )
-    latest = aggregate(
-        deliveries,
-        ["order_bk", "payment_no", "payment_bk"],
-        "max(IF(amount IS NULL, NULL, struct(_ingested_at, amount))).amount AS amount",
-    )
-    return aggregate(
-        latest, ["order_bk"], "count(*) AS payment_count", f"{money('sum(amount)')} AS order_value"
+    readable = F.when(F.isnotnull("amount"), F.struct("delivered_at", "amount"))
+    return (
+        deliveries.groupBy("order_bk", "payment_no", "payment_bk")
+        .agg(F.max(readable)["amount"].alias("amount"))
+        .groupBy("order_bk")
+        .agg(F.count("*").alias("payment_count"), money(F.sum("amount")).alias("order_value"))
     )
 
 
 def person_orders(source_customers: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per person and order, with the span of the purchase times that its rows show."""
-    order_rows = orders.where(f"customer_id IS NOT NULL AND {is_filled('order_id')}").selectExpr(
-        "customer_id", _ORDER_KEY, f"{exact_time('order_purchase_timestamp')} AS purchased_at"
-    )
-    placed = aggregate(
-        order_rows,
-        ["customer_id", "order_bk"],
-        "min(purchased_at) AS first_purchase",
-        "max(purchased_at) AS last_purchase",
+    purchased_at = exact_time("order_purchase_timestamp")
+    order_rows = orders.where(F.isnotnull("customer_id") & is_filled("order_id")).select(
+        "customer_id",
+        _order_key(),
+        purchased_at.alias("first_purchase"),
+        purchased_at.alias("last_purchase"),
     )
-    buyers = source_customers.where(f"{PERSON} IS NOT NULL").selectExpr("customer_id", PERSON)
-    return aggregate(
-        lookup(placed, buyers.distinct(), ["customer_id"], census=order_rows),
-        [PERSON, "order_bk"],
-        "min(first_purchase) AS first_purchase",
-        "max(last_purchase) AS last_purchase",
+    placed = order_rows.groupBy("customer_id", "order_bk").agg(*_purchase_span())
+    buyers = source_customers.where(F.isnotnull(PERSON)).select("customer_id", PERSON).distinct()
+    return (
+        lookup(placed, buyers, ["customer_id"], census=order_rows)
+        .groupBy(PERSON, "order_bk")
+        .agg(*_purchase_span())
     )
 
 
@@ -66,41 +67,53 @@ def purchase_metrics(
         order_values(payments),
         ["order_bk"],
         "left",
-        census=orders.selectExpr(_ORDER_KEY),
+        census=orders.select(_order_key()),
     )
-    return aggregate(
-        valued,
-        [PERSON],
-        "count(*) AS total_orders",
-        "min(first_purchase) AS first_purchase",
-        "max(last_purchase) AS last_purchase",
-        f"{money('sum(order_value)')} AS total_spent",
-        "try_divide(double(sum(order_value)), count(order_value)) AS average_ticket",
+    spent = F.sum("order_value")
+    return valued.groupBy(PERSON).agg(
+        F.count("*").alias("total_orders"),
+        *_purchase_span(),
+        money(spent).alias("total_spent"),
+        F.try_divide(spent.cast("double"), F.count("order_value")).alias("average_ticket"),
     )
 
 
 def favorite_categories(
-    source_customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame
+    source_customers: DataFrame, orders: DataFrame, items: DataFrame, product_history: DataFrame
 ) -> DataFrame:
     """The category on most of each buyer's order lines; ties go to the first name, null last.
 
-    `products` has each product's current satellite version.
+    A line has the category that its product has now.
     """
-    lines = items.where(f"{is_filled('order_id')} AND {is_filled('product_id')}").selectExpr(
-        _ORDER_KEY, f"{identity_key('ECOMMERCE', 'product_id')} AS product_hk"
+    lines = items.where(is_filled("order_id") & is_filled("product_id")).select(
+        _order_key(), identity_key(SAT_PRODUCT.context, "product_id").alias("product_hk")
     )
-    categorized = lookup(
-        aggregate(lines, ["order_bk", "product_hk"], "count(*) AS lines"),
-        products.selectExpr("product_hk", "product_category_name AS preferred_category"),
-        ["product_hk"],
-        census=lines,
+    categories = current(product_history, "product_hk").select(
+        "product_hk", F.col(CATEGORY).alias("preferred_category")
     )
-    bought = lookup(
-        person_orders(source_customers, orders).selectExpr(PERSON, "order_bk"),
-        aggregate(categorized, ["order_bk", "preferred_category"], "sum(lines) AS lines"),
-        ["order_bk"],
-        census=orders.selectExpr(_ORDER_KEY),
+    line_count = F.sum("line_count").alias("line_count")
+    by_product = lines.groupBy("order_bk", "product_hk").agg(F.count("*").alias("line_count"))
+    by_category = (
+        lookup(by_product, categories, ["product_hk"], census=lines)
+        .groupBy("order_bk", "preferred_category")
+        .agg(line_count)
+    )
+    bought = person_orders(source_customers, orders).select(PERSON, "order_bk")
+    tallies = (
+        lookup(bought, by_category, ["order_bk"], census=orders.select(_order_key()))
+        .groupBy(PERSON, "preferred_category")
+        .agg(line_count)
+        .withColumn("place", F.struct(-F.col("line_count"), F.isnull("preferred_category")))
     )
-    tallies = aggregate(bought, [PERSON, "preferred_category"], "sum(lines) AS line_count")
-    ranked = tallies.selectExpr("*", "struct(-line_count, isnull(preferred_category)) AS place")
-    return least_row(ranked, [PERSON], ["place", "preferred_category"]).drop("place")
+    return least_row(tallies, [PERSON], ["place", "preferred_category"]).drop("place")
+
+
+def _order_key() -> Column:
+    return normalized("order_id").alias("order_bk")
+
+
+def _purchase_span() -> list[Column]:
+    return [
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+    ]

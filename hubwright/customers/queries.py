@@ -1,6 +1,7 @@
 """Customer figures over a folder of tables (`<name>.parquet`)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hubwright.customers import master, purchases, terms
 from hubwright.functions import text
@@ -8,7 +9,7 @@ from hubwright.operators.encoding import repair_text_columns
 from hubwright.sources.datasets import PERSON, without_lineage
 from hubwright.sources.tables import read_table, read_tables
 from hubwright.vault.model import SAT_PRODUCT
-from hubwright.vault.satellites import current, versions
+from hubwright.vault.satellites import versions
 
 _PURCHASE_TABLES = ("source_customers", "erp_orders", "erp_payments")
 
@@ -30,13 +31,13 @@ def text_encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM's names, phones, tax numbers and e-mails in one comparable form."""
-    return read_table(spark, data_dir, "crm_customers").selectExpr(
+    return read_table(spark, data_dir, "crm_customers").select(
         "crm_customer_id",
-        "_ingested_at AS ingested_at",
-        f"{text.standard_name('first_name', 'middle_name', 'last_name')} AS full_name",
-        f"{text.standard_phone('phone')} AS phone",
-        f"{text.standard_cpf('cpf')} AS cpf",
-        f"{text.standard_email('email')} AS email",
+        F.col("_ingested_at").alias("ingested_at"),
+        text.standard_name("first_name", "middle_name", "last_name").alias("full_name"),
+        text.standard_phone("phone").alias("phone"),
+        text.standard_cpf("cpf").alias("cpf"),
+        text.standard_email("email").alias("email"),
     )
 
 
@@ -55,7 +56,7 @@ def favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(
         spark, data_dir, ["source_customers", "erp_orders", "order_items", "ecommerce_products"]
     )
-    products = current(versions(SAT_PRODUCT, tables, ["product_category_name"]), "product_hk")
+    products = versions(SAT_PRODUCT, tables, [purchases.CATEGORY])
     return purchases.favorite_categories(
         tables["source_customers"], tables["erp_orders"], tables["order_items"], products
     )
@@ -78,5 +79,5 @@ def _spending(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         master.people(tables["source_customers"])
         .join(purchases.purchase_metrics(*tables.values()), PERSON, "left")
-        .selectExpr(PERSON, "coalesce(total_orders, 0) AS total_orders", "total_spent")
+        .select(PERSON, F.zeroifnull("total_orders").alias("total_orders"), "total_spent")
     )

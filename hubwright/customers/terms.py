@@ -9,28 +9,38 @@ from hubwright.sources.datasets import PERSON
 
 
 def with_erp_terms(
-    spending: DataFrame, multiplier: Decimal = rules.CREDIT_MULTIPLIER
+    spending: DataFrame,
+    multiplier: Decimal = rules.CREDIT_MULTIPLIER,
+    managers: rules.Roster | None = None,
 ) -> DataFrame:
-    """Add group, payment terms, credit limit and manager to `total_spent` and `total_orders`."""
-    return spending.selectExpr(
-        "*", f"{rules.customer_group('total_spent')} AS customer_group"
-    ).selectExpr(
-        "*",
-        f"{rules.payment_terms('customer_group')} AS payment_terms",
-        f"{rules.credit_limit('total_spent', 'total_orders', multiplier)} AS credit_limit",
-        f"{rules.manager_slot(PERSON)} AS manager_slot",
-    )
+    """Add group, payment terms, credit limit and manager slot to `total_spent` and `total_orders`.
+
+    With a roster of `managers`, the slot's `account_manager` is added as well.
+    """
+    group, slot = rules.customer_group("total_spent"), rules.manager_slot(PERSON)
+    terms = {
+        "customer_group": group,
+        "payment_terms": rules.payment_terms(group),
+        "credit_limit": rules.credit_limit("total_spent", "total_orders", multiplier),
+        "manager_slot": slot,
+    }
+    if managers:
+        terms["account_manager"] = rules.account_manager(group, slot, managers)
+    return spending.withColumns(terms)
 
 
 def with_opening_balance(
     spending: DataFrame, redeemed_share: Decimal = rules.OPENING_REDEEMED_SHARE
 ) -> DataFrame:
     """Add points, their redeemed and available parts, tier and wallet to `total_spent`."""
-    redeemed = rules.share_of_points("points", redeemed_share)
-    return spending.selectExpr("*", f"{rules.earned_points('total_spent')} AS points").selectExpr(
-        "*",
-        f"{redeemed} AS redeemed_points",
-        f"points - {redeemed} AS available_points",
-        f"{rules.loyalty_tier('points')} AS tier",
-        f"{rules.wallet_balance('points')} AS wallet_balance",
+    points = rules.earned_points("total_spent")
+    redeemed = rules.share_of_points(points, redeemed_share)
+    return spending.withColumns(
+        {
+            "points": points,
+            "redeemed_points": redeemed,
+            "available_points": points - redeemed,
+            "tier": rules.loyalty_tier(points),
+            "wallet_balance": rules.wallet_balance(points),
+        }
     )

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hubwright.functions.columns import ColumnOrName, as_column
+from hubwright.functions.columns import ColumnOrName, as_column, looked_up
 
 MONEY = "decimal(18,2)"
 
@@ -50,7 +50,7 @@ def customer_group(total_spent: ColumnOrName) -> Column:
 
 
 def payment_terms(group: ColumnOrName) -> Column:
-    return _looked_up(group, PAYMENT_TERMS)
+    return looked_up(group, PAYMENT_TERMS)
 
 
 def credit_limit(
@@ -75,7 +75,7 @@ def manager_slot(customer: ColumnOrName) -> Column:
 
 def account_manager(group: ColumnOrName, slot: ColumnOrName, roster: Roster) -> Column:
     """The name of the group's manager in that slot; null if the roster lists none."""
-    managers = _looked_up(group, {name: list(names) for name, names in roster.items()})
+    managers = looked_up(group, {name: list(names) for name, names in roster.items()})
     return F.try_element_at(managers, slot)
 
 
@@ -105,8 +105,3 @@ def _band(value: ColumnOrName, bands: Sequence[tuple[str, int | None]]) -> Colum
     *limited, (top, _) = bands
     number = as_column(value)
     return F.coalesce(*(F.when(number < limit, name) for name, limit in limited), F.lit(top))
-
-
-def _looked_up(key: ColumnOrName, table: Mapping) -> Column:
-    entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
-    return F.try_element_at(entries, key)

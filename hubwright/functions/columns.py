@@ -1,6 +1,7 @@
 """Small helpers for building expressions."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -39,3 +40,14 @@ def record(**fields: ColumnOrName) -> Column:
 def one_row_each(records: Iterable[Column]) -> Column:
     """Turn a row into one row per record, with the records' fields as columns."""
     return F.inline(F.array(*records))
+
+
+def constant_records(records: Iterable[Mapping], fields: str) -> Column:
+    """A constant array of structs. It is one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{fields}>>")
+
+
+def looked_up(key: ColumnOrName, table: Mapping) -> Column:
+    """The key's value in a small constant table; null if the key is not listed."""
+    entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
+    return F.try_element_at(entries, key)

@@ -53,3 +53,7 @@ def is_identity_of(
     """A filter for the hash keys that the ids have in any of the contexts; it reaches the scan."""
     wanted = [identity_key(context, F.lit(value)) for value in ids for context in contexts]
     return as_column(key).isin(wanted)
+
+
+def _trimmed(value: ColumnOrName) -> Column:
+    return F.trim(as_column(value).cast("string"))

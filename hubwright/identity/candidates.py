@@ -1,30 +1,34 @@
 """Matching current identities on standardized tax number, e-mail and phone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from hubwright.functions import text
-from hubwright.functions.syntax import literal
-from hubwright.identity.profiles import is_not_hash_of
-from hubwright.operators.grouping import aggregate
+from hubwright.functions.columns import one_row_each, record
+from hubwright.identity.profiles import is_hash_of
+from hubwright.vault.model import SAME_AS_CUSTOMER
+from hubwright.vault.same_as import MATCH_KEY
 
-# Each rule's detail and the confidence that a match on it gives.
-RULES = {"CPF": ("cpf", 1.0), "EMAIL": ("email", 0.9), "PHONE": ("phone", 0.7)}
-CONTACT_DETAILS = tuple(detail for detail, _ in RULES.values())
+# The detail that each rule compares, and the confidence that a match under it gives.
+RULE_DETAILS = {"CPF": "cpf", "EMAIL": "email", "PHONE": "phone"}
+RULE_SCORES = {"CPF": 1.0, "EMAIL": 0.9, "PHONE": 0.7}
+CONTACT_DETAILS = tuple(RULE_DETAILS.values())
 
 # A value that more identities hold is a stand-in or an office's, and says nothing about a person.
 MAX_HOLDERS = 10
 
-PAIR = ("customer_hk_left", "customer_hk_right")
+PAIR = SAME_AS_CUSTOMER.pair
 
 
 def standardized(details: DataFrame) -> DataFrame:
     """The real identities of `profiles.current_details`, with comparable contact details."""
-    return details.where(is_not_hash_of("customer_hk", None, "")).selectExpr(
-        "* EXCEPT (load_datetime, cpf, email, phone)",
-        f"{text.standard_cpf('cpf')} AS cpf",
-        f"{text.standard_email('email')} AS email",
-        f"{text.standard_phone('phone')} AS phone",
-    )
+    contacts = {
+        "cpf": text.standard_cpf("cpf"),
+        "email": text.standard_email("email"),
+        "phone": text.standard_phone("phone"),
+    }
+    real = details.where(~is_hash_of("customer_hk", None, ""))
+    return real.withColumns(contacts).drop("load_datetime")
 
 
 def candidate_pairs(identities: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
@@ -34,47 +38,53 @@ def candidate_pairs(identities: DataFrame, max_holders: int = MAX_HOLDERS) -> Da
     widely it is enough to see one holder too many. Spark applies that rank limit before the
     shuffle, so a hot value never gathers in one task.
     """
-    place = "row_number() OVER (PARTITION BY match_value, match_rule ORDER BY holder.customer_hk)"
-    enough_to_tell = (
-        _holdings(identities).selectExpr("*", f"{place} AS n").where(f"n <= {max_holders + 1}")
-    )
-    values = aggregate(
-        enough_to_tell, ["match_value", "match_rule"], "collect_list(holder) AS holders"
-    ).where(f"size(holders) BETWEEN 2 AND {max_holders}")
-    partners = """filter(holders, other ->
-        other.customer_hk > lhs.customer_hk AND other.context <> lhs.context)"""
-    matches = values.selectExpr("*", "explode(holders) AS lhs").selectExpr(
-        "match_rule", "lhs", f"explode({partners}) AS rhs"
+
+    def is_partner(other: Column) -> Column:
+        is_greater = other["customer_hk"] > F.col("lhs.customer_hk")
+        return is_greater & (other["context"] != F.col("lhs.context"))
+
+    place = F.row_number().over(Window.partitionBy(*MATCH_KEY).orderBy("holder.customer_hk"))
+    telling_values = (
+        _holdings(identities)
+        .withColumn("place", place)
+        .where(F.col("place") <= max_holders + 1)
+        .groupBy(*MATCH_KEY)
+        .agg(F.collect_list("holder").alias("holders"))
+        .where(F.size("holders").between(2, max_holders))
     )
-    pairs = aggregate(
-        matches, ["lhs", "rhs"], *(f"bool_or(match_rule = '{rule}') AS by_{rule}" for rule in RULES)
+    matches = telling_values.withColumn("lhs", F.explode("holders")).select(
+        "match_rule", "lhs", F.explode(F.filter("holders", is_partner)).alias("rhs")
     )
-    rules = ", ".join(f"IF(by_{rule}, '{rule}', NULL)" for rule in sorted(RULES))
-    scores = ", ".join(f"IF(by_{rule}, {literal(score)}, 0)" for rule, (_, score) in RULES.items())
-    return pairs.selectExpr(
-        "lhs.customer_hk AS customer_hk_left",
-        "rhs.customer_hk AS customer_hk_right",
-        "lhs.context AS context_left",
-        "rhs.context AS context_right",
-        f"concat_ws('+', {rules}) AS match_rules",
-        f"greatest({scores}) AS match_score",
-        "lhs",
-        "rhs",
+    is_met = {rule: F.bool_or(F.col("match_rule") == rule) for rule in sorted(RULE_DETAILS)}
+    rules = F.concat_ws("+", *(F.when(is_met[rule], rule) for rule in is_met))
+    score = F.greatest(*(F.when(is_met[rule], RULE_SCORES[rule]) for rule in is_met))
+    return (
+        matches.groupBy("lhs", "rhs")
+        .agg(rules.alias("match_rules"), score.alias("match_score"))
+        .selectExpr(
+            "lhs.customer_hk AS customer_hk_left",
+            "rhs.customer_hk AS customer_hk_right",
+            "lhs.context AS context_left",
+            "rhs.context AS context_right",
+            "*",
+        )
     )
 
 
 def widely_shared_values(identities: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """The values that `candidate_pairs` does not take as evidence, with their holders' count."""
-    counts = aggregate(
-        _holdings(identities), ["match_rule", "match_value"], "count(*) AS identities"
-    )
-    return counts.where(f"identities > {max_holders}")
+    counts = _holdings(identities).groupBy(*MATCH_KEY).agg(F.count("*").alias("identities"))
+    return counts.where(F.col("identities") > max_holders)
+
+
+def agree(detail: str) -> Column:
+    """Whether both sides of a candidate pair have the same value; null if a side has none."""
+    return F.col(f"lhs.{detail}") == F.col(f"rhs.{detail}")
 
 
 def _holdings(identities: DataFrame) -> DataFrame:
-    values = ", ".join(f"'{rule}', {detail}" for rule, (detail, _) in RULES.items())
-    return (
-        identities.selectExpr(*CONTACT_DETAILS, "struct(*) AS holder")
-        .selectExpr("holder", f"stack({len(RULES)}, {values}) AS (match_rule, match_value)")
-        .where("match_value IS NOT NULL")
+    values = (
+        record(match_rule=F.lit(rule), match_value=detail) for rule, detail in RULE_DETAILS.items()
     )
+    holdings = identities.select(F.struct(*identities.columns).alias("holder"), one_row_each(values))
+    return holdings.where("match_value IS NOT NULL")

@@ -3,41 +3,41 @@
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hubwright.functions.columns import one_row_each, record
 from hubwright.functions.hashing import is_filled
 from hubwright.vault.model import SAME_AS_CUSTOMER
 
 
 def listed_identities(master: DataFrame) -> DataFrame:
     """The `identity_hk` of every id that the master lists for a system that takes part."""
-    listed = ", ".join(SAME_AS_CUSTOMER.contexts)
-    identities = _hashed_ids(master).selectExpr(f"explode(array({listed})) AS identity_hk")
-    return identities.where("identity_hk IS NOT NULL").distinct()
+    identity = F.explode(F.array(*SAME_AS_CUSTOMER.contexts)).alias("identity_hk")
+    return _hashed_ids(master).select(identity).dropna().distinct()
 
 
 def true_pairs(master: DataFrame) -> DataFrame:
     """The pairs of identities that one master row lists, the smaller key on the left."""
-    contexts = list(combinations(sorted(SAME_AS_CUSTOMER.contexts), 2))
-    pairs = ", ".join(f"'{a}', '{b}', {a}, {b}" for a, b in contexts)
+    left, right = SAME_AS_CUSTOMER.pair
+    pairs = (
+        record(context_a=F.lit(a), context_b=F.lit(b), a=a, b=b)
+        for a, b in combinations(sorted(SAME_AS_CUSTOMER.contexts), 2)
+    )
     return (
         _hashed_ids(master)
-        .selectExpr(f"stack({len(contexts)}, {pairs}) AS (context_a, context_b, a, b)")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .selectExpr(
-            "least(a, b) AS customer_hk_left",
-            "greatest(a, b) AS customer_hk_right",
-            "context_a",
-            "context_b",
-        )
+        .select(one_row_each(pairs))
+        .dropna()
+        .withColumns({left: F.least("a", "b"), right: F.greatest("a", "b")})
+        .drop("a", "b")
         .distinct()
     )
 
 
 def _hashed_ids(master: DataFrame) -> DataFrame:
     """One column of hash keys per context."""
-    return master.selectExpr(
+    return master.select(
         *(
-            f"CASE WHEN {is_filled(source.column)} THEN {source.hashed} END AS {source.context}"
+            F.when(is_filled(source.column), source.hashed()).alias(source.context)
             for source in SAME_AS_CUSTOMER.identities
         )
     )

@@ -1,184 +1,47 @@
-"""How trustworthy the same-as link is: shared values, outdated links, precision and recall."""
+"""Where the same-as link should be doubted: widely shared values and outdated links."""
 
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubwright.functions.hashing import is_filled, normalized
-from hubwright.identity import labels
-from hubwright.identity.candidates import PAIR
-from hubwright.operators.grouping import aggregate, union_all
+from hubwright.functions.columns import one_row_each, record
+from hubwright.functions.hashing import normalized
 from hubwright.operators.skew import lookup
-from hubwright.sources.scratch import materialize, materialize_all
-from hubwright.sources.tables import Tables, local_frame
-from hubwright.vault import same_as
 from hubwright.vault.model import SAME_AS_CUSTOMER
-from hubwright.vault.same_as import EVIDENCE_KEY, MATCH_KEY
+from hubwright.vault.same_as import EVIDENCE_KEY
 
 # The current detail that each rule of the link rests on.
 RULE_DETAILS = {"EXACT_CPF": "cpf", "EXACT_EMAIL": "email"}
 
-# The links of a value with more holders are counted without being listed. The limit bounds the
-# broadcast of such values and each identity's set of them; links of further ones are listed.
-CROWD_SIZE = 100
-CROWD_LIMIT = 1000
-
-_RULE_AND_CONTEXTS = ["match_rule", "context_a", "context_b"]
-
 
 def shared_values(sightings: DataFrame) -> DataFrame:
     """Values that several identities of one system show, and how many pairs each causes."""
-    counts = {context: f"{context.lower()}_ids" for context in SAME_AS_CUSTOMER.contexts}
-    holders = aggregate(
-        sightings.selectExpr(*EVIDENCE_KEY, "context").distinct(),
-        MATCH_KEY,
-        *(f"count_if(context = '{context}') AS {name}" for context, name in counts.items()),
-    )
-    pairs = " + ".join(f"{a} * {b}" for a, b in combinations(counts.values(), 2))
-    shared = holders.where(f"greatest({', '.join(counts.values())}) > 1")
-    return shared.selectExpr("*", f"{pairs} AS pair_count")
-
-
-def stale_links(links: DataFrame, details: DataFrame) -> DataFrame:
-    """The links whose two identities no longer show one filled value under the link's rule."""
-    values = ", ".join(f"'{rule}', {normalized(name)}" for rule, name in RULE_DETAILS.items())
-    checked = links.selectExpr(SAME_AS_CUSTOMER.hash_key, *PAIR, "match_rule")
-    for side in ("left", "right"):
-        shown = details.selectExpr(
-            f"customer_hk AS customer_hk_{side}",
-            f"stack({len(RULE_DETAILS)}, {values}) AS (match_rule, {side}_value)",
-        )
-        checked = lookup(checked, shown, [f"customer_hk_{side}", "match_rule"], "left", links)
-    return checked.where("(left_value = right_value AND left_value <> '') IS NOT TRUE").selectExpr(
-        SAME_AS_CUSTOMER.hash_key, *PAIR, "match_rule", "left_value", "right_value"
-    )
-
-
-def rule_quality(bronze: Tables, master: DataFrame) -> DataFrame:
-    """Precision and recall of each rule between each two systems, judged by the master."""
-    evidence = same_as.sightings(SAME_AS_CUSTOMER, bronze).selectExpr(*EVIDENCE_KEY, "context")
-    listed = labels.listed_identities(master).selectExpr("*", "1L AS labelled")
-    holders, truth = materialize_all(
-        [
-            lookup(evidence.distinct(), listed, ["identity_hk"], "left", census=evidence),
-            _true_pairs_held(bronze, master),
-        ],
-        "quality",
-    )
-    rules = {
-        (a.rule, *sorted([a.identity.context, b.identity.context]))
-        for a, b in combinations(SAME_AS_CUSTOMER.evidence, 2)
-        if a.rule == b.rule and a.identity.context != b.identity.context
+    counts = {
+        f"{context.lower()}_ids": F.count_if(F.col("context") == context)
+        for context in SAME_AS_CUSTOMER.contexts
     }
-    possible = aggregate(truth, ["context_a", "context_b"], "count(*) AS true_pairs")
-    figures = ("links", "labelled_links", "correct_links", "true_pairs")
+    pairs = sum(a * b for a, b in combinations(counts.values(), 2))
     return (
-        local_frame(
-            master.sparkSession, sorted(rules), "match_rule STRING, context_a STRING, context_b STRING"
-        )
-        .join(_count_links(holders), _RULE_AND_CONTEXTS, "left")
-        .join(_count_correct_links(holders, truth), _RULE_AND_CONTEXTS, "left")
-        .join(possible, ["context_a", "context_b"], "left")
-        .selectExpr(*_RULE_AND_CONTEXTS, *(f"coalesce({name}, 0) AS {name}" for name in figures))
-        .selectExpr(
-            "*",
-            "try_divide(correct_links, labelled_links) AS match_precision",
-            "try_divide(correct_links, true_pairs) AS match_recall",
-        )
-    )
-
-
-def _true_pairs_held(bronze: Tables, master: DataFrame) -> DataFrame:
-    """The master's pairs of which both systems really hold the id."""
-    held = union_all(
-        bronze[source.table].where(is_filled(source.column)).selectExpr(f"{source.hashed} AS hk")
-        for source in SAME_AS_CUSTOMER.identities
-    ).distinct()
-    pairs = listed = labels.true_pairs(master)
-    for column in PAIR:
-        pairs = lookup(pairs, held.toDF(column), [column], "left_semi", census=listed)
-    return pairs
-
-
-def _count_correct_links(holders: DataFrame, truth: DataFrame) -> DataFrame:
-    """True pairs that share a value, found from the pairs rather than from the links."""
-
-    def shown_by(column: str) -> DataFrame:
-        return holders.selectExpr(f"identity_hk AS {column}", *MATCH_KEY)
-
-    left, right = PAIR
-    shared = lookup(shown_by(left), truth, [left]).join(
-        shown_by(right), [right, *MATCH_KEY], "left_semi"
-    )
-    return aggregate(
-        shared, _RULE_AND_CONTEXTS, f"count(DISTINCT {left}, {right}) AS correct_links"
+        sightings.select(*EVIDENCE_KEY, "context")
+        .distinct()
+        .groupBy("match_rule", "match_value")
+        .agg(*(count.alias(name) for name, count in counts.items()), pairs.alias("pair_count"))
+        .where(F.greatest(*counts) > 1)
     )
 
 
-def _count_links(holders: DataFrame) -> DataFrame:
-    """Count the links exactly, without listing those of widely shared values.
-
-    Identities of one system that hold the same set of such values form a class, and two classes
-    with a value in common have the product of their sizes as links. Pairs from other values are
-    listed, and are counted unless their classes have counted them already.
-    """
-    holders = holders.selectExpr("*", "sha2(match_rule || match_value, 256) AS value_id")
-    crowded = (
-        aggregate(holders, ["value_id"], "count(*) AS crowd")
-        .where(f"crowd > {CROWD_SIZE}")
-        .orderBy(F.desc("crowd"), "value_id")
-        .limit(CROWD_LIMIT)
-    )
-    marked = holders.join(F.broadcast(crowded), "value_id", "left")
-    memberships = aggregate(
-        marked.where("crowd IS NOT NULL"),
-        ["identity_hk", "match_rule", "context", "labelled"],
-        "sort_array(collect_set(value_id)) AS crowds",
-    )
-    classes = aggregate(
-        memberships,
-        ["match_rule", "context", "crowds"],
-        "count(*) AS members",
-        "sum(labelled) AS labelled",
-    ).selectExpr(
-        "match_rule",
-        "explode(crowds) AS match_value",
-        "sha2(concat_ws(':', context, crowds), 256) AS identity_hk",
-        "context",
-        "members",
-        "labelled",
-    )
-    individuals = lookup(
-        marked.where("crowd IS NULL"),
-        memberships.selectExpr("identity_hk", "match_rule", "crowds"),
-        ["identity_hk", "match_rule"],
-        "left",
-        census=holders,
-    ).selectExpr(
-        "match_rule",
-        "value_id AS match_value",
-        "identity_hk",
-        "context",
-        "1L AS members",
-        "labelled",
-        "crowds",
-    )
-    units = materialize(individuals.unionByName(classes, allowMissingColumns=True), "quality")
-    pairs = (
-        same_as.cross_context_pairs(units, SAME_AS_CUSTOMER.contexts)
-        .where("arrays_overlap(lhs.crowds, rhs.crowds) IS NOT TRUE")
-        .selectExpr(
-            "match_rule",
-            "lhs.identity_hk AS a",
-            "rhs.identity_hk AS b",
-            "least(lhs.context, rhs.context) AS context_a",
-            "greatest(lhs.context, rhs.context) AS context_b",
-            "lhs.members * rhs.members AS links",
-            "lhs.labelled * rhs.labelled AS labelled_links",
-        )
-        .distinct()
-    )
-    return aggregate(
-        pairs, _RULE_AND_CONTEXTS, "sum(links) AS links", "sum(labelled_links) AS labelled_links"
-    )
+def stale_links(links: DataFrame, details: DataFrame) -> DataFrame:
+    """The links whose two identities no longer show one filled value under the link's rule."""
+    link_columns = [SAME_AS_CUSTOMER.hash_key, *SAME_AS_CUSTOMER.pair, "match_rule"]
+    value_columns = ["left_value", "right_value"]
+    values = (
+        record(rule=F.lit(rule), value=normalized(detail)) for rule, detail in RULE_DETAILS.items()
+    )
+    shown = details.select("customer_hk", one_row_each(values))
+    checked = links.select(*link_columns)
+    for end, value in zip(SAME_AS_CUSTOMER.pair, value_columns):
+        on = [end, "match_rule"]
+        checked = lookup(checked, shown.toDF(*on, value), on, "left", census=links)
+    stale = checked.where("(left_value = right_value AND left_value <> '') IS NOT TRUE")
+    return stale.select(*link_columns, *value_columns)

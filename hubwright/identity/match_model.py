@@ -8,13 +8,12 @@ table however many pairs there are.
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubwright.functions.text import plain_letters
+from hubwright.functions.text import null_if_empty, plain_letters
 from hubwright.identity import labels
-from hubwright.identity.candidates import CONTACT_DETAILS, PAIR
-from hubwright.operators.grouping import aggregate
+from hubwright.identity.candidates import CONTACT_DETAILS, PAIR, agree
 from hubwright.sources.tables import local_frame
 
 MODEL_DETAILS = (*CONTACT_DETAILS, "name", "given_name", "family_name")
@@ -32,52 +31,57 @@ def with_name_parts(identities: DataFrame) -> DataFrame:
 
     "Last, First" is turned around, and a name of one word is taken as the family name.
     """
-    in_order = "regexp_replace(name, r'(?s)\\A([^,]*+),(.*)', '$2 $1')"
-    words = identities.selectExpr(
-        "* EXCEPT (name, given_name, family_name)",
-        f"split({plain_letters(in_order)}, ' ') AS words",
-        f"substring_index({plain_letters('given_name')}, ' ', 1) AS given",
-        f"substring_index({plain_letters('family_name')}, ' ', -1) AS family",
+    in_order = F.regexp_replace("name", r"(?s)\A([^,]*+),(.*)", "$2 $1")
+    given = F.coalesce(
+        null_if_empty(F.substring_index(plain_letters("given_name"), " ", 1)),
+        F.when(F.size("words") > 1, F.get("words", 0)),
     )
-    return words.selectExpr(
-        "* EXCEPT (words, given, family)",
-        "coalesce(nullif(given, ''), IF(size(words) > 1, words[0], NULL)) AS given",
-        "coalesce(nullif(family, ''), nullif(element_at(words, -1), '')) AS family",
+    family = F.coalesce(
+        null_if_empty(F.substring_index(plain_letters("family_name"), " ", -1)),
+        null_if_empty(F.element_at("words", -1)),
+    )
+    return (
+        identities.withColumn("words", F.split(plain_letters(in_order), " "))
+        .withColumns({"given": given, "family": family})
+        .drop("name", "given_name", "family_name", "words")
     )
 
 
 def compare(pairs: DataFrame) -> DataFrame:
     """Each candidate pair's `outcomes`. Only attributes go in, never ids or hash keys."""
-    comparisons = [
-        *(f"lhs.{detail} = rhs.{detail}" for detail in CONTACT_DETAILS),
+    outcomes = F.array(
+        *map(agree, CONTACT_DETAILS),
         *(check(part) for part in ("given", "family") for check in (_same_word, _same_initial)),
-        f"{_mailbox_names('lhs', 'rhs')} AND {_mailbox_names('rhs', 'lhs')}",
-    ]
-    return pairs.selectExpr(*PAIR, f"array({', '.join(comparisons)}) AS outcomes")
+        _mailbox_names("lhs", "rhs") & _mailbox_names("rhs", "lhs"),
+    )
+    return pairs.select(*PAIR, outcomes.alias("outcomes"))
 
 
 def label(compared: DataFrame, master: DataFrame) -> DataFrame:
     """Add `label` and `split`. A pair is labelled if the master lists both of its ids."""
-    listed = labels.listed_identities(master)
-    for column in PAIR:
-        known = listed.selectExpr(f"identity_hk AS {column}", f"true AS knows_{column}")
-        compared = compared.join(known, column, "left")
-    positives = labels.true_pairs(master).selectExpr(*PAIR, "1D AS positive")
-    split = f"""CASE
-        WHEN (knows_customer_hk_left AND knows_customer_hk_right) IS NULL THEN 'unlabelled'
-        WHEN contains('{TEST_DIGITS}', right(customer_hk_left, 1)) THEN 'test' ELSE 'train' END"""
-    return compared.join(positives, list(PAIR), "left").selectExpr(
-        *PAIR, "outcomes", f"{split} AS split", "coalesce(positive, 0D) AS label"
+    left, right = PAIR
+    listed = labels.listed_identities(master).withColumn("is_listed", F.lit(True))
+    positives = labels.true_pairs(master).select(*PAIR, F.lit(1.0).alias("label"))
+    split = (
+        F.when(F.isnull("left_listed") | F.isnull("right_listed"), "unlabelled")
+        .when(F.right(left, F.lit(1)).isin(*TEST_DIGITS), "test")
+        .otherwise("train")
+    )
+    return (
+        compared.join(listed.toDF(left, "left_listed"), left, "left")
+        .join(listed.toDF(right, "right_listed"), right, "left")
+        .join(positives, list(PAIR), "left")
+        .select(*PAIR, "outcomes", split.alias("split"), F.zeroifnull("label").alias("label"))
     )
 
 
 def train(labelled: DataFrame) -> LogisticRegressionModel | None:
     """Fit on the train pairs; None if they lack matches or non-matches."""
     pairs = labelled.where("split = 'train'")
-    (has_both,) = pairs.selectExpr("min(label) < max(label)").first()
+    (has_both,) = pairs.agg(F.min("label") < F.max("label")).first()
     if not has_both:
         return None
-    patterns = aggregate(pairs, ["outcomes", "label"], "count(*) AS weight")
+    patterns = pairs.groupBy("outcomes", "label").agg(F.count("*").alias("weight"))
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=40, tol=1e-4)
     return regression.fit(_with_features(patterns))
 
@@ -93,9 +97,8 @@ def predict(compared: DataFrame, model: LogisticRegressionModel | None) -> DataF
 def evaluate(scored: DataFrame) -> DataFrame:
     """One row on the held-out pairs: how well the model ranks them, and if it is calibrated."""
     held_out = scored.where("split = 'test'")
-    pairs, share, mean = held_out.selectExpr(
-        "count(*)", "avg(label)", "avg(match_probability)"
-    ).first()
+    totals = held_out.agg(F.count("*"), F.avg("label"), F.avg("match_probability"))
+    pairs, share, mean = totals.first()
     area = None
     if pairs and 0 < share < 1:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="match_probability", numBins=0)
@@ -105,20 +108,24 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
 def _with_features(compared: DataFrame) -> DataFrame:
     """Two indicators per comparison, for agree and for differ."""
-    indicators = "flatten(transform(outcomes, o -> array(double(o <=> true), double(o <=> false))))"
-    return compared.withColumn("features", array_to_vector(F.expr(indicators)))
+
+    def indicators(outcome: Column) -> Column:
+        return F.array(outcome.eqNullSafe(True), outcome.eqNullSafe(False)).cast("array<double>")
+
+    features = array_to_vector(F.flatten(F.transform("outcomes", indicators)))
+    return compared.withColumn("features", features)
 
 
-def _same_word(part: str) -> str:
+def _same_word(part: str) -> Column:
     """Whether two spelt-out names are equal but for one typing error."""
-    both_spelt_out = f"length(lhs.{part}) > 1 AND length(rhs.{part}) > 1"
-    return f"CASE WHEN {both_spelt_out} THEN levenshtein(lhs.{part}, rhs.{part}, 1) >= 0 END"
+    a, b = F.col(f"lhs.{part}"), F.col(f"rhs.{part}")
+    return F.when((F.length(a) > 1) & (F.length(b) > 1), F.levenshtein(a, b, 1) >= 0)
 
 
-def _same_initial(part: str) -> str:
-    return f"left(lhs.{part}, 1) = left(rhs.{part}, 1)"
+def _same_initial(part: str) -> Column:
+    return F.substring(f"lhs.{part}", 1, 1) == F.substring(f"rhs.{part}", 1, 1)
 
 
-def _mailbox_names(owner: str, other: str) -> str:
+def _mailbox_names(owner: str, other: str) -> Column:
     """Whether one identity's e-mail starts with the other's given name."""
-    return f"startswith(upper({owner}.email), {other}.given)"
+    return F.upper(f"{owner}.email").startswith(F.col(f"{other}.given"))

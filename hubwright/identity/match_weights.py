@@ -8,11 +8,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import prod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hubwright.functions.syntax import literal
-from hubwright.identity.candidates import CONTACT_DETAILS, PAIR
-from hubwright.operators.grouping import aggregate
+from hubwright.functions.hashing import normalized
+from hubwright.identity.candidates import CONTACT_DETAILS, PAIR, agree
 from hubwright.sources.tables import local_frame
 
 WEIGHT_DETAILS = (*CONTACT_DETAILS, "lead_name")
@@ -56,18 +56,18 @@ class MatchWeights:
 def compare_fields(pairs: DataFrame) -> DataFrame:
     """Whether each field of a candidate pair agrees; null if a side lacks it."""
 
-    def name_start(side: str) -> str:
-        return f"left(upper(trim({side}.lead_name)), {NAME_LETTERS})"
+    def name_start(side: str) -> Column:
+        return F.substring(normalized(f"{side}.lead_name"), 1, NAME_LETTERS)
 
-    return pairs.selectExpr(
+    return pairs.select(
         *PAIR,
-        *(f"lhs.{field} = rhs.{field} AS {field}" for field in CONTACT_DETAILS),
-        f"{name_start('lhs')} = {name_start('rhs')} AS name",
+        *(agree(field).alias(field) for field in CONTACT_DETAILS),
+        (name_start("lhs") == name_start("rhs")).alias("name"),
     )
 
 
 def fit_weights(comparisons: DataFrame, iterations: int = ITERATIONS) -> MatchWeights:
-    patterns = sorted(aggregate(comparisons, FIELDS, "count(*)").collect(), key=repr)
+    patterns = sorted(comparisons.groupBy(*FIELDS).count().collect(), key=repr)
     counts = {tuple(row[:-1]): row[-1] for row in patterns}
     weights = MatchWeights()
     for _ in range(iterations if counts else 0):
@@ -78,18 +78,15 @@ def fit_weights(comparisons: DataFrame, iterations: int = ITERATIONS) -> MatchWe
 def score(comparisons: DataFrame, weights: MatchWeights) -> DataFrame:
     """Each pair's `match_confidence`."""
 
-    def joint(prior: float, rates: Sequence[float]) -> str:
+    def joint(prior: float, rates: Sequence[float]) -> Column:
         factors = (
-            f"CASE {field} WHEN true THEN {literal(rate)} WHEN false THEN {literal(1 - rate)} "
-            "ELSE 1D END"
-            for field, rate in zip(FIELDS, rates)
+            F.when(agrees, rate).when(~agrees, 1 - rate).otherwise(1.0)
+            for agrees, rate in zip(map(F.col, FIELDS), rates)
         )
-        return f"({' * '.join([literal(prior), *factors])})"
+        return prod(factors, start=F.lit(prior))
 
     as_match, as_other = joint(weights.share, weights.m), joint(1 - weights.share, weights.u)
-    return comparisons.selectExpr(
-        *PAIR, f"{as_match} / ({as_match} + {as_other}) AS match_confidence"
-    )
+    return comparisons.select(*PAIR, (as_match / (as_match + as_other)).alias("match_confidence"))
 
 
 def _likelihood(pattern: Pattern, rates: Sequence[float]) -> float:

@@ -11,6 +11,7 @@ from hubwright.identity import candidates, groups, link_audit, match_model, matc
 from hubwright.identity.duplicates import DUPLICATE_ATTRIBUTES, duplicate_registrations
 from hubwright.identity.golden import GOLDEN_DETAILS, golden_records
 from hubwright.identity.profiles import current_details, detail_histories
+from hubwright.identity.rule_quality import rule_quality
 from hubwright.session import in_parallel
 from hubwright.sources.datasets import CUSTOMER_DATASETS
 from hubwright.sources.scratch import materialize, scratch_schema
@@ -44,7 +45,7 @@ def same_as_stale_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each same-as rule against the customer master."""
     tables = read_tables(spark, data_dir, [*_MATCHED_TABLES, "customer_master"])
-    return link_audit.rule_quality(tables, tables["customer_master"])
+    return rule_quality(tables, tables["customer_master"])
 
 
 def same_as_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def golden_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = (
         lambda: _groups(bronze),
         lambda: _details(bronze, CUSTOMER_DATASETS, GOLDEN_DETAILS),
-        lambda: stage(LINK_CUSTOMER_ORDER, bronze).selectExpr("customer_hk", "order_hk"),
+        lambda: stage(LINK_CUSTOMER_ORDER, bronze).select("customer_hk", "order_hk"),
     )
     built = in_parallel(spark, lambda build: materialize(build(), "golden"), inputs)
     table = scratch_schema(spark, "identity").table("golden_customer")
@@ -104,7 +105,7 @@ def identity_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if model:
         model.save(f"{target.folder}/match_model")
     target.table("match_model_quality").overwrite(match_model.evaluate(scored))
-    return scored.selectExpr(*candidates.PAIR, "split", "match_probability")
+    return scored.select(*candidates.PAIR, "split", "match_probability")
 
 
 def _groups(bronze: Tables) -> DataFrame:

@@ -9,8 +9,10 @@ from dataclasses import dataclass, field
 from http.client import HTTPException
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from hubwright.functions.columns import record
 from hubwright.keys.review import CANDIDATE_FIELDS
 from hubwright.session import in_parallel
 from hubwright.sources.tables import local_frame
@@ -76,24 +78,38 @@ def ask_model(requests: DataFrame, complete: Callable[[str], str], model_name: s
 
 def answer_by_rules(requests: DataFrame) -> DataFrame:
     """Recommend the smallest, then best scored, candidate made only of issued identifiers."""
+
+    def is_issued(key: Column) -> Column:
+        return F.forall(key["columns"], lambda name: name.rlike(ISSUED_IDENTIFIER))
+
+    def ranked(key: Column) -> Column:
+        return record(size=key["key_size"], shortfall=-key["score"], key=key)
+
     fields = ", ".join(f"{name} {kind}" for name, kind in CANDIDATE_FIELDS.items())
-    suitable = f"""filter(from_json(candidates_json, 'ARRAY<STRUCT<{fields}>>'),
-        key -> forall(key.columns, name -> name RLIKE r'{ISSUED_IDENTIFIER}'))"""
-    best = f"array_min(transform({suitable}, key -> struct(key.key_size, -key.score, key))).key"
-    result = """to_json(named_struct(
-        'recommended_columns', coalesce(best.columns, array()),
-        'decision', IF(best IS NULL, 'NEEDS_REVIEW', 'RECOMMENDED'),
-        'confidence', CASE WHEN best.classification = 'STRONG' AND best.snapshot_count > 1
-                           THEN 'HIGH' WHEN best.uniqueness_ratio = 1 THEN 'MEDIUM' ELSE 'LOW' END,
-        'explanation', coalesce(
-            'The smallest candidate made only of issued identifiers: ' || best.reason,
-            'No candidate is made only of issued identifiers'),
-        'warnings', array_compact(array(
-            IF(best.stability_ratio < 1, 'The key does not hold in every snapshot', NULL),
-            IF(best.snapshot_count < 2, 'One snapshot does not show stability', NULL)))))"""
-    return requests.selectExpr("table_name", f"{best} AS best").selectExpr(
+    suitable = F.filter(F.from_json("candidates_json", f"array<struct<{fields}>>"), is_issued)
+    return requests.withColumn("best", F.array_min(F.transform(suitable, ranked))["key"]).select(
         "table_name",
-        "'rules' AS answered_by",
-        f"{result} AS result",
-        "string(NULL) AS error_message",
+        F.lit("rules").alias("answered_by"),
+        F.to_json(_recommendation(F.col("best"))).alias("result"),
+        F.lit(None).cast("string").alias("error_message"),
+    )
+
+
+def _recommendation(key: Column) -> Column:
+    """The answer for a chosen candidate, which is null if none suits."""
+    is_proven = (key["classification"] == "STRONG") & (key["snapshot_count"] > 1)
+    is_unique = key["uniqueness_ratio"] == 1
+    warnings = F.array(
+        F.when(key["stability_ratio"] < 1, "The key does not hold in every snapshot"),
+        F.when(key["snapshot_count"] < 2, "One snapshot does not show stability"),
+    )
+    return record(
+        recommended_columns=F.coalesce(key["columns"], F.array()),
+        decision=F.when(key.isNull(), "NEEDS_REVIEW").otherwise("RECOMMENDED"),
+        confidence=F.when(is_proven, "HIGH").when(is_unique, "MEDIUM").otherwise("LOW"),
+        explanation=F.coalesce(
+            F.concat(F.lit("The smallest candidate made of issued identifiers: "), key["reason"]),
+            F.lit("No candidate is made only of issued identifiers"),
+        ),
+        warnings=F.array_compact(warnings),
     )

@@ -1,16 +1,24 @@
 """Which id columns refer to which tables' keys, judged by their values alone."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from hubwright.functions.columns import constant_records, one_row_each, quote, record
 from hubwright.functions.hashing import normalized
-from hubwright.functions.syntax import literal, quote
-from hubwright.operators.grouping import aggregate, union_all
+from hubwright.operators.grouping import union_all
 from hubwright.sources.tables import Tables
 
 ID_SUFFIX = "_id"
-_WORD_BITS = 63
+_WORD_BITS = 64
+
+
+class _IdColumn(NamedTuple):
+    table_name: str
+    column_name: str
+    is_key: bool
 
 
 def key_containment(tables: Tables, parents: Iterable[str]) -> DataFrame:
@@ -21,40 +29,25 @@ def key_containment(tables: Tables, parents: Iterable[str]) -> DataFrame:
     """
     keys = {(name, tables[name].columns[0]) for name in parents}
     columns = [
-        (name, column)
+        _IdColumn(name, column, (name, column) in keys)
         for name, rows in tables.items()
         for column in rows.columns
         if column.endswith(ID_SUFFIX) or (name, column) in keys
     ]
-    words = [f"word_{n}" for n in range(len(columns) // _WORD_BITS + 1)]
-    masks = aggregate(
-        union_all(_values(tables[name], name, columns) for name in dict(columns)),
-        ["value"],
-        *(
-            f"bit_or(IF(number DIV {_WORD_BITS} = {n}, shiftleft(1L, number % {_WORD_BITS}), 0)) "
-            f"AS {word}"
-            for n, word in enumerate(words)
-        ),
-    )
-    holders = ", ".join(
-        f"""CASE WHEN getbit({words[n // _WORD_BITS]}, {n % _WORD_BITS}) = 1 THEN named_struct(
-            'table_name', {literal(name)}, 'column_name', {literal(column)},
-            'is_key', {(name, column) in keys}) END"""
-        for n, (name, column) in enumerate(columns)
-    )
-    # A column is also paired with itself, which counts its own values.
-    partners = """filter(holders, other ->
-        other = child OR other.is_key AND other.table_name <> child.table_name)"""
-    pairs = (
-        aggregate(masks, words, "count(*) AS n")
-        .selectExpr("n", f"array_compact(array({holders})) AS holders")
-        .selectExpr("*", "explode(holders) AS child")
-        .where(f"endswith(child.column_name, '{ID_SUFFIX}')")
-        .selectExpr("n", "child", f"explode({partners}) AS parent")
-    )
+    child = F.col("child")
+
+    def is_partner(other: Column) -> Column:
+        """A column is also paired with itself, which counts its own values."""
+        return (other == child) | (other["is_key"] & (other["table_name"] != child["table_name"]))
+
     return (
-        aggregate(pairs, ["child", "parent"], "sum(n) AS shared_values")
-        .selectExpr("*", "max(shared_values) OVER (PARTITION BY child) AS child_values")
+        _count_by_holders(tables, columns)
+        .withColumn("child", F.explode("holders"))
+        .where(child["column_name"].endswith(ID_SUFFIX))
+        .withColumn("parent", F.explode(F.filter("holders", is_partner)))
+        .groupBy("child", "parent")
+        .agg(F.sum("count").alias("shared_values"))
+        .withColumn("child_values", F.max("shared_values").over(Window.partitionBy("child")))
         .where("parent <> child")
         .selectExpr(
             "child.table_name AS child_table",
@@ -68,11 +61,37 @@ def key_containment(tables: Tables, parents: Iterable[str]) -> DataFrame:
     )
 
 
-def _values(rows: DataFrame, table_name: str, columns: list[tuple[str, str]]) -> DataFrame:
-    own = [
-        f"{number}, {normalized(quote(column))}"
-        for number, (name, column) in enumerate(columns)
-        if name == table_name
+def _count_by_holders(tables: Tables, columns: Sequence[_IdColumn]) -> DataFrame:
+    """The `count` of distinct values for each set of columns, the `holders`, that they occur in."""
+
+    def values_of(table: str) -> DataFrame:
+        numbered = (
+            record(number=F.lit(number), value=normalized(quote(column.column_name)))
+            for number, column in enumerate(columns)
+            if column.table_name == table
+        )
+        return tables[table].select(one_row_each(numbered)).where("value <> ''")
+
+    def word_of(number: Column) -> Column:
+        return F.floor(number / _WORD_BITS).cast("int")
+
+    def is_holder(_: Column, number: Column) -> Column:
+        return F.getbit(F.get("mask", word_of(number)), number % _WORD_BITS) == 1
+
+    bit = F.expr(f"shiftleft(1L, number % {_WORD_BITS})")
+    words = [
+        F.bit_or(F.when(word_of(F.col("number")) == word, bit).otherwise(0))
+        for word in range(len(columns) // _WORD_BITS + 1)
     ]
-    stacked = rows.selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, value)")
-    return stacked.where("value <> ''")
+    listed = constant_records(
+        (column._asdict() for column in columns),
+        "table_name string, column_name string, is_key boolean",
+    )
+    return (
+        union_all(map(values_of, dict.fromkeys(column.table_name for column in columns)))
+        .groupBy("value")
+        .agg(F.array(*words).alias("mask"))
+        .groupBy("mask")
+        .count()
+        .select(F.filter(listed, is_holder).alias("holders"), "count")
+    )

@@ -10,20 +10,20 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from math import prod
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 
-from hubwright.functions.syntax import literal
 from hubwright.keys import screening
 from hubwright.keys.profiling import (
     SNAPSHOT_COLUMN,
     Key,
     Snapshots,
+    TableKey,
     exact_profile,
     latest_snapshots,
     snapshot_validity,
 )
 from hubwright.keys.settings import DiscoverySettings
-from hubwright.operators.grouping import aggregate
 from hubwright.sources.tables import Tables, local_frame, session_of
 
 # Score points for full uniqueness, per identifier-like column, per column and for full stability.
@@ -38,6 +38,7 @@ REVIEW_RATIO = 0.999
 
 _FINALISTS = """table_name STRING, key_columns ARRAY<STRING>, total_rows BIGINT,
                 distinct_values BIGINT, identifier_like BOOLEAN, base_score DOUBLE"""
+_STABILITY = "table_name STRING, key_columns ARRAY<STRING>, snapshots BIGINT, stability_ratio DOUBLE"
 
 
 def discover_keys(tables: Tables, settings: DiscoverySettings = DiscoverySettings()) -> DataFrame:
@@ -52,18 +53,8 @@ def discover_keys(tables: Tables, settings: DiscoverySettings = DiscoverySetting
         for key in search.best()
     ]
     candidates = local_frame(session_of(tables), finalists, _FINALISTS)
-    dated = [(name, key) for name, key, *_ in finalists if SNAPSHOT_COLUMN in tables[name].columns]
-    if dated:
-        stability = aggregate(
-            snapshot_validity(tables, dated, settings.threshold),
-            ["table_name", "key_columns"],
-            "int(count(*)) AS snapshots",
-            "count_if(valid) / count(*) AS stability_ratio",
-        )
-        candidates = candidates.join(stability, ["table_name", "key_columns"], "left")
-    else:
-        candidates = candidates.selectExpr("*", "0 AS snapshots", "double(NULL) AS stability_ratio")
-    return _assess(candidates, snapshots)
+    stability = _stability(tables, [(name, key) for name, key, *_ in finalists], settings.threshold)
+    return _assess(candidates.join(stability, ["table_name", "key_columns"], "left"), snapshots)
 
 
 @dataclass
@@ -141,43 +132,58 @@ def _search(tables: Tables, settings: DiscoverySettings) -> Mapping[str, _TableS
     return searches
 
 
+def _stability(tables: Tables, keys: Iterable[TableKey], threshold: float) -> DataFrame:
+    """The number of dated snapshots of each key's table, and the share in which the key holds."""
+    dated = [(name, key) for name, key in keys if SNAPSHOT_COLUMN in tables[name].columns]
+    if not dated:
+        return local_frame(session_of(tables), [], _STABILITY)
+    snapshots = F.count("*")
+    return (
+        snapshot_validity(tables, dated, threshold)
+        .groupBy("table_name", "key_columns")
+        .agg(snapshots.alias("snapshots"), (F.count_if("valid") / snapshots).alias("stability_ratio"))
+    )
+
+
 def _assess(candidates: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Add score, rank, class and a reason in words."""
-    measured = candidates.selectExpr(
-        "*",
-        "size(key_columns) AS key_size",
-        "distinct_values / total_rows AS uniqueness_ratio",
-        f"base_score + {STABILITY_POINTS} * coalesce(stability_ratio, 0) AS score",
+    size, stability = F.size("key_columns"), F.col("stability_ratio")
+    uniqueness = F.col("distinct_values") / F.col("total_rows")
+    score = F.col("base_score") + STABILITY_POINTS * F.zeroifnull(stability)
+    best_first = Window.partitionBy("table_name").orderBy(
+        F.round(score, SCORE_DECIMALS).desc(), size, "key_columns"
+    )
+    classification = (
+        F.when((uniqueness == 1) & (stability.isNull() | (stability == 1)), "STRONG")
+        .when(uniqueness >= REVIEW_RATIO, "REVIEW")
+        .otherwise("WEAK")
+    )
+    validity = F.format_string("valid in %s%% of %s snapshots", _percent(stability, 1), "snapshots")
+    reason = F.concat_ws(
+        "; ",
+        F.format_string("%s%% unique", _percent(uniqueness, 4)),
+        F.lit("0 null rows"),
+        F.when(stability.isNotNull(), validity),
+        F.when(F.col("identifier_like"), "identifier-like column name"),
+        F.when(size > 1, F.format_string("composite key with %s columns", size)),
     )
-    rank = f"""row_number() OVER (PARTITION BY table_name
-               ORDER BY round(score, {SCORE_DECIMALS}) DESC, key_size, key_columns)"""
-    classification = f"""CASE
-        WHEN uniqueness_ratio = 1 AND coalesce(stability_ratio, 1) = 1 THEN 'STRONG'
-        WHEN uniqueness_ratio >= {literal(REVIEW_RATIO)} THEN 'REVIEW'
-        ELSE 'WEAK' END"""
-    reason = f"""concat_ws('; ',
-        {_percent("uniqueness_ratio", 4)} || ' unique',
-        '0 null rows',
-        'valid in ' || {_percent("stability_ratio", 1)} || ' of ' || snapshots || ' snapshots',
-        IF(identifier_like, 'identifier-like column name', NULL),
-        IF(key_size > 1, 'composite key with ' || key_size || ' columns', NULL))"""
-    return measured.selectExpr(
+    return candidates.select(
         "table_name",
         "key_columns",
-        f"{rank} AS rank",
-        f"{snapshots.date_of('table_name')} AS snapshot_date",
-        "key_size",
+        F.row_number().over(best_first).alias("rank"),
+        snapshots.date_of("table_name").alias("snapshot_date"),
+        size.alias("key_size"),
         "total_rows",
         "distinct_values",
-        "0L AS null_rows",
-        "uniqueness_ratio",
-        "coalesce(snapshots, 0) AS snapshot_count",
-        "stability_ratio",
-        f"{classification} AS classification",
-        "score",
-        f"{reason} AS reason",
+        F.lit(0).cast("bigint").alias("null_rows"),
+        uniqueness.alias("uniqueness_ratio"),
+        F.zeroifnull("snapshots").cast("int").alias("snapshot_count"),
+        stability,
+        classification.alias("classification"),
+        score.alias("score"),
+        reason.alias("reason"),
     )
 
 
-def _percent(ratio: str, decimals: int) -> str:
-    return f"string(CAST(bround(100 * {ratio}, {decimals}) AS DECIMAL(9,{decimals}))) || '%'"
+def _percent(ratio: Column, decimals: int) -> Column:
+    return F.bround(100 * ratio, decimals).cast(f"decimal(9,{decimals})").cast("string")

@@ -1,11 +1,14 @@
 """How many business keys each dataset brings, from one small mergeable sketch per day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from hubwright.functions.clock import utc_time
+from hubwright.functions.columns import quote
 from hubwright.functions.hashing import normalized
-from hubwright.functions.syntax import literal, quote
+from hubwright.functions.text import null_if_empty
 from hubwright.keys.profiling import sketch_precision
-from hubwright.operators.grouping import aggregate, union_all
+from hubwright.operators.grouping import union_all
 from hubwright.sources.catalog import Table
 from hubwright.sources.tables import Tables
 
@@ -19,44 +22,43 @@ def summarize_new_rows(bronze: Tables, summaries: Table) -> None:
     """
     covered = {}
     if summaries.exists():
-        covered = dict(aggregate(summaries.read(), ["table_name"], "max(covered_until)").collect())
-    keys = union_all(
-        rows.where(f"_ingested_at > {literal(covered[name])}" if name in covered else "true")
-        .selectExpr(
-            f"{literal(name)} AS table_name",
-            "date(_ingested_at) AS load_date",
-            "_ingested_at",
-            f"nullif({normalized(quote(rows.columns[0]))}, '') AS business_key",
-        )
-        for name, rows in bronze.items()
-    )
-    summaries.append(
-        aggregate(
-            keys,
-            ["table_name", "load_date"],
-            "count(*) AS row_count",
-            "max(_ingested_at) AS covered_until",
-            f"hll_sketch_agg(business_key, {sketch_precision(ESTIMATE_ERROR)}) AS sketch",
+        covered = dict(summaries.read().groupBy("table_name").agg(F.max("covered_until")).collect())
+
+    def new_keys(name: str) -> DataFrame:
+        rows = bronze[name]
+        if name in covered:
+            rows = rows.where(F.col("_ingested_at") > utc_time(covered[name]))
+        key = normalized(quote(rows.columns[0]))
+        return rows.select(F.lit(name).alias("table_name"), "_ingested_at", key.alias("key"))
+
+    sketch = F.hll_sketch_agg(null_if_empty("key"), sketch_precision(ESTIMATE_ERROR))
+    days = (
+        union_all(map(new_keys, bronze))
+        .groupBy("table_name", F.to_date("_ingested_at").alias("load_date"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.max("_ingested_at").alias("covered_until"),
+            sketch.alias("sketch"),
         )
-        # A table's new days go into one file, so a stopped write cannot leave a gap among them.
-        .repartition("table_name")
     )
+    # A table's new days go into one file, so a stopped write cannot leave a gap among them.
+    summaries.append(days.repartition("table_name"))
 
 
 def key_growth(summaries: DataFrame) -> DataFrame:
     """Each day's rows and estimated keys, and the estimated keys up to that day."""
-    days = aggregate(
-        summaries,
-        ["table_name", "load_date"],
-        "sum(row_count) AS row_count",
-        "hll_union_agg(sketch) AS sketch",
+    days = summaries.groupBy("table_name", "load_date").agg(
+        F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+    )
+    to_date = (
+        Window.partitionBy("table_name")
+        .orderBy("load_date")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    so_far = """hll_union_agg(sketch)
-                OVER (PARTITION BY table_name ORDER BY load_date ROWS UNBOUNDED PRECEDING)"""
-    return days.selectExpr(
+    return days.select(
         "table_name",
         "load_date",
         "row_count",
-        "hll_sketch_estimate(sketch) AS approx_keys",
-        f"hll_sketch_estimate({so_far}) AS approx_keys_to_date",
+        F.hll_sketch_estimate("sketch").alias("approx_keys"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(to_date)).alias("approx_keys_to_date"),
     )

@@ -4,17 +4,17 @@ Each row is turned into one narrow row per column set. The plan therefore keeps
 many sets there are, where one distinct aggregate per set would make it grow with their square.
 """
 
-import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hubwright.functions.syntax import literal, quote
-from hubwright.operators.grouping import aggregate, union_all
+from hubwright.functions.columns import any_of, constant_records, looked_up, quote
+from hubwright.operators.grouping import union_all
 from hubwright.sources.tables import Tables
 
 Key = tuple[str, ...]
@@ -42,25 +42,24 @@ class Snapshots:
     rows: Tables
     dates: Mapping[str, date | None]
 
-    def date_of(self, table_name: str) -> str:
-        """An expression for the snapshot date of the table that a column names."""
-        cases = " ".join(f"WHEN {literal(t)} THEN {literal(day)}" for t, day in self.dates.items())
-        return f"date(CASE {table_name} {cases} END)"
+    def date_of(self, table_name: str) -> Column:
+        """The snapshot date of the table that a column names."""
+        return looked_up(table_name, self.dates).cast("date")
 
 
 def latest_snapshots(tables: Tables) -> Snapshots:
     """Cut each table to its latest source date, as a constant that the scans can skip by."""
     dates = dict.fromkeys(tables)
+    snapshot = F.col(SNAPSHOT_COLUMN)
     dated = [
-        rows.selectExpr(f"{literal(name)} AS table_name", SNAPSHOT_COLUMN)
+        rows.select(F.lit(name).alias("table_name"), snapshot)
         for name, rows in tables.items()
         if SNAPSHOT_COLUMN in rows.columns
     ]
     if dated:
-        latest = aggregate(union_all(dated), ["table_name"], f"max({SNAPSHOT_COLUMN})")
-        dates |= dict(latest.collect())
+        dates |= dict(union_all(dated).groupBy("table_name").agg(F.max(snapshot)).collect())
     rows = {
-        name: tables[name].where(f"{SNAPSHOT_COLUMN} = {literal(day)}") if day else tables[name]
+        name: tables[name].where(snapshot == day) if day else tables[name]
         for name, day in dates.items()
     }
     return Snapshots(rows, dates)
@@ -80,16 +79,18 @@ def single_columns(tables: Tables) -> list[TableKey]:
 
 def exact_profile(tables: Tables, keys: Sequence[TableKey], by: Sequence[str] = ()) -> DataFrame:
     """Rows, distinct values (null being one) and rows with a null of each key, per `by` group."""
-    parts = _part_names(keys)
-    melted = union_all(_melt(tables, keys, _as_text, len(keys), by))
-    values = aggregate(melted, [*parts, "key_no", "has_null", *by], "count(*) AS n")
-    counts = aggregate(
-        values,
-        ["key_no", *by],
-        "sum(n) AS total_rows",
-        "count(*) AS distinct_values",
-        "sum(IF(has_null, n, 0)) AS null_rows",
-        "count(*) / sum(n) AS uniqueness_ratio",
+    rows, values = F.sum("count"), F.count("*")
+    counts = (
+        _key_values(tables, keys, _as_text, len(keys), by)
+        .groupBy(*_part_names(keys), "key_no", "has_null", *by)
+        .count()
+        .groupBy("key_no", *by)
+        .agg(
+            rows.alias("total_rows"),
+            values.alias("distinct_values"),
+            F.sum(F.when(F.col("has_null"), F.col("count")).otherwise(0)).alias("null_rows"),
+            (values / rows).alias("uniqueness_ratio"),
+        )
     )
     return _named(counts, keys)
 
@@ -101,29 +102,32 @@ def estimated_profile(
 
     `error` is the relative standard error. One scan fills at most `batch_size` sketches.
     """
-    value = ", ".join(f"coalesce({part}, 0)" for part in _part_names(keys))
-    sketch = f"hll_sketch_agg(xxhash64({value}), {sketch_precision(error)})"
-    counts = aggregate(
-        union_all(_melt(tables, keys, _as_hash, batch_size)),
-        ["key_no"],
-        "count(*) AS total_rows",
-        "count_if(has_null) AS null_rows",
-        f"hll_sketch_estimate({sketch}) AS approx_distinct",
+    value = F.xxhash64(*map(F.zeroifnull, _part_names(keys)))
+    sketch = F.hll_sketch_agg(value, sketch_precision(error))
+    counts = (
+        _key_values(tables, keys, _as_hash, batch_size)
+        .groupBy("key_no")
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.count_if("has_null").alias("null_rows"),
+            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+        )
     )
     return _named(counts, keys)
 
 
 def snapshot_validity(tables: Tables, keys: Sequence[TableKey], threshold: float) -> DataFrame:
     """Whether each key is complete and unique enough in each dated snapshot of its table."""
-    dated = {name: tables[name].where(f"{SNAPSHOT_COLUMN} IS NOT NULL") for name in dict(keys)}
-    return exact_profile(dated, keys, by=[SNAPSHOT_COLUMN]).selectExpr(
+    is_dated = F.isnotnull(SNAPSHOT_COLUMN)
+    dated = {name: tables[name].where(is_dated) for name in dict(keys)}
+    return exact_profile(dated, keys, by=[SNAPSHOT_COLUMN]).select(
         "table_name",
         "key_columns",
-        f"{SNAPSHOT_COLUMN} AS snapshot_date",
-        "total_rows AS snapshot_rows",
+        F.col(SNAPSHOT_COLUMN).alias("snapshot_date"),
+        F.col("total_rows").alias("snapshot_rows"),
         "distinct_values",
         "null_rows",
-        f"null_rows = 0 AND uniqueness_ratio >= {literal(float(threshold))} AS valid",
+        ((F.col("null_rows") == 0) & (F.col("uniqueness_ratio") >= threshold)).alias("valid"),
     )
 
 
@@ -132,50 +136,52 @@ def sketch_precision(error: float) -> int:
     return min(max(ceil(log2((1.04 / error) ** 2)), 4), 21)
 
 
-def _melt(
+def _key_values(
     tables: Tables,
     keys: Sequence[TableKey],
     encode: Callable[[T.StructField], str],
     batch_size: int,
     carry: Sequence[str] = (),
+) -> DataFrame:
+    """One row of (key_no, has_null, part_0, ...) per row of a table and key of that table."""
+    parts = [F.get("cells", F.get("positions", n)) for n in range(len(_part_names(keys)))]
+    has_null = any_of((F.size("positions") > n) & F.isnull(part) for n, part in enumerate(parts))
+    return union_all(_scans(tables, keys, encode, batch_size, carry)).select(
+        *carry,
+        "key_no",
+        has_null.alias("has_null"),
+        *(part.alias(name) for part, name in zip(parts, _part_names(keys))),
+    )
+
+
+def _scans(
+    tables: Tables,
+    keys: Sequence[TableKey],
+    encode: Callable[[T.StructField], str],
+    batch_size: int,
+    carry: Sequence[str],
 ) -> Iterator[DataFrame]:
-    """Frames of (key_no, has_null, part_0, ...), one per table and batch of its keys."""
-    parts = _part_names(keys)
-    cell = [f"get(cells, get(positions, {n}))" for n in range(len(parts))]
-    has_null = " OR ".join(f"size(positions) > {n} AND isnull({c})" for n, c in enumerate(cell))
+    """Per table and batch of its keys: each row's encoded `cells`, with each key's `positions`."""
     for name, rows in tables.items():
         numbered = [(number, key) for number, (table, key) in enumerate(keys) if table == name]
         for start in range(0, len(numbered), batch_size):
             batch = numbered[start : start + batch_size]
             columns = list(dict.fromkeys(column for _, key in batch for column in key))
-            layout = _constant(
-                [{"key_no": n, "positions": list(map(columns.index, key))} for n, key in batch],
-                "key_no INT, positions ARRAY<INT>",
-            )
             cells = ", ".join(encode(rows.schema[column]) for column in columns)
-            yield (
-                rows.selectExpr(*carry, f"array({cells}) AS cells")
-                .selectExpr("*", f"inline({layout})")
-                .selectExpr(
-                    *carry,
-                    "key_no",
-                    f"{has_null} AS has_null",
-                    *(f"{value} AS {part}" for value, part in zip(cell, parts)),
-                )
+            layout = constant_records(
+                ({"key_no": n, "positions": list(map(columns.index, key))} for n, key in batch),
+                "key_no int, positions array<int>",
             )
+            yield rows.selectExpr(*carry, f"array({cells}) AS cells").select("*", F.inline(layout))
 
 
 def _named(counts: DataFrame, keys: Sequence[TableKey]) -> DataFrame:
-    names = _constant(
-        [{"table_name": table, "key_columns": key} for table, key in keys],
-        "table_name STRING, key_columns ARRAY<STRING>",
+    names = constant_records(
+        ({"table_name": table, "key_columns": key} for table, key in keys),
+        "table_name string, key_columns array<string>",
     )
-    named = counts.selectExpr(f"{names}[key_no] AS key", "*")
-    return named.selectExpr("key.*", "* EXCEPT (key, key_no)")
-
-
-def _constant(records: list[dict], fields: str) -> str:
-    return f"from_json({literal(json.dumps(records))}, 'ARRAY<STRUCT<{fields}>>')"
+    named = counts.withColumn("key", F.get(names, "key_no"))
+    return named.select("key.*", "*").drop("key", "key_no")
 
 
 def _part_names(keys: Sequence[TableKey]) -> list[str]:
@@ -185,10 +191,12 @@ def _part_names(keys: Sequence[TableKey]) -> list[str]:
 
 
 def _as_text(field: T.StructField) -> str:
-    """Text that is equal exactly if the values are; a wall clock can show one time twice."""
-    is_instant = isinstance(field.dataType, T.TimestampType)
-    return f"string({f'unix_micros({quote(field.name)})' if is_instant else quote(field.name)})"
+    """SQL for text that is equal exactly if the values are; a wall clock can show a time twice."""
+    if isinstance(field.dataType, T.TimestampType):
+        return f"string(unix_micros({quote(field.name)}))"
+    return f"string({quote(field.name)})"
 
 
 def _as_hash(field: T.StructField) -> str:
+    """SQL for a hash of the value that is null if the value is."""
     return f"nvl2({quote(field.name)}, xxhash64({quote(field.name)}), NULL)"

@@ -1,6 +1,7 @@
 """Key analyses over a folder of tables (`<name>.parquet`)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from hubwright.keys import advisors, growth, profiling, review, screening
 from hubwright.keys.containment import key_containment
@@ -22,10 +23,10 @@ WIDE_SEARCH_TABLES = ("order_items", "source_customers", "erp_payments", "loyalt
 def key_profile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact uniqueness and nulls of every possible key column in each latest snapshot."""
     latest = _latest(spark, data_dir)
-    return profiling.exact_profile(latest.rows, profiling.single_columns(latest.rows)).selectExpr(
+    return profiling.exact_profile(latest.rows, profiling.single_columns(latest.rows)).select(
         "table_name",
-        "key_columns[0] AS column_name",
-        f"{latest.date_of('table_name')} AS snapshot_date",
+        F.get("key_columns", 0).alias("column_name"),
+        latest.date_of("table_name").alias("snapshot_date"),
         "total_rows",
         "distinct_values",
         "null_rows",
@@ -43,7 +44,7 @@ def key_combination_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         screening.rank_columns(_latest(spark, data_dir).rows, DEFAULT_SEARCH)
         .where("position IS NOT NULL")
-        .selectExpr("table_name", "column_name", "position", "identifier_like", "uniqueness_ratio")
+        .select("table_name", "column_name", "position", "identifier_like", "uniqueness_ratio")
     )
 
 
@@ -63,7 +64,7 @@ def key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_minimal_composites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimal keys of up to three columns, for tables whose key is not one column."""
-    return discover_keys(read_tables(spark, data_dir, WIDE_SEARCH_TABLES), WIDE_SEARCH).selectExpr(
+    return discover_keys(read_tables(spark, data_dir, WIDE_SEARCH_TABLES), WIDE_SEARCH).select(
         "table_name",
         "rank",
         "key_columns",
@@ -79,10 +80,9 @@ def key_snapshot_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which daily snapshots each table's declared business key holds."""
     declared = [(name, dataset.key) for name, dataset in DATASETS.items()]
     bronze = read_tables(spark, data_dir, DATASETS)
-    return profiling.snapshot_validity(bronze, declared, DEFAULT_SEARCH.threshold).selectExpr(
-        "* EXCEPT (key_columns)",
-        "avg(double(valid)) OVER (PARTITION BY table_name) AS stability_ratio",
-    )
+    snapshots = profiling.snapshot_validity(bronze, declared, DEFAULT_SEARCH.threshold)
+    stability = F.avg(F.col("valid").cast("double")).over(Window.partitionBy("table_name"))
+    return snapshots.withColumn("stability_ratio", stability).drop("key_columns")
 
 
 def key_review_requests(spark: SparkSession, data_dir: str) -> DataFrame:

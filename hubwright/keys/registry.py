@@ -12,11 +12,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubwright.functions.clock import UTC_NOW
-from hubwright.functions.syntax import literal
+from hubwright.functions.clock import utc_now, utc_time
 from hubwright.keys.discovery import discover_keys
 from hubwright.keys.settings import DiscoverySettings
-from hubwright.operators.grouping import aggregate
 from hubwright.sources.catalog import Schema
 
 DECISIONS = ("CONFIRMED", "REJECTED")
@@ -33,10 +31,10 @@ class Analysis:
     time: datetime = field(default_factory=lambda: datetime.now(timezone.utc).replace(tzinfo=None))
 
     def stamp(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            f"{literal(self.id)} AS analysis_id",
-            f"{literal(self.time)} AS analyzed_at",
-            f"{literal(self.source_schema)} AS source_schema",
+        return rows.select(
+            F.lit(self.id).alias("analysis_id"),
+            utc_time(self.time).alias("analyzed_at"),
+            F.lit(self.source_schema).alias("source_schema"),
             "*",
         )
 
@@ -61,7 +59,7 @@ class KeyRegistry:
     def record(self, candidates: DataFrame, source_schema: str) -> Analysis:
         """Store a result of `discover_keys` as a new analysis."""
         analysis = Analysis(source_schema)
-        self._candidates.append(analysis.stamp(candidates.selectExpr("*", "'SUGGESTED' AS status")))
+        self._candidates.append(analysis.stamp(candidates.withColumn("status", F.lit("SUGGESTED"))))
         return analysis
 
     def decide(
@@ -73,17 +71,17 @@ class KeyRegistry:
         """
         if status not in DECISIONS:
             raise ValueError(f"A decision is {' or '.join(DECISIONS)}, not {status!r}")
-        chosen = self._candidates.read().where(f"table_name = {literal(table_name)}")
+        chosen = self._candidates.read().where(F.col("table_name") == table_name)
         if key_columns is not None:
-            chosen = chosen.where(f"key_columns = array({', '.join(map(literal, key_columns))})")
+            chosen = chosen.where(F.col("key_columns") == F.lit(list(key_columns)))
         # Every decision that matches a candidate adds rows, so their count only ever rises.
         position = self._decisions.read().count() if self._decisions.exists() else 0
         self._decisions.append(
-            chosen.selectExpr(
+            chosen.select(
                 *_CANDIDATE,
-                f"'{status}' AS decision",
-                f"{position}L AS position",
-                f"{UTC_NOW} AS decided_at",
+                F.lit(status).alias("decision"),
+                F.lit(position).cast("bigint").alias("position"),
+                utc_now().alias("decided_at"),
             ).distinct()
         )
 
@@ -92,17 +90,17 @@ class KeyRegistry:
         stored = self._candidates.read()
         if not self._decisions.exists():
             return stored
-        standing = aggregate(
-            self._decisions.read(), _CANDIDATE, "max_by(decision, position) AS decision"
-        )
-        return stored.join(standing, _CANDIDATE, "left").selectExpr(
-            *(name for name in stored.columns if name != "status"),
-            "coalesce(decision, status) AS status",
+        last_decision = F.max_by("decision", "position").alias("decision")
+        standing = self._decisions.read().groupBy(*_CANDIDATE).agg(last_decision)
+        return (
+            stored.join(standing, _CANDIDATE, "left")
+            .withColumn("status", F.coalesce("decision", "status"))
+            .select(*stored.columns)
         )
 
     def candidates_of(self, analysis_id: str) -> DataFrame:
         """One analysis, by table and rank."""
-        chosen = self.candidates().where(f"analysis_id = {literal(analysis_id)}")
+        chosen = self.candidates().where(F.col("analysis_id") == analysis_id)
         return chosen.orderBy("table_name", "rank")
 
     def strong_candidates(self) -> DataFrame:
@@ -113,4 +111,4 @@ class KeyRegistry:
     def record_recommendations(self, analysis: Analysis, recommendations: DataFrame) -> DataFrame:
         """Store recommendations for an analysis and return all that it has."""
         self._recommendations.append(analysis.stamp(recommendations))
-        return self._recommendations.read().where(f"analysis_id = {literal(analysis.id)}")
+        return self._recommendations.read().where(F.col("analysis_id") == analysis.id)

@@ -6,9 +6,10 @@ A request holds only counts and column names, never a value from the tables.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hubwright.functions.syntax import literal
-from hubwright.operators.grouping import aggregate
+from hubwright.functions.columns import record
+from hubwright.functions.parsing import STRICT_JSON
 from hubwright.sources.tables import local_frame
 
 INSTRUCTION = """\
@@ -39,25 +40,28 @@ CANDIDATE_FIELDS = {
 }
 ANSWER_SCHEMA = """recommended_columns ARRAY<STRING>, decision STRING, confidence STRING,
                    explanation STRING, warnings ARRAY<STRING>"""
+# How the stored error begins when an answer cannot be read.
+MALFORMED_ANSWER = "Unexpected AI result JSON: "
 
 
 def review_requests(
     candidates: DataFrame, table_names: Iterable[str], source_schema: str
 ) -> DataFrame:
     """One request per table, also for a table without candidates."""
-    listed = candidates.withColumnRenamed("key_columns", "columns").selectExpr(
-        "table_name", f"struct(rank, struct({', '.join(CANDIDATE_FIELDS)}) AS facts) AS entry"
+    listed = candidates.withColumnRenamed("key_columns", "columns").select(
+        "table_name", record(rank="rank", facts=F.struct(*CANDIDATE_FIELDS)).alias("entry")
     )
     tables = local_frame(candidates.sparkSession, zip(table_names), "table_name STRING")
-    requests = aggregate(
-        listed.unionByName(tables, allowMissingColumns=True),
-        ["table_name"],
-        "int(count(entry)) AS candidate_count",
-        "to_json(sort_array(collect_list(entry)).facts) AS candidates_json",
-    )
-    opening = literal(f"{INSTRUCTION}Table: {source_schema}.")
-    return requests.selectExpr(
-        "*", rf"{opening} || table_name || '\n\nCandidates:\n' || candidates_json AS prompt"
+    opening = F.lit(f"{INSTRUCTION}Table: {source_schema}.")
+    prompt = F.concat(opening, "table_name", F.lit("\n\nCandidates:\n"), "candidates_json")
+    return (
+        listed.unionByName(tables, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.count("entry").cast("int").alias("candidate_count"),
+            F.to_json(F.sort_array(F.collect_list("entry"))["facts"]).alias("candidates_json"),
+        )
+        .withColumn("prompt", prompt)
     )
 
 
@@ -67,26 +71,28 @@ def read_answers(answers: DataFrame, candidates: DataFrame) -> DataFrame:
     A failed or malformed answer marks only its own table. `offered` tells whether the recommended
     key is one of the candidates, which exposes an invented one. Other columns are passed on.
     """
-    offers = aggregate(candidates, ["table_name"], "collect_list(key_columns) AS offers")
-    strict = "map('allowSingleQuotes', 'false')"
-    is_incomplete = "answer.decision IS NULL OR answer.recommended_columns IS NULL"
-    error = f"""coalesce(error_message,
-        CASE WHEN {is_incomplete} THEN 'Unexpected AI result JSON: ' || result END)"""
-    status = f"""CASE WHEN {error} IS NOT NULL THEN 'AI_ERROR'
-                      WHEN size(answer.recommended_columns) > 0 THEN 'AI_RECOMMENDED'
-                      ELSE 'NEEDS_REVIEW' END"""
+    offers = candidates.groupBy("table_name").agg(F.collect_set("key_columns").alias("offers"))
+    recommended = F.col("answer.recommended_columns")
+    is_incomplete = F.isnull("answer.decision") | F.isnull(recommended)
+    complaint = F.concat(F.lit(MALFORMED_ANSWER), "result")
+    error = F.coalesce("error_message", F.when(is_incomplete, complaint))
+    status = (
+        F.when(error.isNotNull(), "AI_ERROR")
+        .when(F.size(recommended) > 0, "AI_RECOMMENDED")
+        .otherwise("NEEDS_REVIEW")
+    )
     return (
         answers.join(offers, "table_name", "left")
-        .selectExpr("*", f"from_json(result, '{ANSWER_SCHEMA}', {strict}) AS answer")
-        .selectExpr(
-            "* EXCEPT (result, error_message, offers, answer)",
-            "answer.recommended_columns AS recommended_bk",
-            "answer.decision AS ai_decision",
+        .withColumn("answer", F.from_json("result", ANSWER_SCHEMA, STRICT_JSON))
+        .select(
+            *answers.drop("result", "error_message").columns,
+            recommended.alias("recommended_bk"),
+            F.col("answer.decision").alias("ai_decision"),
             "answer.confidence",
             "answer.explanation",
             "answer.warnings",
-            f"{error} AS ai_error",
-            f"{status} AS status",
-            "coalesce(array_contains(offers, answer.recommended_columns), false) AS offered",
+            error.alias("ai_error"),
+            status.alias("status"),
+            F.coalesce(F.array_contains("offers", recommended), F.lit(False)).alias("offered"),
         )
     )

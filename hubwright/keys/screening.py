@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
 
-from hubwright.functions.syntax import literal
+from hubwright.functions.columns import any_of
 from hubwright.keys.profiling import TableKey, estimated_profile, exact_profile, single_columns
 from hubwright.keys.settings import DiscoverySettings
 from hubwright.sources.tables import Tables, local_frame, session_of
@@ -19,14 +20,14 @@ def screen_columns(tables: Tables, settings: DiscoverySettings) -> DataFrame:
     estimates = estimated_profile(
         tables, single_columns(tables), settings.estimate_error, settings.batch_size
     )
-    nearly_unique = f"approx_distinct / total_rows >= {literal(settings.shortlist_ratio)}"
-    return estimates.selectExpr(
+    is_nearly_unique = F.col("approx_distinct") / F.col("total_rows") >= settings.shortlist_ratio
+    return estimates.select(
         "table_name",
-        "key_columns[0] AS column_name",
+        F.get("key_columns", 0).alias("column_name"),
         "total_rows",
         "null_rows",
         "approx_distinct",
-        f"null_rows = 0 AND {nearly_unique} AS shortlisted",
+        ((F.col("null_rows") == 0) & is_nearly_unique).alias("shortlisted"),
     )
 
 
@@ -36,17 +37,18 @@ def rank_columns(tables: Tables, settings: DiscoverySettings) -> DataFrame:
     Identifier-like names come first, then the more distinct columns. The position is null for a
     column that is not chosen.
     """
-    name = "key_columns[0]"
-    has_pattern = [f"contains(lower({name}), {literal(part)})" for part in settings.name_patterns]
-    profiles = exact_profile(tables, single_columns(tables)).selectExpr(
-        "*", f"{name} AS column_name", f"{' OR '.join(['false', *has_pattern])} AS identifier_like"
+    name = F.get("key_columns", 0)
+    identifier_like = any_of(map(F.lower(name).contains, settings.name_patterns))
+    qualifies = identifier_like | (F.col("uniqueness_ratio") >= settings.min_column_ratio)
+    place = F.row_number().over(
+        Window.partitionBy("table_name").orderBy(~identifier_like, F.desc("uniqueness_ratio"), name)
     )
-    qualifies = f"identifier_like OR uniqueness_ratio >= {literal(float(settings.min_column_ratio))}"
-    place = """row_number() OVER (PARTITION BY table_name
-               ORDER BY identifier_like DESC, uniqueness_ratio DESC, column_name)"""
-    is_chosen = f"({qualifies}) AND place <= {settings.combination_limit}"
-    return profiles.selectExpr("*", f"{place} AS place").selectExpr(
-        "* EXCEPT (place)", f"CASE WHEN {is_chosen} THEN place END AS position"
+    return exact_profile(tables, single_columns(tables)).withColumns(
+        {
+            "column_name": name,
+            "identifier_like": identifier_like,
+            "position": F.when(qualifies & (place <= settings.combination_limit), place),
+        }
     )
 
 
@@ -94,12 +96,12 @@ def screen_pairs(tables: Tables, settings: DiscoverySettings) -> DataFrame:
     if shortlist := promising(estimates, settings):
         confirmed = (
             exact_profile(tables, shortlist)
-            .where(f"uniqueness_ratio >= {literal(float(settings.threshold))}")
-            .selectExpr("table_name", "key_columns", "distinct_values")
+            .where(F.col("uniqueness_ratio") >= settings.threshold)
+            .select("table_name", "key_columns", "distinct_values")
         )
         screened = screened.join(confirmed, ["table_name", "key_columns"], "left")
     else:
-        screened = screened.selectExpr("*", "bigint(NULL) AS distinct_values")
+        screened = screened.withColumn("distinct_values", F.lit(None).cast("bigint"))
     return screened.selectExpr(
         "table_name",
         "key_columns[0] AS column_a",

@@ -5,20 +5,22 @@ and records their ids. The second writes the drops from that saved state and add
 A repeated run skips the steps that are done, so no event is ever applied twice.
 """
 
-from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hubwright.audit.shape import table_shapes
 from hubwright.changes import apply, onboarding, outputs
 from hubwright.changes.state import customer_state
-from hubwright.functions.syntax import literal
+from hubwright.functions.business_rules import Roster
+from hubwright.functions.clock import utc_time
+from hubwright.functions.columns import one_row_each, record
 from hubwright.sources.datasets import CUSTOMER_DATASETS, without_lineage
 from hubwright.sources.landing import publish_drops
 from hubwright.sources.scratch import materialize
 from hubwright.sources.state import SavedState
-from hubwright.sources.tables import Tables, local_frame
+from hubwright.sources.tables import Tables, local_frame, session_of
 from hubwright.vault.loader import stage
 from hubwright.vault.model import CUSTOMER_SATELLITES
 
@@ -26,19 +28,24 @@ TRANSACTIONS = ("erp_orders", "erp_payments")
 PUBLISHED = (*CUSTOMER_DATASETS, *TRANSACTIONS)
 
 _APPLIED = "applied-"
+_ONE_DAY = timedelta(days=1)
 
 
-def seed_state(master: DataFrame, bronze: Tables, state_root: str) -> None:
-    """Save the state that the first daily run starts from. Does nothing if it is there."""
-    spark = master.sparkSession
-    tables = {
+def state_from_bronze(master: DataFrame, bronze: Tables) -> Tables:
+    """The systems' current state as Bronze shows it, for taking over systems that are running."""
+    customers = {
         item.table: customer_state(master, item, stage(item, bronze))
         for item in CUSTOMER_SATELLITES
     }
-    tables |= {name: without_lineage(bronze[name]) for name in TRANSACTIONS}
-    tables["customer_master"] = master
-    tables["applied_events"] = local_frame(spark, [], "event_id BIGINT")
-    SavedState(spark, state_root).commit("seeded", replace=tables)
+    return {"customer_master": master, **customers, **{name: bronze[name] for name in TRANSACTIONS}}
+
+
+def seed_state(tables: Tables, state_root: str) -> None:
+    """Save the master and the six datasets that the first run starts from, unless that is done."""
+    spark = session_of(tables)
+    first = {name: without_lineage(tables[name]) for name in ("customer_master", *PUBLISHED)}
+    first["applied_events"] = local_frame(spark, [], "event_id BIGINT")
+    SavedState(spark, state_root).commit("seeded", replace=first)
 
 
 def publish_daily_increment(
@@ -46,7 +53,7 @@ def publish_daily_increment(
     state_root: str,
     landing_root: str,
     run_date: date,
-    managers: Mapping[str, Sequence[str]] | None = None,
+    managers: Roster | None = None,
 ) -> DataFrame:
     """Apply the events received by `run_date` that are not applied yet, and publish the changes.
 
@@ -56,53 +63,53 @@ def publish_daily_increment(
     state = SavedState(events.sparkSession, state_root)
     _publish_pending(state, landing_root)
     if f"{_APPLIED}{run_date}" not in state.labels():
-        _apply_events(state, events, run_date, managers)
+        _apply_events(state, _due_events(state, events, run_date), run_date, managers)
         _publish_pending(state, landing_root)
-    counts = ", ".join(f"'{name}', {name}_published, {name}" for name in PUBLISHED)
+    counts = (
+        record(dataset=F.lit(name), incremental_rows=f"{name}_published", state_rows=name)
+        for name in PUBLISHED
+    )
     return (
         state.read("control")
-        .where(f"run_date = {literal(run_date)}")
-        .selectExpr(
-            "*", f"stack({len(PUBLISHED)}, {counts}) AS (dataset, incremental_rows, state_rows)"
-        )
-        .selectExpr("dataset", "run_date", "next_run_date", "incremental_rows", "state_rows")
+        .where(F.col("run_date") == run_date)
+        .select("*", one_row_each(counts))
+        .select("dataset", "run_date", "next_run_date", "incremental_rows", "state_rows")
     )
 
 
+def _due_events(state: SavedState, events: DataFrame, run_date: date) -> DataFrame:
+    """Each unapplied event once. Applied ids below all of the batch's are skipped in the scan."""
+    received = events.where(F.col("received_at") < utc_time(run_date + _ONE_DAY))
+    (least_id,) = received.agg(F.min("event_id")).first()
+    applied = state.read("applied_events").where(F.col("event_id") >= F.lit(least_id))
+    due = received.dropDuplicates(["event_id"]).join(applied, "event_id", "left_anti")
+    return materialize(due, "events")
+
+
 def _apply_events(
-    state: SavedState,
-    events: DataFrame,
-    run_date: date,
-    managers: Mapping[str, Sequence[str]] | None,
+    state: SavedState, events: DataFrame, run_date: date, managers: Roster | None
 ) -> None:
-    saved = state.read_all([*CUSTOMER_DATASETS, "customer_master", "applied_events"])
+    saved = state.read_all([*CUSTOMER_DATASETS, "customer_master"])
     crm, erp, accounts, members = (without_lineage(saved[name]) for name in CUSTOMER_DATASETS)
-    due = (
-        events.where(f"received_at < {literal(run_date + timedelta(days=1))}")
-        .dropDuplicates(["event_id"])
-        .join(saved["applied_events"], "event_id", "left_anti")
-    )
-    due = materialize(due, "events")
-
-    new_erp = apply.apply_new_orders(erp, due, managers)
+    new_erp = apply.apply_new_orders(erp, events, managers)
     updated = {
-        "crm_customers": apply.apply_contact_changes(crm, due),
+        "crm_customers": apply.apply_contact_changes(crm, events),
         "erp_customers": new_erp.drop("new_orders"),
-        "ecommerce_customers": apply.apply_logins(accounts, due).drop("login_count"),
-        "loyalty_customers": apply.recompute_loyalty(members, new_erp, due),
+        "ecommerce_customers": apply.apply_logins(accounts, events).drop("login_count"),
+        "loyalty_customers": apply.recompute_loyalty(members, new_erp, events),
     }
-    joined = onboarding.system_records(onboarding.new_customers(due, saved["customer_master"]))
+    joined = onboarding.system_records(onboarding.new_customers(events, saved["customer_master"]))
     customers = {
         name: rows.withColumnRenamed("changed", "_changed").unionByName(
-            joined[name].selectExpr("*", "true AS _changed"), allowMissingColumns=True
+            joined[name].withColumn("_changed", F.lit(True)), allowMissingColumns=True
         )
         for name, rows in updated.items()
     }
     additions = {
         "customer_master": joined["customer_master"],
-        "erp_orders": outputs.new_orders(due, erp),
-        "erp_payments": outputs.new_payments(due),
-        "applied_events": due.selectExpr("event_id"),
+        "erp_orders": outputs.new_orders(events, erp),
+        "erp_payments": outputs.new_payments(events),
+        "applied_events": events.select("event_id"),
     }
     state.commit(f"{_APPLIED}{run_date}", replace=customers, append=additions)
 
@@ -113,15 +120,17 @@ def _publish_pending(state: SavedState, landing_root: str) -> None:
     if not labels or not labels[-1].startswith(_APPLIED):
         return
     run_date = date.fromisoformat(labels[-1].removeprefix(_APPLIED))
-    saved = state.read_all(list(PUBLISHED))
+    saved = state.read_all(PUBLISHED)
     changes = {name: saved[name].where("_changed") for name in CUSTOMER_DATASETS}
     changes |= {name: state.read_added(name) for name in TRANSACTIONS}
     drops = publish_drops(changes, landing_root, run_date)
 
     counted = saved | {f"{name}_published": rows for name, rows in drops.items()}
-    control = table_shapes(counted).selectExpr(
-        f"{literal(run_date)} AS run_date",
-        f"{literal(run_date + timedelta(days=1))} AS next_run_date",
-        *(f"max(IF(dataset = '{name}', row_count, NULL)) AS {name}" for name in counted),
+    control = (
+        table_shapes(counted)
+        .withColumns({"run_date": F.lit(run_date), "next_run_date": F.lit(run_date + _ONE_DAY)})
+        .groupBy("run_date", "next_run_date")
+        .pivot("dataset", list(counted))
+        .sum("row_count")
     )
     state.commit(f"published-{run_date}", append={"control": control})

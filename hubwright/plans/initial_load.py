@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hubwright.audit.shape import key_counts, table_shapes
 from hubwright.customers import master, purchases, terms
 from hubwright.customers.layouts import in_layout
+from hubwright.functions.business_rules import Roster
 from hubwright.session import in_parallel
 from hubwright.sources.csv_exports import read_csv_export
 from hubwright.sources.datasets import (
@@ -17,22 +18,27 @@ from hubwright.sources.datasets import (
     PERSON,
     SOURCE_EXPORTS,
 )
+from hubwright.sources.files import Folder
 from hubwright.sources.landing import publish_drops
 from hubwright.sources.scratch import materialize
 from hubwright.sources.tables import Tables, read_table
 from hubwright.vault.model import SAT_PRODUCT
-from hubwright.vault.satellites import current, versions
+from hubwright.vault.satellites import versions
 
 PASSED_ON = ("erp_orders", "erp_payments", "ecommerce_products", "ecommerce_sellers")
 
 
 @dataclass(frozen=True)
 class InitialLoad:
-    """What the first load read and wrote. The master is internal and is not published."""
+    """What the first load read and wrote.
+
+    `state` has the master and the published records with their internal customer key. It is not
+    published; `daily_increment.seed_state` saves it for the daily runs.
+    """
 
     input_shapes: DataFrame
     key_counts: DataFrame
-    master: DataFrame
+    state: Tables
     drops: Tables
 
 
@@ -42,40 +48,44 @@ def publish_initial_snapshot(
     landing_root: str,
     load_date: date,
     export_root: str | None = None,
+    managers: Roster | None = None,
 ) -> InitialLoad:
     """Write all eight datasets' drops of `load_date`, replacing only that date's folders.
 
-    `source_root` holds orders, payments, products and sellers as `<name>.parquet`. Buyers and
-    order lines are folders of CSV files, `<name>.csv`, there or under `export_root`.
+    The sources are buyers, order lines, orders, payments, products and sellers. Each is read from
+    the CSV files `<name>.csv` under `export_root`, by default the `source_root`, or if there are
+    none, from `<source_root>/<name>.parquet`.
     """
+    exports = Folder(spark, export_root or source_root)
 
     def read(name: str) -> DataFrame:
-        if name in PASSED_ON:
-            return read_table(spark, source_root, name)
-        path = f"{export_root or source_root}/{name}.csv"
-        return read_csv_export(spark, path, keep_empty=True)
+        if exports.exists(f"{name}.csv"):
+            return read_csv_export(spark, f"{exports.path}/{name}.csv", keep_empty=True)
+        return read_table(spark, source_root, name)
 
     names = [*SOURCE_EXPORTS, *PASSED_ON]
     sources = dict(zip(names, in_parallel(spark, read, names)))
-    people = materialize(_describe_people(sources), "people")
-    drops = {name: in_layout(_members(people, name), name) for name in CUSTOMER_DATASETS}
-    drops |= {name: sources[name] for name in PASSED_ON}
+    people = materialize(_describe_people(sources, managers), "people")
+    records = {name: in_layout(_members(people, name), name) for name in CUSTOMER_DATASETS}
+    records |= {name: sources[name] for name in PASSED_ON}
     return InitialLoad(
         input_shapes=table_shapes(sources),
         key_counts=key_counts(sources, GRAIN_KEYS),
-        master=in_layout(people, "customer_master"),
-        drops=publish_drops(drops, landing_root, load_date),
+        state=records | {"customer_master": in_layout(people, "customer_master")},
+        drops=publish_drops(records, landing_root, load_date),
     )
 
 
-def _describe_people(sources: Tables) -> DataFrame:
+def _describe_people(sources: Tables, managers: Roster | None) -> DataFrame:
     """One row per person with the columns of all four systems that the sources can fill."""
     buyers, orders = sources["source_customers"], sources["erp_orders"]
-    products = current(versions(SAT_PRODUCT, sources, ["product_category_name"]), "product_hk")
+    products = versions(SAT_PRODUCT, sources, [purchases.CATEGORY])
     metrics = purchases.purchase_metrics(buyers, orders, sources["erp_payments"])
     favorites = purchases.favorite_categories(buyers, orders, sources["order_items"], products)
-    people = master.master_records(buyers).join(metrics, PERSON, "left")
-    return terms.with_opening_balance(terms.with_erp_terms(people.join(favorites, PERSON, "left")))
+    people = (
+        master.master_records(buyers).join(metrics, PERSON, "left").join(favorites, PERSON, "left")
+    )
+    return terms.with_opening_balance(terms.with_erp_terms(people, managers=managers))
 
 
 def _members(people: DataFrame, dataset: str) -> DataFrame:

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hubwright.changes.events import last_receipt_date
-from hubwright.plans.daily_increment import PUBLISHED, publish_daily_increment, seed_state
+from hubwright.plans.daily_increment import (
+    PUBLISHED,
+    publish_daily_increment,
+    seed_state,
+    state_from_bronze,
+)
 from hubwright.sources.datasets import INTERNAL_TABLES
 from hubwright.sources.scratch import scratch_folder
 from hubwright.sources.tables import read_tables
@@ -14,7 +19,7 @@ def daily_increment_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, [*INTERNAL_TABLES, *PUBLISHED])
     events = tables["change_events"]
     root = scratch_folder(spark, "daily")
-    seed_state(tables["customer_master"], tables, f"{root}/state")
+    seed_state(state_from_bronze(tables["customer_master"], tables), f"{root}/state")
     return publish_daily_increment(
         events, f"{root}/state", f"{root}/landing", last_receipt_date(events)
     )

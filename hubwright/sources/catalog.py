@@ -5,18 +5,23 @@ Every table has one writer at a time. A write that was stopped is completed by r
 
 from collections.abc import Iterable, Sequence
 from functools import cached_property
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from hubwright.functions.syntax import literal, quote, quote_all
+from hubwright.functions.columns import quote, quote_all
 from hubwright.session import in_parallel
 from hubwright.sources.files import Folder
 
 BATCH_COLUMN = "_batch_id"
 
+# Where Hadoop's output committer keeps finished tasks' files until their job commits.
+_UNCOMMITTED = "_temporary"
+
 
 class Schema:
     """A catalog schema, named `schema` or `catalog.schema`, created on the first write.
@@ -46,9 +51,12 @@ class Schema:
     @cached_property
     def folder(self) -> str:
         """The schema's folder. Asking for it creates a missing schema."""
-        location = f"LOCATION {literal(self.location)}" if self.location else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.quoted_name} {location}")
-        return self.location or self.spark.catalog.getDatabase(self.quoted_name).locationUri
+        create = f"CREATE SCHEMA IF NOT EXISTS {self.quoted_name}"
+        if self.location:
+            self.spark.sql(f"{create} LOCATION :folder", {"folder": self.location})
+            return self.location
+        self.spark.sql(create)
+        return unquote(self.spark.catalog.getDatabase(self.quoted_name).locationUri)
 
     def table(self, name: str) -> "Table":
         return Table(self, name)
@@ -87,17 +95,18 @@ class Table:
         if bucket_column and self.schema.buckets:
             layout = f"CLUSTERED BY ({quote(bucket_column)}) INTO {self.schema.buckets} BUCKETS"
             rows = rows.repartition(self.schema.buckets, bucket_column)
-        self._fit(rows, layout).write.insertInto(self.quoted_name)
+        self._prepare_for(rows, layout).write.insertInto(self.quoted_name)
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored. Null keys equal each other."""
+
+        def same(name: str) -> Column:
+            new, stored = (F.col(f"{side}.{quote(name)}") for side in ("new", "stored"))
+            return new.eqNullSafe(stored) if rows.schema[name].nullable else new == stored
+
         if not self.exists():
             return rows
-        same_key = " AND ".join(
-            f"new.{quote(name)} {'<=>' if rows.schema[name].nullable else '='} old.{quote(name)}"
-            for name in key
-        )
-        return rows.alias("new").join(self.read().alias("old"), F.expr(same_key), "left_anti")
+        return rows.alias("new").join(self.read().alias("stored"), [*map(same, key)], "left_anti")
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert-only merge of rows that are unique by `key`; stored rows are never touched."""
@@ -105,17 +114,19 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Rebuild a derived table."""
-        self._fit(rows).write.insertInto(self.quoted_name, overwrite=True)
+        self._prepare_for(rows).write.insertInto(self.quoted_name, overwrite=True)
 
     def overwrite_partitions(self, rows: DataFrame, column: str) -> None:
         """Rebuild the partitions that `rows` has values for and leave the others alone."""
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quote(column)})"
-        self._fit(rows, layout).write.insertInto(self.quoted_name, overwrite=True)
+        fitted = self._prepare_for(rows, f"PARTITIONED BY ({quote(column)})")
+        writer = fitted.write.option("partitionOverwriteMode", "dynamic").partitionBy(column)
+        writer.parquet(self.folder.path, mode="overwrite")
+        self.spark.catalog.recoverPartitions(self.quoted_name)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add one numbered batch as a partition: whole or not at all, and only once."""
-        numbered = rows.selectExpr("*", f"{batch_id} AS {BATCH_COLUMN}")
-        fitted = self._fit(numbered, f"PARTITIONED BY ({BATCH_COLUMN})")
+        numbered = rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
+        fitted = self._prepare_for(numbered, f"PARTITIONED BY ({BATCH_COLUMN})")
         partition = f"{BATCH_COLUMN}={batch_id}"
         if not self.folder.exists(partition):
             with self.folder.publishing(partition) as staging:
@@ -124,32 +135,41 @@ class Table:
 
     def next_batch(self) -> int:
         """A number above that of every batch written so far."""
-        return max((int(name.split("=")[1]) + 1 for name in self.folder.names()), default=0)
+        return max(map(_batch_number, self.folder.names()), default=-1) + 1
 
     def last_batch(self) -> int:
         """The number of the newest batch that readers see, or -1."""
         if not self.exists():
             return -1
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.quoted_name}").collect()
-        return max((int(row[0].split("=")[1]) for row in partitions), default=-1)
+        return max((_batch_number(name) for (name,) in partitions), default=-1)
 
-    def _fit(self, rows: DataFrame, layout: str = "") -> DataFrame:
+    def _prepare_for(self, rows: DataFrame, layout: str = "") -> DataFrame:
         """Create or widen the table for `rows`, and return them in its column order."""
+        self._set_aside_uncommitted_files()
         if not self.exists():
-            self.spark.sql(
-                f"CREATE TABLE {self.quoted_name} ({_ddl(rows.schema.fields)}) "
-                f"USING parquet {layout} LOCATION {literal(self.folder.path)}"
-            )
-        stored = self.spark.table(self.quoted_name).columns
-        known = {name.lower() for name in stored}
+            self._create(f"({_ddl(rows.schema.fields)}) USING parquet {layout}")
+            return rows
+        known = {name.lower() for name in self._columns()}
         if added := [field for field in rows.schema if field.name.lower() not in known]:
             self.spark.sql(f"ALTER TABLE {self.quoted_name} ADD COLUMNS ({_ddl(added)})")
-            stored = self.spark.table(self.quoted_name).columns
-        if stored == rows.columns:
-            return rows
+        stored = self._columns()
         given = {name.lower() for name in rows.columns}
-        return rows.selectExpr(
-            *(quote(name) if name.lower() in given else f"NULL AS {quote(name)}" for name in stored)
+        lacking = {name: F.lit(None) for name in stored if name.lower() not in given}
+        return rows.withColumns(lacking).selectExpr(*quote_all(stored))
+
+    def _set_aside_uncommitted_files(self) -> None:
+        """The next commit would publish a killed application's task output along with its own."""
+        if self.folder.exists(_UNCOMMITTED):
+            self.folder.rename(_UNCOMMITTED, f"_abandoned-{uuid4().hex}")
+
+    def _columns(self) -> list[str]:
+        return self.spark.table(self.quoted_name).columns
+
+    def _create(self, definition: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.quoted_name} {definition} LOCATION :folder",
+            {"folder": self.folder.path},
         )
 
     def _register_stored_files(self) -> bool:
@@ -157,11 +177,7 @@ class Table:
         if not location or not Folder(self.spark, location).exists(self.name):
             return False
         try:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.quoted_name} USING parquet "
-                "OPTIONS (mergeSchema 'true', partitionOverwriteMode 'dynamic') "
-                f"LOCATION {literal(self.folder.path)}"
-            )
+            self._create("USING parquet OPTIONS (mergeSchema 'true')")
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return False
@@ -171,5 +187,9 @@ class Table:
         return True
 
 
+def _batch_number(partition: str) -> int:
+    return int(partition.removeprefix(f"{BATCH_COLUMN}="))
+
+
 def _ddl(fields: list[StructField]) -> str:
     return StructType(fields).toNullable().toDDL()

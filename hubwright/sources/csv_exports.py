@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubwright.functions.syntax import quote_all
+from hubwright.functions.columns import quote
+from hubwright.functions.text import null_if_empty
 
 _DIALECT = {
     "header": True,
@@ -33,4 +34,4 @@ def read_csv_export(spark: SparkSession, path: str, keep_empty: bool = False) ->
     ).csv(path)
     if keep_empty:
         return rows
-    return rows.selectExpr(*(f"nullif({name}, '') AS {name}" for name in quote_all(rows.columns)))
+    return rows.withColumns({name: null_if_empty(quote(name)) for name in rows.columns})

@@ -2,8 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from hubwright.functions.columns import ColumnOrName
 from hubwright.operators.encoding import repair_text_columns
 from hubwright.session import in_parallel
 from hubwright.sources.datasets import DATASETS, PERSON, Dataset, without_lineage
@@ -14,10 +16,10 @@ def drop_folder(root: str, dataset: Dataset, day: date) -> str:
     return f"{dataset.folder(root)}/{day.isoformat().replace('-', '/')}"
 
 
-def drop_date(path: str) -> str:
-    """An expression for the date in a landing file's path; null if it holds no valid one."""
-    folder = f"regexp_extract({path}, '/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1)"
-    return f"try_cast(replace({folder}, '/', '-') AS DATE)"
+def drop_date(path: ColumnOrName) -> Column:
+    """The first date in a landing file's path; null if there is none or it is not valid."""
+    folders = F.regexp_extract(path, "/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
+    return F.translate(folders, "/", "-").try_cast("date")
 
 
 def write_drop(rows: DataFrame, root: str, dataset: Dataset, day: date) -> DataFrame:

@@ -1,9 +1,11 @@
 """The source systems' full state, saved apart from the landing area as Parquet versions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubwright.functions.syntax import quote
+from hubwright.functions.columns import quote
 from hubwright.session import in_parallel
 from hubwright.sources.files import Folder
 from hubwright.sources.tables import Tables
@@ -53,7 +55,7 @@ class SavedState:
             raise FileNotFoundError(f"No state for {name} is saved under {self._root.path}")
         return self.spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
 
-    def read_all(self, names: list[str]) -> dict[str, DataFrame]:
+    def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         return dict(zip(names, in_parallel(self.spark, self.read, names)))
 
     def read_added(self, name: str) -> DataFrame:

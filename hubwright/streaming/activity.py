@@ -6,11 +6,10 @@ the order of events nor a hot customer matters.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hubwright.changes.events import last_value
+from hubwright.changes.events import EVENT_ORDER, has_type, last_value, order_amount, payload_of
 from hubwright.functions.business_rules import money
-from hubwright.functions.syntax import name_list
-from hubwright.operators.grouping import aggregate
 from hubwright.sources.catalog import BATCH_COLUMN, Table
 from hubwright.sources.datasets import PERSON
 from hubwright.sources.files import Folder
@@ -19,28 +18,26 @@ from hubwright.streaming.runner import run_until_caught_up
 
 def activity_totals(events: DataFrame) -> DataFrame:
     """One row per customer, counting each event once. Works on a stream or a table."""
-    once = (
-        events.where(f"{PERSON} IS NOT NULL")
-        .selectExpr(
-            "event_id",
-            "event_time",
+    return (
+        events.where(F.isnotnull(PERSON))
+        .select(
+            *EVENT_ORDER,
             "event_type",
             PERSON,
-            "CASE event_type WHEN 'PHONE_CHANGED' THEN payload.phone END AS phone",
-            "CASE event_type WHEN 'EMAIL_CHANGED' THEN payload.email END AS email",
-            "CASE event_type WHEN 'NEW_ORDER' THEN payload.amount END AS amount",
+            payload_of("PHONE_CHANGED", "phone").alias("phone"),
+            payload_of("EMAIL_CHANGED", "email").alias("email"),
+            order_amount().alias("amount"),
         )
         .dropDuplicates(["event_id"])
-    )
-    return aggregate(
-        once,
-        [PERSON],
-        "count(*) AS event_count",
-        "max(CASE event_type WHEN 'LOGIN' THEN event_time END) AS last_login",
-        f"{last_value('phone')} AS phone",
-        f"{last_value('email')} AS email",
-        "count_if(event_type = 'NEW_ORDER') AS order_count",
-        f"{money('coalesce(sum(amount), 0)')} AS order_amount",
+        .groupBy(PERSON)
+        .agg(
+            F.count("*").alias("event_count"),
+            F.max(F.when(has_type("LOGIN"), F.col("event_time"))).alias("last_login"),
+            last_value("phone").alias("phone"),
+            last_value("email").alias("email"),
+            F.count_if(has_type("NEW_ORDER")).alias("order_count"),
+            money(F.sum("amount")).alias("order_amount"),
+        )
     )
 
 
@@ -56,7 +53,8 @@ def track_activity(events: DataFrame, table: Table, checkpoint: str) -> None:
 
 
 def current_activity(table: Table) -> DataFrame:
+    """Each customer's figures as of the last batch that touched them."""
     upserts = table.read()
-    figures = name_list(name for name in upserts.columns if name not in (PERSON, BATCH_COLUMN))
-    newest = aggregate(upserts, [PERSON], f"max_by(struct({figures}), {BATCH_COLUMN}) AS newest")
-    return newest.selectExpr(PERSON, "newest.*")
+    figures = F.struct(*upserts.drop(PERSON, BATCH_COLUMN).columns)
+    newest = upserts.groupBy(PERSON).agg(F.max_by(figures, BATCH_COLUMN).alias("newest"))
+    return newest.select(PERSON, "newest.*")

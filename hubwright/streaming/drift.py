@@ -1,15 +1,24 @@
 """Fitting files whose columns drift into one remembered schema, without losing a value."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hubwright.functions.clock import as_utc
+from hubwright.functions.columns import any_of, quote, record
 from hubwright.functions.parsing import DATE_PATTERN, amount, cast_if_matching
-from hubwright.functions.syntax import literal, quote
 
 _TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_PLAIN_VALUES = (T.NumericType, T.BooleanType, *_TIMES)
 _CLOCK_PATTERN = rf"{DATE_PATTERN}([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]{{1,6}})?)?)?"
+_LOSSLESS_JSON = {
+    "ignoreNullFields": "true",
+    "timeZone": "UTC",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def widen(known: T.StructType, arrived: T.StructType, reserved: Iterable[str]) -> T.StructType:
@@ -24,53 +33,47 @@ def widen(known: T.StructType, arrived: T.StructType, reserved: Iterable[str]) -
 
 
 def conform(
-    arrived: T.StructType, known: T.StructType, file_path: str, amounts: Collection[str] = ()
-) -> list[str]:
-    """Expressions that give rows of the arrived schema the known columns and `_rescued_data`.
+    arrived: T.StructType, known: T.StructType, file_path: Column, amounts: Collection[str] = ()
+) -> dict[str, Column]:
+    """The known columns that arrived with another type or not at all, and `_rescued_data`.
 
     Columns are matched by name in any case. A value of another type is converted if nothing is
     lost by it. Otherwise its column is null and `_rescued_data` holds the value as JSON, next to
     the file's path. Text in one of the `amounts` columns must read as an amount of money.
     """
     unplaced = {field.name.lower(): field for field in arrived}
-    columns, rescued = [], {}
+    columns, rescued = {}, {}
     for target in known:
         field = unplaced.pop(target.name.lower(), None)
-        if field and field.dataType.simpleString() == target.dataType.simpleString():
-            value = quote(field.name)
-        else:
-            value = field and _conversion(field, target.dataType, target.name in amounts)
-            value = value or f"CAST(NULL AS {_type_name(target.dataType)})"
-            if field:
-                rescued[target.name] = f"CASE WHEN {value} IS NULL THEN {quote(field.name)} END"
-        columns.append(f"{value} AS {quote(target.name)}")
-    rescued |= {field.name: quote(field.name) for field in unplaced.values()}
-    return [*columns, f"{_as_json(rescued, file_path)} AS _rescued_data"]
-
-
-def _conversion(field: T.StructField, target: T.DataType, is_amount: bool) -> str | None:
-    """An expression that is null where converting would change the value; None if none fits."""
-    value, source = quote(field.name), field.dataType
+        if field is None:
+            columns[target.name] = F.lit(None).cast(target.dataType)
+        elif field.dataType.simpleString() != target.dataType.simpleString():
+            value = F.col(quote(field.name))
+            fitted = _converted(value, field.dataType, target.dataType, target.name in amounts)
+            columns[target.name] = fitted
+            rescued[target.name] = F.when(fitted.isNull(), value)
+    rescued |= {field.name: F.col(quote(field.name)) for field in unplaced.values()}
+    return columns | {"_rescued_data": _as_json(rescued, file_path)}
+
+
+def _converted(value: Column, source: T.DataType, target: T.DataType, is_amount: bool) -> Column:
+    """The value as the target type; null where converting would change it."""
     if isinstance(source, T.TimestampType):
-        value, source = as_utc(value), T.TimestampNTZType()
+        return _converted(as_utc(value), T.TimestampNTZType(), target, is_amount)
     if isinstance(target, T.TimestampType):
-        wall_clock = _conversion(field, T.TimestampNTZType(), is_amount)
-        return wall_clock and f"try_cast(string({wall_clock}) || 'Z' AS TIMESTAMP)"
-    name = target.simpleString()
+        wall_clock = _converted(value, source, T.TimestampNTZType(), is_amount)
+        return F.concat(wall_clock.cast("string"), F.lit("Z")).try_cast(target)
     if isinstance(source, T.StringType):
         if is_amount and isinstance(target, T.DecimalType) and target.scale >= 2:
-            return amount(value, name)
-        pattern = _text_pattern(target)
-        return pattern and cast_if_matching(f"trim({value})", pattern, name)
-    if isinstance(target, T.StringType):
-        is_plain = isinstance(source, (T.NumericType, T.BooleanType, *_TIMES))
-        return f"string({value})" if is_plain else None
-    for family in (T.NumericType, _TIMES):
-        if isinstance(source, family) and isinstance(target, family):
-            converted = f"try_cast({value} AS {name})"
-            restored = f"try_cast({converted} AS {source.simpleString()})"
-            return f"CASE WHEN {restored} = {value} THEN {converted} END"
-    return None
+            return amount(value, target)
+        if pattern := _text_pattern(target):
+            return cast_if_matching(F.trim(value), pattern, target)
+    if isinstance(target, T.StringType) and isinstance(source, _PLAIN_VALUES):
+        return value.cast(target)
+    if any(isinstance(source, kind) and isinstance(target, kind) for kind in (T.NumericType, _TIMES)):
+        converted = value.try_cast(target)
+        return F.when(converted.try_cast(source) == value, converted)
+    return F.lit(None).cast(target)
 
 
 def _text_pattern(target: T.DataType) -> str | None:
@@ -91,20 +94,8 @@ def _text_pattern(target: T.DataType) -> str | None:
     return None
 
 
-def _as_json(values: dict[str, str], file_path: str) -> str:
+def _as_json(values: Mapping[str, Column], file_path: Column) -> Column:
     if not values:
-        return "string(NULL)"
-    any_value = " OR ".join(f"{value} IS NOT NULL" for value in values.values())
-    fields = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
-    microseconds = literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    options = f"""map('ignoreNullFields', 'true', 'timeZone', 'UTC',
-        'timestampNTZFormat', {microseconds}, 'timestampFormat', {microseconds} 'XXX')"""
-    document = f"to_json(named_struct({fields}, '_file_path', {file_path}), {options})"
-    return f"CASE WHEN {any_value} THEN {document} END"
-
-
-def _type_name(data_type: T.DataType) -> str:
-    """The type in SQL, with the names of nested fields quoted."""
-    if isinstance(data_type, T.AtomicType):
-        return data_type.simpleString()
-    return T.StructType([T.StructField("x", data_type)]).toDDL().removeprefix("x ")
+        return F.lit(None).cast("string")
+    document = F.to_json(record(**{**values, "_file_path": file_path}), _LOSSLESS_JSON)
+    return F.when(any_of(map(F.isnotnull, values.values())), document)

@@ -11,11 +11,13 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from hubwright.functions.clock import UTC_NOW, as_utc
-from hubwright.functions.syntax import literal
+from hubwright.functions.clock import as_utc, utc_now
+from hubwright.functions.columns import quote_all
 from hubwright.operators.grouping import union_all
 from hubwright.session import in_parallel
 from hubwright.sources.catalog import BATCH_COLUMN, Schema, Table
@@ -95,7 +97,7 @@ class _Feed:
     memory: Journal
     table: Table
 
-    def list_files(self, reader) -> DataFrame:
+    def list_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """File paths only: with `content` pruned, this source opens no file."""
         files = reader.load(
             _escape_globs(self.landing.path),
@@ -103,7 +105,7 @@ class _Feed:
             schema=_LISTING_SCHEMA,
             recursiveFileLookup=True,
         )
-        return files.selectExpr("path")
+        return files.select("path")
 
     def starting_point(self, include_existing: bool) -> int:
         """Settle, once, which files to skip and which number the first batch gets.
@@ -131,14 +133,13 @@ class _Feed:
         groups = list(_read_by_schema(spark, paths))
         lineage = _lineage(self.dataset)
         schema = self._remember(groups, reserved=[*lineage, "_rescued_data", BATCH_COLUMN])
-        rows = union_all(
-            group.selectExpr(
-                *conform(group.schema, schema, lineage["_source_file"], self.dataset.amounts),
-                *(f"{value} AS {name}" for name, value in lineage.items()),
-            )
-            for group in groups
-        )
-        self.table.append_batch(rows, batch_id)
+        columns = [*schema.names, "_rescued_data", *lineage]
+
+        def as_bronze(group: DataFrame) -> DataFrame:
+            fitted = conform(group.schema, schema, lineage["_source_file"], self.dataset.amounts)
+            return group.withColumns(fitted | lineage).selectExpr(*quote_all(columns)).toDF(*columns)
+
+        self.table.append_batch(union_all(map(as_bronze, groups)), batch_id)
 
     def _remember(self, groups: Sequence[DataFrame], reserved: Sequence[str]) -> StructType:
         """Add the groups' new columns to the remembered schema."""
@@ -153,16 +154,16 @@ class _Feed:
         return schema
 
 
-def _lineage(dataset: Dataset) -> dict[str, str]:
+def _lineage(dataset: Dataset) -> dict[str, Column]:
     return {
-        "_source_file": "_metadata.file_path",
-        "_source_file_name": "_metadata.file_name",
-        "_source_file_size": "_metadata.file_size",
+        "_source_file": F.col("_metadata.file_path"),
+        "_source_file_name": F.col("_metadata.file_name"),
+        "_source_file_size": F.col("_metadata.file_size"),
         "_source_file_modification_time": as_utc("_metadata.file_modification_time"),
-        "_source_system": literal(dataset.system),
-        "_source_entity": literal(dataset.entity),
+        "_source_system": F.lit(dataset.system),
+        "_source_entity": F.lit(dataset.entity),
         "_source_date": drop_date("_metadata.file_path"),
-        "_ingested_at": UTC_NOW,
+        "_ingested_at": utc_now(),
     }
 
 

@@ -1,21 +1,24 @@
 """Hubs: the distinct business keys of an entity, from all columns that mention one."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hubwright.functions.columns import quote
 from hubwright.functions.hashing import hash_key, is_filled, normalized
-from hubwright.functions.syntax import literal, quote
-from hubwright.operators.grouping import aggregate, least_row, union_all
+from hubwright.operators.grouping import least_row, union_all
 from hubwright.sources.tables import Tables
 from hubwright.vault.lineage import AUDIT_COLUMNS, audit_columns
 from hubwright.vault.model import Hub
 
+CONTEXT = "business_key_context"
+
 
 def sightings(hub: Hub, bronze: Tables) -> DataFrame:
     """One row per mention of a key. A source is skipped until its table and column exist."""
     found = [
-        rows.where(is_filled(quote(source.column))).selectExpr(
-            f"{normalized(quote(source.column))} AS {hub.business_key}",
-            f"{literal(source.context)} AS business_key_context",
+        rows.where(is_filled(quote(source.column))).select(
+            normalized(quote(source.column)).alias(hub.business_key),
+            F.lit(source.context).alias(CONTEXT),
             *audit_columns(rows, source.context.lower()),
         )
         for source in hub.sources
@@ -29,8 +32,8 @@ def sightings(hub: Hub, bronze: Tables) -> DataFrame:
 
 def consolidate(hub: Hub, seen: DataFrame) -> DataFrame:
     """One row per key, with its earliest time and, independently, its least source."""
-    least = (f"min({name}) AS {name}" for name in AUDIT_COLUMNS)
-    return _hashed(hub, aggregate(seen, [hub.business_key, "business_key_context"], *least))
+    least = [F.min(name).alias(name) for name in AUDIT_COLUMNS]
+    return _hashed(hub, seen.groupBy(hub.business_key, CONTEXT).agg(*least))
 
 
 def first_sightings(hub: Hub, seen: DataFrame) -> DataFrame:
@@ -38,10 +41,9 @@ def first_sightings(hub: Hub, seen: DataFrame) -> DataFrame:
 
     Increments use this, since it comes out the same wherever the batches are cut.
     """
-    return _hashed(hub, least_row(seen, [hub.business_key, "business_key_context"], AUDIT_COLUMNS))
+    return _hashed(hub, least_row(seen, [hub.business_key, CONTEXT], AUDIT_COLUMNS))
 
 
 def _hashed(hub: Hub, keys: DataFrame) -> DataFrame:
     """Hashing comes last: the shuffle moves short keys, and each key is hashed once."""
-    digest = hash_key("business_key_context", hub.business_key)
-    return keys.selectExpr(f"{digest} AS {hub.hash_key}", "*")
+    return keys.select(hash_key(CONTEXT, hub.business_key).alias(hub.hash_key), "*")

@@ -1,47 +1,49 @@
 """Checks that the vault hangs together and that it accounts for all of Bronze."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations
+from operator import add
 
-from hubwright.functions.syntax import literal
-from hubwright.operators.grouping import aggregate, union_all
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hubwright.functions.columns import all_of, any_of, one_row_each, record
+from hubwright.operators.grouping import union_all
 from hubwright.sources.tables import Tables
 from hubwright.vault import satellites
 from hubwright.vault.model import Hub, SameAsLink, Satellite, VaultObject, find_object
 
+Parents = tuple[VaultObject, ...]
+
 
 def orphans(vault: Tables) -> DataFrame:
     """Keys whose parent lacks them (NO_PARENT) and hub keys without attributes (NO_SATELLITE).
 
     `vault` holds the objects to check, by name. All of their keys meet in one aggregation that
-    counts each object's rows per key, so every table is read once and nothing is joined.
+    counts the rows holding a key in each role, so every table is read once and nothing is joined.
     """
     objects = [find_object(name) for name in vault]
     parents = {parent for item in objects for parent in item.parents}
     if missing := parents.difference(objects):
         raise ValueError(f"The check also needs {', '.join(sorted(item.name for item in missing))}")
 
-    mentions = union_all(
-        _mentions(item, vault[item.name], isinstance(item, Hub) or item in parents).selectExpr(
-            "*", f"{number} AS holder"
-        )
-        for number, item in enumerate(objects)
-    )
-    counts = aggregate(
-        mentions,
-        ["hash_key"],
-        *(
-            f"count_if(holder = {number} AND role = {role}) AS {item.name}_{role}"
-            for number, item in enumerate(objects)
-            for role in range(2 ** len(item.parents))
-        ),
-    )
-    findings = ", ".join(_finding(item, objects) for item in objects)
+    roles, mentions = [], []
+    for item in objects:
+        held = list(_parent_keys(item))
+        if isinstance(item, Hub) or item in parents:
+            held.append((_role(item), F.col(item.hash_key)))
+        roles += dict(held)
+        keys = (record(role=F.lit(roles.index(role)), hash_key=key) for role, key in held)
+        mentions.append(vault[item.name].select(one_row_each(keys)))
     return (
-        counts.selectExpr(
-            "hash_key", f"stack({len(objects)}, {findings}) AS (object_name, problem, row_count)"
-        )
+        union_all(mentions)
+        .where("hash_key IS NOT NULL")
+        .groupBy("hash_key")
+        .agg(*(F.count_if(F.col("role") == n).alias(role) for n, role in enumerate(roles)))
+        .select("hash_key", one_row_each(_finding(item, objects) for item in objects))
         .where("row_count > 0")
-        .selectExpr("object_name", "problem", "hash_key", "row_count")
+        .select("object_name", "problem", "hash_key", "row_count")
     )
 
 
@@ -52,64 +54,73 @@ def reconcile(bronze: Tables, histories: Tables) -> DataFrame:
     or is stored. `histories` holds the satellites to check, by name.
     """
     seen = union_all(
-        satellites.sightings(satellite, bronze).selectExpr(
-            f"{literal(satellite.name)} AS satellite",
-            f"unhex({satellite.hash_key}) AS hash_key",
+        satellites.sightings(satellite, bronze).select(
+            F.unhex(satellite.hash_key).alias("hash_key"),
+            F.lit(satellite.name).alias("satellite"),
             "load_datetime",
-            "unhex(hashdiff) AS hashdiff",
+            F.unhex("hashdiff").alias("hashdiff"),
         )
         for satellite in map(find_object, histories)
     )
-    arrivals = aggregate(
-        seen,
-        ["hash_key", "load_datetime", "satellite"],
-        "count(*) AS arrived",
-        "count(DISTINCT hashdiff) AS variants",
-    ).selectExpr("satellite", "load_datetime", "arrived", "variants", "1 AS kept", "0 AS stored")
-    stored = union_all(
-        history.selectExpr(f"{literal(name)} AS satellite", "load_datetime")
+    arrivals = seen.groupBy("hash_key", "satellite", "load_datetime").agg(
+        F.count("*").alias("arrived"), F.count_distinct("hashdiff").alias("variants")
+    )
+    versions = union_all(
+        history.select(F.lit(name).alias("satellite"), "load_datetime", F.lit(1).alias("stored"))
         for name, history in histories.items()
-    ).selectExpr("*", "0 AS arrived", "0 AS variants", "0 AS kept", "1 AS stored")
-    return aggregate(
-        arrivals.unionByName(stored).selectExpr("*", "date(load_datetime) AS load_date"),
-        ["satellite", "load_date"],
-        "sum(arrived) AS bronze_rows",
-        "sum(arrived - variants) AS repeated_rows",
-        "sum(variants - kept) AS conflicting_rows",
-        "sum(kept - stored) AS unchanged_rows",
-        "sum(stored) AS stored_rows",
+    )
+    arrived, variants = F.zeroifnull(F.sum("arrived")), F.zeroifnull(F.sum("variants"))
+    kept, stored = F.count("arrived"), F.count("stored")
+    return (
+        arrivals.unionByName(versions, allowMissingColumns=True)
+        .groupBy("satellite", F.to_date("load_datetime").alias("load_date"))
+        .agg(
+            arrived.alias("bronze_rows"),
+            (arrived - variants).alias("repeated_rows"),
+            (variants - kept).alias("conflicting_rows"),
+            (kept - stored).alias("unchanged_rows"),
+            stored.alias("stored_rows"),
+        )
     )
 
 
-def _mentions(item: VaultObject, rows: DataFrame, with_own_key: bool) -> DataFrame:
-    """The distinct keys of each row, as (hash_key, role).
+def _role(item: VaultObject, parents: Parents = ()) -> str:
+    """Names the count of an object's rows that hold a key as their own, or for some parents."""
+    return "__".join(member.name for member in (item, *parents))
 
-    Role 0 is the object's own key. Otherwise bit n says that parent n must hold the key: one
-    hash can stand in two columns, as a blank ERP customer and a blank ERP order do.
-    """
+
+def _parent_sets(item: VaultObject) -> list[Parents]:
+    """A row can hold one key for several parents, as with an ERP customer and order of one id."""
+    sizes = range(1, len(item.parents) + 1)
+    return [parents for size in sizes for parents in combinations(item.parents, size)]
+
+
+def _parent_keys(item: VaultObject) -> Iterator[tuple[str, Column]]:
+    """Each role with the key that a row holds in it, if any. A row's key has exactly one role."""
     if isinstance(item, SameAsLink):
-        held = [f"{item.hub.hash_key}_{side}, 1" for side in ("left", "right")]
-    else:
-        columns = [parent.hash_key for parent in item.parents]
-        held = []
-        for position, column in enumerate(columns):
-            is_repeat = " OR ".join(["false", *(f"{column} = {c}" for c in columns[:position])])
-            role = " + ".join(f"IF({column} <=> {c}, {2**n}, 0)" for n, c in enumerate(columns))
-            held.append(f"IF({is_repeat}, NULL, {column}), {role}")
-    if with_own_key:
-        held.append(f"{item.hash_key}, 0")
-    stacked = rows.selectExpr(f"stack({len(held)}, {', '.join(held)}) AS (hash_key, role)")
-    return stacked.where("hash_key IS NOT NULL")
-
-
-def _finding(item: VaultObject, objects: list[VaultObject]) -> str:
-    """The object's name, its possible problem, and how many of its rows have it for a key."""
+        yield from ((_role(item, item.parents), F.col(column)) for column in item.pair)
+        return
+    for parents in _parent_sets(item):
+        key = F.col(parents[0].hash_key)
+        is_role = all_of(
+            (F.col(other.hash_key) == key) == (other in parents)
+            for other in item.parents
+            if other != parents[0]
+        )
+        yield _role(item, parents), F.when(is_role, key)
+
+
+def _finding(item: VaultObject, objects: Sequence[VaultObject]) -> Column:
+    """The problem that an object can have with a key, and how many of its rows have it."""
     if isinstance(item, Hub):
-        versions = [f"{s.name}_1" for s in objects if isinstance(s, Satellite) and s.parent == item]
-        is_bare = f"{' + '.join(['0', *versions])} = 0"
-        return f"'{item.name}', 'NO_SATELLITE', IF({is_bare}, {item.name}_0, 0)"
-    unbacked = []
-    for role in range(1, 2 ** len(item.parents)):
-        lacking = [f"{p.name}_0 = 0" for n, p in enumerate(item.parents) if role & 2**n]
-        unbacked.append(f"IF({' OR '.join(lacking)}, {item.name}_{role}, 0)")
-    return f"'{item.name}', 'NO_PARENT', {' + '.join(unbacked)}"
+        own = (other for other in objects if isinstance(other, Satellite) and other.parent == item)
+        problem = "NO_SATELLITE"
+        is_faulty = {_role(item): all_of(F.col(_role(other, (item,))) == 0 for other in own)}
+    else:
+        problem = "NO_PARENT"
+        is_faulty = {
+            _role(item, parents): any_of(F.col(_role(parent)) == 0 for parent in parents)
+            for parents in _parent_sets(item)
+        }
+    rows = (F.when(condition, F.col(role)).otherwise(0) for role, condition in is_faulty.items())
+    return record(object_name=F.lit(item.name), problem=F.lit(problem), row_count=reduce(add, rows))

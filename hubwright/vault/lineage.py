@@ -1,26 +1,28 @@
 """When and from where the vault learned of a row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from hubwright.functions.clock import UTC_NOW, as_utc
-from hubwright.functions.syntax import literal
+from hubwright.functions.clock import as_utc, utc_now
 
 AUDIT_COLUMNS = ("load_datetime", "record_source")
 
 
-def audit_columns(rows: DataFrame, fallback_source: str) -> list[str]:
+def audit_columns(rows: DataFrame, fallback_source: str) -> list[Column]:
     """`load_datetime` and `record_source` from Bronze lineage.
 
     A source without lineage gets the time of the load and the fallback.
     """
-    if "_ingested_at" not in rows.columns:
-        time = UTC_NOW
-    elif isinstance(rows.schema["_ingested_at"].dataType, TimestampType):
-        time = as_utc("_ingested_at")
-    else:
-        time = "CAST(_ingested_at AS TIMESTAMP_NTZ)"
-    source = literal(fallback_source)
+    source = F.lit(fallback_source)
     if "_source_system" in rows.columns:
-        source = f"coalesce(_source_system, {source})"
-    return [f"{time} AS load_datetime", f"{source} AS record_source"]
+        source = F.coalesce("_source_system", source)
+    return [load_time(rows).alias("load_datetime"), source.alias("record_source")]
+
+
+def load_time(rows: DataFrame) -> Column:
+    if "_ingested_at" not in rows.columns:
+        return utc_now()
+    if isinstance(rows.schema["_ingested_at"].dataType, TimestampType):
+        return as_utc("_ingested_at")
+    return F.col("_ingested_at").cast("timestamp_ntz")

@@ -3,9 +3,10 @@
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hubwright.functions.columns import all_of, quote, quote_all
 from hubwright.functions.hashing import digest, hash_input, hash_key, normalized
-from hubwright.functions.syntax import literal, quote
 from hubwright.operators.grouping import least_row, union_all
 from hubwright.sources.tables import Tables
 from hubwright.vault.lineage import AUDIT_COLUMNS, audit_columns
@@ -32,11 +33,11 @@ def sightings(link: Link, bronze: Tables) -> DataFrame:
 def consolidate(link: Link, seen: DataFrame) -> DataFrame:
     """One row per relationship, as first seen."""
     hub_keys = [end.hub.hash_key for end in link.ends]
-    child_keys = [child.name for child in link.child_keys]
+    grain = [*hub_keys, *(child.name for child in link.child_keys)]
     return (
-        least_row(seen, [*hub_keys, *child_keys], AUDIT_COLUMNS)
-        .selectExpr(*(f"{digest(key)} AS {key}" for key in hub_keys), *child_keys, *AUDIT_COLUMNS)
-        .selectExpr(f"{hash_key(*hub_keys, *child_keys)} AS {link.hash_key}", "*")
+        least_row(seen, grain, AUDIT_COLUMNS)
+        .withColumns({key: digest(key) for key in hub_keys})
+        .select(hash_key(*grain).alias(link.hash_key), "*")
     )
 
 
@@ -44,12 +45,11 @@ def _mentions(link: Link, rows: DataFrame, sources: tuple[KeySource, ...]) -> Da
     ends = list(zip(link.ends, sources))
     required = [source.column for end, source in ends if end.required]
     required += [child.column for child in link.child_keys]
-    complete = " AND ".join(f"{quote(column)} IS NOT NULL" for column in required)
-    return rows.where(complete or "true").selectExpr(
+    return rows.where(all_of(map(F.isnotnull, quote_all(required)))).select(
         *(
-            f"{hash_input(literal(source.context), quote(source.column))} AS {end.hub.hash_key}"
+            hash_input(F.lit(source.context), quote(source.column)).alias(end.hub.hash_key)
             for end, source in ends
         ),
-        *(f"{normalized(quote(child.column))} AS {child.name}" for child in link.child_keys),
+        *(normalized(quote(child.column)).alias(child.name) for child in link.child_keys),
         *audit_columns(rows, link.fallback_source),
     )

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hubwright.operators.skew import lookup
 from hubwright.session import in_parallel
@@ -72,7 +73,7 @@ def load_new_batches(bronze: Schema, vault: Schema) -> None:
     if not due:
         return
     fresh = {
-        name: rows.where(f"{BATCH_COLUMN} BETWEEN {loaded.get(name, -1) + 1} AND {due[name]}")
+        name: rows.where(F.col(BATCH_COLUMN).between(loaded.get(name, -1) + 1, due[name]))
         for name, rows in bronze.read(due).items()
     }
     affected = [item for item in RAW_VAULT if fresh.keys() & item.tables]
@@ -111,7 +112,7 @@ def _match_increment(link: SameAsLink, seen: DataFrame, vault: Schema) -> None:
     fresh = materialize(memory.unseen(same_as.evidence(seen), same_as.EVIDENCE_KEY), "evidence")
     known = None
     if memory.exists():
-        values = fresh.selectExpr(*same_as.MATCH_KEY).distinct()
+        values = fresh.select(*same_as.MATCH_KEY).distinct()
         known = lookup(memory.read(), values, same_as.MATCH_KEY, "left_semi")
     vault.table(link.name).insert_new(same_as.match(link, fresh, known), link.key)
     memory.append(fresh, bucket_column="identity_hk")

@@ -2,8 +2,10 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
+from hubwright.functions.columns import quote
 from hubwright.functions.hashing import identity_key
-from hubwright.functions.syntax import quote
 
 
 @dataclass(frozen=True)
@@ -14,8 +16,7 @@ class KeySource:
     column: str
     context: str
 
-    @property
-    def hashed(self) -> str:
+    def hashed(self) -> Column:
         return identity_key(self.context, quote(self.column))
 
 
@@ -41,7 +42,7 @@ class Hub:
 
 @dataclass(frozen=True)
 class LinkEnd:
-    """A link's reference to a hub. Each source gives link rows of its own.
+    """Where a link meets a hub. Each source gives link rows of its own.
 
     A null id drops the row if the end is `required`, and is hashed like any other id if not.
     """
@@ -108,6 +109,11 @@ class SameAsLink:
     def parents(self) -> tuple[Hub, ...]:
         return (self.hub,)
 
+    @property
+    def pair(self) -> tuple[str, str]:
+        """The columns of the smaller and of the greater hub key."""
+        return f"{self.hub.hash_key}_left", f"{self.hub.hash_key}_right"
+
     @property
     def identities(self) -> tuple[KeySource, ...]:
         return tuple(dict.fromkeys(item.identity for item in self.evidence))
@@ -157,6 +163,14 @@ class Satellite:
             return tuple(end.sources[0] for end in self.parent.ends)
         return tuple(source for source in self.parent.sources if source.table == self.table)[:1]
 
+    @property
+    def child_keys(self) -> tuple[ChildKey, ...]:
+        return self.parent.child_keys if isinstance(self.parent, Link) else ()
+
+    @property
+    def context(self) -> str:
+        return self.key_sources[0].context
+
 
 VaultObject = Hub | Link | SameAsLink | Satellite
 

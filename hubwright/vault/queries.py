@@ -5,6 +5,7 @@ vault objects they need on the fly; give the functions they call stored tables t
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hubwright.operators.grouping import union_all
 from hubwright.session import in_parallel
@@ -12,6 +13,7 @@ from hubwright.sources.catalog import Schema
 from hubwright.sources.scratch import materialize, scratch_schema
 from hubwright.sources.tables import Tables, read_tables
 from hubwright.vault import history, integrity, model, navigation
+from hubwright.vault.lineage import AUDIT_COLUMNS
 from hubwright.vault.loader import load_object, load_objects, stage
 from hubwright.vault.satellites import versions
 
@@ -108,13 +110,13 @@ def raw_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def vault_contents(vault: Schema) -> DataFrame:
     """The key, time, source and hashdiff of every row in the raw vault."""
     stored = vault.read(item.name for item in model.RAW_VAULT)
+    no_hashdiff = F.lit(None).cast("string").alias("hashdiff")
     return union_all(
-        stored[item.name].selectExpr(
-            f"'{item.name}' AS object_name",
-            f"{item.hash_key} AS hash_key",
-            "load_datetime",
-            "record_source",
-            "hashdiff" if isinstance(item, model.Satellite) else "string(NULL) AS hashdiff",
+        stored[item.name].select(
+            F.lit(item.name).alias("object_name"),
+            F.col(item.hash_key).alias("hash_key"),
+            *AUDIT_COLUMNS,
+            "hashdiff" if isinstance(item, model.Satellite) else no_hashdiff,
         )
         for item in model.RAW_VAULT
     )
@@ -143,19 +145,18 @@ def customer_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identity's version in force on each load day, stored with one partition per day."""
     bronze = _sources(spark, data_dir, *model.CUSTOMER_SATELLITES)
     histories = {item.name: versions(item, bronze, []) for item in model.CUSTOMER_SATELLITES}
-    rows = history.point_in_time(histories, "customer_hk", history.load_days(bronze))
+    days = history.load_days(bronze.values(), "_ingested_at")
+    rows = history.point_in_time(histories, "customer_hk", days)
     table = scratch_schema(spark, "marts").table("customer_point_in_time")
     table.overwrite_partitions(rows, "as_of_date")
-    return table.read().selectExpr(*rows.columns)
+    return table.read().select(*rows.columns)
 
 
 def order_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ERP order with the customer's group, terms and credit limit at the time of purchase."""
     bronze = _sources(spark, data_dir, model.SAT_ORDER, model.SAT_CUSTOMER_ERP)
-    terms = ["customer_group", "payment_terms", "credit_limit"]
-    return history.terms_at_purchase(
-        bronze["erp_orders"], versions(model.SAT_CUSTOMER_ERP, bronze, terms)
-    )
+    terms = versions(model.SAT_CUSTOMER_ERP, bronze, history.TERMS)
+    return history.terms_at_purchase(bronze["erp_orders"], terms)
 
 
 def customer_identity_lookup(

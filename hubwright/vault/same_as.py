@@ -2,44 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from hubwright.functions.columns import looked_up, one_row_each, quote, record
 from hubwright.functions.hashing import hash_key, normalized
-from hubwright.functions.syntax import literal, name_list, quote
 from hubwright.operators.grouping import least_row, union_all
 from hubwright.operators.skew import tiled_join
 from hubwright.sources.scratch import materialize
 from hubwright.sources.tables import Tables
 from hubwright.vault.lineage import AUDIT_COLUMNS, audit_columns
-from hubwright.vault.model import SameAsLink
+from hubwright.vault.model import Evidence, KeySource, SameAsLink
 
-MATCH_KEY = ("match_rule", "match_value")
+MATCH_KEY = ("match_value", "match_rule")
 EVIDENCE_KEY = ("identity_hk", *MATCH_KEY)
 
+# What every exact match is stored with.
+EXACT_SCORE = 1.0
+EXACT_STATUS = "AUTO_MATCHED"
+
 
 def sightings(link: SameAsLink, bronze: Tables) -> DataFrame:
     """One row each time an identity shows a value, outdated and blank values included."""
-    found = []
-    for identity in link.identities:
-        rows = bronze.get(identity.table)
-        if rows is None:
-            continue
-        values = ", ".join(
-            f"struct({literal(item.rule)} AS rule, "
-            f"{normalized(quote(item.column) if item.column in rows.columns else 'NULL')} AS value)"
-            for item in link.evidence
-            if item.identity == identity
-        )
-        found.append(
-            rows.where(f"{quote(identity.column)} IS NOT NULL")
-            .selectExpr("*", f"{identity.hashed} AS _identity_hk")
-            .selectExpr(
-                "_identity_hk AS identity_hk",
-                f"{literal(identity.context)} AS context",
-                f"inline(array({values})) AS (match_rule, match_value)",
-                *audit_columns(rows, identity.context.lower()),
-            )
-        )
+    found = [
+        _shown_values(link, identity, bronze[identity.table])
+        for identity in link.identities
+        if identity.table in bronze
+    ]
     if not found:
         raise ValueError(f"{link.name} needs at least one of {', '.join(link.tables)}")
     return union_all(found).where("match_value IS NOT NULL")
@@ -51,27 +40,33 @@ def evidence(seen: DataFrame) -> DataFrame:
 
 
 def consolidate(link: SameAsLink, seen: DataFrame) -> DataFrame:
+    """One row per rule and pair of identities."""
     return match(link, materialize(evidence(seen), "evidence"))
 
 
 def match(link: SameAsLink, fresh: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The link rows that fresh evidence gives, within itself and with evidence known before."""
-    left, right = f"{link.hub.hash_key}_left", f"{link.hub.hash_key}_right"
-    matches = cross_context_pairs(fresh, link.contexts, known).selectExpr(
-        f"lhs.identity_hk AS {left}",
-        f"rhs.identity_hk AS {right}",
-        "lhs.context AS context_left",
-        "rhs.context AS context_right",
-        *MATCH_KEY,
-        "greatest(lhs.load_datetime, rhs.load_datetime) AS load_datetime",
-        "lhs.record_source || '+' || rhs.record_source AS record_source",
+    """The link rows that fresh evidence gives, within itself and with evidence known before.
+
+    A pair that shares several values under one rule keeps the value that matched first.
+    """
+    left, right = link.pair
+    matches = cross_context_pairs(fresh, link.contexts, known).select(
+        F.col("lhs.identity_hk").alias(left),
+        F.col("rhs.identity_hk").alias(right),
+        F.col("lhs.context").alias("context_left"),
+        F.col("rhs.context").alias("context_right"),
+        "match_rule",
+        "match_value",
+        F.greatest("lhs.load_datetime", "rhs.load_datetime").alias("load_datetime"),
+        F.concat_ws("+", "lhs.record_source", "rhs.record_source").alias("record_source"),
     )
-    first = least_row(matches, [left, right, "match_rule"], ["load_datetime", "match_value"])
-    return first.selectExpr(
-        f"{hash_key(left, right, 'match_rule')} AS {link.hash_key}",
+    grain = [left, right, "match_rule"]
+    first = least_row(matches, grain, ["load_datetime", "match_value"])
+    return first.select(
+        hash_key(*grain).alias(link.hash_key),
         *(name for name in first.columns if name not in AUDIT_COLUMNS),
-        "1.0D AS match_score",
-        "'AUTO_MATCHED' AS match_status",
+        F.lit(EXACT_SCORE).alias("match_score"),
+        F.lit(EXACT_STATUS).alias("match_status"),
         *AUDIT_COLUMNS,
     )
 
@@ -86,14 +81,37 @@ def cross_context_pairs(
     many, are never compared and every joined row is a result. With `known`, the holders are also
     paired with those rows, and pairs of two holders come twice.
     """
-    holder = f"struct({name_list(name for name in holders.columns if name not in MATCH_KEY)})"
-    wanted = "other > context" if known is None else "other <> context"
-    partners = f"filter(array({', '.join(map(literal, contexts))}), other -> {wanted})"
-    seekers = holders.selectExpr(*MATCH_KEY, f"{holder} AS a", f"explode({partners}) AS partner")
-    pool = holders if known is None else holders.unionByName(known)
-    offers = pool.selectExpr(*MATCH_KEY, f"{holder} AS b", "context AS partner")
+    if known is None:
+        pool = holders
+        wanted = {own: [other for other in contexts if other > own] for own in contexts}
+    else:
+        pool = holders.unionByName(known)
+        wanted = {own: [other for other in contexts if other != own] for own in contexts}
+    holder = F.struct(*(name for name in holders.columns if name not in MATCH_KEY))
+    partner = F.explode(looked_up("context", wanted))
+    seekers = holders.select(*MATCH_KEY, holder.alias("a"), partner.alias("partner"))
+    offers = pool.select(*MATCH_KEY, holder.alias("b"), F.col("context").alias("partner"))
     return tiled_join(seekers, offers, [*MATCH_KEY, "partner"]).selectExpr(
         *MATCH_KEY,
         "IF(a.identity_hk < b.identity_hk, a, b) AS lhs",
         "IF(a.identity_hk < b.identity_hk, b, a) AS rhs",
     )
+
+
+def _shown_values(link: SameAsLink, identity: KeySource, rows: DataFrame) -> DataFrame:
+    """All evidence of one table from one scan. A column that the table lacks shows nothing."""
+
+    def shown(item: Evidence) -> Column:
+        value = quote(item.column) if item.column in rows.columns else F.lit(None)
+        return record(match_rule=F.lit(item.rule), match_value=normalized(value))
+
+    return (
+        rows.where(F.isnotnull(quote(identity.column)))
+        .withColumn("identity_hk", identity.hashed())
+        .select(
+            "identity_hk",
+            F.lit(identity.context).alias("context"),
+            one_row_each(shown(item) for item in link.evidence if item.identity == identity),
+            *audit_columns(rows, identity.context.lower()),
+        )
+    )

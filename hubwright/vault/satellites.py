@@ -6,17 +6,13 @@ windows here see at most one row per batch for a key, however many rows that key
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from hubwright.functions.hashing import (
-    DELIMITER,
-    NULL_TOKEN,
-    digest,
-    hash_input,
-    hash_key,
-)
-from hubwright.functions.syntax import literal, quote, quote_all
-from hubwright.operators.grouping import aggregate, least_row
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from hubwright.functions.clock import utc_time
+from hubwright.functions.columns import quote_all
+from hubwright.functions.hashing import DELIMITER, NULL_TOKEN, digest, hash_input, hash_key
+from hubwright.operators.grouping import least_row
 from hubwright.sources.datasets import source_columns
 from hubwright.sources.tables import Tables
 from hubwright.vault.lineage import AUDIT_COLUMNS, audit_columns
@@ -26,20 +22,14 @@ from hubwright.vault.model import Link, Satellite
 def sightings(satellite: Satellite, bronze: Tables) -> DataFrame:
     """Every source row in the satellite's columns. Null and blank ids are hashed too."""
     rows = bronze[satellite.table]
-    sources = satellite.key_sources
-    key_columns = [source.column for source in sources]
-    parent_key = sources[0].hashed
-    if isinstance(satellite.parent, Link):
-        children = [child.column for child in satellite.parent.child_keys]
-        key_columns += children
-        parent_key = hash_key(*(source.hashed for source in sources), *quote_all(children))
+    key_columns = [part.column for part in (*satellite.key_sources, *satellite.child_keys)]
     other = {*key_columns, *satellite.ignored, *_own_columns(satellite)}
-    attributes = quote_all(name for name in source_columns(rows) if name not in other)
-    return rows.selectExpr(
-        f"{parent_key} AS {satellite.hash_key}",
-        *audit_columns(rows, sources[0].context.lower()),
+    attributes = [*map(F.col, quote_all(name for name in source_columns(rows) if name not in other))]
+    return rows.select(
+        _parent_key(satellite).alias(satellite.hash_key),
+        *audit_columns(rows, satellite.context.lower()),
         *attributes,
-        f"{hash_key(*attributes)} AS hashdiff",
+        hash_key(*attributes).alias("hashdiff"),
     )
 
 
@@ -53,17 +43,40 @@ def versions(satellite: Satellite, bronze: Tables, attributes: Sequence[str]) ->
     seen = sightings(satellite, bronze)
     every = attributes_of(satellite, seen)
     # Attributes break ties in table order, so those before a wanted one have a say as well.
-    deciding = every[: max((every.index(name) + 1 for name in attributes), default=0)]
-    narrow = seen.selectExpr(*satellite.key, *quote_all(deciding), "hashdiff")
-    return _changes(satellite, narrow).selectExpr(
-        *satellite.key, *quote_all(attributes), "hashdiff"
+    deciding = max((every.index(name) + 1 for name in attributes), default=0)
+    history = consolidate(satellite, seen.drop("record_source", *every[deciding:]))
+    return history.select(*satellite.key, *quote_all(attributes), "hashdiff")
+
+
+def versions_after(satellite: Satellite, seen: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions that newer sightings add to a stored history.
+
+    Only key, time and hashdiff of the stored rows are read. Versions that are as new as the
+    sightings are left out of the comparison: they come from an earlier attempt at this batch.
+    """
+    (start,) = seen.agg(F.min("load_datetime")).first()
+    if start is None:
+        return seen
+    last_stored = (
+        stored.where(F.col("load_datetime") < utc_time(start))
+        .join(seen.select(satellite.hash_key).distinct(), satellite.hash_key, "left_semi")
+        .groupBy(satellite.hash_key)
+        .agg(F.max_by("hashdiff", "load_datetime").alias("_stored"))
+    )
+    follows_stored = F.isnull("_previous") & F.isnotnull("_stored")
+    return (
+        _changes(satellite, seen)
+        .join(last_stored, satellite.hash_key, "left")
+        .where(~(follows_stored & _has_hashdiff(attributes_of(satellite, seen), F.col("_stored"))))
+        .drop("_previous", "_stored")
     )
 
 
 def current(history: DataFrame, hash_key_column: str) -> DataFrame:
     """The latest version of each key."""
-    age = f"row_number() OVER (PARTITION BY {hash_key_column} ORDER BY load_datetime DESC)"
-    return history.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+    newest_first = Window.partitionBy(hash_key_column).orderBy(F.desc("load_datetime"))
+    ranked = history.withColumn("_age", F.row_number().over(newest_first))
+    return ranked.where("_age = 1").drop("_age")
 
 
 def flag_redundant(satellite: Satellite, history: DataFrame) -> DataFrame:
@@ -71,57 +84,49 @@ def flag_redundant(satellite: Satellite, history: DataFrame) -> DataFrame:
 
     Only a backfill causes these: it inserts an earlier version and removes nothing.
     """
-    return history.selectExpr("*", f"{_previous_hashdiff(satellite)} <=> hashdiff AS redundant")
+    previous = F.lag("hashdiff").over(timeline(satellite.hash_key))
+    return history.withColumn("redundant", F.equal_null(previous, "hashdiff"))
 
 
 def attributes_of(satellite: Satellite, history: DataFrame) -> list[str]:
     return [name for name in history.columns if name not in _own_columns(satellite)]
 
 
-def versions_after(satellite: Satellite, seen: DataFrame, stored: DataFrame) -> DataFrame:
-    """The versions that newer sightings add to a stored history.
+def timeline(hash_key_column: str) -> WindowSpec:
+    """One key's versions, oldest first."""
+    return Window.partitionBy(hash_key_column).orderBy("load_datetime")
 
-    Only key, time and hashdiff of the stored rows are read. Versions that are as new as the
-    sightings are left out of the comparison: they come from an earlier attempt at this batch.
-    """
-    key = satellite.hash_key
-    (start,) = seen.selectExpr("min(load_datetime)").first()
-    earlier = stored.where(f"load_datetime < {literal(start)}").join(
-        seen.select(key).distinct(), key, "left_semi"
-    )
-    last = aggregate(earlier, [key], "max_by(hashdiff, load_datetime) AS _stored")
-    unchanged = _has_hashdiff(attributes_of(satellite, seen), "_stored")
-    return (
-        _changes(satellite, seen)
-        .join(last, key, "left")
-        .where(f"_previous IS NOT NULL OR _stored IS NULL OR NOT ({unchanged})")
-        .drop("_previous", "_stored")
-    )
+
+def _parent_key(satellite: Satellite) -> Column:
+    hub_keys = [source.hashed() for source in satellite.key_sources]
+    if isinstance(satellite.parent, Link):
+        return hash_key(*hub_keys, *quote_all(child.column for child in satellite.child_keys))
+    return hub_keys[0]
 
 
 def _changes(satellite: Satellite, seen: DataFrame) -> DataFrame:
-    tie_break = ["hashdiff", *attributes_of(satellite, seen)]
     return (
-        least_row(seen, satellite.key, tie_break)
-        .selectExpr("*", f"{_previous_hashdiff(satellite)} AS _previous")
+        least_row(seen, satellite.key, ["hashdiff", *attributes_of(satellite, seen)])
+        .withColumn("_previous", F.lag("hashdiff").over(timeline(satellite.hash_key)))
         .where("_previous IS DISTINCT FROM hashdiff")
     )
 
 
-def _previous_hashdiff(satellite: Satellite) -> str:
-    return f"lag(hashdiff) OVER (PARTITION BY {satellite.hash_key} ORDER BY load_datetime)"
-
-
-def _has_hashdiff(attributes: Sequence[str], stored: str) -> str:
+def _has_hashdiff(attributes: Sequence[str], stored: Column) -> Column:
     """Whether a row equals a stored version, even one hashed before the source gained columns.
 
     New columns come last, so the row is also hashed without its trailing null attributes.
     """
-    null_part = DELIMITER + NULL_TOKEN
-    shortened = f"left(text, length(text) - {len(null_part)} * n)"
-    return f"""hashdiff = {stored} OR exists(array({hash_input(*map(quote, attributes))}), text ->
-        exists(sequence(0, {len(attributes)}), n ->
-            endswith(text, repeat('{null_part}', n)) AND {digest(shortened)} = {stored}))"""
+    text = hash_input(*quote_all(attributes))
+
+    def matches_without(columns: Column) -> Column:
+        nulls = F.repeat(F.lit(DELIMITER + NULL_TOKEN), columns)
+        shortened = F.left(text, F.length(text) - F.length(nulls))
+        return text.endswith(nulls) & (digest(shortened) == stored)
+
+    ends_in_null = text.endswith(DELIMITER + NULL_TOKEN)
+    left_out = F.sequence(F.lit(1), F.lit(len(attributes)))
+    return (F.col("hashdiff") == stored) | (ends_in_null & F.exists(left_out, matches_without))
 
 
 def _own_columns(satellite: Satellite) -> set[str]:
