@@ -1,7 +1,8 @@
 """What Bronze lineage tells about the delivered files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from hubwright.functions.columns import quote, quote_all, record
 from hubwright.functions.parsing import json_members
@@ -43,6 +44,26 @@ def rescued_values(bronze: Tables) -> DataFrame:
     )
 
 
+def restore_rescued(rows: DataFrame) -> DataFrame:
+    """Put rescued values back into their text columns, as written; adds `restored_columns`.
+
+    Text holds any value, so nothing is converted or guessed. Other columns stay as they are.
+    """
+
+    def rescued(name: str) -> Column:
+        return F.get(F.filter("_members", lambda member: member["name"] == name), 0)["value"]
+
+    texts = [name for name in source_columns(rows) if rows.schema[name].dataType == StringType()]
+    values = {name: F.when(F.isnull(quote(name)), rescued(name)) for name in texts}
+    restored = F.array(*(F.when(value.isNotNull(), name) for name, value in values.items()))
+    return (
+        rows.withColumn("_members", json_members("_rescued_data"))
+        .withColumn("restored_columns", F.array_compact(restored))
+        .withColumns({name: F.coalesce(quote(name), value) for name, value in values.items()})
+        .drop("_members")
+    )
+
+
 def file_audit(bronze: Tables) -> DataFrame:
     """Each file's rows, lateness and rescued rows, and the earlier file it repeats, if any."""
     files = (

@@ -6,7 +6,8 @@ BRONZE_FILE_AUDIT = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, source_file, row_count, source_date, ingested_at,
                (ingested_at::DATE - source_date)::INT AS days_late, rescued_rows,
                nullif(first_value(source_file) OVER (
-                   PARTITION BY content ORDER BY ingested_at, source_file), source_file) AS repeat_of
+                   PARTITION BY content ORDER BY ingested_at, source_file), source_file)
+                   AS repeat_of
         FROM (SELECT _source_file AS source_file, count(*) AS row_count,
                      min(_source_date) AS source_date, min(_ingested_at) AS ingested_at,
                      count(_rescued_data) AS rescued_rows, list(record ORDER BY record) AS content

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hubwright.audit import deliveries, shape
-from hubwright.sources.datasets import DATASETS, GRAIN_KEYS, INTERNAL_TABLES, SOURCE_EXPORTS
+from hubwright.sources.datasets import (
+    DATASETS,
+    GRAIN_KEYS,
+    INTERNAL_TABLES,
+    SOURCE_EXPORTS,
+    without_lineage,
+)
 from hubwright.sources.tables import read_table, read_tables
 
 _ALL_TABLES = (*DATASETS, *SOURCE_EXPORTS, *INTERNAL_TABLES)
@@ -14,6 +20,11 @@ def bronze_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.rescued_values(read_tables(spark, data_dir, DATASETS))
 
 
+def payments_restored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All Bronze payments with their rescued values put back, so that totals can include them."""
+    return without_lineage(deliveries.restore_rescued(read_table(spark, data_dir, "erp_payments")))
+
+
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ingested file's size and lateness, and whether it repeats an earlier one."""
     return deliveries.file_audit(read_tables(spark, data_dir, DATASETS))

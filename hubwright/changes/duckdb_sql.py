@@ -78,7 +78,8 @@ APPLY_NEW_ORDERS = f"""
 APPLY_REDEMPTIONS = f"""
     WITH RECURSIVE requests AS (
         SELECT event_id, customer_unique_id, greatest(payload.points, 0)::BIGINT AS requested,
-               row_number() OVER (PARTITION BY customer_unique_id ORDER BY event_time, event_id) AS n
+               row_number() OVER (PARTITION BY customer_unique_id ORDER BY event_time, event_id)
+                   AS n
         FROM {EVENTS} WHERE event_type = 'LOYALTY_REDEEM'),
     steps AS (
         SELECT 0::BIGINT AS n, NULL::BIGINT AS event_id, customer_unique_id, 0::BIGINT AS requested,
@@ -89,7 +90,8 @@ APPLY_REDEMPTIONS = f"""
         SELECT r.n, r.event_id, r.customer_unique_id, r.requested,
                least(r.requested, s.available_after) AS moved,
                s.available_after - moved, s.redeemed_after + moved
-        FROM steps s JOIN requests r ON r.customer_unique_id = s.customer_unique_id AND r.n = s.n + 1)
+        FROM steps s JOIN requests r
+          ON r.customer_unique_id = s.customer_unique_id AND r.n = s.n + 1)
     SELECT * EXCLUDE (n) FROM steps WHERE n > 0"""
 
 RECOMPUTE_LOYALTY = f"""
@@ -184,3 +186,22 @@ APPEND_PAYMENT_STATE = f"""
     SELECT payload.payment_id, payload.order_id, payload.amount::VARCHAR AS payment_value,
            true AS is_new
     FROM {EVENTS} WHERE event_type = 'NEW_ORDER'"""
+
+CHANGE_EVENT_PROBLEMS = f"""
+    SELECT event_id, event_type, customer_unique_id, received_at, CASE
+        WHEN event_type NOT IN ('LOGIN', 'NEW_ORDER', 'LOYALTY_REDEEM', 'NEW_CUSTOMER',
+            'PHONE_CHANGED', 'EMAIL_CHANGED', 'ADDRESS_CHANGED') THEN 'UNKNOWN_TYPE'
+        WHEN customer_unique_id IS NULL THEN 'NO_PERSON'
+        WHEN event_type = 'NEW_CUSTOMER'
+            THEN IF(global_customer_id IS NULL, NULL, 'ALREADY_A_CUSTOMER')
+        WHEN global_customer_id IS NULL THEN 'UNKNOWN_PERSON'
+        WHEN CASE event_type
+            WHEN 'PHONE_CHANGED' THEN payload.phone
+            WHEN 'EMAIL_CHANGED' THEN payload.email
+            WHEN 'ADDRESS_CHANGED' THEN payload.street || payload.city || payload.state
+            WHEN 'NEW_ORDER' THEN payload.order_id || payload.payment_id || payload.amount
+            WHEN 'LOYALTY_REDEEM' THEN payload.points::VARCHAR
+            ELSE '' END IS NULL THEN 'INCOMPLETE_PAYLOAD'
+        WHEN event_type = 'LOYALTY_REDEEM' AND payload.points < 0 THEN 'NEGATIVE_POINTS'
+        END AS problem
+    FROM {EVENTS} LEFT JOIN customer_master USING (customer_unique_id) WHERE problem IS NOT NULL"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubwright.functions.business_rules import at_least_zero
+from hubwright.functions.clock import utc_now
 from hubwright.functions.columns import ColumnOrName, record
 from hubwright.sources.datasets import PERSON
 
@@ -56,8 +57,6 @@ def last_value(value: ColumnOrName) -> Column:
 
 
 def last_receipt_date(events: DataFrame) -> date:
-    """The date on which a batch of events is run."""
-    (day,) = events.agg(F.to_date(F.max("received_at"))).first()
-    if day is None:
-        raise ValueError("There are no events to take a run date from")
+    """The date on which a batch of events is run; today for a batch without any."""
+    (day,) = events.agg(F.to_date(F.coalesce(F.max("received_at"), utc_now()))).first()
     return day

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hubwright.changes import apply, ledger, onboarding, outputs
 from hubwright.changes.events import last_receipt_date
+from hubwright.changes.screening import problem_events
 from hubwright.changes.state import customer_state, held_ids
 from hubwright.sources.datasets import (
     CUSTOMER_DATASETS,
@@ -147,6 +148,12 @@ def append_payment_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.read("erp_payments")
 
 
+def change_event_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the daily run passes over or can use only in part, and why."""
+    tables = _read(spark, data_dir)
+    return problem_events(tables["change_events"], tables["customer_master"])
+
+
 def _read(spark: SparkSession, data_dir: str, *datasets: str) -> Tables:
     return read_tables(spark, data_dir, [*INTERNAL_TABLES, *datasets])
 

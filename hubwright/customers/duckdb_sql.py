@@ -11,7 +11,8 @@ from hubwright.vault.duckdb_sql import (
 
 
 def group_and_terms(spent: str) -> tuple[str, str]:
-    band = f"""CASE WHEN {spent} IS NULL THEN 1 WHEN {spent} < 1000 THEN 2 WHEN {spent} < 5000 THEN 3
+    band = f"""CASE WHEN {spent} IS NULL THEN 1 WHEN {spent} < 1000 THEN 2
+                    WHEN {spent} < 5000 THEN 3
                     WHEN {spent} < 15000 THEN 4 ELSE 5 END"""
     return (
         f"['Prospect', 'Retail', 'Silver', 'Gold', 'Corporate'][{band}]",
@@ -44,13 +45,15 @@ MASTER_CUSTOMER_IDS = """
 CONTACT_STANDARDIZE = r"""
     SELECT crm_customer_id, _ingested_at AS ingested_at,
            nullif(concat_ws(' ', nullif(trim(first_name, ' '), ''),
-               nullif(trim(middle_name, ' '), ''), nullif(trim(last_name, ' '), '')), '') AS full_name,
+               nullif(trim(middle_name, ' '), ''), nullif(trim(last_name, ' '), '')), '')
+               AS full_name,
            IF(length(p) >= 11, right(p, 11), NULL) AS phone,
            IF(length(c) = 11 AND c <> repeat(left(c, 1), 11), c, NULL) AS cpf,
            IF(regexp_full_match(e, '[^@]+@[^@]+'), e, NULL) AS email
     FROM (SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS p,
                  regexp_replace(cpf, '[^0-9]', '', 'g') AS c,
-                 regexp_replace(lower(regexp_replace(email, '[\s\v]', '', 'g')), '@+', '@', 'g') AS e
+                 regexp_replace(lower(regexp_replace(email, '[\s\v]', '', 'g')), '@+', '@', 'g')
+                     AS e
           FROM crm_customers)"""
 
 ORDER_VALUE = f"""
@@ -84,7 +87,8 @@ FAVORITE_CATEGORY = f"""
       ON product_hk = {hashed("'ECOMMERCE'", "product_id")}
     WHERE {norm("product_id")} <> '' GROUP BY 1, 2
     QUALIFY row_number() OVER (
-        PARTITION BY customer_unique_id ORDER BY line_count DESC, preferred_category NULLS LAST) = 1"""
+        PARTITION BY customer_unique_id
+        ORDER BY line_count DESC, preferred_category NULLS LAST) = 1"""
 
 _SPENDING = f"""
     SELECT customer_unique_id, coalesce(total_orders, 0) AS total_orders, total_spent

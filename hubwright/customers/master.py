@@ -45,10 +45,8 @@ def issued_ids(number: str, digits: int) -> dict[str, Column]:
     def padded(prefix: str, width: int) -> Column:
         return F.concat(F.lit(prefix), F.lpad(text, F.greatest(F.lit(width), F.length(text)), "0"))
 
-    return {
-        "global_customer_id": padded(GLOBAL_ID_PREFIX, GLOBAL_ID_DIGITS),
-        **{DATASETS[name].id_column: padded(prefix, digits) for name, prefix in ID_PREFIXES.items()},
-    }
+    ids = {DATASETS[name].id_column: padded(prefix, digits) for name, prefix in ID_PREFIXES.items()}
+    return {"global_customer_id": padded(GLOBAL_ID_PREFIX, GLOBAL_ID_DIGITS), **ids}
 
 
 def is_drawn(system: str, share: float, seed: int = MEMBERSHIP_SEED) -> Column:

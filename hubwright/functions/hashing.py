@@ -20,7 +20,7 @@ def normalized(value: ColumnOrName) -> Column:
 
 def is_filled(value: ColumnOrName) -> Column:
     """A filter that keeps values which are neither null, empty nor only spaces."""
-    return _trimmed(value) != ""
+    return F.isnotnull(value) & (_trimmed(value) != "")
 
 
 def hash_input(*values: ColumnOrName) -> Column:

@@ -86,5 +86,5 @@ def _holdings(identities: DataFrame) -> DataFrame:
     values = (
         record(match_rule=F.lit(rule), match_value=detail) for rule, detail in RULE_DETAILS.items()
     )
-    holdings = identities.select(F.struct(*identities.columns).alias("holder"), one_row_each(values))
-    return holdings.where("match_value IS NOT NULL")
+    holder = F.struct(*identities.columns).alias("holder")
+    return identities.select(holder, one_row_each(values)).where("match_value IS NOT NULL")

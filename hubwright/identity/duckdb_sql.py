@@ -21,7 +21,11 @@ CURRENT_DETAILS = " UNION ALL ".join(
     for place, (context, satellite, details) in enumerate(
         (
             ("CRM", vault.SAT_CUSTOMER_CRM, "full_name AS name, first_name, cpf, email, phone"),
-            ("ERP", vault.SAT_CUSTOMER_ERP, "customer_name, customer_name, cpf, invoice_email, NULL"),
+            (
+                "ERP",
+                vault.SAT_CUSTOMER_ERP,
+                "customer_name, customer_name, cpf, invoice_email, NULL",
+            ),
             (
                 "ECOMMERCE",
                 vault.SAT_CUSTOMER_ECOMMERCE,
@@ -56,7 +60,8 @@ STANDARD_DETAILS = rf"""
            IF(length(p) >= 11, right(p, 11), NULL) AS phone
     FROM (SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS p,
                  regexp_replace(cpf, '[^0-9]', '', 'g') AS c,
-                 regexp_replace(lower(regexp_replace(email, '[\s\v]', '', 'g')), '@+', '@', 'g') AS e
+                 regexp_replace(lower(regexp_replace(email, '[\s\v]', '', 'g')), '@+', '@', 'g')
+                     AS e
           FROM ({CURRENT_DETAILS})
           WHERE customer_hk NOT IN ({hashed("context", "NULL")}, {hashed("context", "''")}))"""
 
@@ -75,6 +80,9 @@ SAME_AS_CLEANSED = f"""
     FROM holdings a JOIN holdings b USING (match_rule, match_value)
     WHERE a.context <> b.context AND a.customer_hk < b.customer_hk GROUP BY 1, 2, 3, 4"""
 
+SAME_AS_SKIPPED_VALUES = f"""
+    SELECT DISTINCT match_value, match_rule, identities FROM ({_HOLDINGS}) WHERE identities > 10"""
+
 LABELLED_IDENTITIES = " UNION ALL ".join(
     f"""SELECT customer_unique_id, '{context}' AS context, {hashed(f"'{context}'", key)} AS hk
         FROM customer_master

@@ -1,43 +1,37 @@
 """What the customer master knows to be true. It judges matches and is never evidence for one."""
 
+from collections.abc import Callable
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubwright.functions.columns import one_row_each, record
 from hubwright.functions.hashing import is_filled
-from hubwright.vault.model import SAME_AS_CUSTOMER
+from hubwright.sources.datasets import PERSON
+from hubwright.vault.model import SAME_AS_CUSTOMER, KeySource
 
 
-def listed_identities(master: DataFrame) -> DataFrame:
-    """The `identity_hk` of every id that the master lists for a system that takes part."""
-    identity = F.explode(F.array(*SAME_AS_CUSTOMER.contexts)).alias("identity_hk")
-    return _hashed_ids(master).select(identity).dropna().distinct()
+def identities_by_person(master: DataFrame, key: Callable[[KeySource], Column]) -> DataFrame:
+    """Each person with one column per context that takes part, holding the `key` of their id."""
+    identities = (
+        F.when(is_filled(source.column), key(source)).alias(source.context)
+        for source in SAME_AS_CUSTOMER.identities
+    )
+    return master.select(PERSON, *identities)
+
 
+def listed_identities(people: DataFrame) -> DataFrame:
+    """Every `identity` of `identities_by_person`, once."""
+    identity = F.explode(F.array(*SAME_AS_CUSTOMER.contexts)).alias("identity")
+    return people.select(identity).dropna().distinct()
 
-def true_pairs(master: DataFrame) -> DataFrame:
-    """The pairs of identities that one master row lists, the smaller key on the left."""
-    left, right = SAME_AS_CUSTOMER.pair
+
+def true_pairs(people: DataFrame) -> DataFrame:
+    """Each person's pairs (a, b) of `identities_by_person`, the smaller key first."""
     pairs = (
         record(context_a=F.lit(a), context_b=F.lit(b), a=a, b=b)
         for a, b in combinations(sorted(SAME_AS_CUSTOMER.contexts), 2)
     )
-    return (
-        _hashed_ids(master)
-        .select(one_row_each(pairs))
-        .dropna()
-        .withColumns({left: F.least("a", "b"), right: F.greatest("a", "b")})
-        .drop("a", "b")
-        .distinct()
-    )
-
-
-def _hashed_ids(master: DataFrame) -> DataFrame:
-    """One column of hash keys per context."""
-    return master.select(
-        *(
-            F.when(is_filled(source.column), source.hashed()).alias(source.context)
-            for source in SAME_AS_CUSTOMER.identities
-        )
-    )
+    complete = people.select(PERSON, one_row_each(pairs)).dropna(subset=["a", "b"])
+    return complete.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})

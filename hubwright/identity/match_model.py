@@ -15,6 +15,7 @@ from hubwright.functions.text import null_if_empty, plain_letters
 from hubwright.identity import labels
 from hubwright.identity.candidates import CONTACT_DETAILS, PAIR, agree
 from hubwright.sources.tables import local_frame
+from hubwright.vault.model import KeySource
 
 MODEL_DETAILS = (*CONTACT_DETAILS, "name", "given_name", "family_name")
 
@@ -60,8 +61,9 @@ def compare(pairs: DataFrame) -> DataFrame:
 def label(compared: DataFrame, master: DataFrame) -> DataFrame:
     """Add `label` and `split`. A pair is labelled if the master lists both of its ids."""
     left, right = PAIR
-    listed = labels.listed_identities(master).withColumn("is_listed", F.lit(True))
-    positives = labels.true_pairs(master).select(*PAIR, F.lit(1.0).alias("label"))
+    people = labels.identities_by_person(master, KeySource.hashed)
+    listed = labels.listed_identities(people).withColumn("is_listed", F.lit(True))
+    positives = labels.true_pairs(people).select("a", "b", F.lit(1.0)).distinct()
     split = (
         F.when(F.isnull("left_listed") | F.isnull("right_listed"), "unlabelled")
         .when(F.right(left, F.lit(1)).isin(*TEST_DIGITS), "test")
@@ -70,7 +72,7 @@ def label(compared: DataFrame, master: DataFrame) -> DataFrame:
     return (
         compared.join(listed.toDF(left, "left_listed"), left, "left")
         .join(listed.toDF(right, "right_listed"), right, "left")
-        .join(positives, list(PAIR), "left")
+        .join(positives.toDF(*PAIR, "label"), list(PAIR), "left")
         .select(*PAIR, "outcomes", split.alias("split"), F.zeroifnull("label").alias("label"))
     )
 

@@ -12,7 +12,7 @@ from hubwright.identity.duplicates import DUPLICATE_ATTRIBUTES, duplicate_regist
 from hubwright.identity.golden import GOLDEN_DETAILS, golden_records
 from hubwright.identity.profiles import current_details, detail_histories
 from hubwright.identity.rule_quality import rule_quality
-from hubwright.session import in_parallel
+from hubwright.session import side_by_side
 from hubwright.sources.datasets import CUSTOMER_DATASETS
 from hubwright.sources.scratch import materialize, scratch_schema
 from hubwright.sources.tables import Tables, read_tables
@@ -57,6 +57,12 @@ def same_as_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.candidate_pairs(identities).drop("lhs", "rhs")
 
 
+def same_as_skipped_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standardized details that too many identities share for them to be evidence."""
+    bronze = read_tables(spark, data_dir, _MATCHED_TABLES)
+    return candidates.widely_shared_values(_standardized(bronze, candidates.CONTACT_DETAILS))
+
+
 def crm_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM customers who may be registered twice, by birth date and nearly equal name."""
     bronze = read_tables(spark, data_dir, SAT_CUSTOMER_CRM.tables)
@@ -72,12 +78,13 @@ def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def golden_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored record per identity group, from the best current values of all systems."""
     bronze = read_tables(spark, data_dir, HUB_CUSTOMER.tables)
-    inputs = (
-        lambda: _groups(bronze),
-        lambda: _details(bronze, CUSTOMER_DATASETS, GOLDEN_DETAILS),
-        lambda: stage(LINK_CUSTOMER_ORDER, bronze).select("customer_hk", "order_hk"),
+    orders = stage(LINK_CUSTOMER_ORDER, bronze).select("customer_hk", "order_hk")
+    built = side_by_side(
+        spark,
+        lambda: materialize(_groups(bronze), "groups"),
+        lambda: materialize(_details(bronze, CUSTOMER_DATASETS, GOLDEN_DETAILS), "details"),
+        lambda: materialize(orders, "orders"),
     )
-    built = in_parallel(spark, lambda build: materialize(build(), "golden"), inputs)
     table = scratch_schema(spark, "identity").table("golden_customer")
     table.overwrite(golden_records(*built))
     return table.read()

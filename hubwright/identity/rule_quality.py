@@ -16,7 +16,7 @@ from hubwright.operators.skew import lookup
 from hubwright.sources.scratch import materialize, materialize_all
 from hubwright.sources.tables import Tables, local_frame
 from hubwright.vault import same_as
-from hubwright.vault.model import SAME_AS_CUSTOMER
+from hubwright.vault.model import SAME_AS_CUSTOMER, KeySource
 from hubwright.vault.same_as import EVIDENCE_KEY, MATCH_KEY
 
 # The links of a value with more holders are counted without being listed. The limit bounds the
@@ -31,9 +31,10 @@ _FIGURES = ["links", "labelled_links", "correct_links", "true_pairs"]
 def rule_quality(bronze: Tables, master: DataFrame) -> DataFrame:
     """One row per rule and two systems that it compares."""
     evidence = same_as.sightings(SAME_AS_CUSTOMER, bronze).select(*EVIDENCE_KEY, "context")
-    listed = labels.listed_identities(master).withColumn("labelled", F.lit(1))
-    holders = lookup(evidence.distinct(), listed, ["identity_hk"], "left", census=evidence)
-    holders, truth = materialize_all([holders, _true_pairs_held(bronze, master)], "quality")
+    people = labels.identities_by_person(master, KeySource.qualified)
+    listed = labels.listed_identities(people).withColumn("labelled", F.lit(1))
+    holders = lookup(evidence.distinct(), listed, ["identity"], "left", census=evidence)
+    holders, truth = materialize_all([holders, _true_pairs_held(bronze, people)], "quality")
     scopes = {
         (a.rule, *sorted([a.identity.context, b.identity.context]))
         for a, b in combinations(SAME_AS_CUSTOMER.evidence, 2)
@@ -55,27 +56,26 @@ def rule_quality(bronze: Tables, master: DataFrame) -> DataFrame:
     )
 
 
-def _true_pairs_held(bronze: Tables, master: DataFrame) -> DataFrame:
-    """The master's pairs of which both systems really hold the id."""
+def _true_pairs_held(bronze: Tables, people: DataFrame) -> DataFrame:
+    """The master's distinct pairs of which both systems really hold the id."""
     held = union_all(
-        bronze[source.table].where(is_filled(source.column)).select(source.hashed().alias("hk"))
+        bronze[source.table].where(is_filled(source.column)).select(source.qualified().alias("id"))
         for source in SAME_AS_CUSTOMER.identities
     ).distinct()
-    pairs = listed = labels.true_pairs(master)
-    for column in SAME_AS_CUSTOMER.pair:
-        pairs = lookup(pairs, held.toDF(column), [column], "left_semi", census=listed)
-    return pairs
+    pairs = listed = labels.true_pairs(people)
+    for end in ("a", "b"):
+        pairs = lookup(pairs, held.toDF(end), [end], "left_semi", census=listed)
+    return pairs.select("a", "b", "context_a", "context_b").distinct()
 
 
 def _count_correct_links(holders: DataFrame, truth: DataFrame) -> DataFrame:
     """True pairs that share a value, found from the pairs rather than from the links."""
-    left, right = SAME_AS_CUSTOMER.pair
     shown = holders.select(*EVIDENCE_KEY)
     return (
-        lookup(shown.toDF(left, *MATCH_KEY), truth, [left])
-        .join(shown.toDF(right, *MATCH_KEY), [right, *MATCH_KEY], "left_semi")
+        lookup(shown.toDF("a", *MATCH_KEY), truth, ["a"])
+        .join(shown.toDF("b", *MATCH_KEY), ["b", *MATCH_KEY], "left_semi")
         .groupBy(*_SCOPE)
-        .agg(F.count_distinct(left, right).alias("correct_links"))
+        .agg(F.count_distinct("a", "b").alias("correct_links"))
     )
 
 
@@ -90,8 +90,8 @@ def _count_links(holders: DataFrame) -> DataFrame:
         .where("arrays_overlap(lhs.crowds, rhs.crowds) IS NOT TRUE")
         .selectExpr(
             "match_rule",
-            "lhs.identity_hk AS a",
-            "rhs.identity_hk AS b",
+            "lhs.identity AS a",
+            "rhs.identity AS b",
             "least(lhs.context, rhs.context) AS context_a",
             "greatest(lhs.context, rhs.context) AS context_b",
             "lhs.members * rhs.members AS links",
@@ -108,32 +108,34 @@ def _units(holders: DataFrame) -> DataFrame:
 
     A class is the identities of one system that hold the same set of crowded values.
     """
-    # Short stand-ins for the values, so that the broadcast has a known size.
-    holders = holders.withColumn("match_value", F.sha2(F.concat("match_rule", "match_value"), 256))
     crowded = (
-        holders.groupBy("match_value")
+        holders.groupBy(F.xxhash64(*MATCH_KEY).alias("value_hash"))
         .agg(F.count("*").alias("crowd"))
         .where(F.col("crowd") > CROWD_SIZE)
-        .orderBy(F.desc("crowd"), "match_value")
+        .orderBy(F.desc("crowd"), "value_hash")
         .limit(CROWD_LIMIT)
     )
-    marked = holders.join(F.broadcast(crowded), "match_value", "left")
+    marked = (
+        holders.withColumn("value_hash", F.xxhash64(*MATCH_KEY))
+        .join(F.broadcast(crowded), "value_hash", "left")
+        .drop("value_hash")
+    )
     memberships = (
         marked.where("crowd IS NOT NULL")
-        .groupBy("identity_hk", "match_rule", "context", "labelled")
+        .groupBy("identity", "match_rule", "context", "labelled")
         .agg(F.sort_array(F.collect_set("match_value")).alias("crowds"))
     )
     classes = (
         memberships.groupBy("match_rule", "context", "crowds")
         .agg(F.count("*").alias("members"), F.sum("labelled").alias("labelled"))
-        .withColumn("identity_hk", F.sha2(F.concat_ws(":", "context", "crowds"), 256))
+        .withColumn("identity", F.sha2(F.to_json(F.struct("context", "crowds")), 256))
         .withColumn("match_value", F.explode("crowds"))
         .drop("crowds")
     )
     individuals = lookup(
         marked.where("crowd IS NULL").withColumn("members", F.lit(1)).drop("crowd"),
-        memberships.select("identity_hk", "match_rule", "crowds"),
-        ["identity_hk", "match_rule"],
+        memberships.select("identity", "match_rule", "crowds"),
+        ["identity", "match_rule"],
         "left",
         census=holders,
     )

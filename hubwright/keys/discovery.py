@@ -38,7 +38,8 @@ REVIEW_RATIO = 0.999
 
 _FINALISTS = """table_name STRING, key_columns ARRAY<STRING>, total_rows BIGINT,
                 distinct_values BIGINT, identifier_like BOOLEAN, base_score DOUBLE"""
-_STABILITY = "table_name STRING, key_columns ARRAY<STRING>, snapshots BIGINT, stability_ratio DOUBLE"
+_STABILITY = """table_name STRING, key_columns ARRAY<STRING>, snapshots BIGINT,
+                stability_ratio DOUBLE"""
 
 
 def discover_keys(tables: Tables, settings: DiscoverySettings = DiscoverySettings()) -> DataFrame:
@@ -137,11 +138,11 @@ def _stability(tables: Tables, keys: Iterable[TableKey], threshold: float) -> Da
     dated = [(name, key) for name, key in keys if SNAPSHOT_COLUMN in tables[name].columns]
     if not dated:
         return local_frame(session_of(tables), [], _STABILITY)
-    snapshots = F.count("*")
+    valid_share = F.count_if("valid") / F.count("*")
     return (
         snapshot_validity(tables, dated, threshold)
         .groupBy("table_name", "key_columns")
-        .agg(snapshots.alias("snapshots"), (F.count_if("valid") / snapshots).alias("stability_ratio"))
+        .agg(F.count("*").alias("snapshots"), valid_share.alias("stability_ratio"))
     )
 
 

@@ -151,7 +151,7 @@ _ID_VALUES = " UNION ALL ".join(
     for name in (*DATASETS, *SOURCE_EXPORTS)
 )
 _PARENT_KEYS = ", ".join(
-    [f"'{name}.{dataset.id_column}'" for name, dataset in DATASETS.items() if name != "erp_payments"]
+    [f"'{name}.{DATASETS[name].id_column}'" for name in DATASETS if name != "erp_payments"]
     + ["'source_customers.customer_id'"]
 )
 KEY_REFERENCE_DISCOVERY = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hubwright.keys import advisors, growth, profiling, review, screening
+from hubwright.keys import growth, profiling, review, screening
 from hubwright.keys.containment import key_containment
 from hubwright.keys.discovery import discover_keys
 from hubwright.keys.registry import KeyRegistry
@@ -19,6 +19,8 @@ DEFAULT_SEARCH = DiscoverySettings()
 WIDE_SEARCH = DiscoverySettings(max_columns=3, threshold=0.99, min_column_ratio=0)
 WIDE_SEARCH_TABLES = ("order_items", "source_customers", "erp_payments", "loyalty_customers")
 
+_ANALYSIS_COLUMNS = ("analysis_id", "analyzed_at", "source_schema")
+
 
 def key_profile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact uniqueness and nulls of every possible key column in each latest snapshot."""
@@ -57,9 +59,7 @@ def key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely business keys of every Bronze table, as stored in a fresh registry."""
     registry = KeyRegistry(scratch_schema(spark, "metadata"))
     registry.record(discover_keys(read_tables(spark, data_dir, DATASETS)), SOURCE_SCHEMA)
-    return registry.candidates().drop(
-        "analysis_id", "analyzed_at", "source_schema", "snapshot_date", "null_rows"
-    )
+    return registry.candidates().drop(*_ANALYSIS_COLUMNS, "snapshot_date", "null_rows")
 
 
 def key_minimal_composites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +95,7 @@ def key_model_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's recommended key; `answered_by` names the model, or says 'rules' without one."""
     registry = KeyRegistry(scratch_schema(spark, "metadata"))
     analysis = registry.record(discover_keys(read_tables(spark, data_dir, DATASETS)), SOURCE_SCHEMA)
-    candidates = registry.candidates()
-    answers = advisors.answer(review.review_requests(candidates, DATASETS, SOURCE_SCHEMA))
-    stored = registry.record_recommendations(analysis, review.read_answers(answers, candidates))
-    return stored.drop("analysis_id", "analyzed_at", "source_schema")
+    return registry.recommend(analysis, DATASETS).drop(*_ANALYSIS_COLUMNS)
 
 
 def key_reference_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

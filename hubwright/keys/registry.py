@@ -4,7 +4,7 @@ All three tables are append-only. A suggestion never creates a hub: that takes a
 `vault.model`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from uuid import uuid4
@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubwright.functions.clock import utc_now, utc_time
+from hubwright.keys import advisors
 from hubwright.keys.discovery import discover_keys
+from hubwright.keys.review import read_answers, review_requests
 from hubwright.keys.settings import DiscoverySettings
 from hubwright.sources.catalog import Schema
 
@@ -108,6 +110,12 @@ class KeyRegistry:
         strong = self.candidates().where("classification = 'STRONG'")
         return strong.orderBy("table_name", F.desc("score"))
 
+    def recommend(self, analysis: Analysis, table_names: Iterable[str]) -> DataFrame:
+        """Ask the session's advisor about each table of an analysis, and store the answers."""
+        candidates = self.candidates().where(F.col("analysis_id") == analysis.id)
+        answers = advisors.answer(review_requests(candidates, table_names, analysis.source_schema))
+        return self.record_recommendations(analysis, read_answers(answers, candidates))
+
     def record_recommendations(self, analysis: Analysis, recommendations: DataFrame) -> DataFrame:
         """Store recommendations for an analysis and return all that it has."""
         self._recommendations.append(analysis.stamp(recommendations))

@@ -19,11 +19,11 @@ HOT_KEY_LIMIT = 10_000
 MAX_SALTS = 4096
 ROWS_PER_SALT = 20_000
 
-# Hot keys are looked for in a sample, and not at all in a table that is too small to have one.
+# Hot keys are looked for in a sample. A lookup skips even that for inputs too small to matter.
 CENSUS_FRACTION = 0.01
-CENSUS_MIN_BYTES = 8 * 2**20
+CENSUS_MIN_BYTES = 4 * 2**20
 
-TILE_SIDE = 500
+TILE_SIDE = 1000
 PAIRS_PER_TASK = 2_000_000
 MAX_TASKS = 100_000
 
@@ -55,7 +55,7 @@ def salt_hot_keys(
     The salt is a hash of the row, so that a retried task sends it to the same place; reduce
     exact copies of a fact beforehand.
     """
-    sizes = _hot_key_sizes(facts if census is None else census, on)
+    sizes = _hot_keys(facts if census is None else census, on)
     if not sizes:
         return facts, dimension, list(on)
     salts = [(key, _parts(size, ROWS_PER_SALT)) for key, size in sizes]
@@ -89,14 +89,14 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return joined.drop("_row", "_column")
 
 
-def _hot_key_sizes(census: DataFrame, on: Sequence[str]) -> list[Row]:
+def _hot_keys(census: DataFrame, on: Sequence[str]) -> list[Row]:
     """The hash and the estimated rows of each key that is worth splitting."""
-    if _estimated_bytes(census) < CENSUS_MIN_BYTES:
+    if _input_bytes(census) < CENSUS_MIN_BYTES:
         return []
     return (
-        census.sample(fraction=CENSUS_FRACTION, seed=0)
-        .groupBy(_key_hash(on))
-        .agg((F.count("*") / CENSUS_FRACTION).alias("size"))
+        _sampled_keys(census, on, weight="size")
+        .groupBy("_key")
+        .agg(F.sum("size").alias("size"))
         .where(F.col("size") > ROWS_PER_SALT)
         .orderBy(F.desc("size"))
         .take(HOT_KEY_LIMIT)
@@ -104,24 +104,28 @@ def _hot_key_sizes(census: DataFrame, on: Sequence[str]) -> list[Row]:
 
 
 def _heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[Row]:
-    """The hash and the rows on either side of each key that fills more than one tile.
+    """The hash and the estimated rows on either side of each key that fills more than one tile.
 
     A key that is frequent on one side and absent from the other counts too: it matches nothing,
     but its rows would still be sorted in one task.
     """
-    sides = left.select(_key_hash(on), F.lit(True).alias("is_left")).union(
-        right.select(_key_hash(on), F.lit(False))
-    )
-    work = (F.col("m") + 1.0) * (F.col("n") + 1.0)
     return (
-        sides.groupBy("_key")
-        .agg(F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n"))
-        .where((work > TILE_SIDE**2) | (F.greatest("m", "n") > ROWS_PER_SALT))
-        .orderBy(work.desc())
+        _sampled_keys(left, on, weight="m")
+        .unionByName(_sampled_keys(right, on, weight="n"), allowMissingColumns=True)
+        .groupBy("_key")
+        .agg(*(F.zeroifnull(F.sum(side)).alias(side) for side in ("m", "n")))
+        .where(F.greatest("m", "n") > TILE_SIDE)
+        .orderBy(((F.col("m") + 1.0) * (F.col("n") + 1.0)).desc())
         .take(HOT_KEY_LIMIT)
     )
 
 
+def _sampled_keys(rows: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+    """The keys of a sample, each with the number of rows that it stands for."""
+    sample = rows.sample(fraction=CENSUS_FRACTION, seed=0)
+    return sample.select(_key_hash(on), F.lit(round(1 / CENSUS_FRACTION)).alias(weight))
+
+
 def _laid_out(rows: DataFrame, on: Sequence[str], hot: DataFrame, **added: Column) -> DataFrame:
     marked = rows.select("*", _key_hash(on)).join(F.broadcast(hot), "_key", "left")
     return marked.withColumns(added).drop(*hot.columns)
@@ -140,10 +144,11 @@ def _each_of(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
 
 
-def _parts(rows: float, rows_per_part: int) -> int:
+def _parts(rows: int, rows_per_part: int) -> int:
     return min(max(ceil(rows / rows_per_part), 1), MAX_SALTS)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark itself plans with; it has no public accessor."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of what a DataFrame reads, as Spark plans with it; PySpark has no accessor."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size()))

@@ -9,7 +9,7 @@ from hubwright.audit.shape import key_counts, table_shapes
 from hubwright.customers import master, purchases, terms
 from hubwright.customers.layouts import in_layout
 from hubwright.functions.business_rules import Roster
-from hubwright.session import in_parallel
+from hubwright.session import in_parallel, side_by_side
 from hubwright.sources.csv_exports import read_csv_export
 from hubwright.sources.datasets import (
     CUSTOMER_DATASETS,
@@ -59,18 +59,25 @@ def publish_initial_snapshot(
     exports = Folder(spark, export_root or source_root)
 
     def read(name: str) -> DataFrame:
-        if exports.exists(f"{name}.csv"):
-            return read_csv_export(spark, f"{exports.path}/{name}.csv", keep_empty=True)
-        return read_table(spark, source_root, name)
+        if not exports.exists(f"{name}.csv"):
+            return read_table(spark, source_root, name)
+        # Each source is read several times, and CSV is slow to parse.
+        rows = read_csv_export(spark, f"{exports.path}/{name}.csv", keep_empty=True)
+        return materialize(rows, name)
 
     names = [*SOURCE_EXPORTS, *PASSED_ON]
     sources = dict(zip(names, in_parallel(spark, read, names)))
-    people = materialize(_describe_people(sources, managers), "people")
+    people, shapes, counts = side_by_side(
+        spark,
+        lambda: materialize(_describe_people(sources, managers), "people"),
+        lambda: materialize(table_shapes(sources), "shapes"),
+        lambda: materialize(key_counts(sources, GRAIN_KEYS), "keys"),
+    )
     records = {name: in_layout(_members(people, name), name) for name in CUSTOMER_DATASETS}
     records |= {name: sources[name] for name in PASSED_ON}
     return InitialLoad(
-        input_shapes=table_shapes(sources),
-        key_counts=key_counts(sources, GRAIN_KEYS),
+        input_shapes=shapes,
+        key_counts=counts,
         state=records | {"customer_master": in_layout(people, "customer_master")},
         drops=publish_drops(records, landing_root, load_date),
     )

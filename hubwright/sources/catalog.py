@@ -6,7 +6,6 @@ Every table has one writer at a time. A write that was stopped is completed by r
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from hubwright.functions.columns import quote, quote_all
 from hubwright.session import in_parallel
 from hubwright.sources.files import Folder
+from hubwright.sources.tables import new_fields
 
 BATCH_COLUMN = "_batch_id"
 
@@ -113,14 +113,17 @@ class Table:
         self.append(self.unseen(rows, key), bucket_column=key[0])
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Rebuild a derived table."""
-        self._prepare_for(rows).write.insertInto(self.quoted_name, overwrite=True)
+        """Rebuild a derived table. The earlier rows stay readable until the new are complete."""
+        fitted = self._prepare_for(rows)
+        with Folder(self.spark, self.schema.folder).publishing(self.name, replace=True) as staging:
+            fitted.write.parquet(staging)
+        self.spark.catalog.refreshTable(self.quoted_name)
 
     def overwrite_partitions(self, rows: DataFrame, column: str) -> None:
         """Rebuild the partitions that `rows` has values for and leave the others alone."""
         fitted = self._prepare_for(rows, f"PARTITIONED BY ({quote(column)})")
-        writer = fitted.write.option("partitionOverwriteMode", "dynamic").partitionBy(column)
-        writer.parquet(self.folder.path, mode="overwrite")
+        with self.folder.replacing_entries() as staging:
+            fitted.write.partitionBy(column).parquet(staging)
         self.spark.catalog.recoverPartitions(self.quoted_name)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -145,26 +148,15 @@ class Table:
         return max((_batch_number(name) for (name,) in partitions), default=-1)
 
     def _prepare_for(self, rows: DataFrame, layout: str = "") -> DataFrame:
-        """Create or widen the table for `rows`, and return them in its column order."""
-        self._set_aside_uncommitted_files()
+        """Create or widen the table for `rows`, and return them in its columns."""
+        # The next commit would publish a killed application's task output along with its own.
+        self.folder.set_aside(_UNCOMMITTED)
         if not self.exists():
             self._create(f"({_ddl(rows.schema.fields)}) USING parquet {layout}")
             return rows
-        known = {name.lower() for name in self._columns()}
-        if added := [field for field in rows.schema if field.name.lower() not in known]:
+        if added := new_fields(self.spark.table(self.quoted_name).schema, rows.schema):
             self.spark.sql(f"ALTER TABLE {self.quoted_name} ADD COLUMNS ({_ddl(added)})")
-        stored = self._columns()
-        given = {name.lower() for name in rows.columns}
-        lacking = {name: F.lit(None) for name in stored if name.lower() not in given}
-        return rows.withColumns(lacking).selectExpr(*quote_all(stored))
-
-    def _set_aside_uncommitted_files(self) -> None:
-        """The next commit would publish a killed application's task output along with its own."""
-        if self.folder.exists(_UNCOMMITTED):
-            self.folder.rename(_UNCOMMITTED, f"_abandoned-{uuid4().hex}")
-
-    def _columns(self) -> list[str]:
-        return self.spark.table(self.quoted_name).columns
+        return rows.to(self.spark.table(self.quoted_name).schema)
 
     def _create(self, definition: str) -> None:
         self.spark.sql(

@@ -1,7 +1,7 @@
 """Folder operations on any file system that Spark can reach.
 
 Publishing relies on an atomic rename, as Spark's own streaming checkpoints do. Nothing here
-deletes: what a stopped run leaves behind has a hidden name that no reader looks at.
+deletes: what is replaced, or left behind by a stopped run, gets a name that Spark does not read.
 """
 
 import json
@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 STAGING_PREFIX = "_staging-"
+SET_ASIDE = "_replaced"
 
 
 class Folder:
@@ -40,13 +41,31 @@ class Folder:
         if self.exists(target) or not self._fs.rename(self._resolve(source), self._resolve(target)):
             raise OSError(f"Cannot move {source} to {target} in {self.path}")
 
+    def set_aside(self, name: str) -> None:
+        """Hide an entry from readers, if there is one, and free its name."""
+        if self.exists(name):
+            shelf = f"{SET_ASIDE}/{uuid4().hex}"
+            self.create(shelf)
+            self.rename(name, f"{shelf}/{name}")
+
     @contextmanager
-    def publishing(self, name: str) -> Iterator[str]:
+    def publishing(self, name: str, replace: bool = False) -> Iterator[str]:
         """Yield a hidden path to write to, which becomes `name` if the block succeeds."""
         staging = STAGING_PREFIX + uuid4().hex
         yield f"{self.path}/{staging}"
+        if replace:
+            self.set_aside(name)
         self.rename(staging, name)
 
+    @contextmanager
+    def replacing_entries(self) -> Iterator[str]:
+        """Yield a hidden path whose entries replace their namesakes if the block succeeds."""
+        staging = STAGING_PREFIX + uuid4().hex
+        yield f"{self.path}/{staging}"
+        for name in self.names(staging):
+            self.set_aside(name)
+            self.rename(f"{staging}/{name}", name)
+
     def write_text(self, name: str, text: str) -> None:
         with self.publishing(name) as staging:
             stream = self._fs.create(self._hadoop_path(staging), False)

@@ -9,13 +9,10 @@ from hubwright.functions.columns import ColumnOrName
 from hubwright.operators.encoding import repair_text_columns
 from hubwright.session import in_parallel
 from hubwright.sources.datasets import DATASETS, PERSON, Dataset, without_lineage
+from hubwright.sources.files import Folder
 from hubwright.sources.tables import Tables, session_of
 
 
-def drop_folder(root: str, dataset: Dataset, day: date) -> str:
-    return f"{dataset.folder(root)}/{day.isoformat().replace('-', '/')}"
-
-
 def drop_date(path: ColumnOrName) -> Column:
     """The first date in a landing file's path; null if there is none or it is not valid."""
     folders = F.regexp_extract(path, "/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
@@ -25,12 +22,14 @@ def drop_date(path: ColumnOrName) -> Column:
 def write_drop(rows: DataFrame, root: str, dataset: Dataset, day: date) -> DataFrame:
     """Write one day's drop in place of an earlier one of that day, and read it back.
 
-    Lineage and the internal customer key are never written.
+    The drop appears whole or not at all. Lineage and the internal customer key are never written.
     """
+    spark = rows.sparkSession
     public = without_lineage(rows).drop(PERSON)
-    folder = drop_folder(root, dataset, day)
-    public.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(public.schema).parquet(folder)
+    month = Folder(spark, f"{dataset.folder(root)}/{day:%Y/%m}")
+    with month.publishing(f"{day:%d}", replace=True) as staging:
+        public.write.parquet(staging)
+    return spark.read.schema(public.schema).parquet(f"{month.path}/{day:%d}")
 
 
 def publish_drops(drops: Tables, root: str, day: date) -> dict[str, DataFrame]:

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hubwright.functions.columns import quote
 from hubwright.session import in_parallel
 from hubwright.sources.files import Folder
-from hubwright.sources.tables import Tables
+from hubwright.sources.tables import Tables, new_fields
 
 _ADDED = ".added"
 
@@ -42,7 +41,7 @@ class SavedState:
         number = int(versions[-1].split("-")[0]) + 1 if versions else 0
         parts = dict(replace or {})
         for name, rows in (append or {}).items():
-            parts[name + _ADDED] = self._with_saved_types(name, rows)
+            parts[name + _ADDED] = self._in_saved_columns(name, rows)
         with self._root.publishing(f"{number:08d}-{label}") as staging:
             in_parallel(
                 self.spark, lambda name: parts[name].write.parquet(f"{staging}/{name}"), parts
@@ -53,7 +52,7 @@ class SavedState:
         paths = self._paths(name)
         if not paths:
             raise FileNotFoundError(f"No state for {name} is saved under {self._root.path}")
-        return self.spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
+        return self.spark.read.schema(self.read_added(name).schema).parquet(*paths)
 
     def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         return dict(zip(names, in_parallel(self.spark, self.read, names)))
@@ -73,11 +72,9 @@ class SavedState:
                 break
         return [f"{self._root.path}/{part}" for part in reversed(parts)]
 
-    def _with_saved_types(self, name: str, rows: DataFrame) -> DataFrame:
-        saved = self.read(name).schema if self._paths(name) else []
-        casts = {
-            field.name: F.col(quote(field.name)).cast(field.dataType)
-            for field in saved
-            if field.name in rows.columns and field.dataType != rows.schema[field.name].dataType
-        }
-        return rows.withColumns(casts) if casts else rows
+    def _in_saved_columns(self, name: str, rows: DataFrame) -> DataFrame:
+        """The newest part has all of the table's columns, so reading never merges schemas."""
+        if not self._paths(name):
+            return rows
+        saved = self.read_added(name).schema
+        return rows.to(StructType([*saved, *new_fields(saved, rows.schema)]))

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from hubwright.session import in_parallel
 
@@ -31,6 +31,12 @@ def session_of(tables: Tables) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
+def new_fields(known: StructType, arrived: StructType) -> list[StructField]:
+    """The arrived columns whose names are not known in any case."""
+    names = {name.lower() for name in known.names}
+    return [field for field in arrived.toNullable() if field.name.lower() not in names]
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A table of a few known rows. Going through Arrow keeps Python workers out of the plan."""
     schema = StructType.fromDDL(ddl)

@@ -47,9 +47,16 @@ def track_activity(events: DataFrame, table: Table, checkpoint: str) -> None:
     A batch stores only their new rows, so its cost does not grow with the customer base.
     `current_activity` reads the table with the newest row of each customer.
     """
+
+    def upsert(touched: DataFrame, batch_id: int) -> None:
+        if batch_id < table.next_batch():
+            # Spark's state moves on only when a batch is computed, even one that is stored already.
+            touched.write.format("noop").mode("append").save()
+        table.append_batch(touched, batch_id)
+
     if table.next_batch() and not Folder(table.spark, checkpoint).exists():
         raise ValueError(f"{table.quoted_name} was filled from another checkpoint")
-    run_until_caught_up(activity_totals(events), checkpoint, table.append_batch, "update")
+    run_until_caught_up(activity_totals(events), checkpoint, upsert, "update")
 
 
 def current_activity(table: Table) -> DataFrame:

@@ -1,6 +1,6 @@
 """Fitting files whose columns drift into one remembered schema, without losing a value."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,8 +9,10 @@ from pyspark.sql import types as T
 from hubwright.functions.clock import as_utc
 from hubwright.functions.columns import any_of, quote, record
 from hubwright.functions.parsing import DATE_PATTERN, amount, cast_if_matching
+from hubwright.sources.tables import new_fields
 
 _TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_FAMILIES = (T.NumericType, _TIMES)
 _PLAIN_VALUES = (T.NumericType, T.BooleanType, *_TIMES)
 _CLOCK_PATTERN = rf"{DATE_PATTERN}([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]{{1,6}})?)?)?"
 _LOSSLESS_JSON = {
@@ -21,13 +23,12 @@ _LOSSLESS_JSON = {
 }
 
 
-def widen(known: T.StructType, arrived: T.StructType, reserved: Iterable[str]) -> T.StructType:
+def widen(known: T.StructType, arrived: T.StructType, reserved: Collection[str]) -> T.StructType:
     """Append the columns not seen before. The first type that a column shows stays its type."""
-    taken = {name.lower() for name in (*known.names, *reserved)}
     added = [
-        T.StructField(field.name, field.dataType)
-        for field in arrived
-        if field.name.lower() not in taken and not isinstance(field.dataType, T.NullType)
+        field
+        for field in new_fields(known, arrived)
+        if field.name.lower() not in reserved and not isinstance(field.dataType, T.NullType)
     ]
     return T.StructType([*known.fields, *added])
 
@@ -70,7 +71,7 @@ def _converted(value: Column, source: T.DataType, target: T.DataType, is_amount:
             return cast_if_matching(F.trim(value), pattern, target)
     if isinstance(target, T.StringType) and isinstance(source, _PLAIN_VALUES):
         return value.cast(target)
-    if any(isinstance(source, kind) and isinstance(target, kind) for kind in (T.NumericType, _TIMES)):
+    if any(isinstance(source, kind) and isinstance(target, kind) for kind in _FAMILIES):
         converted = value.try_cast(target)
         return F.when(converted.try_cast(source) == value, converted)
     return F.lit(None).cast(target)

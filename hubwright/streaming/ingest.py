@@ -29,6 +29,8 @@ from hubwright.streaming.runner import EVERY_FILE, run_until_caught_up
 
 # Bounds the file names that one batch collects. Further files follow in the next batch.
 FILES_PER_BATCH = 20_000
+# Small landing files are put together, without a shuffle, into Bronze files of at least this size.
+MIN_FILE_BYTES = 4 * 2**20
 
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 _SKIPPED_FILES = "skipped_files"
@@ -98,14 +100,14 @@ class _Feed:
     table: Table
 
     def list_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """File paths only: with `content` pruned, this source opens no file."""
+        """Paths and sizes only: with `content` pruned, this source opens no file."""
         files = reader.load(
             _escape_globs(self.landing.path),
             format="binaryFile",
             schema=_LISTING_SCHEMA,
             recursiveFileLookup=True,
         )
-        return files.select("path")
+        return files.select("path", "length")
 
     def starting_point(self, include_existing: bool) -> int:
         """Settle, once, which files to skip and which number the first batch gets.
@@ -127,19 +129,21 @@ class _Feed:
             listing = listing.join(
                 spark.read.schema(listing.schema).parquet(skipped), "path", "left_anti"
             )
-        paths = sorted(_escape_globs(path) for (path,) in listing.collect())
-        if not paths:
+        sizes = dict(listing.collect())
+        if not sizes:
             return
-        groups = list(_read_by_schema(spark, paths))
+        groups = list(_read_by_schema(spark, sorted(map(_escape_globs, sizes))))
         lineage = _lineage(self.dataset)
         schema = self._remember(groups, reserved=[*lineage, "_rescued_data", BATCH_COLUMN])
         columns = [*schema.names, "_rescued_data", *lineage]
 
         def as_bronze(group: DataFrame) -> DataFrame:
             fitted = conform(group.schema, schema, lineage["_source_file"], self.dataset.amounts)
-            return group.withColumns(fitted | lineage).selectExpr(*quote_all(columns)).toDF(*columns)
+            complete = group.withColumns(fitted | lineage)
+            return complete.selectExpr(*quote_all(columns)).toDF(*columns)
 
-        self.table.append_batch(union_all(map(as_bronze, groups)), batch_id)
+        most_files = max(1, sum(sizes.values()) // MIN_FILE_BYTES)
+        self.table.append_batch(union_all(map(as_bronze, groups)).coalesce(most_files), batch_id)
 
     def _remember(self, groups: Sequence[DataFrame], reserved: Sequence[str]) -> StructType:
         """Add the groups' new columns to the remembered schema."""

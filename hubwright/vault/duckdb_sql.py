@@ -24,17 +24,20 @@ def latest(satellite: str, key: str) -> str:
                QUALIFY load_datetime = max(load_datetime) OVER (PARTITION BY {key})"""
 
 
-def hub(entity: str, *sources: tuple[str, str, str]) -> str:
-    mentions = " UNION ALL ".join(
+def _mentions(*sources: tuple[str, str, str]) -> str:
+    return " UNION ALL ".join(
         f"SELECT {norm(column)} AS bk, '{context}' AS context, _ingested_at, _source_system "
         f"FROM {table}"
         for table, column, context in sources
     )
+
+
+def hub(entity: str, *sources: tuple[str, str, str]) -> str:
     return f"""
         SELECT {hashed("context", "bk")} AS {entity}_hk, bk AS {entity}_bk,
                context AS business_key_context, min(_ingested_at) AS load_datetime,
                min(_source_system) AS record_source
-        FROM ({mentions}) WHERE bk <> '' GROUP BY context, bk"""
+        FROM ({_mentions(*sources)}) WHERE bk <> '' GROUP BY context, bk"""
 
 
 def satellite_rows(table: str, key: str, key_value: str, attributes: str) -> str:
@@ -223,19 +226,39 @@ CUSTOMER_HISTORY = f"""
     JOIN (SELECT customer_hk, customer_bk FROM ({HUB_CUSTOMER})) USING (customer_hk)
     WINDOW w AS (PARTITION BY customer_hk ORDER BY load_datetime)"""
 
-ATTRIBUTE_CHANGE_LOG = f"""
-    WITH versions AS (
-        SELECT *, row_number() OVER (PARTITION BY customer_hk ORDER BY load_datetime) AS n
-        FROM ({SAT_CUSTOMER_CRM}))
-    """ + " UNION ALL ".join(
-    f"""SELECT b.customer_hk, b.load_datetime, '{name}' AS attribute,
-               a.{name}::VARCHAR AS old_value, b.{name}::VARCHAR AS new_value
-        FROM versions a JOIN versions b ON a.customer_hk = b.customer_hk AND a.n + 1 = b.n
-        WHERE {norm(f"a.{name}")} IS DISTINCT FROM {norm(f"b.{name}")}"""
-    for name in map(str.strip, SATELLITE_SOURCES["sat_customer_crm"][3].split(","))
-)
+
+def _attribute_changes(satellite_name: str) -> str:
+    differences = " UNION ALL ".join(
+        f"""SELECT b.customer_hk, b.load_datetime, '{name}' AS attribute,
+                   a.{name}::VARCHAR AS old_value, b.{name}::VARCHAR AS new_value
+            FROM versions a JOIN versions b ON a.customer_hk = b.customer_hk AND a.n + 1 = b.n
+            WHERE {norm(f"a.{name}")} IS DISTINCT FROM {norm(f"b.{name}")}"""
+        for name in map(str.strip, SATELLITE_SOURCES[satellite_name][3].split(","))
+    )
+    return f"""
+        WITH versions AS (
+            SELECT *, row_number() OVER (PARTITION BY customer_hk ORDER BY load_datetime) AS n
+            FROM ({VAULT[satellite_name][1]}))
+        {differences}"""
+
 
 _CUSTOMER_SATELLITES = [name for name in SATELLITE_SOURCES if name.startswith("sat_customer")]
+
+ATTRIBUTE_CHANGE_LOG = _attribute_changes("sat_customer_crm")
+ATTRIBUTE_CHANGE_RATES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS satellite, attribute, count(*) AS changes,
+               count(DISTINCT customer_hk) AS changed_keys
+        FROM ({_attribute_changes(name)}) GROUP BY 2"""
+    for name in _CUSTOMER_SATELLITES
+)
+
+CUSTOMER_KEY_TRACKING = f"""
+    SELECT {hashed("context", "bk")} AS customer_hk, bk AS customer_bk,
+           context AS business_key_context, min(_ingested_at) AS first_seen,
+           max(_ingested_at) AS last_seen, count(DISTINCT _ingested_at) AS batch_count,
+           count(*) AS row_count
+    FROM ({_mentions(*CUSTOMER_SOURCES)}) WHERE bk <> '' GROUP BY context, bk"""
+
 _LOAD_DAYS = " UNION ".join(
     f"SELECT _ingested_at::DATE AS as_of_date FROM {SATELLITE_SOURCES[name][0]}"
     for name in _CUSTOMER_SATELLITES
@@ -259,7 +282,8 @@ ORDER_CUSTOMER_AS_OF = f"""
            credit_limit
     FROM purchases LEFT JOIN ({SAT_CUSTOMER_ERP})
       ON customer_hk = {hashed("'ERP'", "customer_bk")} AND load_datetime <= purchased_at
-    QUALIFY row_number() OVER (PARTITION BY order_bk, customer_bk ORDER BY load_datetime DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY order_bk, customer_bk ORDER BY load_datetime DESC) = 1"""
 
 CUSTOMER_IDENTITY_LOOKUP = f"""
     WITH hub AS ({HUB_CUSTOMER}), links AS ({SAME_AS_LINK_CUSTOMER})
@@ -327,7 +351,8 @@ VAULT_ORPHAN_REPORT = f"""{WITH_VAULT}
     FROM ({" UNION ALL ".join(_WITHOUT_PARENT + _WITHOUT_SATELLITE)}) GROUP BY ALL"""
 
 VAULT_RECONCILIATION = " UNION ALL ".join(
-    f"""SELECT '{name}' AS satellite, load_date, bronze_rows, bronze_rows - variants AS repeated_rows,
+    f"""SELECT '{name}' AS satellite, load_date, bronze_rows,
+               bronze_rows - variants AS repeated_rows,
                variants - kept AS conflicting_rows, kept - coalesce(n, 0) AS unchanged_rows,
                coalesce(n, 0) AS stored_rows
         FROM (SELECT load_datetime::DATE AS load_date, count(*) AS bronze_rows,

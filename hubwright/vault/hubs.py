@@ -44,6 +44,22 @@ def first_sightings(hub: Hub, seen: DataFrame) -> DataFrame:
     return _hashed(hub, least_row(seen, [hub.business_key, CONTEXT], AUDIT_COLUMNS))
 
 
+def tracking(hub: Hub, seen: DataFrame) -> DataFrame:
+    """When each key was first and last delivered, and in how many batches and rows.
+
+    A satellite stores only changes, so it cannot tell a stable record from one that has stopped
+    coming.
+    """
+    batches = seen.groupBy(hub.business_key, CONTEXT, "load_datetime").count()
+    keys = batches.groupBy(hub.business_key, CONTEXT).agg(
+        F.min("load_datetime").alias("first_seen"),
+        F.max("load_datetime").alias("last_seen"),
+        F.count("*").alias("batch_count"),
+        F.sum("count").alias("row_count"),
+    )
+    return _hashed(hub, keys)
+
+
 def _hashed(hub: Hub, keys: DataFrame) -> DataFrame:
     """Hashing comes last: the shuffle moves short keys, and each key is hashed once."""
     return keys.select(hash_key(CONTEXT, hub.business_key).alias(hub.hash_key), "*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubwright.functions.columns import all_of, quote, quote_all
-from hubwright.functions.hashing import digest, hash_input, hash_key, normalized
+from hubwright.functions.hashing import digest, hash_key, normalized
 from hubwright.operators.grouping import least_row, union_all
 from hubwright.sources.tables import Tables
 from hubwright.vault.lineage import AUDIT_COLUMNS, audit_columns
@@ -46,10 +46,7 @@ def _mentions(link: Link, rows: DataFrame, sources: tuple[KeySource, ...]) -> Da
     required = [source.column for end, source in ends if end.required]
     required += [child.column for child in link.child_keys]
     return rows.where(all_of(map(F.isnotnull, quote_all(required)))).select(
-        *(
-            hash_input(F.lit(source.context), quote(source.column)).alias(end.hub.hash_key)
-            for end, source in ends
-        ),
+        *(source.qualified().alias(end.hub.hash_key) for end, source in ends),
         *(normalized(quote(child.column)).alias(child.name) for child in link.child_keys),
         *audit_columns(rows, link.fallback_source),
     )

@@ -90,7 +90,7 @@ def load_increment(item: VaultObject, seen: DataFrame, vault: Schema) -> None:
         case SameAsLink():
             _match_increment(item, seen, vault)
         case Satellite() if table.exists():
-            table.insert_new(satellites.versions_after(item, seen, table.read()), item.key)
+            table.append(satellites.versions_after(item, seen, table.read()), item.hash_key)
         case _:
             table.insert_new(_BUILDERS[type(item)].consolidate(item, seen), item.key)
 
@@ -113,6 +113,6 @@ def _match_increment(link: SameAsLink, seen: DataFrame, vault: Schema) -> None:
     known = None
     if memory.exists():
         values = fresh.select(*same_as.MATCH_KEY).distinct()
-        known = lookup(memory.read(), values, same_as.MATCH_KEY, "left_semi")
+        known = materialize(lookup(memory.read(), values, same_as.MATCH_KEY, "left_semi"), "known")
     vault.table(link.name).insert_new(same_as.match(link, fresh, known), link.key)
-    memory.append(fresh, bucket_column="identity_hk")
+    memory.append(fresh, bucket_column="identity")

@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from hubwright.functions.columns import quote
-from hubwright.functions.hashing import identity_key
+from hubwright.functions.hashing import digest, hash_input
 
 
 @dataclass(frozen=True)
@@ -16,8 +17,12 @@ class KeySource:
     column: str
     context: str
 
+    def qualified(self) -> Column:
+        """Context and id in one text: as telling as the hash key, and a fraction of its size."""
+        return hash_input(F.lit(self.context), quote(self.column))
+
     def hashed(self) -> Column:
-        return identity_key(self.context, quote(self.column))
+        return digest(self.qualified())
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from hubwright.session import in_parallel
 from hubwright.sources.catalog import Schema
 from hubwright.sources.scratch import materialize, scratch_schema
 from hubwright.sources.tables import Tables, read_tables
-from hubwright.vault import history, integrity, model, navigation
+from hubwright.vault import history, hubs, integrity, model, navigation
 from hubwright.vault.lineage import AUDIT_COLUMNS
 from hubwright.vault.loader import load_object, load_objects, stage
 from hubwright.vault.satellites import versions
@@ -141,6 +141,19 @@ def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.attribute_changes(model.SAT_CUSTOMER_CRM, stage(model.SAT_CUSTOMER_CRM, bronze))
 
 
+def attribute_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each customer attribute changes, to split satellites by their rate of change."""
+    bronze = _sources(spark, data_dir, *model.CUSTOMER_SATELLITES)
+    histories = {item.name: stage(item, bronze) for item in model.CUSTOMER_SATELLITES}
+    return history.change_rates(histories)
+
+
+def customer_key_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each customer identity was first and last delivered, to spot those that went silent."""
+    bronze = _sources(spark, data_dir, model.HUB_CUSTOMER)
+    return hubs.tracking(model.HUB_CUSTOMER, hubs.sightings(model.HUB_CUSTOMER, bronze))
+
+
 def customer_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identity's version in force on each load day, stored with one partition per day."""
     bronze = _sources(spark, data_dir, *model.CUSTOMER_SATELLITES)
@@ -180,7 +193,7 @@ def customer_order_payment_bridge(spark: SparkSession, data_dir: str) -> DataFra
     table = scratch_schema(spark, "marts").table("customer_order_payment_bridge")
     table.overwrite(
         navigation.payment_bridge(
-            stage(model.LINK_CUSTOMER_ORDER, bronze),
+            *_built(spark, bronze, model.LINK_CUSTOMER_ORDER),
             stage(model.LINK_ORDER_PAYMENT, bronze),
             versions(model.SAT_ORDER, bronze, ["order_status"]),
             versions(model.SAT_ORDER_PAYMENT, bronze, ["payment_value"]),

@@ -1,4 +1,7 @@
-"""The same-as link: identities of different systems that ever showed the same evidence."""
+"""The same-as link: identities of different systems that ever showed the same evidence.
+
+Until a link row is complete, an `identity` is its qualified id rather than its longer hash key.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubwright.functions.columns import looked_up, one_row_each, quote, record
-from hubwright.functions.hashing import hash_key, normalized
+from hubwright.functions.hashing import digest, hash_key, normalized
 from hubwright.operators.grouping import least_row, union_all
 from hubwright.operators.skew import tiled_join
 from hubwright.sources.scratch import materialize
@@ -15,7 +18,7 @@ from hubwright.vault.lineage import AUDIT_COLUMNS, audit_columns
 from hubwright.vault.model import Evidence, KeySource, SameAsLink
 
 MATCH_KEY = ("match_value", "match_rule")
-EVIDENCE_KEY = ("identity_hk", *MATCH_KEY)
+EVIDENCE_KEY = ("identity", *MATCH_KEY)
 
 # What every exact match is stored with.
 EXACT_SCORE = 1.0
@@ -49,25 +52,31 @@ def match(link: SameAsLink, fresh: DataFrame, known: DataFrame | None = None) ->
 
     A pair that shares several values under one rule keeps the value that matched first.
     """
-    left, right = link.pair
-    matches = cross_context_pairs(fresh, link.contexts, known).select(
-        F.col("lhs.identity_hk").alias(left),
-        F.col("rhs.identity_hk").alias(right),
-        F.col("lhs.context").alias("context_left"),
-        F.col("rhs.context").alias("context_right"),
-        "match_rule",
-        "match_value",
-        F.greatest("lhs.load_datetime", "rhs.load_datetime").alias("load_datetime"),
-        F.concat_ws("+", "lhs.record_source", "rhs.record_source").alias("record_source"),
+    matches = cross_context_pairs(fresh, link.contexts, known).selectExpr(
+        "*",
+        "lhs.identity AS a",
+        "rhs.identity AS b",
+        "greatest(lhs.load_datetime, rhs.load_datetime) AS load_datetime",
     )
-    grain = [left, right, "match_rule"]
-    first = least_row(matches, grain, ["load_datetime", "match_value"])
-    return first.select(
-        hash_key(*grain).alias(link.hash_key),
-        *(name for name in first.columns if name not in AUDIT_COLUMNS),
-        F.lit(EXACT_SCORE).alias("match_score"),
-        F.lit(EXACT_STATUS).alias("match_status"),
-        *AUDIT_COLUMNS,
+    hashed = {side: record(key=digest(f"{side}.identity"), holder=side) for side in ("lhs", "rhs")}
+    left, right = link.pair
+    return (
+        least_row(matches, ["a", "b", "match_rule"], ["load_datetime", "match_value"])
+        .withColumns(hashed)
+        .withColumns({"lhs": F.least("lhs", "rhs"), "rhs": F.greatest("lhs", "rhs")})
+        .select(
+            hash_key("lhs.key", "rhs.key", "match_rule").alias(link.hash_key),
+            F.col("lhs.key").alias(left),
+            F.col("rhs.key").alias(right),
+            F.col("lhs.holder.context").alias("context_left"),
+            F.col("rhs.holder.context").alias("context_right"),
+            "match_rule",
+            "match_value",
+            F.lit(EXACT_SCORE).alias("match_score"),
+            F.lit(EXACT_STATUS).alias("match_status"),
+            "load_datetime",
+            F.expr("lhs.holder.record_source || '+' || rhs.holder.record_source AS record_source"),
+        )
     )
 
 
@@ -76,7 +85,7 @@ def cross_context_pairs(
 ) -> DataFrame:
     """Pair the holders of one rule and value that belong to different contexts.
 
-    Returns the match key and both rows as structs `lhs` and `rhs`, the smaller `identity_hk` on
+    Returns the match key and both rows as structs `lhs` and `rhs`, the smaller `identity` on
     the left. The wanted context is part of the join key, so holders within one system, however
     many, are never compared and every joined row is a result. With `known`, the holders are also
     paired with those rows, and pairs of two holders come twice.
@@ -93,8 +102,8 @@ def cross_context_pairs(
     offers = pool.select(*MATCH_KEY, holder.alias("b"), F.col("context").alias("partner"))
     return tiled_join(seekers, offers, [*MATCH_KEY, "partner"]).selectExpr(
         *MATCH_KEY,
-        "IF(a.identity_hk < b.identity_hk, a, b) AS lhs",
-        "IF(a.identity_hk < b.identity_hk, b, a) AS rhs",
+        "IF(a.identity < b.identity, a, b) AS lhs",
+        "IF(a.identity < b.identity, b, a) AS rhs",
     )
 
 
@@ -107,9 +116,9 @@ def _shown_values(link: SameAsLink, identity: KeySource, rows: DataFrame) -> Dat
 
     return (
         rows.where(F.isnotnull(quote(identity.column)))
-        .withColumn("identity_hk", identity.hashed())
+        .withColumn("identity", identity.qualified())
         .select(
-            "identity_hk",
+            "identity",
             F.lit(identity.context).alias("context"),
             one_row_each(shown(item) for item in link.evidence if item.identity == identity),
             *audit_columns(rows, identity.context.lower()),

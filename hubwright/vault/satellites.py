@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hubwright.functions.clock import utc_time
-from hubwright.functions.columns import quote_all
+from hubwright.functions.columns import quote, quote_all
 from hubwright.functions.hashing import DELIMITER, NULL_TOKEN, digest, hash_input, hash_key
 from hubwright.operators.grouping import least_row
 from hubwright.sources.datasets import source_columns
@@ -24,7 +23,7 @@ def sightings(satellite: Satellite, bronze: Tables) -> DataFrame:
     rows = bronze[satellite.table]
     key_columns = [part.column for part in (*satellite.key_sources, *satellite.child_keys)]
     other = {*key_columns, *satellite.ignored, *_own_columns(satellite)}
-    attributes = [*map(F.col, quote_all(name for name in source_columns(rows) if name not in other))]
+    attributes = [F.col(quote(name)) for name in source_columns(rows) if name not in other]
     return rows.select(
         _parent_key(satellite).alias(satellite.hash_key),
         *audit_columns(rows, satellite.context.lower()),
@@ -35,7 +34,8 @@ def sightings(satellite: Satellite, bronze: Tables) -> DataFrame:
 
 def consolidate(satellite: Satellite, seen: DataFrame) -> DataFrame:
     """Each key's first version and every one that differs from the one before it."""
-    return _changes(satellite, seen).drop("_previous")
+    flagged = flag_redundant(satellite, _one_per_time(satellite, seen))
+    return flagged.where("NOT redundant").drop("redundant")
 
 
 def versions(satellite: Satellite, bronze: Tables, attributes: Sequence[str]) -> DataFrame:
@@ -51,24 +51,26 @@ def versions(satellite: Satellite, bronze: Tables, attributes: Sequence[str]) ->
 def versions_after(satellite: Satellite, seen: DataFrame, stored: DataFrame) -> DataFrame:
     """The versions that newer sightings add to a stored history.
 
-    Only key, time and hashdiff of the stored rows are read. Versions that are as new as the
-    sightings are left out of the comparison: they come from an earlier attempt at this batch.
+    The sightings join their key's stored timeline, of which only times and hashdiffs are read. A
+    time that is stored already comes from an earlier attempt at this batch and is not repeated.
     """
-    (start,) = seen.agg(F.min("load_datetime")).first()
-    if start is None:
-        return seen
-    last_stored = (
-        stored.where(F.col("load_datetime") < utc_time(start))
-        .join(seen.select(satellite.hash_key).distinct(), satellite.hash_key, "left_semi")
-        .groupBy(satellite.hash_key)
-        .agg(F.max_by("hashdiff", "load_datetime").alias("_stored"))
+    key = satellite.hash_key
+    known = stored.join(seen.select(key).distinct(), key, "left_semi").select(
+        *satellite.key, F.col("hashdiff").alias("_stored")
+    )
+    is_new = F.isnull("_stored")
+    stored_first = Window.partitionBy(key).orderBy("load_datetime", is_new)
+    before = F.lag(F.struct("load_datetime", "hashdiff", "_stored")).over(stored_first)
+    is_stored = F.col("_before.load_datetime") == F.col("load_datetime")
+    is_unchanged = (F.col("_before.hashdiff") == F.col("hashdiff")) | _has_hashdiff(
+        attributes_of(satellite, seen), F.col("_before._stored")
     )
-    follows_stored = F.isnull("_previous") & F.isnotnull("_stored")
     return (
-        _changes(satellite, seen)
-        .join(last_stored, satellite.hash_key, "left")
-        .where(~(follows_stored & _has_hashdiff(attributes_of(satellite, seen), F.col("_stored"))))
-        .drop("_previous", "_stored")
+        _one_per_time(satellite, seen)
+        .unionByName(known, allowMissingColumns=True)
+        .withColumn("_before", before)
+        .where(is_new & ~(is_stored | is_unchanged).eqNullSafe(True))
+        .drop("_before", "_stored")
     )
 
 
@@ -80,9 +82,9 @@ def current(history: DataFrame, hash_key_column: str) -> DataFrame:
 
 
 def flag_redundant(satellite: Satellite, history: DataFrame) -> DataFrame:
-    """Mark the stored versions that repeat the one before them.
+    """Mark the versions that repeat the one before them.
 
-    Only a backfill causes these: it inserts an earlier version and removes nothing.
+    In a stored history only a backfill causes these: it inserts versions and removes none.
     """
     previous = F.lag("hashdiff").over(timeline(satellite.hash_key))
     return history.withColumn("redundant", F.equal_null(previous, "hashdiff"))
@@ -104,12 +106,8 @@ def _parent_key(satellite: Satellite) -> Column:
     return hub_keys[0]
 
 
-def _changes(satellite: Satellite, seen: DataFrame) -> DataFrame:
-    return (
-        least_row(seen, satellite.key, ["hashdiff", *attributes_of(satellite, seen)])
-        .withColumn("_previous", F.lag("hashdiff").over(timeline(satellite.hash_key)))
-        .where("_previous IS DISTINCT FROM hashdiff")
-    )
+def _one_per_time(satellite: Satellite, seen: DataFrame) -> DataFrame:
+    return least_row(seen, satellite.key, ["hashdiff", *attributes_of(satellite, seen)])
 
 
 def _has_hashdiff(attributes: Sequence[str], stored: Column) -> Column:
@@ -124,9 +122,9 @@ def _has_hashdiff(attributes: Sequence[str], stored: Column) -> Column:
         shortened = F.left(text, F.length(text) - F.length(nulls))
         return text.endswith(nulls) & (digest(shortened) == stored)
 
-    ends_in_null = text.endswith(DELIMITER + NULL_TOKEN)
+    may_be_wider = stored.isNotNull() & text.endswith(DELIMITER + NULL_TOKEN)
     left_out = F.sequence(F.lit(1), F.lit(len(attributes)))
-    return (F.col("hashdiff") == stored) | (ends_in_null & F.exists(left_out, matches_without))
+    return (F.col("hashdiff") == stored) | (may_be_wider & F.exists(left_out, matches_without))
 
 
 def _own_columns(satellite: Satellite) -> set[str]:
