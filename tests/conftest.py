@@ -15,6 +15,8 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Hundreds of tiny jobs end before the optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -32,6 +34,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Tables with enough people to judge a model by."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(sample_dir, tmp_path_factory) -> str:
     """The same tables, full of nulls, repeats, ties and awkward text."""
@@ -45,7 +53,7 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def frame(spark):
     """Builds a small DataFrame from a DDL string and tuples."""
     return lambda ddl, *rows: local_frame(spark, rows, ddl)
@@ -54,3 +62,27 @@ def frame(spark):
 @pytest.fixture
 def schema(spark):
     return scratch_schema(spark, "test")
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for the length of one test."""
+    earlier = {}
+
+    def change(name: str, value: str) -> None:
+        earlier.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Makes Spark plan as it does for large tables: no broadcasts and no merged partitions."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

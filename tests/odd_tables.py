@@ -83,7 +83,8 @@ def _value(dice: random.Random, field: pa.Field):
 
 def _text(dice: random.Random, name: str) -> str:
     if name == "customer_unique_id":
-        return dice.choice(["p0", "p0", "", "P1", *(f"p{dice.randrange(PEOPLE)}" for _ in range(8))])
+        anyone = [f"p{dice.randrange(PEOPLE)}" for _ in range(8)]
+        return dice.choice(["p0", "p0", "", "P1", *anyone])
     if name in ("payment_sequential", "order_item_id"):
         return dice.choice(["1", "1", "01", " 1", "2", ""])
     if name.endswith("_id"):

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against DuckDB on realistic and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hubwright.audit import duckdb_sql as audit_sql
@@ -12,11 +14,12 @@ from hubwright.identity import duckdb_sql as identity_sql
 from hubwright.identity import queries as identity
 from hubwright.keys import duckdb_sql as keys_sql
 from hubwright.keys import queries as keys
+from hubwright.operators import skew
 from hubwright.plans import duckdb_sql as plans_sql
 from hubwright.plans import queries as plans
 from hubwright.vault import duckdb_sql as vault_sql
 from hubwright.vault import queries as vault
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_records, query, records
 
 PACKAGES = (
     (audit, audit_sql),
@@ -29,14 +32,71 @@ PACKAGES = (
 )
 
 # A query's SQL is the constant with the query's name.
-CASES = [
-    pytest.param(query, getattr(statements, name.upper()), id=name)
+CASES = {
+    name: (function, getattr(statements, name.upper()))
     for queries, statements in PACKAGES
-    for name, query in vars(queries).items()
-    if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper())
-]
+    for name, function in vars(queries).items()
+    if getattr(function, "__module__", "") == queries.__name__ and hasattr(statements, name.upper())
+}
+
+# Between them, these use every salted and tiled join of the library's reports.
+JOINING_CASES = (
+    "apply_redemptions",
+    "bronze_file_audit",
+    "customer_order_payment_bridge",
+    "customer_purchase_metrics",
+    "favorite_category",
+    "golden_customer",
+    "match_rule_quality",
+    "order_customer_as_of",
+    "order_identity_navigation",
+    "publish_new_orders",
+    "same_as_stale_links",
+)
+
+
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """The results of a class's selected cases. The tables are tiny, so several run at once."""
+
+    def run(name: str, folder: str) -> list[dict]:
+        return records(CASES[name][0](spark, folder))
+
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def expected(request, name, tables):
+    return query(request.getfixturevalue(tables), CASES[name][1])
+
+
+@pytest.fixture(scope="class")
+def every_repeated_key_is_hot():
+    limits = {"CENSUS_MIN_BYTES": 0, "CENSUS_FRACTION": 1.0, "ROWS_PER_SALT": 1, "TILE_SIDE": 2}
+    with pytest.MonkeyPatch.context() as patch:
+        for name, value in limits.items():
+            patch.setattr(skew, name, value)
+        yield
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize("name", CASES)
+class TestQueries:
+    def test_result_matches_sql(self, results, expected, name, tables):
+        assert_same_records(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.mark.usefixtures("every_repeated_key_is_hot")
+@pytest.mark.parametrize("tables", ["odd_dir"])
+@pytest.mark.parametrize("name", JOINING_CASES)
+class TestHotKeys:
+    def test_splitting_keys_changes_no_result(self, results, expected, name, tables):
+        assert_same_records(results[name, tables].result(), expected)
