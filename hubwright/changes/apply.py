@@ -20,7 +20,8 @@ from hubwright.changes.events import (
 )
 from hubwright.functions import business_rules as rules
 from hubwright.functions.columns import all_of, quote_all
-from hubwright.sources.datasets import PERSON
+from hubwright.sources.datasets import CUSTOMER_DATASETS, PERSON, without_lineage
+from hubwright.sources.tables import Tables
 
 # The CRM columns that each event type sets together, from the payload fields of those names.
 CONTACT_FIELDS = {
@@ -30,6 +31,20 @@ CONTACT_FIELDS = {
 }
 
 
+def apply_to_all_systems(
+    states: Tables, events: DataFrame, managers: rules.Roster | None = None
+) -> dict[str, DataFrame]:
+    """The new state of all four customer datasets, each in its own columns and `changed`."""
+    crm, erp, accounts, members = (without_lineage(states[name]) for name in CUSTOMER_DATASETS)
+    new_erp = apply_new_orders(erp, events, managers)
+    return {
+        "crm_customers": apply_contact_changes(crm, events),
+        "erp_customers": new_erp.drop("new_orders"),
+        "ecommerce_customers": apply_logins(accounts, events).drop("login_count"),
+        "loyalty_customers": recompute_loyalty(members, new_erp, events),
+    }
+
+
 def apply_contact_changes(crm: DataFrame, events: DataFrame) -> DataFrame:
     """Set phone, e-mail and address from each type's last event that has all of its fields."""
     last_changes, updates = [], {}

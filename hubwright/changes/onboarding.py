@@ -7,7 +7,7 @@ from hubwright.changes.events import EVENT_ORDER, has_type
 from hubwright.customers.layouts import LAYOUTS, in_layout
 from hubwright.customers.master import issued_ids
 from hubwright.customers.terms import with_erp_terms, with_opening_balance
-from hubwright.functions.business_rules import money
+from hubwright.functions.business_rules import Roster, money
 from hubwright.functions.text import joined_if_any
 from hubwright.operators.grouping import least_row
 from hubwright.operators.ordering import number_rows
@@ -19,7 +19,9 @@ _NAMES = ("first_name", "middle_name", "last_name")
 _SIGN_UP_FIELDS = (*_NAMES, "email", "phone", "street", "city", "state")
 
 
-def new_customers(events: DataFrame, master: DataFrame) -> DataFrame:
+def new_customers(
+    events: DataFrame, master: DataFrame, managers: Roster | None = None
+) -> DataFrame:
     """One row per person who signed up and is not in the master, with every system's columns.
 
     The first sign-up counts. Numbers continue after the master's, in the order of the sign-ups.
@@ -51,7 +53,7 @@ def new_customers(events: DataFrame, master: DataFrame) -> DataFrame:
             "abandoned_carts": F.lit(0),
         }
     )
-    return with_opening_balance(with_erp_terms(people))
+    return with_opening_balance(with_erp_terms(people, managers=managers))
 
 
 def system_records(customers: DataFrame) -> dict[str, DataFrame]:

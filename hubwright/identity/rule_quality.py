@@ -1,7 +1,7 @@
 """Precision and recall of the same-as rules, judged by the customer master.
 
-The links are counted from the evidence and are never built. A value that a million identities
-share causes a trillion links, and costs a million rows here.
+The links are counted from the evidence. A widely shared value causes a number of links that is
+quadratic in its holders, but the work that it causes here is linear.
 """
 
 from itertools import combinations

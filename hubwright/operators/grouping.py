@@ -20,7 +20,8 @@ def least_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     partition sends just its own least row into the shuffle, so a hot key stays cheap.
     """
     ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    least = rows.groupBy(*quote_all(keys)).agg(F.min(F.struct(*quote_all(ranked))).alias("_least"))
+    first = F.expr(f"min(struct({', '.join(quote_all(ranked))})) AS _least")
+    least = rows.groupBy(*quote_all(keys)).agg(first)
     return least.selectExpr(
         *(
             quoted if name in keys else f"_least.{quoted}"

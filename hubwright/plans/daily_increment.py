@@ -16,6 +16,7 @@ from hubwright.changes.state import customer_state
 from hubwright.functions.business_rules import Roster
 from hubwright.functions.clock import utc_time
 from hubwright.functions.columns import one_row_each, record
+from hubwright.session import side_by_side
 from hubwright.sources.datasets import CUSTOMER_DATASETS, without_lineage
 from hubwright.sources.landing import publish_drops
 from hubwright.sources.scratch import materialize
@@ -90,15 +91,13 @@ def _apply_events(
     state: SavedState, events: DataFrame, run_date: date, managers: Roster | None
 ) -> None:
     saved = state.read_all([*CUSTOMER_DATASETS, "customer_master"])
-    crm, erp, accounts, members = (without_lineage(saved[name]) for name in CUSTOMER_DATASETS)
-    new_erp = apply.apply_new_orders(erp, events, managers)
-    updated = {
-        "crm_customers": apply.apply_contact_changes(crm, events),
-        "erp_customers": new_erp.drop("new_orders"),
-        "ecommerce_customers": apply.apply_logins(accounts, events).drop("login_count"),
-        "loyalty_customers": apply.recompute_loyalty(members, new_erp, events),
-    }
-    joined = onboarding.system_records(onboarding.new_customers(events, saved["customer_master"]))
+    updated, sign_ups, orders = side_by_side(
+        state.spark,
+        lambda: apply.apply_to_all_systems(saved, events, managers),
+        lambda: onboarding.new_customers(events, saved["customer_master"], managers),
+        lambda: outputs.new_orders(events, saved["erp_customers"]),
+    )
+    joined = onboarding.system_records(sign_ups)
     customers = {
         name: rows.withColumnRenamed("changed", "_changed").unionByName(
             joined[name].withColumn("_changed", F.lit(True)), allowMissingColumns=True
@@ -107,7 +106,7 @@ def _apply_events(
     }
     additions = {
         "customer_master": joined["customer_master"],
-        "erp_orders": outputs.new_orders(events, erp),
+        "erp_orders": orders,
         "erp_payments": outputs.new_payments(events),
         "applied_events": events.select("event_id"),
     }

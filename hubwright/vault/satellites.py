@@ -34,8 +34,8 @@ def sightings(satellite: Satellite, bronze: Tables) -> DataFrame:
 
 def consolidate(satellite: Satellite, seen: DataFrame) -> DataFrame:
     """Each key's first version and every one that differs from the one before it."""
-    flagged = flag_redundant(satellite, _one_per_time(satellite, seen))
-    return flagged.where("NOT redundant").drop("redundant")
+    flagged = _one_per_time(satellite, seen).withColumn("_repeats", _repeats_previous(satellite))
+    return flagged.where("NOT _repeats").drop("_repeats")
 
 
 def versions(satellite: Satellite, bronze: Tables, attributes: Sequence[str]) -> DataFrame:
@@ -82,12 +82,11 @@ def current(history: DataFrame, hash_key_column: str) -> DataFrame:
 
 
 def flag_redundant(satellite: Satellite, history: DataFrame) -> DataFrame:
-    """Mark the versions that repeat the one before them.
+    """Mark the stored versions that repeat the one before them.
 
-    In a stored history only a backfill causes these: it inserts versions and removes none.
+    Only a backfill causes these: it inserts an earlier version and removes nothing.
     """
-    previous = F.lag("hashdiff").over(timeline(satellite.hash_key))
-    return history.withColumn("redundant", F.equal_null(previous, "hashdiff"))
+    return history.withColumn("redundant", _repeats_previous(satellite))
 
 
 def attributes_of(satellite: Satellite, history: DataFrame) -> list[str]:
@@ -110,6 +109,10 @@ def _one_per_time(satellite: Satellite, seen: DataFrame) -> DataFrame:
     return least_row(seen, satellite.key, ["hashdiff", *attributes_of(satellite, seen)])
 
 
+def _repeats_previous(satellite: Satellite) -> Column:
+    return F.equal_null(F.lag("hashdiff").over(timeline(satellite.hash_key)), "hashdiff")
+
+
 def _has_hashdiff(attributes: Sequence[str], stored: Column) -> Column:
     """Whether a row equals a stored version, even one hashed before the source gained columns.
 
