@@ -22,6 +22,7 @@ _DRAW_OUTCOMES = 2**40
 
 
 def people(source_customers: DataFrame) -> DataFrame:
+    """Everyone whom the per-order customer rows name, once."""
     return source_customers.where(F.isnotnull(PERSON)).select(PERSON).distinct()
 
 

@@ -64,6 +64,7 @@ def credit_limit(
 
 
 def average_ticket(total_spent: ColumnOrName, total_orders: ColumnOrName) -> Column:
+    """The spending per order; zero for a customer without orders."""
     orders = as_column(total_orders)
     return money(F.when(orders > 0, as_column(total_spent) / orders).otherwise(0))
 
@@ -85,6 +86,7 @@ def earned_points(total_spent: ColumnOrName) -> Column:
 
 
 def share_of_points(points: ColumnOrName, share: Decimal) -> Column:
+    """That share of the points, cut toward zero."""
     return (as_column(points) * share).cast("bigint")
 
 

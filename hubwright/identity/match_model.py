@@ -5,15 +5,20 @@ counted per pattern of outcomes first, so the logistic regression iterates over
 table however many pairs there are.
 """
 
+from uuid import uuid4
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubwright.functions.clock import utc_now
 from hubwright.functions.text import null_if_empty, plain_letters
 from hubwright.identity import labels
 from hubwright.identity.candidates import CONTACT_DETAILS, PAIR, agree
+from hubwright.session import side_by_side
+from hubwright.sources.catalog import Schema
 from hubwright.sources.tables import local_frame
 from hubwright.vault.model import KeySource
 
@@ -108,6 +113,22 @@ def evaluate(scored: DataFrame) -> DataFrame:
     return local_frame(scored.sparkSession, [(pairs, share, mean, area)], _QUALITY)
 
 
+def train_and_store(labelled: DataFrame, target: Schema) -> DataFrame:
+    """Fit a model, keep it and its held-out quality in the schema, and score all pairs.
+
+    Each call adds a model under `match_models/` and a row to `match_model_quality` that names it.
+    """
+    model = train(labelled)
+    scored = predict(labelled, model)
+    path = f"{target.folder}/match_models/{uuid4().hex}" if model else None
+    quality, _ = side_by_side(
+        target.spark, lambda: evaluate(scored), lambda: model and model.save(path)
+    )
+    stamp = {"model_path": F.lit(path).cast("string"), "trained_at": utc_now()}
+    target.table("match_model_quality").append(quality.withColumns(stamp))
+    return scored
+
+
 def _with_features(compared: DataFrame) -> DataFrame:
     """Two indicators per comparison, for agree and for differ."""
 

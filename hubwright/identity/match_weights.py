@@ -67,6 +67,7 @@ def compare_fields(pairs: DataFrame) -> DataFrame:
 
 
 def fit_weights(comparisons: DataFrame, iterations: int = ITERATIONS) -> MatchWeights:
+    """Fit the weights to the result of `compare_fields`."""
     patterns = sorted(comparisons.groupBy(*FIELDS).count().collect(), key=repr)
     counts = {tuple(row[:-1]): row[-1] for row in patterns}
     weights = MatchWeights()

@@ -106,12 +106,7 @@ def identity_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     identities = match_model.with_name_parts(_standardized(tables, match_model.MODEL_DETAILS))
     compared = match_model.compare(candidates.candidate_pairs(identities))
     labelled = materialize(match_model.label(compared, tables["customer_master"]), "pairs")
-    model = match_model.train(labelled)
-    scored = match_model.predict(labelled, model)
-    target = scratch_schema(spark, "identity")
-    if model:
-        model.save(f"{target.folder}/match_model")
-    target.table("match_model_quality").overwrite(match_model.evaluate(scored))
+    scored = match_model.train_and_store(labelled, scratch_schema(spark, "identity"))
     return scored.select(*candidates.PAIR, "split", "match_probability")
 
 

@@ -81,6 +81,7 @@ def estimate(tables: Tables, keys: Sequence[TableKey], settings: DiscoverySettin
 
 
 def promising(estimates: Iterable[Row], settings: DiscoverySettings) -> list[TableKey]:
+    """The keys whose estimates leave them a chance of passing an exact count."""
     return sorted(
         (row.table_name, tuple(row.key_columns))
         for row in estimates

@@ -10,6 +10,7 @@ from hubwright.functions.columns import quote_all
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, with columns matched by name."""
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 

@@ -47,4 +47,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_all(frames: Sequence[DataFrame], label: str) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
     return in_parallel(frames[0].sparkSession, lambda rows: materialize(rows, label), frames)

@@ -22,6 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Open several tables at once, by name."""
     names = list(dict.fromkeys(names))
     opened = in_parallel(spark, lambda name: read_table(spark, data_dir, name), names)
     return dict(zip(names, opened))

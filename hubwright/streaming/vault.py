@@ -26,6 +26,7 @@ def stream_vault(
 
 
 def bronze_streams(bronze: Schema, names: Iterable[str]) -> Tables:
+    """The named Bronze tables as streams of their appended rows."""
     streams = {}
     for table in map(bronze.table, names):
         if not table.exists():

@@ -21,6 +21,7 @@ def audit_columns(rows: DataFrame, fallback_source: str) -> list[Column]:
 
 
 def load_time(rows: DataFrame) -> Column:
+    """When a row was ingested, in UTC; now, for a source that does not say."""
     if "_ingested_at" not in rows.columns:
         return utc_now()
     if isinstance(rows.schema["_ingested_at"].dataType, TimestampType):

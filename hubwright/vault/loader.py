@@ -49,6 +49,7 @@ def load_vault(bronze: Schema, vault: Schema, names: Sequence[str] | None = None
 
 
 def load_objects(objects: Iterable[VaultObject], bronze: Tables, vault: Schema) -> None:
+    """Fully load objects from the given Bronze tables."""
     parents_first(vault, objects, lambda item: load_object(item, bronze, vault))
 
 

@@ -90,6 +90,7 @@ def flag_redundant(satellite: Satellite, history: DataFrame) -> DataFrame:
 
 
 def attributes_of(satellite: Satellite, history: DataFrame) -> list[str]:
+    """The descriptive columns of a satellite's rows, in table order."""
     return [name for name in history.columns if name not in _own_columns(satellite)]
 
 

@@ -71,18 +71,21 @@ def test_the_match_model_scores_awkward_pairs(spark, odd_dir):
     assert_matches_sql(scored.select(*candidates.PAIR), odd_dir, pairs)
 
 
-def test_a_saved_model_scores_new_pairs_and_one_class_gives_no_model(frame, tmp_path):
+def test_a_stored_model_scores_new_pairs_and_one_class_gives_no_model(frame, schema):
     pairs = frame(
         "outcomes ARRAY<BOOLEAN>, split STRING, label DOUBLE",
-        ([True, None], "train", 1.0),
-        ([False, True], "train", 0.0),
+        *(([True, None], split, 1.0) for split in ("train", "test")),
+        *(([False, True], split, 0.0) for split in ("train", "test")),
     )
-    match_model.train(pairs).save(str(tmp_path / "model"))
-    saved = LogisticRegressionModel.load(str(tmp_path / "model"))
-    (_, low), (_, high) = tuples(match_model.predict(pairs, saved), "label", "match_probability")
+    match_model.train_and_store(pairs, schema)
+    (quality,) = schema.table("match_model_quality").read().collect()
+    assert (quality.test_pairs, quality.positive_share, quality.area_under_roc) == (2, 0.5, 1)
+    saved = LogisticRegressionModel.load(quality.model_path)
+    scored = match_model.predict(pairs.where("split = 'test'"), saved)
+    (_, low), (_, high) = tuples(scored, "label", "match_probability")
     assert low < 0.1 and high > 0.9
 
-    uninformed = match_model.predict(pairs, match_model.train(pairs.where("label = 1")))
+    uninformed = match_model.train_and_store(pairs.where("label = 1"), schema)
     assert tuples(uninformed, "match_probability") == [(0.5,), (0.5,)]
 
 

@@ -1,14 +1,15 @@
-"""Streams that resume from a checkpoint, on awkward tables."""
+"""Streams and refreshes that resume from a checkpoint."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from hubwright.plans.landing_to_vault import refresh_vault
 from hubwright.sources.scratch import scratch_schema
 from hubwright.sources.tables import read_table
 from hubwright.streaming.activity import activity_totals, current_activity, track_activity
 from hubwright.streaming.vault import stream_vault
 from hubwright.vault import duckdb_sql
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 
 
 def forget_last_commit(checkpoint) -> None:
@@ -35,6 +36,26 @@ def test_the_vault_follows_bronze_tables(spark, odd_dir, schema, tmp_path):
     assert_matches_sql(hub.drop("record_source"), odd_dir, keys)
 
 
+def test_a_refresh_loads_only_new_and_committed_batches(spark, frame, schema, tmp_path):
+    def refresh(*rows: tuple) -> set[str]:
+        if rows:
+            sellers = frame("seller_id STRING, seller_city STRING", *rows)
+            sellers.write.parquet(str(tmp_path / "landing/ecommerce/sellers"), mode="append")
+        refresh_vault(str(tmp_path / "landing"), str(tmp_path / "checkpoints"), schema, vault)
+        return set(satellite.read().inputFiles())
+
+    vault = scratch_schema(spark, "vault")
+    satellite = vault.table("sat_seller_ecommerce")
+    files = refresh(("a", "Natal"), ("b", "Recife"))
+    bronze = schema.table("ecommerce_sellers")
+    with pytest.raises(InterruptedError), bronze.folder.publishing("_batch_id=1") as staging:
+        bronze.read().withColumn("seller_id", F.lit("half written")).write.parquet(staging)
+        raise InterruptedError
+    assert refresh() == files
+    assert refresh(("a", "Natal"), ("b", "Olinda")) > files
+    assert tuples(satellite.read(), "seller_city") == [("Natal",), ("Olinda",), ("Recife",)]
+
+
 def test_activity_counts_late_repeated_and_replayed_events_once(spark, odd_dir, schema, tmp_path):
     events = read_table(spark, odd_dir, "change_events")
     table, inbox, checkpoint = schema.table("activity"), tmp_path / "inbox", tmp_path / "checkpoint"
