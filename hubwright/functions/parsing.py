@@ -75,4 +75,5 @@ def _named_members(cut: Column) -> Column:
 
 def _json_value(text: Column) -> Column:
     decoded = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), 0)
-    return F.when(text.startswith('"'), decoded).when(text != "null", text)
+    content = F.when(text.contains("\\"), decoded).otherwise(F.btrim(text, F.lit('"')))
+    return F.when(text.startswith('"'), content).when(text != "null", text)

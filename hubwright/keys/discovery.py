@@ -85,15 +85,18 @@ class _TableSearch:
         return sorted(self._minimal(self.counts), key=self._order)[: self.settings.max_candidates]
 
     def next_batch(self) -> list[Key]:
-        """Take the waiting keys with the best prospects, dropping those that have none.
+        """Take just enough of the most promising waiting keys to fill the list, with their ties.
 
         A key's waiting subsets go with it, since a perfect one would rule it out.
         """
-        best = self.best()
+        best, places = self.best(), self.settings.max_candidates
         hopeful = sorted(self._minimal(self.waiting), key=self._order)
-        if len(best) == self.settings.max_candidates:
+        if len(best) == places:
             hopeful = [key for key in hopeful if self._order(key) < self._order(best[-1])]
-        leading = hopeful[: self.settings.batch_size]
+        scores = set(map(self.base_score, hopeful[:places]))
+        leading = [
+            key for key in hopeful[: self.settings.batch_size] if self.base_score(key) in scores
+        ]
         batch = [key for key in self.waiting if any(set(key) <= set(other) for other in leading)]
         self.waiting = [key for key in self.waiting if key not in batch]
         return batch

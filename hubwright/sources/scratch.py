@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hubwright.session import in_parallel
 from hubwright.sources.catalog import Schema
+from hubwright.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,10 +39,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and read them back.
 
     This cuts the lineage, fixes values that a retried task could compute differently, and gives
-    Spark the true size for planning later joins.
+    Spark the true size for planning later joins. The files last until the application ends.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    path = f"{_WorkingFolder(spark, label).path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -49,3 +50,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def materialize_all(frames: Sequence[DataFrame], label: str) -> list[DataFrame]:
     """Materialize independent frames side by side."""
     return in_parallel(frames[0].sparkSession, lambda rows: materialize(rows, label), frames)
+
+
+class _WorkingFolder(Folder):
+    """A folder that is made here, under a new name, and is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, scratch_folder(spark, label))
+        self.create()
+        self._fs.deleteOnExit(self._resolve(""))
