@@ -18,6 +18,23 @@ FINGERPRINT_WORDS = 3
 _WORDS = [f"word_{n}" for n in range(FINGERPRINT_WORDS)]
 
 
+def drop_sizes(bronze: Tables) -> DataFrame:
+    """The rows and distinct ids that each dataset has ingested per source date."""
+    ids = union_all(
+        rows.select(
+            F.lit(name),
+            "_source_date",
+            "_source_system",
+            "_source_entity",
+            F.col(quote(rows.columns[0])).cast("string"),
+        ).toDF("table_name", "source_date", "source_system", "source_entity", "id")
+        for name, rows in bronze.items()
+    )
+    return ids.groupBy("table_name", "source_date", "source_system", "source_entity").agg(
+        F.count("*").alias("row_count"), F.count_distinct("id").alias("key_count")
+    )
+
+
 def rescued_values(bronze: Tables) -> DataFrame:
     """One row per value that did not fit its column, with the record and file it came from.
 

@@ -41,7 +41,9 @@ def activity_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def track_activity(events: DataFrame, table: Table, checkpoint: str) -> None:
+def track_activity(
+    events: DataFrame, table: Table, checkpoint: str, state_partitions: int | None = None
+) -> None:
     """Upsert the customers that new events touch.
 
     A batch stores only their new rows, so its cost does not grow with the customer base.
@@ -56,7 +58,7 @@ def track_activity(events: DataFrame, table: Table, checkpoint: str) -> None:
 
     if table.next_batch() and not Folder(table.spark, checkpoint).exists():
         raise ValueError(f"{table.quoted_name} was filled from another checkpoint")
-    run_until_caught_up(activity_totals(events), checkpoint, upsert, "update")
+    run_until_caught_up(activity_totals(events), checkpoint, upsert, "update", state_partitions)
 
 
 def current_activity(table: Table) -> DataFrame:

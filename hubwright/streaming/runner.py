@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from hubwright.session import setting
+
 # Spark skips a file that is a week older than the newest one it has seen. A late delivery may
 # keep its old modification time, so no file is ever considered too old.
 EVERY_FILE = {"maxFileAge": "36500d"}
@@ -14,18 +16,17 @@ def run_until_caught_up(
     checkpoint: str,
     handle_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Process what is new since the checkpoint, then stop.
 
     A batch that was stopped is handed over again with the same number, so `handle_batch` must
-    be safe to repeat.
+    be safe to repeat. A checkpoint keeps the `state_partitions` of its first run for good; the
+    default is the session's number of shuffle partitions.
     """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_batch)
-        .trigger(availableNow=True)
-        .start(checkpointLocation=checkpoint)
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+    with setting(stream.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

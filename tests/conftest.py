@@ -1,11 +1,12 @@
 """One Spark session for all tests, and the tables that they read."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from hubwright.session import build_session
+from hubwright.session import build_session, setting
 from hubwright.sources.scratch import SHARED_FOLDER_SETTING, scratch_schema
 from hubwright.sources.tables import local_frame
 from tests.odd_tables import write_odd_tables
@@ -69,18 +70,8 @@ def schema(spark):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""
-    earlier = {}
-
-    def change(name: str, value: str) -> None:
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))
 
 
 @pytest.fixture

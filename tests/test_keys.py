@@ -13,6 +13,8 @@ from hubwright.keys.discovery import discover_keys
 from hubwright.keys.registry import KeyRegistry
 from hubwright.keys.review import read_answers, review_requests
 from hubwright.keys.settings import DiscoverySettings
+from hubwright.session import side_by_side
+from hubwright.sources.datasets import DATASETS
 from hubwright.sources.scratch import materialize
 from hubwright.sources.tables import read_tables
 from tests.comparing import assert_matches_sql, query, records, tuples
@@ -175,6 +177,24 @@ def test_requests_hold_ranked_metadata_and_no_values(candidates):
     assert "secret" not in members.prompt
 
 
+def test_every_bronze_table_is_reviewed_with_its_discovered_keys(spark, sample_dir):
+    discovered = {name: [] for name in DATASETS}
+    for row in query(sample_dir, f"FROM ({duckdb_sql.KEY_DISCOVERY}) ORDER BY rank"):
+        discovered[row["table_name"]].append(row["key_columns"])
+    requests, recommendations = side_by_side(
+        spark,
+        lambda: queries.key_review_requests(spark, sample_dir).collect(),
+        lambda: queries.key_model_recommendation(spark, sample_dir).collect(),
+    )
+    assert discovered == {
+        row.table_name: [entry["columns"] for entry in json.loads(row.candidates_json)]
+        for row in requests
+    }
+    assert len(recommendations) == len(DATASETS)
+    for row in recommendations:
+        assert row.recommended_bk in [[], *discovered[row.table_name]]
+
+
 def test_a_bad_answer_marks_only_itself(frame, candidates):
     def recommending(*columns: str) -> str:
         return json.dumps({"decision": "RECOMMENDED", "recommended_columns": columns})
