@@ -1,7 +1,7 @@
 """Session defaults, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 16
 
 # Tuning only: every job gives the same result on a session without these settings.
 STARTUP_SETTINGS = {
@@ -70,16 +70,29 @@ def setting(spark: SparkSession, name: str, value: str | int | None) -> Iterator
 
 
 def in_parallel(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    needs: Callable[[Item], Collection[Item]] = lambda item: (),
 ) -> list[Result]:
     """Submit `job` for every item at once, so that one table's tail does not idle the cluster.
 
-    All jobs are waited for before the first failure is raised. They inherit the caller's job
-    group and tags, so cancelling the caller cancels them.
+    An item starts only when the earlier items that it `needs` have succeeded. All jobs are waited
+    for before the first failure is raised. They inherit the caller's job group and tags, so
+    cancelling the caller cancels them.
     """
+
+    def run(item: Item, needed: list[Future]) -> Result:
+        for future in needed:
+            future.result()
+        return job(item)
+
+    started: list[tuple[Item, Future]] = []
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in futures]
+        for item in items:
+            needed = [future for earlier, future in started if earlier in needs(item)]
+            started.append((item, pool.submit(inheritable_thread_target(spark)(run), item, needed)))
+    return [future.result() for _, future in started]
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

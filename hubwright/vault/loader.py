@@ -5,7 +5,6 @@ load reads only rows that are newer than everything loaded before.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,9 +98,9 @@ def load_increment(item: VaultObject, seen: DataFrame, vault: Schema) -> None:
 def parents_first(
     vault: Schema, objects: Iterable[VaultObject], load: Callable[[VaultObject], object]
 ) -> None:
-    """Load hubs, then what hangs on hubs, then what hangs on links; each group side by side."""
-    for _, generation in groupby(sorted(dict.fromkeys(objects), key=depth), key=depth):
-        in_parallel(vault.spark, load, generation)
+    """Load objects side by side, each as soon as its parents among them are loaded."""
+    ordered = sorted(dict.fromkeys(objects), key=depth)
+    in_parallel(vault.spark, load, ordered, needs=lambda item: item.parents)
 
 
 def _match_increment(link: SameAsLink, seen: DataFrame, vault: Schema) -> None:

@@ -152,3 +152,10 @@ def test_parallel_jobs_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda n: finished.append(6 // n), [0, 1, 2, 3])
     assert sorted(finished) == [2, 3, 6]
+
+
+def test_a_parallel_job_does_not_start_if_one_that_it_needs_fails(spark):
+    finished = []
+    with pytest.raises(ZeroDivisionError):
+        in_parallel(spark, lambda n: finished.append(6 // n), [0, 1, 2, 3], lambda n: [n - 2])
+    assert finished == [6, 2]

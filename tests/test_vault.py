@@ -115,6 +115,17 @@ def test_unknown_objects_and_objects_without_sources_are_rejected(frame, schema)
         stage(model.HUB_SELLER, {"ecommerce_sellers": frame("name STRING")})
 
 
+def test_new_objects_take_only_a_declaration(frame, schema):
+    store = model.KeySource("pos_stores", "store_no", "POS")
+    hub = model.Hub("hub_store", "store_hk", "store_bk", (store,))
+    satellite = model.Satellite("sat_store_pos", hub, "pos_stores")
+    stores = frame("store_no INT, redundant BOOLEAN, `opens.at` INT", (7, True, 9))
+    load_objects([satellite, hub], {"pos_stores": stores}, schema)
+    keys, versions = schema.read([hub.name, satellite.name]).values()
+    stored = keys.join(versions, "store_hk")
+    assert tuples(stored, "store_bk", "redundant", "`opens.at`") == [("7", True, 9)]
+
+
 def test_parents_are_loaded_first(schema):
     loaded = []
     parents_first(schema, reversed(model.RAW_VAULT), loaded.append)
