@@ -8,8 +8,9 @@ from hubwright.cli import main
 from hubwright.plans.initial_load import PASSED_ON
 from hubwright.sources.csv_exports import write_csv_export
 from hubwright.sources.datasets import SOURCE_EXPORTS, without_lineage
+from hubwright.sources.state import SavedState
 from hubwright.sources.tables import read_tables
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, tuples
 
 
 def test_from_csv_exports_to_golden_records(spark, sample_dir, tmp_path, capsys):
@@ -26,12 +27,18 @@ def test_from_csv_exports_to_golden_records(spark, sample_dir, tmp_path, capsys)
     state = tmp_path / "state"
 
     run(f"publish-initial {publishing} --date 2026-07-21 {sources} --save-state {state}")
+    run(f"ingest {landing} {checkpoints} --dataset CRM customers")
+    assert [table.name for table in spark.catalog.listTables("bronze")] == ["crm_customers"]
     run(f"ingest {landing} {checkpoints}")
+    master = state / "00000000-seeded/customer_master"
+    run(f"seed-state --customer-master {master} --state-root {tmp_path}/rebuilt")
+    saved, rebuilt = (SavedState(spark, str(tmp_path / name)) for name in ("state", "rebuilt"))
+    assert_same_rows(rebuilt.read("erp_customers"), saved.read("erp_customers"))
     run(f"publish-daily {publishing} --date 2026-08-04 {events} --state-root {state}")
     run(f"refresh-vault {landing} {checkpoints} --buckets 2")
     identities = spark.table("silver.hub_customer").count()
     run("load-vault --objects hub_customer sat_customer_erp")
-    run("build-marts")
+    run("build-marts --days 2999-01-01")
     run("audit-vault")
     run("discover-keys --tables loyalty_customers --max-columns 1 --recommend")
     run("decide-key --status CONFIRMED --table loyalty_customers --columns loyalty_customer_id")
@@ -39,6 +46,7 @@ def test_from_csv_exports_to_golden_records(spark, sample_dir, tmp_path, capsys)
 
     assert spark.table("silver.hub_customer").count() == identities
     assert spark.table("marts.identity_groups").count() == identities
+    assert spark.table("marts.customer_point_in_time").select("as_of_date").distinct().count() == 1
     assert spark.table("marts.golden_customer").where("order_count > 0").count() > 0
     terms = spark.table("silver.sat_customer_erp")
     assert set(tuples(terms.groupBy("customer_hk").count(), "count")) == {(1,), (2,)}
