@@ -67,10 +67,13 @@ class Folder:
             self.rename(f"{staging}/{name}", name)
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         with self.publishing(name) as staging:
             stream = self._fs.create(self._hadoop_path(staging), False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
