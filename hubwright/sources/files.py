@@ -23,6 +23,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._resolve("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._fs.makeQualified(self._resolve("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 

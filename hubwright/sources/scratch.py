@@ -30,6 +30,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/hubwright-{application}/{label}-{uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts until the application ends."""
+    return _WorkingFolder(spark, label).path
+
+
 def scratch_schema(spark: SparkSession, label: str) -> Schema:
     """An empty schema of its own, for a job whose caller names no target."""
     return Schema(spark, f"{label}_{uuid4().hex}", scratch_folder(spark, label))
@@ -42,7 +47,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Spark the true size for planning later joins. The files last until the application ends.
     """
     spark = rows.sparkSession
-    path = f"{_WorkingFolder(spark, label).path}/rows"
+    path = f"{working_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
