@@ -2,17 +2,17 @@
 
 import unicodedata
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from math import expm1, sqrt
+from math import expm1
 
 from ahocorasick import Automaton
 
 STEM_MARK = "*"
 
-# A hit counts in full in a text of up to so many words, and by the square root less beyond.
-REFERENCE_WORDS = 200
+# Hits are counted per so many words, and in full in a shorter text.
+REFERENCE_WORDS = 50
 
 # What stands in for Latin letters: digits and signs, then Cyrillic and Greek look-alikes.
 STAND_INS = {
@@ -46,17 +46,20 @@ HARMLESS = (
 )
 
 
-class _Folding(dict):
+class _Translation(dict):
     """A table for `str.translate` that works out each character when it is first met."""
 
+    def __init__(self, form: str, replace: Callable[[str], str]):
+        self._form, self._replace = form, replace
+
     def __missing__(self, code: int) -> str:
-        self[code] = "".join(map(_fold_character, unicodedata.normalize("NFKD", chr(code))))
+        self[code] = "".join(map(self._replace, unicodedata.normalize(self._form, chr(code))))
         return self[code]
 
 
-def _fold_character(character: str) -> str:
+def _undisguised(character: str) -> str:
     category = unicodedata.category(character)
-    if category in ("Mn", "Me", "Cf"):
+    if category == "Cf":
         return ""
     plain = STAND_INS.get(character) or STAND_INS.get(character.lower())
     plain = plain or (character.casefold() if category[0] in "LMN" else " ")
@@ -64,16 +67,21 @@ def _fold_character(character: str) -> str:
     return plain.replace("l", "i")
 
 
-_FOLDING = _Folding()
+def _unaccented(character: str) -> str:
+    return "" if unicodedata.combining(character) else _undisguised(character)
+
+
+_UNDISGUISED = _Translation("NFKC", _undisguised)
+_UNACCENTED = _Translation("NFD", _unaccented)
 
 
 def folded_words(text: str) -> list[str]:
-    """The words without case, accents, invisible characters, look-alikes or digit spellings."""
-    return text.translate(_FOLDING).split()
+    """The words without case, invisible characters, look-alike letters or digit spellings."""
+    return unicodedata.normalize("NFC", text).translate(_UNDISGUISED).split()
 
 
 def length_factor(n_words: int) -> float:
-    return sqrt(REFERENCE_WORDS / max(n_words, REFERENCE_WORDS))
+    return REFERENCE_WORDS / max(n_words, REFERENCE_WORDS)
 
 
 def canonical(term: str) -> str:
@@ -99,11 +107,19 @@ class Lexicon:
         return -expm1(-self.background - weight * length_factor(n_words))
 
     def hits(self, words: list[str]) -> Counter[str]:
-        """How often each term occurs in the `folded_words` of a text."""
-        hits = Counter()
+        """How often each term occurs in the `folded_words` of a text.
+
+        Accents tell words apart, but they are also a disguise. So a term that has none is found
+        with any accents, and one that has some only with its own.
+        """
         if not len(self._automaton):
-            return hits
+            return Counter()
         text = f" {' '.join(words)} "
+        hits = self._scan(text)
+        return hits if text.isascii() else hits | self._scan(text.translate(_UNACCENTED))
+
+    def _scan(self, text: str) -> Counter[str]:
+        hits = Counter()
         found = [(end - size, -end, term) for end, (size, term) in self._automaton.iter(text)]
         excused_until = -1
         for _, negated_end, term in sorted(found, key=lambda hit: hit[:2]):

@@ -23,15 +23,15 @@ from hubwright.sources.scratch import materialize
 
 TOXIC_SCORE = 0.7
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 9)
 MAX_TERM_LENGTH = 40
 
 # A term is tried if so many toxic examples hold it, and at least this share of its holders.
 MIN_TOXIC_EXAMPLES = 2
-MIN_TOXIC_SHARE = 0.8
+MIN_TOXIC_SHARE = 0.5
 
 # How many hits' worth of evidence draws a weight towards the seed's, or towards zero.
-PRIOR_HITS = 1.0
+PRIOR_HITS = 0.3
 FITTING_STEPS = 300
 MIN_WEIGHT = 0.01
 
