@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,6 +23,14 @@ VARINT, LENGTH_DELIMITED = 0, 2
 FIXED_WIDTHS = {1: 8, 5: 4}
 
 
+class Rewritten(NamedTuple):
+    """Bytes, where in the source each came from, and where the source's leading spaces end."""
+
+    content: np.ndarray
+    origin: np.ndarray
+    indent: int
+
+
 class CharacterMap:
     """Compiled rewriting rules: a double-array trie, then the replacements, each ended by NUL."""
 
@@ -35,8 +44,8 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
-    def rewrite(self, text: bytes, protected: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the longest rule at each place, from left to right: (bytes, their origins).
+    def rewrite(self, text: bytes, protected: Sequence[bytes]) -> Rewritten:
+        """Apply the longest rule at each place, from left to right.
 
         A `protected` symbol is copied whole, whatever rule starts at its place.
         """
@@ -53,8 +62,10 @@ class CharacterMap:
         rule = rule[steps]
         rule_length = self._terminators[np.searchsorted(self._terminators, rule)] - rule
         lengths = np.where(rule < 0, np.diff(steps, append=len(source)), rule_length)
-        taken = ranges(np.where(rule < 0, steps, len(source) + rule), lengths)
-        return np.concatenate([source, self._replacements])[taken], np.repeat(steps, lengths)
+        pool = np.concatenate([source, self._replacements])
+        firsts = np.where(rule < 0, steps, len(source) + rule)
+        indent = steps[(lengths != 1) | (pool[firsts] != SPACE)].min(initial=len(source))
+        return Rewritten(pool[ranges(firsts, lengths)], np.repeat(steps, lengths), indent)
 
     def _longest_rules(self, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from all places at once: the bytes consumed, and the rule or -1."""
@@ -98,17 +109,14 @@ class Normalizer:
 
     def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised UTF-8, and the offset in `text` of each of its bytes and of its end."""
-        if self.compiled_map:
-            result, origin = self._character_map.rewrite(text, self.protected)
-        else:
-            result = np.frombuffer(text, np.uint8)
-            origin = np.maximum.accumulate(np.arange(len(text)) * (result & 0xC0 != 0x80))
+        result, origin, indent = self._rewrite(text)
+        start = 0
         if self.remove_extra_whitespaces:
             needed = ~_extra_spaces(result, origin)
-            result, origin = result[needed], origin[needed]
-        if self.add_dummy_prefix and len(result):
+            result, origin, start = result[needed], origin[needed], indent
+        if self.add_dummy_prefix and start < len(text):
             result = np.concatenate([np.uint8([SPACE]), result])
-            origin = np.concatenate([origin[:1], origin])
+            origin = np.concatenate([[start], origin])
         origin = np.repeat(origin, np.where(result == SPACE, len(SPACE_MARK), 1))
         marked = result.tobytes().replace(b" ", SPACE_MARK)
         end = len(marked)
@@ -116,6 +124,13 @@ class Normalizer:
             end -= len(SPACE_MARK)
         return marked[:end], np.concatenate([origin, [len(text)]])[: end + 1]
 
+    def _rewrite(self, text: bytes) -> Rewritten:
+        if self.compiled_map:
+            return self._character_map.rewrite(text, self.protected)
+        content = np.frombuffer(text, np.uint8)
+        origin = np.maximum.accumulate(np.arange(len(text)) * (content & 0xC0 != 0x80))
+        return Rewritten(content, origin, len(text) - len(text.lstrip(b" ")))
+
     @cached_property
     def _character_map(self) -> CharacterMap:
         return CharacterMap(self.compiled_map)
