@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hubwright.llm.arrays import matrix_rows
 from hubwright.llm.corpus import one_row_per_id, smallest_reachable
 from hubwright.llm.tasks import Batches, Columns, equal_runs, map_batches, map_groups
+from hubwright.llm.tiles import map_tiles
 from hubwright.llm.vectors import (
     least_connected,
     neighbour_links,
@@ -135,55 +136,34 @@ def _count_neighbours(grouped: DataFrame, threshold: float) -> DataFrame:
     Vectors within half the threshold's angle of their group's mean are its core. They are all
     similar to each other, by the triangle inequality, so only the others need comparing.
     """
+
+    def count(outer: pa.RecordBatch, everyone: pa.RecordBatch) -> Iterator[Columns]:
+        similar = unit_rows(outer["embedding"]) @ unit_rows(everyone["embedding"]).T >= threshold
+        similar |= outer["node"].to_numpy()[:, None] == everyone["node"].to_numpy()
+        for_outer = similar @ everyone["copies"].to_numpy()
+        for_core = outer["copies"].to_numpy() @ similar * np.asarray(everyone["core"])
+        for side, found in ((outer, for_outer), (everyone, for_core)):
+            yield {"node": side["node"], "component": side["component"], "neighbours": found}
+
     central = _dot(_unit("embedding"), _unit("mean")) >= cos(acos(threshold) / 2) + COSINE_MARGIN
-    placed = lookup(grouped, _means(grouped), ["component"])
+    placed = lookup(grouped, materialize(_means(grouped), "means"), ["component"])
     placed = placed.withColumn("core", central.eqNullSafe(True)).drop("mean")
     placed = materialize(placed, "placed-vectors")
-    sizes = placed.groupBy("component").agg(
-        F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
-        F.ceil(F.count_if(~F.col("core")) / TILE_SIDE).alias("tile_rows"),
-        F.ceil(F.count("*") / TILE_SIDE).alias("tile_columns"),
+    core = placed.where("core").select("node", "component", "copies")
+    sizes = materialize(core.groupBy("component").agg(F.sum("copies").alias("neighbours")), "cores")
+    compared = map_tiles(
+        placed,
+        group="component",
+        member="node",
+        is_row=~F.col("core"),
+        share=F.lit(1 / TILE_SIDE),
+        work=count,
+        ddl="node BIGINT, component BIGINT, neighbours BIGINT",
     )
-    placed = lookup(placed, sizes, ["component"])
-    within_core = placed.where("core").select("node", "component", "core_copies")
-    counted = _compare_in_tiles(placed.where("tile_rows > 0"), threshold).union(within_core)
+    counted = compared.unionByName(lookup(core.drop("copies"), sizes, ["component"]))
     return counted.groupBy("node", "component").agg(F.sum("neighbours").alias("neighbours"))
 
 
-def _compare_in_tiles(placed: DataFrame, threshold: float) -> DataFrame:
-    """Partial counts from comparing the vectors outside a core with all of their group."""
-
-    def count(tile: tuple, batches: Batches) -> Iterator[Columns]:
-        sides = list(equal_runs(pa.concat_batches(batches), ["is_column"]))
-        if len(sides) < 2:
-            return
-        rows, columns = sides
-        similar = unit_rows(rows["embedding"]) @ unit_rows(columns["embedding"]).T >= threshold
-        similar |= rows["node"].to_numpy()[:, None] == columns["node"].to_numpy()
-        for_rows = similar @ columns["copies"].to_numpy()
-        for_core = rows["copies"].to_numpy() @ similar * np.asarray(columns["core"])
-        for side, found in ((rows, for_rows), (columns, for_core)):
-            yield {"node": side["node"], "component": side["component"], "neighbours": found}
-
-    def one_of(parts: str) -> Column:
-        return F.pmod(F.xxhash64("node"), parts)
-
-    def each_of(parts: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-
-    as_row = {"row": one_of("tile_rows"), "column": each_of("tile_columns")}
-    as_column = {"row": each_of("tile_rows"), "column": one_of("tile_columns")}
-    rows = placed.where("NOT core").withColumns(as_row).withColumn("is_column", F.lit(False))
-    columns = placed.withColumns(as_column).withColumn("is_column", F.lit(True))
-    return map_groups(
-        rows.unionByName(columns),
-        ["component", "row", "column"],
-        count,
-        "node BIGINT, component BIGINT, neighbours BIGINT",
-        order=["is_column"],
-    )
-
-
 def _means(grouped: DataFrame) -> DataFrame:
     """Each group's mean direction, summed axis by axis so that no task holds a group."""
     values = grouped.select("component", F.posexplode(_unit("embedding")).alias("axis", "value"))
