@@ -4,21 +4,18 @@ Texts with equal shingle sets are reduced to one first. Each bucket then gets a
 edges from the hub to the other members are checked on the full sets. That settles a bucket of
 near copies, however large, with one comparison per member.
 
-A bucket whose other members still lie in different groups gets further hubs, until every pair in
-it is in one group, has been compared, or provably has too little in common. So the stars lose no
-link that the buckets offer.
+Buckets that still hold several groups after that are settled exactly: each pair in them is in one
+group, has been compared, or provably has too little in common. So the stars lose no link that the
+buckets offer.
 """
 
-from collections.abc import Iterator
-from math import ceil
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from hubwright.llm.arrays import matrix_rows, owners, pack, unpack
+from hubwright.llm.arrays import matrix_rows, pack
 from hubwright.llm.corpus import (
     among,
     identified_texts,
@@ -26,17 +23,12 @@ from hubwright.llm.corpus import (
     smallest_reachable,
     without,
 )
-from hubwright.llm.minhash import Similarity, band_buckets, common_count, shingle_sets
-from hubwright.llm.tasks import Batches, Columns, map_batches, map_groups
+from hubwright.llm.minhash import Similarity, band_buckets, shingle_sets
+from hubwright.llm.set_links import confirm_stars, links_across_groups
+from hubwright.llm.tasks import Columns, map_batches
 from hubwright.operators.skew import lookup
 from hubwright.sources.scratch import materialize
 
-# An unsettled bucket gets about so many hubs, then the square of it, and so on.
-HUB_GROWTH = 32
-
-# The sets that one comparing task holds have so many shingles at most, on average: 64 MB.
-SHINGLES_PER_PART = 2**23
-
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group the documents that are connected by similar pairs.
@@ -92,39 +84,36 @@ def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """(doc_id, original) for each document whose set a document with a smaller id has too."""
     digests = sketches.select("doc_id", "digest").dropna()
-    return _beside_least(digests, "digest").select("doc_id", F.col("hub").alias("original"))
+    return (
+        _sharing(digests, "digest")
+        .where("doc_id != least")
+        .select("doc_id", F.col("least").alias("original"))
+    )
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """(bucket, doc_id, hub) for the members of each bucket but its hub, the smallest id."""
-    return _beside_least(sketches.select("doc_id", F.explode("buckets").alias("bucket")), "bucket")
+    return _sharing(sketches.select("doc_id", F.explode("buckets").alias("bucket")), "bucket")
 
 
-def _beside_least(rows: DataFrame, key: str) -> DataFrame:
-    hubs = rows.groupBy(key).agg(F.min("doc_id").alias("hub"), F.count("*").alias("holders"))
-    return lookup(rows, hubs.where("holders > 1").drop("holders"), [key]).where("doc_id != hub")
+def _sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key has several `holders`, with the `least` of their ids."""
+    keys = rows.groupBy(key).agg(F.min("doc_id").alias("least"), F.count("*").alias("holders"))
+    return lookup(rows, materialize(keys.where("holders > 1"), "shared-keys"), [key])
 
 
 def _grouped(documents: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """(doc_id, component) for every document that shares a bucket."""
-    edges = materialize(members.select("doc_id", "hub").distinct(), "star-edges")
-    ids = edges.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
-    sets = materialize(_sets(among(documents, materialize(ids, "candidates")), similarity), "sets")
-    groups = sets.select("doc_id", "size", F.col("doc_id").alias("component"))
-    groups = _merged(groups, _confirmed(edges, sets, similarity))
-    members = _unsettled(members.select("bucket", "doc_id"), groups)
-    if not members.isEmpty():
-        limits = materialize(_overlap_limits(sets, members, similarity), "overlap-limits")
-        members = _unsettled(members.select("bucket", "doc_id").join(limits, "doc_id"), groups)
-    hubs_per_bucket = HUB_GROWTH
-    while not members.isEmpty():
-        lot = F.pmod(F.xxhash64("doc_id", F.lit(hubs_per_bucket)), 2**40) / 2**40
-        is_hub = F.col("outsider") & (lot * F.col("outsiders") < hubs_per_bucket)
-        edges = _star_edges(members, members.where(is_hub), similarity)
-        groups = _merged(groups, _confirmed(materialize(edges, "star-edges"), sets, similarity))
-        members = _unsettled(members.where(~is_hub).select("bucket", "doc_id", "limit"), groups)
-        hubs_per_bucket *= HUB_GROWTH
-    return groups.select("doc_id", "component")
+    candidates = members.groupBy("doc_id").agg(F.sum("holders").alias("company"))
+    candidates = materialize(candidates, "candidates")
+    sets = materialize(_sets(among(documents, candidates), similarity), "sets")
+    spokes = materialize(_spokes(members, candidates), "spokes")
+    edges = materialize(spokes.select("doc_id", "hub").distinct(), "star-edges")
+    linked = smallest_reachable(confirm_stars(edges, sets, similarity))
+    groups = _renamed(candidates.withColumn("component", F.col("doc_id")), linked)
+    unsettled = materialize(_unsettled(spokes, groups), "unsettled")
+    if unsettled.isEmpty():
+        return groups
+    return _renamed(groups, smallest_reachable(links_across_groups(unsettled, sets, similarity)))
 
 
 def _sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -136,108 +125,34 @@ def _sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(documents, shingle, "doc_id BIGINT, size BIGINT, shingles BINARY")
 
 
-def _confirmed(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The edges (doc_id, hub) whose full sets are similar.
+def _spokes(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(bucket, doc_id, hub) for the members of each bucket but its hub.
 
-    Edges are dealt into parts by their member, and a set travels once to each part that needs
-    it. So a hub is copied once per part, not once per edge.
+    The hub is the member with the most company over all its buckets. Among near copies that is
+    the least edited one, which most others are similar to.
     """
+    hub = F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"].alias("hub")
+    hubs = materialize(members.join(candidates, "doc_id").groupBy("bucket").agg(hub), "hubs")
+    return lookup(members.select("bucket", "doc_id"), hubs, ["bucket"]).where("doc_id != hub")
 
-    def compare(_: tuple, batches: Batches) -> Iterator[Columns]:
-        hubs = {}
-        for batch in batches:
-            links = []
-            for row in batch.to_pylist():
-                own = np.frombuffer(row["shingles"], np.uint64)
-                if row["hubs"] is None:
-                    hubs[row["doc_id"]] = own
-                for hub in row["hubs"] or ():
-                    if similarity.reached(common_count(own, hubs[hub]), len(own), len(hubs[hub])):
-                        links.append((row["doc_id"], hub))
-            yield {"doc_id": [link[0] for link in links], "hub": [link[1] for link in links]}
-
-    uses = edges.groupBy(F.col("hub").alias("doc_id")).count().join(sets, "doc_id")
-    (shingles,) = uses.agg(F.zeroifnull(F.sum(F.col("count") * F.col("size")))).first()
-    part = F.pmod(F.xxhash64("doc_id"), max(ceil(shingles / SHINGLES_PER_PART), 1))
-    dealt = edges.withColumn("part", part)
-    hubs = dealt.select("part", F.col("hub").alias("doc_id")).distinct()
-    spokes = dealt.groupBy("part", "doc_id").agg(F.collect_list("hub").alias("hubs"))
-    needed = hubs.unionByName(spokes, allowMissingColumns=True)
-    rows = needed.join(sets.select("doc_id", "shingles"), "doc_id")
-    rows = rows.withColumn("is_spoke", F.col("hubs").isNotNull())
-    links = map_groups(rows, ["part"], compare, "doc_id BIGINT, hub BIGINT", order=["is_spoke"])
-    return materialize(links, "links")
-
-
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Unite the groups that the links connect."""
-    if links.isEmpty():
-        return groups
-    labels = groups.select("doc_id", "component")
-    spokes = links.join(labels.toDF("doc_id", "a"), "doc_id")
-    bridges = lookup(spokes, labels.toDF("hub", "b"), ["hub"], census=links)
-    renamed = smallest_reachable(bridges).toDF("component", "united")
-    followed = lookup(groups, renamed, ["component"], "left")
-    united = F.coalesce("united", "component").alias("component")
-    return materialize(followed.select("doc_id", "size", united), "groups")
-
-
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several groups.
 
-    A bucket's `outsiders` are the members outside its largest group. Once they have all been
-    hubs, nothing is left to compare.
-    """
-    placed = members.join(groups, "doc_id")
-    buckets = (
+def _unsettled(spokes: DataFrame, groups: DataFrame) -> DataFrame:
+    """(site, doc_id, component) for the buckets of several groups; the site is the largest one."""
+    placed = spokes.join(groups, "doc_id")
+    largest = F.max(F.struct("count", "component"))["component"]
+    mixed = (
         placed.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-        .where("outsiders > 0")
+        .agg(largest.alias("site"), F.count("*").alias("groups"))
+        .where("groups > 1")
     )
-    mixed = lookup(placed, buckets, ["bucket"], census=members)
-    outsider = F.col("component") != F.col("largest")
-    return materialize(mixed.withColumn("outsider", outsider).drop("largest"), "unsettled")
-
+    members = lookup(placed, materialize(mixed, "mixed-buckets"), ["bucket"], census=spokes)
+    return members.select("site", "doc_id", "component").distinct()
 
-def _overlap_limits(sets: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """(doc_id, limit): how many of a member's shingles a member of another group has at all.
 
-    Members for which that is too few are left out. This empties the buckets of texts that merely
-    share a common passage, in work linear in their length.
-    """
-
-    def list_shingles(batch: pa.RecordBatch) -> Columns:
-        shingles, offsets = unpack(batch["shingles"], np.int64)
-        holders = batch.select(["doc_id", "component"]).take(owners(np.diff(offsets)))
-        return {"doc_id": holders["doc_id"], "component": holders["component"], "shingle": shingles}
-
-    open_sets = sets.join(members.select("doc_id", "component").distinct(), "doc_id")
-    columns = "doc_id BIGINT, component BIGINT, shingle BIGINT"
-    postings = map_batches(open_sets, list_shingles, columns)
-    crossing = (
-        postings.groupBy("shingle")
-        .agg((F.min("component") < F.max("component")).alias("crosses"))
-        .where("crosses")
-    )
-    shared = lookup(postings, crossing, ["shingle"], "left_semi")
-    limits = shared.groupBy("doc_id").agg(F.count("*").alias("limit"))
-    at_best = similarity.reached(F.col("limit"), F.col("size"), F.col("limit"))
-    return limits.join(sets, "doc_id").where(at_best).select("doc_id", "limit")
-
-
-def _star_edges(members: DataFrame, hubs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges from each hub to the members of other groups that could be similar to it."""
-    hubs = hubs.select("bucket", F.struct("doc_id", "size", "limit", "component").alias("hub"))
-    most_common = F.least("limit", "hub.limit")
-    return (
-        lookup(members, hubs, ["bucket"])
-        .where(F.col("component") != F.col("hub.component"))
-        .where(similarity.reached(most_common, F.col("size"), F.col("hub.size")))
-        .select("doc_id", F.col("hub.doc_id").alias("hub"))
-        .distinct()
-    )
+def _renamed(groups: DataFrame, names: DataFrame) -> DataFrame:
+    """Give the groups the names that `smallest_reachable` has found for some of them."""
+    followed = lookup(groups, names.toDF("component", "name"), ["component"], "left")
+    renamed = followed.select("doc_id", F.coalesce("name", "component").alias("component"))
+    return materialize(renamed, "groups")
