@@ -1,8 +1,10 @@
 """Turning texts into the ids of a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched
+from itertools import batched, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +18,10 @@ ID_TYPE = np.dtype("<u4")
 
 # About 120 MB per Python worker.
 REMEMBERED_WORDS = 750_000
-TEXTS_PER_CALL = 4096
+TEXTS_PER_CALL = 256
+
+# Common letters and perhaps a stop or comma: one word for a tokenizer, or two.
+PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿА-я]+[.,]?")
 
 
 def vocabulary_file(name: str) -> str:
@@ -32,9 +37,12 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit integers."""
+        return self._encode_each(texts.to_pylist())
+
+    def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
         return [
             np.array(encoding.ids, ID_TYPE).tobytes()
-            for some in batched(texts.to_numpy(zero_copy_only=False), TEXTS_PER_CALL)
+            for some in batched(texts, TEXTS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
 
@@ -79,7 +87,31 @@ class WordEncoder(TextEncoder):
                 self._known.popitem()
         spellings = vocabulary.to_numpy(zero_copy_only=False)
         encoded = list(map(self._known.get, spellings))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, super().encode(vocabulary.take(pa.array(new, pa.int64())))):
-            encoded[place] = self._known[spellings[place]] = ids
+        places = [place for place, ids in enumerate(encoded) if ids is None]
+        new = spellings[places].tolist()
+        unusual = list(filterfalse(PLAIN_WORD.fullmatch, new))
+        self._known.update(zip(unusual, self._encode_each(unusual)))
+        for plain in batched(filter(PLAIN_WORD.fullmatch, new), TEXTS_PER_CALL):
+            self._known.update(zip(plain, self._encode_together(plain)))
+        for place, spelling in zip(places, new):
+            encoded[place] = self._known[spelling]
         return encoded
+
+    def _encode_together(self, plain: Sequence[str]) -> list[bytes]:
+        """Encode plain words as one text, which takes half the time, and cut it at the word ends."""
+        (ids,) = self._encode_each([" ".join(plain)])
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
+        words_so_far = np.cumsum([1 + (word[-1] in ".,") for word in plain])
+        if len(ends) != words_so_far[-1]:
+            return self._encode_each(plain)
+        cuts = (ends[words_so_far - 1] * ID_TYPE.itemsize).tolist()
+        return [ids[start:end] for start, end in pairwise([0, *cuts])]
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether the vocabulary marks it as the end of a word."""
+        vocabulary = self._tokenizer.get_vocab()
+        marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            marked[[number for token, number in vocabulary.items() if token.endswith(mark)]] = True
+        return marked
