@@ -23,7 +23,7 @@ from hubwright.llm.token_ids import ID_TYPE, TextEncoder
 from hubwright.sources.scratch import materialize
 
 ID_BYTES = ID_TYPE.itemsize
-PARTITIONS_PER_MERGE = 256
+PARTITIONS_PER_MERGE = 8
 SEQUENCES_PER_BATCH = 256
 
 SEQUENCE_COLUMNS = """
