@@ -105,7 +105,7 @@ def _suffixes(documents: DataFrame, repeats: Repeats) -> DataFrame:
     listed = materialize(listed, "anchors")
     anchors = listed.select("doc_id", F.posexplode("anchors").alias("number", "anchor"))
     recurring = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = lookup(anchors, recurring, ["anchor"], "left_semi")
+    shared = lookup(anchors, materialize(recurring, "recurring-anchors"), ["anchor"], "left_semi")
     wanted = shared.groupBy("doc_id").agg(F.collect_list("number").alias("wanted"))
     wanted = materialize(wanted, "wanted-suffixes")
     holders = among(documents, wanted).join(wanted.hint("shuffle_hash"), "doc_id")
