@@ -30,6 +30,7 @@ BITS_PER_ENTRY = 12
 HASHES_PER_ENTRY = 6
 
 KEYS_PER_SHARD = 2**21
+KEYS_PER_PROBE = 2**16
 MAX_BROADCAST_BYTES = 128 * 2**20
 
 KeysOf = Callable[[pa.RecordBatch], np.ndarray]
@@ -76,13 +77,15 @@ class CountFilter:
         n_shards = self.n_shards
         shared = rows.sparkSession.sparkContext.broadcast(self._collected())
 
-        def counts_of(keys: np.ndarray) -> np.ndarray:
+        def levels_of(keys: np.ndarray) -> np.ndarray:
             bits, offsets = shared.value
+            shard = _shard_of(keys, n_shards)
+            return _read_levels(bits, offsets[shard], np.diff(offsets)[shard], keys.astype(np.uint32))
+
+        def counts_of(keys: np.ndarray) -> np.ndarray:
             distinct, same = np.unique(keys, return_inverse=True)
-            shard = _shard_of(distinct, n_shards)
-            sizes = np.diff(offsets)[shard]
-            levels = _read_levels(bits, offsets[shard], sizes, distinct.astype(np.uint32))
-            return LEVEL_COUNTS[levels[same]]
+            parts = np.array_split(distinct, len(distinct) // KEYS_PER_PROBE + 1)
+            return LEVEL_COUNTS[np.concatenate(list(map(levels_of, parts)))[same]]
 
         return map_batches(rows, lambda batch: work(batch, counts_of), ddl)
 

@@ -21,7 +21,7 @@ from hubwright.sources.scratch import scratch_folder
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 Batches = Iterator[pa.RecordBatch]
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 LIBRARY_ARCHIVE = "hubwright-tasks.zip"
 
 _shipping = Lock()
@@ -41,6 +41,8 @@ def map_partitions(
     def run(batches: Batches) -> Batches:
         for columns in work(part for batch in batches for part in _bounded(batch)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker lives on, and its next task may need the memory outside Arrow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
