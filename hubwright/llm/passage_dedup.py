@@ -79,7 +79,7 @@ def drop_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -
 
 
 def _suffixes(documents: DataFrame, repeats: Repeats) -> DataFrame:
-    """The suffixes whose anchor occurs more than once in the corpus."""
+    """The suffixes whose anchor also occurs where their original or a repeat of them could."""
 
     def list_anchors(batch: pa.RecordBatch) -> Columns:
         words = Words.of(batch["text"])
@@ -104,7 +104,9 @@ def _suffixes(documents: DataFrame, repeats: Repeats) -> DataFrame:
     listed = map_batches(documents, list_anchors, "doc_id BIGINT, anchors ARRAY<BIGINT>")
     listed = materialize(listed, "anchors")
     anchors = listed.select("doc_id", F.posexplode("anchors").alias("number", "anchor"))
-    recurring = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    counted = F.col("anchors") if repeats.within_documents else F.array_distinct("anchors")
+    occurrences = listed.select(F.explode(counted).alias("anchor")).groupBy("anchor").count()
+    recurring = occurrences.where("count > 1").select("anchor")
     shared = lookup(anchors, materialize(recurring, "recurring-anchors"), ["anchor"], "left_semi")
     wanted = shared.groupBy("doc_id").agg(F.collect_list("number").alias("wanted"))
     wanted = materialize(wanted, "wanted-suffixes")
