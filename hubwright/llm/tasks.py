@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hubwright.sources.files import Folder
-from hubwright.sources.scratch import scratch_folder
+from hubwright.sources.scratch import working_folder
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 Batches = Iterator[pa.RecordBatch]
@@ -90,7 +90,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for name, source in _sources(files("hubwright"), "hubwright"):
                 archive.writestr(name, source)
-        folder = Folder(spark, scratch_folder(spark, "library"))
+        folder = Folder(spark, working_folder(spark, "library"))
         folder.write_bytes(LIBRARY_ARCHIVE, content.getvalue())
         context.addPyFile(f"{folder.path}/{LIBRARY_ARCHIVE}")
 
