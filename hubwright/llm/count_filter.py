@@ -80,7 +80,8 @@ class CountFilter:
         def levels_of(keys: np.ndarray) -> np.ndarray:
             bits, offsets = shared.value
             shard = _shard_of(keys, n_shards)
-            return _read_levels(bits, offsets[shard], np.diff(offsets)[shard], keys.astype(np.uint32))
+            starts, sizes = offsets[shard], np.diff(offsets)[shard]
+            return _read_levels(bits, starts, sizes, keys.astype(np.uint32))
 
         def counts_of(keys: np.ndarray) -> np.ndarray:
             distinct, same = np.unique(keys, return_inverse=True)
@@ -161,7 +162,8 @@ def _read_levels(
     levels = np.zeros(len(entries), np.uint8)
     present = np.arange(len(entries))
     for level in range(len(LEVEL_COUNTS) - 1):
-        hashes, start, size = _level_hashes(entries[present], level), starts[present], sizes[present]
+        hashes = _level_hashes(entries[present], level)
+        start, size = starts[present], sizes[present]
         found = np.ones(len(present), np.uint8)
         for turn in range(HASHES_PER_ENTRY):
             place = (start + _bit_of(hashes, turn, size)).view(np.int64)

@@ -74,7 +74,9 @@ def find_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     non_zero = F.exists("embedding", lambda value: value != 0)
     usable = rows.where(F.col("label").isNotNull() & finite & non_zero)
     content = ["label", "embedding"]
-    nodes = usable.groupBy(*content).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    nodes = usable.groupBy(*content).agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("copies")
+    )
     nodes = materialize(nodes, "distinct-vectors")
     groups = smallest_reachable(_spanning_links(nodes, search))
     grouped = materialize(nodes.drop("label").join(groups, "node"), "grouped-vectors")

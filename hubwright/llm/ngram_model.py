@@ -90,7 +90,7 @@ class _Ngrams:
         self.place = ranges(np.zeros_like(tokens.lengths), tokens.lengths)
         self._fits = self.place >= np.arange(order)[:, None]
         self.keys = np.concatenate(
-            [ngram_hashes(hashes, size)[fits[size - 1 :]] for size, fits in enumerate(self._fits, 1)]
+            [ngram_hashes(hashes, n)[fits[n - 1 :]] for n, fits in enumerate(self._fits, 1)]
         )
 
     def by_order(self, counts: np.ndarray) -> np.ndarray:

@@ -27,9 +27,8 @@ PARTITIONS_PER_MERGE = 8
 SEQUENCES_PER_BATCH = 256
 
 SEQUENCE_COLUMNS = """
-    sequence_id BIGINT, n_tokens BIGINT, ids BINARY,
-    pieces ARRAY<STRUCT<doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, offset BIGINT>>
-"""
+    sequence_id BIGINT, n_tokens BIGINT, ids BINARY, pieces ARRAY<STRUCT<
+        doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, offset BIGINT>>"""
 
 
 @dataclass(frozen=True)

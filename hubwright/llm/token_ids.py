@@ -98,7 +98,7 @@ class WordEncoder(TextEncoder):
         return encoded
 
     def _encode_together(self, plain: Sequence[str]) -> list[bytes]:
-        """Encode plain words as one text, which takes half the time, and cut it at the word ends."""
+        """Encode plain words as one text, which takes half the time, and cut it at word ends."""
         (ids,) = self._encode_each([" ".join(plain)])
         ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
         words_so_far = np.cumsum([1 + (word[-1] in ".,") for word in plain])

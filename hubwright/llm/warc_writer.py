@@ -73,7 +73,10 @@ def write_warc(
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """The pages that repeat another, with the `original`. Only digests are shuffled."""
     digests = pages.select(
-        "page_id", "url", F.length("payload").alias("length"), F.sha2("payload", 256).alias("digest")
+        "page_id",
+        "url",
+        F.length("payload").alias("length"),
+        F.sha2("payload", 256).alias("digest"),
     )
     digests = materialize(digests.where(F.col("length") >= min_bytes), "payload-digests")
     originals = (

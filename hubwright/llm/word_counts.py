@@ -3,6 +3,7 @@
 A text's tokens are its words, with A-Z in lower case, and then one end token.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
 
@@ -51,12 +52,13 @@ def count_tokens(documents: DataFrame) -> TokenCounts:
         sums = sums.aggregate([("count", "sum")]).combine_chunks()
         return {"token": sums["token"].chunk(0), "count": sums["count_sum"].chunk(0)}
 
-    def count(batches: Batches):
+    def count(batches: Batches) -> Iterator[Columns]:
         pending = []
         for batch in batches:
             tokens = tokens_of(batch["text"])
             counts = np.bincount(tokens.codes)
-            pending.append(pa.table({"token": tokens.vocabulary, "count": counts}).filter(counts > 0))
+            table = pa.table({"token": tokens.vocabulary, "count": counts})
+            pending.append(table.filter(counts > 0))
             if sum(map(len, pending)) >= PENDING_COUNTS:
                 yield merged(pending)
                 pending = []
@@ -83,12 +85,13 @@ def add_one_scores(documents: DataFrame, known: TokenCounts) -> DataFrame:
         tokens = tokens_of(batch["text"])
         places = pc.index_in(tokens.vocabulary, shared.value["token"])
         counts = shared.value["count"].take(places).fill_null(0).to_numpy()
+        logarithms = np.log10(counts + 1)[tokens.codes]
         rare = (counts == 0)[tokens.codes]
         rare_tokens = tokens.vocabulary.take(tokens.codes[rare])
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": tokens.lengths,
-            "frequent_sum": np.add.reduceat(np.log10(counts + 1)[tokens.codes], tokens.offsets[:-1]),
+            "frequent_sum": np.add.reduceat(logarithms, tokens.offsets[:-1]),
             "rare": as_lists(rare_tokens, offsets_of(rare)[tokens.offsets]),
         }
 

@@ -17,7 +17,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
     least = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return sorted((n, links, least[n], least[n] == n) for n, links in zip(least, linked.sum(axis=1)))
+    counts = zip(least, linked.sum(axis=1))
+    return sorted((n, links, least[n], least[n] == n) for n, links in counts)
 
 
 def as_rows(vectors: np.ndarray, labels: int = 1) -> list[tuple]:

@@ -17,6 +17,8 @@ from hubwright.llm.packing import Layout, Piece, best_fit, pack_documents
 from hubwright.llm.token_ids import TextEncoder, WordEncoder, vocabulary_file
 from tests.comparing import query, records
 
+TEXTS = st.text(st.characters(codec="utf-8")) | st.text("  \n'.,saÉßЯΣİ1")
+
 
 @pytest.fixture(scope="module")
 def encoder():
@@ -79,7 +81,8 @@ def documents_of(lengths: list[int]) -> list[Piece]:
 def test_a_document_goes_where_it_fits_best_and_the_fullest_window_leaves():
     layout = Layout(capacity=10, open_windows=2, max_padding=10)
     windows = best_fit(documents_of([5, 7, 2, 6, 4]), layout)
-    assert [[piece.length for piece in window.pieces] for window in windows] == [[7, 2], [6, 4], [5]]
+    lengths = [[piece.length for piece in window.pieces] for window in windows]
+    assert lengths == [[7, 2], [6, 4], [5]]
 
 
 @given(st.lists(st.integers(1, 70)), st.integers(1, 5), st.integers(0, 5))
@@ -91,7 +94,7 @@ def test_only_the_open_windows_may_be_underfilled(lengths, open_windows, max_pad
 
 
 @settings(deadline=None)
-@given(texts=st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sΣ")), min_size=1))
+@given(texts=st.lists(TEXTS, min_size=1))
 def test_encoding_by_words_equals_encoding_whole_texts(encoder, ids_of, texts):
     found = encoder.encode(pa.array(texts))
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == list(map(ids_of, texts))
