@@ -81,7 +81,10 @@ class Table:
         return Folder(self.spark, f"{self.schema.folder}/{self.name}")
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.quoted_name) or self._register_stored_files()
+        is_registered = self.spark.catalog.tableExists(self.quoted_name)
+        if is_registered or self.schema.location:
+            Folder(self.spark, self.schema.location or self.schema.folder).recover(self.name)
+        return is_registered or self._register_stored_files()
 
     def read(self) -> DataFrame:
         """The rows stored by now, including those that another session has written."""
@@ -119,12 +122,12 @@ class Table:
             fitted.write.parquet(staging)
         self.spark.catalog.refreshTable(self.quoted_name)
 
-    def overwrite_partitions(self, rows: DataFrame, column: str) -> None:
-        """Rebuild the partitions that `rows` has values for and leave the others alone."""
+    def overwrite_partitions(self, rows: DataFrame, column: str, keep_others: bool = True) -> None:
+        """Rebuild the partitions that `rows` has values for, and keep or retire the others."""
         fitted = self._prepare_for(rows, f"PARTITIONED BY ({quote(column)})")
-        with self.folder.replacing_entries() as staging:
+        with self.folder.replacing_entries(keep_others) as staging:
             fitted.write.partitionBy(column).parquet(staging)
-        self.spark.catalog.recoverPartitions(self.quoted_name)
+        self.spark.sql(f"REPAIR TABLE {self.quoted_name} SYNC PARTITIONS")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add one numbered batch as a partition: whole or not at all, and only once."""

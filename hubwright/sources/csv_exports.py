@@ -23,15 +23,17 @@ def write_csv_export(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv_export(spark: SparkSession, path: str, keep_empty: bool = False) -> DataFrame:
+def read_csv_export(
+    spark: SparkSession, path: str, keep_empty: bool = False, multi_line: bool = True
+) -> DataFrame:
     """Read every column as text, so that leading zeros, spaces and line breaks survive.
 
     Empty text comes back as null unless `keep_empty` is set. A value may span lines, so a file
-    is read by one task: large exports should come as many files.
+    is read by one task: large exports should come as many files. If no value does, turn off
+    `multi_line`, and Spark splits even one huge file.
     """
-    rows = spark.read.options(
-        **_DIALECT, multiLine=True, inferSchema=False, enforceSchema=False, nullValue=_NULL_TEXT
-    ).csv(path)
+    options = {"multiLine": multi_line, "enforceSchema": False, "nullValue": _NULL_TEXT}
+    rows = spark.read.options(**_DIALECT, **options).csv(path, inferSchema=False)
     if keep_empty:
         return rows
     return rows.withColumns({name: null_if_empty(quote(name)) for name in rows.columns})

@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 STAGING_PREFIX = "_staging-"
+READY_PREFIX = "_ready-"
 SET_ASIDE = "_replaced"
 
 
@@ -58,18 +59,28 @@ class Folder:
         """Yield a hidden path to write to, which becomes `name` if the block succeeds."""
         staging = STAGING_PREFIX + uuid4().hex
         yield f"{self.path}/{staging}"
-        if replace:
-            self.set_aside(name)
-        self.rename(staging, name)
+        if replace and self.exists(name):
+            self._replace(staging, name)
+        else:
+            self.rename(staging, name)
+
+    def recover(self, name: str) -> None:
+        """Put a complete replacement in place, if its writer was stopped with the name free."""
+        if self.exists(READY_PREFIX + name) and not self.exists(name):
+            # The writer may still be there. Then one of the two renames fails, which does no harm.
+            self._fs.rename(self._resolve(READY_PREFIX + name), self._resolve(name))
 
     @contextmanager
-    def replacing_entries(self) -> Iterator[str]:
+    def replacing_entries(self, keep_others: bool = True) -> Iterator[str]:
         """Yield a hidden path whose entries replace their namesakes if the block succeeds."""
         staging = STAGING_PREFIX + uuid4().hex
         yield f"{self.path}/{staging}"
-        for name in self.names(staging):
+        written = self.names(staging)
+        for name in written:
             self.set_aside(name)
             self.rename(f"{staging}/{name}", name)
+        for name in () if keep_others else set(self.names()).difference(written):
+            self.set_aside(name)
 
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
@@ -89,6 +100,16 @@ class Folder:
         finally:
             stream.close()
 
+    def _replace(self, staging: str, name: str) -> None:
+        """The new entry is marked as complete first, so that `recover` can finish the swap."""
+        ready = READY_PREFIX + name
+        self.set_aside(ready)
+        self.rename(staging, ready)
+        self.set_aside(name)
+        self.recover(name)
+        if self.exists(ready):
+            raise OSError(f"Cannot move {ready} to {name} in {self.path}")
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

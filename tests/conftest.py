@@ -31,16 +31,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Tables with enough people to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

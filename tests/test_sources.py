@@ -14,6 +14,7 @@ from hubwright.session import in_parallel
 from hubwright.sources.catalog import Schema
 from hubwright.sources.csv_exports import read_csv_export, write_csv_export
 from hubwright.sources.datasets import DATASETS
+from hubwright.sources.files import Folder
 from hubwright.sources.landing import write_drop
 from hubwright.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from hubwright.sources.state import SavedState
@@ -159,3 +160,25 @@ def test_a_parallel_job_does_not_start_if_one_that_it_needs_fails(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda n: finished.append(6 // n), [0, 1, 2, 3], lambda n: [n - 2])
     assert finished == [6, 2]
+
+
+def test_a_table_stays_readable_if_its_rebuild_stops_between_renames(spark, schema, monkeypatch):
+    def stop_after(folder: Folder, name: str) -> None:
+        set_aside(folder, name)
+        if name == table.name:
+            raise InterruptedError
+
+    table, set_aside = schema.table("mart"), Folder.set_aside
+    table.overwrite(spark.range(1))
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(Folder, "set_aside", stop_after)
+        table.overwrite(spark.range(2))
+    assert not table.folder.exists()
+    assert table.read().count() == 2
+
+
+def test_an_export_without_line_breaks_is_split_over_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    write_csv_export(spark.range(2000).coalesce(1), str(tmp_path / "export"))
+    rows = read_csv_export(spark, str(tmp_path / "export"), multi_line=False)
+    assert rows.count() == 2000 and rows.select(F.spark_partition_id()).distinct().count() > 5
