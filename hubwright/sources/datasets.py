@@ -13,10 +13,11 @@ class Dataset:
     entity: str
     key: tuple[str, ...]
     amounts: tuple[str, ...] = ()
+    table: str | None = None
 
     @property
     def name(self) -> str:
-        return f"{self.system}_{self.entity}"
+        return self.table or f"{self.system}_{self.entity}"
 
     @property
     def id_column(self) -> str:
@@ -40,6 +41,12 @@ DATASETS = {
     )
 }
 
+# Order lines come as an export, and take the way through landing in a job of their own.
+ORDER_ITEMS = Dataset("erp", "order_items", ("order_id", "order_item_id"), table="order_items")
+
+# What a change feed adds to each record. These columns are never attributes of the record.
+FEED_COLUMNS = ("operation_type", "record_source", "batch_id", "load_datetime")
+
 # The customer datasets, with the letters that each system's ids start with.
 ID_PREFIXES = {
     "crm_customers": "CRM",
@@ -65,10 +72,11 @@ GRAIN_KEYS = {
 def find_dataset(system: str, entity: str) -> Dataset:
     """Look a dataset up by its two names, in any case."""
     wanted = (system.strip().lower(), entity.strip().lower())
-    for dataset in DATASETS.values():
+    datasets = (*DATASETS.values(), ORDER_ITEMS)
+    for dataset in datasets:
         if (dataset.system, dataset.entity) == wanted:
             return dataset
-    known = ", ".join(f"{dataset.system}/{dataset.entity}" for dataset in DATASETS.values())
+    known = ", ".join(f"{dataset.system}/{dataset.entity}" for dataset in datasets)
     raise ValueError(f"There is no dataset {system}/{entity}; choose one of {known}")
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubwright.functions.columns import ColumnOrName
@@ -32,10 +32,23 @@ def write_drop(rows: DataFrame, root: str, dataset: Dataset, day: date) -> DataF
     return spark.read.schema(public.schema).parquet(f"{month.path}/{day:%d}")
 
 
+def read_drop(spark: SparkSession, root: str, dataset: Dataset, day: date) -> DataFrame:
+    return spark.read.parquet(f"{dataset.folder(root)}/{day:%Y/%m/%d}")
+
+
+def has_drop(spark: SparkSession, root: str, dataset: Dataset, day: date) -> bool:
+    return Folder(spark, dataset.folder(root)).exists(f"{day:%Y/%m/%d}")
+
+
+def publish_drop(rows: DataFrame, root: str, dataset: Dataset, day: date) -> DataFrame:
+    """Like `write_drop`, with misread text repaired."""
+    return write_drop(repair_text_columns(rows), root, dataset, day)
+
+
 def publish_drops(drops: Tables, root: str, day: date) -> dict[str, DataFrame]:
-    """Write one day's drops of several datasets, with misread text repaired."""
+    """Publish one day's drops of several datasets."""
 
     def publish(name: str) -> DataFrame:
-        return write_drop(repair_text_columns(drops[name]), root, DATASETS[name], day)
+        return publish_drop(drops[name], root, DATASETS[name], day)
 
     return dict(zip(drops, in_parallel(session_of(drops), publish, drops)))

@@ -61,6 +61,16 @@ class SavedState:
         """The rows that the last version with this table wrote to it."""
         return self.spark.read.parquet(self._paths(name)[-1])
 
+    def has(self, name: str) -> bool:
+        return bool(self._paths(name))
+
+    def superseded(self, name: str, keep: int = 1) -> list[str]:
+        """The folders of a table's full copies but the newest `keep`. Nothing reads them again."""
+        if keep < 1:
+            raise ValueError("The newest copy is the current state")
+        copies = [f"{version}/{name}" for version in self._root.names()]
+        return [f"{self._root.path}/{copy}" for copy in copies if self._root.exists(copy)][:-keep]
+
     def _paths(self, name: str) -> list[str]:
         """The table's last full copy and the additions since, oldest first."""
         parts = []

@@ -42,11 +42,9 @@ def consolidate(link: Link, seen: DataFrame) -> DataFrame:
 
 
 def _mentions(link: Link, rows: DataFrame, sources: tuple[KeySource, ...]) -> DataFrame:
-    ends = list(zip(link.ends, sources))
-    required = [source.column for end, source in ends if end.required]
-    required += [child.column for child in link.child_keys]
-    return rows.where(all_of(map(F.isnotnull, quote_all(required)))).select(
-        *(source.qualified().alias(end.hub.hash_key) for end, source in ends),
+    is_complete = all_of(map(F.isnotnull, quote_all(link.required_columns(sources))))
+    return rows.where(is_complete).select(
+        *(source.qualified().alias(end.hub.hash_key) for end, source in zip(link.ends, sources)),
         *(normalized(quote(child.column)).alias(child.name) for child in link.child_keys),
         *audit_columns(rows, link.fallback_source),
     )

@@ -1,6 +1,6 @@
 """The vault's objects and their sources. Adding an object takes a declaration and no code."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,6 +87,11 @@ class Link:
     def tables(self) -> tuple[str, ...]:
         return (self.ends[0].sources[0].table,)
 
+    def required_columns(self, sources: tuple[KeySource, ...]) -> list[str]:
+        """The columns that must not be null for one source per end to give a link row."""
+        ids = [source.column for end, source in zip(self.ends, sources) if end.required]
+        return ids + [child.column for child in self.child_keys]
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -137,13 +142,15 @@ class Satellite:
     """One row per change of a parent's attributes.
 
     The attributes are whatever the table holds at load time besides the parent's key columns,
-    lineage and the `ignored` columns.
+    lineage and the `ignored` columns. With `linked_only`, a link's satellite leaves out the rows
+    that give no link row.
     """
 
     name: str
     parent: Hub | Link
     table: str
     ignored: tuple[str, ...] = ()
+    linked_only: bool = False
 
     @property
     def hash_key(self) -> str:
@@ -223,13 +230,21 @@ LINK_ORDER_PAYMENT = Link(
     fallback_source="erp",
     child_keys=(ChildKey("payment_sequence_bk", "payment_sequential"),),
 )
+
+
+def _order_line_end(hub: Hub, column: str, context: str, required: bool = False) -> LinkEnd:
+    """Order lines are loaded by a job of their own, in which they are the hub's only source."""
+    sources = (KeySource("order_items", column, context),)
+    return LinkEnd(replace(hub, sources=sources), sources, required)
+
+
 LINK_ORDER_ITEM = Link(
     "link_order_item",
     "order_item_hk",
     (
-        LinkEnd(HUB_ORDER, (KeySource("order_items", "order_id", "ERP"),)),
-        LinkEnd(HUB_PRODUCT, (KeySource("order_items", "product_id", "ECOMMERCE"),), False),
-        LinkEnd(HUB_SELLER, (KeySource("order_items", "seller_id", "ECOMMERCE"),), False),
+        _order_line_end(HUB_ORDER, "order_id", "ERP", required=True),
+        _order_line_end(HUB_PRODUCT, "product_id", "ECOMMERCE"),
+        _order_line_end(HUB_SELLER, "seller_id", "ECOMMERCE"),
     ),
     fallback_source="erp",
     child_keys=(ChildKey("item_sequence_bk", "order_item_id"),),
@@ -259,6 +274,7 @@ SAT_ORDER_PAYMENT = Satellite(
 )
 SAT_PRODUCT = Satellite("sat_product_ecommerce", HUB_PRODUCT, "ecommerce_products")
 SAT_SELLER = Satellite("sat_seller_ecommerce", HUB_SELLER, "ecommerce_sellers")
+SAT_ORDER_ITEM = Satellite("sat_order_item", LINK_ORDER_ITEM, "order_items", linked_only=True)
 
 HUBS = (HUB_CUSTOMER, HUB_ORDER, HUB_PRODUCT, HUB_SELLER)
 CUSTOMER_SATELLITES = (
@@ -270,10 +286,10 @@ CUSTOMER_SATELLITES = (
 SATELLITES = (*CUSTOMER_SATELLITES, SAT_ORDER, SAT_ORDER_PAYMENT, SAT_PRODUCT, SAT_SELLER)
 SATELLITE_OF = {satellite.table: satellite for satellite in SATELLITES}
 
-# What a full load covers. Order lines come from an export and not from Bronze, so their link
-# is loaded only when it is asked for by name.
+# What a full load covers, and what the job for order lines adds to it.
 RAW_VAULT = (*HUBS, LINK_CUSTOMER_ORDER, LINK_ORDER_PAYMENT, SAME_AS_CUSTOMER, *SATELLITES)
-OBJECTS = {item.name: item for item in (*RAW_VAULT, LINK_ORDER_ITEM)}
+ORDER_LINES = (*LINK_ORDER_ITEM.parents, LINK_ORDER_ITEM, SAT_ORDER_ITEM)
+OBJECTS = {item.name: item for item in (*RAW_VAULT, LINK_ORDER_ITEM, SAT_ORDER_ITEM)}
 
 
 def find_object(name: str) -> VaultObject:
