@@ -91,7 +91,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
 def _hot_keys(census: DataFrame, on: Sequence[str]) -> list[Row]:
     """The hash and the estimated rows of each key that is worth splitting."""
-    if _input_bytes(census) < CENSUS_MIN_BYTES:
+    if input_bytes(census) < CENSUS_MIN_BYTES:
         return []
     return (
         _sampled_keys(census, on, weight="size")
@@ -148,7 +148,7 @@ def _parts(rows: int, rows_per_part: int) -> int:
     return min(max(ceil(rows / rows_per_part), 1), MAX_SALTS)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of what a DataFrame reads, as Spark plans with it; PySpark has no accessor."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size()))

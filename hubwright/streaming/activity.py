@@ -13,6 +13,7 @@ from hubwright.functions.business_rules import money
 from hubwright.sources.catalog import BATCH_COLUMN, Table
 from hubwright.sources.datasets import PERSON
 from hubwright.sources.files import Folder
+from hubwright.sources.snapshots import Snapshot
 from hubwright.streaming.runner import run_until_caught_up
 
 
@@ -47,7 +48,8 @@ def track_activity(
     """Upsert the customers that new events touch.
 
     A batch stores only their new rows, so its cost does not grow with the customer base.
-    `current_activity` reads the table with the newest row of each customer.
+    Old batches are folded into a snapshot, so neither does the cost of `current_activity` grow
+    with their number.
     """
 
     def upsert(touched: DataFrame, batch_id: int) -> None:
@@ -59,11 +61,10 @@ def track_activity(
     if table.next_batch() and not Folder(table.spark, checkpoint).exists():
         raise ValueError(f"{table.quoted_name} was filled from another checkpoint")
     run_until_caught_up(activity_totals(events), checkpoint, upsert, "update", state_partitions)
+    if table.exists():
+        Snapshot(table, PERSON, BATCH_COLUMN).fold_if_due()
 
 
 def current_activity(table: Table) -> DataFrame:
     """Each customer's figures as of the last batch that touched them."""
-    upserts = table.read()
-    figures = F.struct(*upserts.drop(PERSON, BATCH_COLUMN).columns)
-    newest = upserts.groupBy(PERSON).agg(F.max_by(figures, BATCH_COLUMN).alias("newest"))
-    return newest.select(PERSON, "newest.*")
+    return Snapshot(table, PERSON, BATCH_COLUMN).newest_rows().drop(BATCH_COLUMN)

@@ -2,12 +2,15 @@
 
 A Parquet stream has one fixed schema, and landing files do not. So the stream carries only the
 names of new files, and each batch reads its files with the schemas they really have. A batch is
-published as one partition of the Bronze table, which makes a replay harmless.
+published as one partition of the Bronze table, which makes a replay harmless. All batches of a run
+get one ingestion time, also across a restart, so their number has no effect on the vault.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from hubwright.functions.clock import as_utc, utc_now
+from hubwright.functions.clock import as_utc, utc_time
 from hubwright.functions.columns import quote_all
 from hubwright.operators.grouping import union_all
 from hubwright.session import in_parallel
@@ -24,6 +27,8 @@ from hubwright.sources.catalog import BATCH_COLUMN, Schema, Table
 from hubwright.sources.datasets import DATASETS, Dataset, find_dataset
 from hubwright.sources.files import Folder, Journal
 from hubwright.sources.landing import drop_date
+from hubwright.sources.runs import IngestionRuns
+from hubwright.sources.tables import local_frame
 from hubwright.streaming.drift import conform, widen
 from hubwright.streaming.runner import EVERY_FILE, run_until_caught_up
 
@@ -32,6 +37,9 @@ FILES_PER_BATCH = 20_000
 # Small landing files are put together, without a shuffle, into Bronze files of at least this size.
 MIN_FILE_BYTES = 4 * 2**20
 
+IGNORED_FILES_SUFFIX = "_ignored_files"
+
+_LOG = logging.getLogger(__name__)
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 _SKIPPED_FILES = "skipped_files"
 _SCHEMA_CONFLICTS = ("CANNOT_MERGE_SCHEMAS", "COLUMN_ALREADY_EXISTS")
@@ -65,6 +73,9 @@ def ingest_dataset(
     Without `include_existing`, the files that are there at the very first run are never read.
     That choice is remembered, and later runs ignore the switch. `after_write` is told the number
     of each batch once it is stored, before the checkpoint records it.
+
+    Files whose names do not end in `.parquet` are not read, but listed in the table
+    `<dataset>_ignored_files`. A damaged Parquet file is an error.
     """
     dataset = find_dataset(system, entity)
     spark = bronze.spark
@@ -86,6 +97,7 @@ def ingest_dataset(
     if feed.landing.exists():
         reader = spark.readStream.options(**EVERY_FILE, maxFilesPerTrigger=files_per_batch)
         run_until_caught_up(feed.list_files(reader), f"{state.path}/checkpoint", store)
+    IngestionRuns(feed.table).finish()
     return feed.table
 
 
@@ -129,11 +141,11 @@ class _Feed:
             listing = listing.join(
                 spark.read.schema(listing.schema).parquet(skipped), "path", "left_anti"
             )
-        sizes = dict(listing.collect())
+        sizes = self._parquet_files(dict(listing.collect()), batch_id)
         if not sizes:
             return
-        groups = list(_read_by_schema(spark, sorted(map(_escape_globs, sizes))))
-        lineage = _lineage(self.dataset)
+        groups = _read_by_schema(spark, sorted(map(_escape_globs, sizes)))
+        lineage = _lineage(self.dataset, IngestionRuns(self.table).begin(batch_id))
         schema = self._remember(groups, reserved=[*lineage, "_rescued_data", BATCH_COLUMN])
         columns = [*schema.names, "_rescued_data", *lineage]
 
@@ -145,6 +157,16 @@ class _Feed:
         most_files = max(1, sum(sizes.values()) // MIN_FILE_BYTES)
         self.table.append_batch(union_all(map(as_bronze, groups)).coalesce(most_files), batch_id)
 
+    def _parquet_files(self, sizes: dict[str, int], batch_id: int) -> dict[str, int]:
+        """The Parquet files of a batch. The others are reported."""
+        others = {path: sizes[path] for path in sizes if not path.lower().endswith(".parquet")}
+        if others:
+            report = self.table.schema.table(self.table.name + IGNORED_FILES_SUFFIX)
+            listed = local_frame(report.spark, others.items(), "path STRING, length BIGINT")
+            report.append_batch(listed, batch_id)
+            _LOG.warning("%d files are not Parquet; see %s", len(others), report.quoted_name)
+        return {path: size for path, size in sizes.items() if path not in others}
+
     def _remember(self, groups: Sequence[DataFrame], reserved: Sequence[str]) -> StructType:
         """Add the groups' new columns to the remembered schema."""
         remembered = self.memory.read()
@@ -158,7 +180,7 @@ class _Feed:
         return schema
 
 
-def _lineage(dataset: Dataset) -> dict[str, Column]:
+def _lineage(dataset: Dataset, ingested_at: datetime) -> dict[str, Column]:
     return {
         "_source_file": F.col("_metadata.file_path"),
         "_source_file_name": F.col("_metadata.file_name"),
@@ -167,24 +189,34 @@ def _lineage(dataset: Dataset) -> dict[str, Column]:
         "_source_system": F.lit(dataset.system),
         "_source_entity": F.lit(dataset.entity),
         "_source_date": drop_date("_metadata.file_path"),
-        "_ingested_at": utc_now(),
+        "_ingested_at": utc_time(ingested_at),
     }
 
 
-def _read_by_schema(spark: SparkSession, paths: Sequence[str]) -> Iterator[DataFrame]:
-    """Read files in as few groups as their column types allow.
+def _read_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """Read files in one group per schema, however their types alternate."""
+    groups: dict[str, tuple[StructType, list[str]]] = {}
+    for schema, stretch in _mergeable_stretches(spark, paths):
+        groups.setdefault(schema.json(), (schema, []))[1].extend(stretch)
+    return [spark.read.schema(schema).parquet(*files) for schema, files in groups.values()]
+
+
+def _mergeable_stretches(
+    spark: SparkSession, paths: Sequence[str]
+) -> Iterator[tuple[StructType, Sequence[str]]]:
+    """Cut the paths into stretches whose column types agree.
 
     Executors merge the footers. Types drift from drop to drop and the paths are sorted, so
-    halving a group that does not merge finds the boundary in a few steps.
+    halving a stretch that does not merge finds the boundary in a few steps.
     """
     try:
-        yield spark.read.option("mergeSchema", True).parquet(*paths)
+        yield spark.read.option("mergeSchema", True).parquet(*paths).schema, paths
     except (Py4JJavaError, PySparkException) as error:
         if len(paths) == 1 or not any(code in str(error) for code in _SCHEMA_CONFLICTS):
             raise
         middle = len(paths) // 2
-        yield from _read_by_schema(spark, paths[:middle])
-        yield from _read_by_schema(spark, paths[middle:])
+        yield from _mergeable_stretches(spark, paths[:middle])
+        yield from _mergeable_stretches(spark, paths[middle:])
 
 
 def _escape_globs(path: str) -> str:

@@ -8,6 +8,7 @@ the same pairs in any order.
 from collections.abc import Iterable, Sequence
 
 from hubwright.sources.catalog import Schema, Table
+from hubwright.sources.runs import IngestionRuns
 from hubwright.sources.tables import Tables
 from hubwright.streaming.runner import EVERY_FILE, run_until_caught_up
 from hubwright.vault.loader import load_increment, parents_first, sightings
@@ -31,6 +32,8 @@ def bronze_streams(bronze: Schema, names: Iterable[str]) -> Tables:
     for table in map(bronze.table, names):
         if not table.exists():
             raise ValueError(f"{table.quoted_name} has not been ingested yet")
+        if IngestionRuns(table).unfinished_from() is not None:
+            raise ValueError(f"The last ingestion of {table.quoted_name} has not finished")
         streams[table.name] = bronze.spark.readStream.options(**EVERY_FILE).table(table.quoted_name)
     return streams
 

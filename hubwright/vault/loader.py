@@ -9,11 +9,14 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubwright.operators.skew import lookup
+from hubwright.functions.clock import utc_time
+from hubwright.operators.narrowing import is_worth_narrowing, with_keys_of
 from hubwright.session import in_parallel
 from hubwright.sources.catalog import BATCH_COLUMN, Schema, Table
 from hubwright.sources.files import Journal
+from hubwright.sources.runs import IngestionRuns, finished_tables
 from hubwright.sources.scratch import materialize
+from hubwright.sources.snapshots import Snapshot
 from hubwright.sources.tables import Tables
 from hubwright.vault import hubs, links, same_as, satellites
 from hubwright.vault.model import (
@@ -44,7 +47,7 @@ def stage(item: VaultObject, bronze: Tables) -> DataFrame:
 def load_vault(bronze: Schema, vault: Schema, names: Sequence[str] | None = None) -> None:
     """Fully load the named objects, or the whole raw vault, from one schema into another."""
     objects = [find_object(name) for name in names] if names else RAW_VAULT
-    load_objects(objects, bronze.read(tables_of(*objects)), vault)
+    load_objects(objects, finished_tables(bronze, tables_of(*objects)), vault)
 
 
 def load_objects(objects: Iterable[VaultObject], bronze: Tables, vault: Schema) -> None:
@@ -58,17 +61,27 @@ def load_object(item: VaultObject, bronze: Tables, vault: Schema) -> Table:
     if isinstance(item, Satellite) and "_ingested_at" not in bronze[item.table].columns:
         # Such a source is a snapshot of now: only the stored history can tell what changed.
         load_increment(item, sightings(item, bronze), vault)
+    elif isinstance(item, SameAsLink):
+        evidence = materialize(same_as.evidence(sightings(item, bronze)), "evidence")
+        table.insert_new(same_as.match(item, evidence), item.key)
+        evidence_table(item, vault).insert_new(evidence, (*same_as.MATCH_KEY, "identity"))
     else:
         table.insert_new(stage(item, bronze), item.key)
     return table
 
 
-def load_new_batches(bronze: Schema, vault: Schema) -> None:
-    """Incrementally load the committed Bronze batches that the vault has not taken in yet."""
+def load_new_batches(
+    bronze: Schema, vault: Schema, objects: Sequence[VaultObject] = RAW_VAULT
+) -> None:
+    """Incrementally load the finished ingestion runs that the vault has not taken in yet.
+
+    Progress is kept per Bronze table, so `objects` must be all that their tables feed.
+    """
     progress = Journal(vault.spark, f"{vault.folder}/_loaded_batches")
     loaded = progress.read() or {}
-    names = tables_of(*RAW_VAULT)
-    newest = in_parallel(bronze.spark, lambda name: bronze.table(name).last_batch(), names)
+    names = tables_of(*objects)
+    runs = [IngestionRuns(bronze.table(name)) for name in names]
+    newest = in_parallel(bronze.spark, IngestionRuns.last_finished_batch, runs)
     due = {name: last for name, last in zip(names, newest) if last > loaded.get(name, -1)}
     if not due:
         return
@@ -76,7 +89,7 @@ def load_new_batches(bronze: Schema, vault: Schema) -> None:
         name: rows.where(F.col(BATCH_COLUMN).between(loaded.get(name, -1) + 1, due[name]))
         for name, rows in bronze.read(due).items()
     }
-    affected = [item for item in RAW_VAULT if fresh.keys() & item.tables]
+    affected = [item for item in objects if fresh.keys() & item.tables]
     parents_first(vault, affected, lambda item: load_increment(item, sightings(item, fresh), vault))
     progress.write(loaded | due)
 
@@ -86,13 +99,20 @@ def load_increment(item: VaultObject, seen: DataFrame, vault: Schema) -> None:
     table = vault.table(item.name)
     match item:
         case Hub():
-            table.insert_new(hubs.first_sightings(item, seen), item.key)
+            _insert_few(table, hubs.first_sightings(item, seen), item.key)
+        case Link():
+            _insert_few(table, links.consolidate(item, seen), item.key)
         case SameAsLink():
             _match_increment(item, seen, vault)
         case Satellite() if table.exists():
-            table.append(satellites.versions_after(item, seen, table.read()), item.hash_key)
-        case _:
-            table.insert_new(_BUILDERS[type(item)].consolidate(item, seen), item.key)
+            _extend_history(item, seen, table)
+        case Satellite():
+            table.insert_new(satellites.consolidate(item, seen), item.key)
+
+
+def evidence_table(link: SameAsLink, vault: Schema) -> Table:
+    """The side table with every value that an identity has shown, bucketed by value."""
+    return vault.table(f"{link.name}_evidence")
 
 
 def parents_first(
@@ -103,16 +123,35 @@ def parents_first(
     in_parallel(vault.spark, load, ordered, needs=lambda item: item.parents)
 
 
+def _insert_few(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """An insert-only merge that shuffles only the stored keys which the new rows could equal."""
+    if not table.exists() or not is_worth_narrowing(stored := table.read()):
+        table.insert_new(rows, key)
+        return
+    rows = materialize(rows, table.name)
+    table.append(rows.join(with_keys_of(stored, rows, key), list(key), "left_anti"), key[0])
+
+
+def _extend_history(satellite: Satellite, seen: DataFrame, table: Table) -> None:
+    """Compare a batch with its keys' last versions, which a snapshot keeps at hand."""
+    (earliest,) = seen.agg(F.min("load_datetime")).first()
+    if earliest is None:
+        return
+    snapshot = Snapshot(table, satellite.hash_key, "load_datetime", ["hashdiff"])
+    snapshot.fold_if_due()
+    stored = snapshot.rows_needed_from(utc_time(earliest))
+    table.append(satellites.versions_after(satellite, seen, stored), satellite.hash_key)
+
+
 def _match_increment(link: SameAsLink, seen: DataFrame, vault: Schema) -> None:
-    """Match unseen evidence against all earlier evidence, which a side table keeps.
+    """Match a batch's unseen evidence against the earlier holders of its values.
 
     Evidence is recorded after its links, so a stop in between only repeats the matching.
     """
-    memory = vault.table(f"{link.name}_evidence")
-    fresh = materialize(memory.unseen(same_as.evidence(seen), same_as.EVIDENCE_KEY), "evidence")
-    known = None
+    memory = evidence_table(link, vault)
+    fresh, known = materialize(same_as.evidence(seen), "evidence"), None
     if memory.exists():
-        values = fresh.select(*same_as.MATCH_KEY).distinct()
-        known = materialize(lookup(memory.read(), values, same_as.MATCH_KEY, "left_semi"), "known")
-    vault.table(link.name).insert_new(same_as.match(link, fresh, known), link.key)
-    memory.append(fresh, bucket_column="identity")
+        known = materialize(with_keys_of(memory.read(), fresh, same_as.MATCH_KEY), "known")
+        fresh = materialize(fresh.join(known, list(same_as.EVIDENCE_KEY), "left_anti"), "evidence")
+    _insert_few(vault.table(link.name), same_as.match(link, fresh, known), link.key)
+    memory.append(fresh, bucket_column="match_value")

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hubwright.functions.columns import quote, quote_all
+from hubwright.functions.columns import all_of, quote, quote_all
 from hubwright.functions.hashing import DELIMITER, NULL_TOKEN, digest, hash_input, hash_key
 from hubwright.operators.grouping import least_row
-from hubwright.sources.datasets import source_columns
+from hubwright.operators.narrowing import with_keys_of
+from hubwright.sources.datasets import FEED_COLUMNS, source_columns
 from hubwright.sources.tables import Tables
 from hubwright.vault.lineage import AUDIT_COLUMNS, audit_columns
 from hubwright.vault.model import Link, Satellite
@@ -21,9 +22,10 @@ from hubwright.vault.model import Link, Satellite
 def sightings(satellite: Satellite, bronze: Tables) -> DataFrame:
     """Every source row in the satellite's columns. Null and blank ids are hashed too."""
     rows = bronze[satellite.table]
-    key_columns = [part.column for part in (*satellite.key_sources, *satellite.child_keys)]
-    other = {*key_columns, *satellite.ignored, *_own_columns(satellite)}
-    attributes = [F.col(quote(name)) for name in source_columns(rows) if name not in other]
+    if satellite.linked_only:
+        required = satellite.parent.required_columns(satellite.key_sources)
+        rows = rows.where(all_of(map(F.isnotnull, quote_all(required))))
+    attributes = source_attributes(satellite, rows)
     return rows.select(
         _parent_key(satellite).alias(satellite.hash_key),
         *audit_columns(rows, satellite.context.lower()),
@@ -32,6 +34,13 @@ def sightings(satellite: Satellite, bronze: Tables) -> DataFrame:
     )
 
 
+def source_attributes(satellite: Satellite, rows: DataFrame) -> list[Column]:
+    """The columns of source rows that the satellite stores and hashes."""
+    key_columns = [part.column for part in (*satellite.key_sources, *satellite.child_keys)]
+    other = {*key_columns, *satellite.ignored, *FEED_COLUMNS, *_own_columns(satellite)}
+    return [F.col(quote(name)) for name in source_columns(rows) if name not in other]
+
+
 def consolidate(satellite: Satellite, seen: DataFrame) -> DataFrame:
     """Each key's first version and every one that differs from the one before it."""
     flagged = _one_per_time(satellite, seen).withColumn("_repeats", _repeats_previous(satellite))
@@ -55,7 +64,7 @@ def versions_after(satellite: Satellite, seen: DataFrame, stored: DataFrame) ->
     time that is stored already comes from an earlier attempt at this batch and is not repeated.
     """
     key = satellite.hash_key
-    known = stored.join(seen.select(key).distinct(), key, "left_semi").select(
+    known = with_keys_of(stored, seen, [key]).select(
         *satellite.key, F.col("hashdiff").alias("_stored")
     )
     is_new = F.isnull("_stored")

@@ -12,7 +12,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hubwright.audit.deliveries import rescued_values
+from hubwright.sources.scratch import scratch_schema
+from hubwright.streaming import ingest as ingestion
 from hubwright.streaming.ingest import ingest_dataset
+from hubwright.streaming.vault import stream_vault
+from hubwright.vault.loader import load_new_batches, load_vault
 from tests.comparing import tuples
 
 
@@ -88,6 +92,50 @@ def test_a_backlog_is_worked_off_in_bounded_batches(deliver, ingest):
     assert (table.read().count(), table.last_batch()) == (5, 2)
 
 
+@pytest.mark.parametrize("files_per_batch", [1, ingestion.FILES_PER_BATCH])
+def test_a_stopped_delivery_is_one_version_however_many_batches_it_takes(
+    spark, deliver, ingest, schema, tmp_path, files_per_batch
+):
+    def crash(batch: int) -> None:
+        raise InterruptedError
+
+    for number in range(3):
+        deliver(f"{number}.parquet", order_id=["o"], payment_sequential=["1"], value=[number])
+    vault, name = scratch_schema(spark, "vault"), "sat_order_payment_erp"
+    with pytest.raises(StreamingQueryException):
+        ingest(files_per_batch=files_per_batch, after_write=crash)
+    load_new_batches(schema, vault)
+    load_vault(schema, vault, [name])
+    with pytest.raises(ValueError, match="has not finished"):
+        stream_vault(schema, vault, str(tmp_path / "streams"), [name])
+    assert vault.table(name).read().isEmpty()
+
+    bronze = ingest(files_per_batch=files_per_batch).read()
+    load_new_batches(schema, vault)
+    assert tuples(bronze.groupBy("_ingested_at").count(), "count") == [(3,)]
+    assert vault.table(name).read().count() == 1
+
+
+def test_a_stray_file_is_reported_and_a_damaged_one_is_an_error(deliver, ingest, schema):
+    folder = deliver("2026/07/21/a.parquet", order_id=["o1"]).parent
+    (folder / "manifest.json").write_text("{}")
+    assert tuples(ingest().read(), "order_id") == [("o1",)]
+    ((path,),) = tuples(schema.table("erp_payments_ignored_files").read(), "path")
+    assert path.endswith("manifest.json")
+    (folder / "b.parquet").write_text("deliberately damaged for the test")
+    with pytest.raises(StreamingQueryException, match="b.parquet"):
+        ingest()
+
+
+def test_alternating_types_are_read_in_one_group_per_schema(deliver, ingest, monkeypatch):
+    groups, conform = [], ingestion.conform
+    monkeypatch.setattr(ingestion, "conform", lambda *args: groups.append(args) or conform(*args))
+    for number in range(6):
+        deliver(f"{number}.parquet", n=[str(number) if number % 2 else number])
+    assert tuples(ingest().read(), "n") == [(number,) for number in range(6)]
+    assert len(groups) == 2
+
+
 def test_existing_files_can_be_skipped_for_good(deliver, ingest):
     deliver("2026/07/21/old.parquet", order_id=["old"])
     assert not ingest(include_existing=False).exists()

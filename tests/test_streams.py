@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from hubwright.plans.landing_to_vault import refresh_vault
 from hubwright.sources.scratch import scratch_schema
-from hubwright.sources.tables import read_table
+from hubwright.sources.tables import read_table, read_tables
 from hubwright.streaming.activity import activity_totals, current_activity, track_activity
 from hubwright.streaming.vault import stream_vault
-from hubwright.vault import duckdb_sql
+from hubwright.vault import duckdb_sql, model
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 
 
@@ -36,6 +36,20 @@ def test_the_vault_follows_bronze_tables(spark, odd_dir, schema, tmp_path):
     assert_matches_sql(hub.drop("record_source"), odd_dir, keys)
 
 
+@pytest.mark.parametrize("item", [model.HUB_ORDER, model.SAME_AS_CUSTOMER], ids=lambda x: x.name)
+def test_several_streams_feed_one_object_through_replays(spark, odd_dir, schema, tmp_path, item):
+    vault, is_early = scratch_schema(spark, "vault"), F.dayofyear("_ingested_at") < 208
+    for number, batch in enumerate((is_early, ~is_early)):
+        for name, rows in read_tables(spark, odd_dir, item.tables).items():
+            schema.table(name).append_batch(rows.where(batch), number)
+        stream_vault(schema, vault, str(tmp_path), [item.name])
+        forget_last_commit(tmp_path / item.name)
+
+    stored = vault.table(item.name).read().select(item.hash_key, "load_datetime")
+    expected = f"SELECT {item.hash_key}, load_datetime FROM ({duckdb_sql.VAULT[item.name][1]})"
+    assert_matches_sql(stored, odd_dir, expected)
+
+
 def test_a_refresh_loads_only_new_and_committed_batches(spark, frame, schema, tmp_path):
     def refresh(*rows: tuple) -> set[str]:
         if rows:
