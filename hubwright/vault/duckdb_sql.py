@@ -246,9 +246,14 @@ _CUSTOMER_SATELLITES = [name for name in SATELLITE_SOURCES if name.startswith("s
 
 ATTRIBUTE_CHANGE_LOG = _attribute_changes("sat_customer_crm")
 ATTRIBUTE_CHANGE_RATES = " UNION ALL ".join(
-    f"""SELECT '{name}' AS satellite, attribute, count(*) AS changes,
+    f"""SELECT '{name}' AS satellite, attribute, count(customer_hk) AS changes,
                count(DISTINCT customer_hk) AS changed_keys
-        FROM ({_attribute_changes(name)}) GROUP BY 2"""
+        FROM unnest(regexp_extract_all('{SATELLITE_SOURCES[name][3]}', '[a-z_]+')) t(attribute)
+        LEFT JOIN (
+            FROM ({_attribute_changes(name)})
+            WHERE customer_hk IN (
+                SELECT customer_hk FROM ({HUB_CUSTOMER}) WHERE customer_bk <> '^^')
+        ) USING (attribute) GROUP BY 2"""
     for name in _CUSTOMER_SATELLITES
 )
 
@@ -267,11 +272,20 @@ _CUSTOMER_VERSIONS = " UNION ALL ".join(
     f"SELECT customer_hk, '{name}' AS satellite, load_datetime, hashdiff FROM ({VAULT[name][1]})"
     for name in _CUSTOMER_SATELLITES
 )
-CUSTOMER_POINT_IN_TIME = f"""
-    SELECT customer_hk, as_of_date, satellite, max(load_datetime) AS version_load_datetime,
-           arg_max(hashdiff, load_datetime) AS hashdiff
-    FROM ({_CUSTOMER_VERSIONS}) JOIN ({_LOAD_DAYS}) ON load_datetime::DATE <= as_of_date
-    GROUP BY ALL"""
+
+
+def _point_in_time(days: str) -> str:
+    return f"""
+        SELECT customer_hk, as_of_date, satellite, max(load_datetime) AS version_load_datetime,
+               arg_max(hashdiff, load_datetime) AS hashdiff
+        FROM ({_CUSTOMER_VERSIONS}) JOIN ({days}) ON load_datetime::DATE <= as_of_date
+        GROUP BY ALL"""
+
+
+CUSTOMER_POINT_IN_TIME = _point_in_time(_LOAD_DAYS)
+POINT_IN_TIME_ON_CHANGE_DAYS = _point_in_time(
+    f"SELECT DISTINCT load_datetime::DATE AS as_of_date FROM ({_CUSTOMER_VERSIONS})"
+)
 
 ORDER_CUSTOMER_AS_OF = f"""
     WITH purchases AS (

@@ -12,9 +12,9 @@ from hubwright.session import in_parallel
 from hubwright.sources.catalog import Schema
 from hubwright.sources.scratch import materialize, scratch_schema
 from hubwright.sources.tables import Tables, read_tables
-from hubwright.vault import history, hubs, integrity, model, navigation
+from hubwright.vault import history, hubs, integrity, model, navigation, same_as
 from hubwright.vault.lineage import AUDIT_COLUMNS
-from hubwright.vault.loader import load_object, load_objects, stage
+from hubwright.vault.loader import load_object, load_objects, sightings, stage
 from hubwright.vault.satellites import versions
 
 
@@ -149,7 +149,7 @@ def attribute_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_key_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each customer identity was first and last delivered, to spot those that went silent."""
+    """When each identity was first and last delivered, as a customer record or in an order."""
     bronze = _sources(spark, data_dir, model.HUB_CUSTOMER)
     return hubs.tracking(model.HUB_CUSTOMER, hubs.sightings(model.HUB_CUSTOMER, bronze))
 
@@ -206,11 +206,16 @@ def vault_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vault keys that lack a parent, and hub keys that no satellite describes."""
     bronze = _sources(spark, data_dir, *model.RAW_VAULT)
 
-    def keys(item: model.VaultObject) -> tuple[str, DataFrame]:
-        is_satellite = isinstance(item, model.Satellite)
-        return item.name, versions(item, bronze, []) if is_satellite else stage(item, bronze)
+    def keys(item: model.VaultObject) -> DataFrame:
+        if isinstance(item, model.Satellite):
+            return versions(item, bronze, [])
+        if isinstance(item, model.SameAsLink):
+            shown = materialize(same_as.evidence(sightings(item, bronze)), "evidence")
+            return same_as.match_orphans(item, shown, stage(item.hub, bronze))
+        return stage(item, bronze)
 
-    return integrity.orphans(dict(in_parallel(spark, keys, model.RAW_VAULT)))
+    names = [item.name for item in model.RAW_VAULT]
+    return integrity.orphans(dict(zip(names, in_parallel(spark, keys, model.RAW_VAULT))))
 
 
 def vault_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

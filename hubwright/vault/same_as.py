@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hubwright.functions.columns import looked_up, one_row_each, quote, record
 from hubwright.functions.hashing import digest, hash_key, normalized
 from hubwright.operators.grouping import least_row, union_all
-from hubwright.operators.skew import tiled_join
+from hubwright.operators.skew import lookup, tiled_join
 from hubwright.sources.scratch import materialize
 from hubwright.sources.tables import Tables
 from hubwright.vault.lineage import AUDIT_COLUMNS, audit_columns
@@ -80,6 +80,17 @@ def match(link: SameAsLink, fresh: DataFrame, known: DataFrame | None = None) ->
     )
 
 
+def match_orphans(link: SameAsLink, shown: DataFrame, hub: DataFrame) -> DataFrame:
+    """Only the link rows with an end that the hub lacks, from `evidence` that is cheap to read.
+
+    Other holders are never paired with each other, however many share a value.
+    """
+    key = link.hub.hash_key
+    hashed = shown.withColumn(key, digest("identity"))
+    orphans = materialize(lookup(hashed, hub.select(key), [key], "left_anti").drop(key), "orphans")
+    return match(link, orphans, shown)
+
+
 def cross_context_pairs(
     holders: DataFrame, contexts: Sequence[str], known: DataFrame | None = None
 ) -> DataFrame:
