@@ -53,6 +53,37 @@ SAME_AS_STALE_LINKS = f"""
     JOIN details b ON b.customer_hk = customer_hk_right
     WHERE NOT coalesce(left_value = right_value AND left_value <> '', false)"""
 
+_RULE_VALUE = norm("IF(match_rule = 'EXACT_CPF', v.cpf, v.email)")
+SAME_AS_EFFECTIVITY = f"""
+    WITH versions AS (
+        SELECT customer_hk, load_datetime, cpf, email FROM ({vault.SAT_CUSTOMER_CRM})
+        UNION ALL
+        SELECT customer_hk, load_datetime, cpf, invoice_email FROM ({vault.SAT_CUSTOMER_ERP})
+        UNION ALL
+        SELECT customer_hk, load_datetime, NULL, email_address
+        FROM ({vault.SAT_CUSTOMER_ECOMMERCE})),
+    instants AS (
+        SELECT DISTINCT same_as_customer_hk, customer_hk_left, customer_hk_right, match_rule,
+               v.load_datetime AS instant
+        FROM ({SAME_AS_LINK_CUSTOMER})
+        JOIN versions v ON customer_hk IN (customer_hk_left, customer_hk_right)),
+    judged AS (
+        SELECT instants.*,
+               last({_RULE_VALUE} ORDER BY load_datetime) FILTER (customer_hk = customer_hk_left) a,
+               last({_RULE_VALUE} ORDER BY load_datetime) FILTER (customer_hk > customer_hk_left) b,
+               coalesce(a = b AND a <> '', false) AS supported
+        FROM instants JOIN versions v
+          ON customer_hk IN (customer_hk_left, customer_hk_right) AND load_datetime <= instant
+        GROUP BY 1, 2, 3, 4, 5)
+    SELECT same_as_customer_hk, customer_hk_left, customer_hk_right, match_rule, effective_to,
+           effective_to IS NULL AS is_current, min(instant) AS effective_from,
+           arg_min(a, instant) AS shared_value
+    FROM (SELECT *, (SELECT min(instant) FROM judged later
+                     WHERE later.same_as_customer_hk = own.same_as_customer_hk
+                       AND later.instant > own.instant AND NOT later.supported) AS effective_to
+          FROM judged own WHERE supported)
+    GROUP BY ALL"""
+
 STANDARD_DETAILS = rf"""
     SELECT customer_hk, context, left({norm("first_name")}, 3) AS name_start,
            IF(length(c) = 11 AND c <> repeat(left(c, 1), 11), c, NULL) AS cpf,

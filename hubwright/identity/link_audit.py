@@ -1,19 +1,24 @@
-"""Where the same-as link should be doubted: widely shared values and outdated links."""
+"""Where the same-as link should be doubted: widely shared values, and links that do not last."""
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubwright.functions.columns import one_row_each, record
 from hubwright.functions.hashing import normalized
+from hubwright.operators.grouping import union_all
 from hubwright.operators.skew import lookup
+from hubwright.sources.scratch import materialize
+from hubwright.sources.tables import Tables
 from hubwright.vault.model import SAME_AS_CUSTOMER
 from hubwright.vault.same_as import EVIDENCE_KEY
 
 # The current detail that each rule of the link rests on.
 RULE_DETAILS = {"EXACT_CPF": "cpf", "EXACT_EMAIL": "email"}
 
+_LINK_COLUMNS = (SAME_AS_CUSTOMER.hash_key, *SAME_AS_CUSTOMER.pair, "match_rule")
+
 
 def shared_values(sightings: DataFrame) -> DataFrame:
     """Values that several identities of one system show, and how many pairs each causes."""
@@ -33,15 +38,66 @@ def shared_values(sightings: DataFrame) -> DataFrame:
 
 def stale_links(links: DataFrame, details: DataFrame) -> DataFrame:
     """The links whose two identities no longer show one filled value under the link's rule."""
-    link_columns = [SAME_AS_CUSTOMER.hash_key, *SAME_AS_CUSTOMER.pair, "match_rule"]
     value_columns = ["left_value", "right_value"]
     values = (
         record(rule=F.lit(rule), value=normalized(detail)) for rule, detail in RULE_DETAILS.items()
     )
     shown = details.select("customer_hk", one_row_each(values))
-    checked = links.select(*link_columns)
+    checked = links.select(*_LINK_COLUMNS)
     for end, value in zip(SAME_AS_CUSTOMER.pair, value_columns):
         on = [end, "match_rule"]
         checked = lookup(checked, shown.toDF(*on, value), on, "left", census=links)
     stale = checked.where("(left_value = right_value AND left_value <> '') IS NOT TRUE")
-    return stale.select(*link_columns, *value_columns)
+    return stale.select(*_LINK_COLUMNS, *value_columns)
+
+
+def support_periods(links: DataFrame, histories: Tables) -> DataFrame:
+    """Each link's unbroken periods in which both identities showed one filled value.
+
+    `histories` has the satellite of each matched table. A link's timeline holds only the times at
+    which one of its two values changed, so no window sees more than two rows per load.
+    """
+    changes = materialize(_value_changes(histories), "evidence-changes")
+    left, right = (
+        lookup(
+            links.select(*_LINK_COLUMNS),
+            changes.withColumnsRenamed({"customer_hk": end, "value": side}),
+            [end, "match_rule"],
+        )
+        for end, side in zip(SAME_AS_CUSTOMER.pair, ("lhs", "rhs"))
+    )
+    # The default frame takes in all rows of one time, so both sides can change at once.
+    in_time = Window.partitionBy(SAME_AS_CUSTOMER.hash_key).orderBy("load_datetime")
+    shown = {side: F.last(side, ignorenulls=True).over(in_time) for side in ("lhs", "rhs")}
+    return (
+        left.unionByName(right, allowMissingColumns=True)
+        .withColumns(shown)
+        .withColumn("supported", F.expr("(lhs = rhs AND lhs <> '') IS TRUE"))
+        .withColumn("was_supported", F.lag("supported", default=False).over(in_time))
+        .where("supported <> was_supported")
+        .withColumn("effective_to", F.lead("load_datetime").over(in_time))
+        .where("supported")
+        .selectExpr(
+            *_LINK_COLUMNS,
+            "load_datetime AS effective_from",
+            "effective_to",
+            "effective_to IS NULL AS is_current",
+            "lhs AS shared_value",
+        )
+    )
+
+
+def _value_changes(histories: Tables) -> DataFrame:
+    """Each identity's value under each rule, whenever it became another. Null counts as empty."""
+    values = union_all(
+        histories[item.identity.table].select(
+            "customer_hk",
+            "load_datetime",
+            F.lit(item.rule).alias("match_rule"),
+            F.coalesce(normalized(item.column), F.lit("")).alias("value"),
+        )
+        for item in SAME_AS_CUSTOMER.evidence
+    )
+    in_time = Window.partitionBy("customer_hk", "match_rule").orderBy("load_datetime")
+    compared = values.withColumn("before", F.lag("value").over(in_time))
+    return compared.where("value IS DISTINCT FROM before").drop("before")

@@ -42,6 +42,14 @@ def same_as_stale_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_audit.stale_links(links, details)
 
 
+def same_as_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each same-as link was supported by the values then current."""
+    bronze = read_tables(spark, data_dir, _MATCHED_TABLES)
+    links = materialize(stage(SAME_AS_CUSTOMER, bronze), "links")
+    histories = detail_histories(bronze, _MATCHED_TABLES, list(link_audit.RULE_DETAILS.values()))
+    return link_audit.support_periods(links, histories)
+
+
 def match_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each same-as rule against the customer master."""
     tables = read_tables(spark, data_dir, [*_MATCHED_TABLES, "customer_master"])

@@ -19,10 +19,8 @@ from hubwright.vault import same_as
 from hubwright.vault.model import SAME_AS_CUSTOMER, KeySource
 from hubwright.vault.same_as import EVIDENCE_KEY, MATCH_KEY
 
-# The links of a value with more holders are counted without being listed. The limit bounds the
-# broadcast of such values and each identity's set of them; links of further ones are listed.
+# The links of a value with more holders are counted without being listed.
 CROWD_SIZE = 100
-CROWD_LIMIT = 1000
 
 _SCOPE = ["match_rule", "context_a", "context_b"]
 _FIGURES = ["links", "labelled_links", "correct_links", "true_pairs"]
@@ -108,18 +106,9 @@ def _units(holders: DataFrame) -> DataFrame:
 
     A class is the identities of one system that hold the same set of crowded values.
     """
-    crowded = (
-        holders.groupBy(F.xxhash64(*MATCH_KEY).alias("value_hash"))
-        .agg(F.count("*").alias("crowd"))
-        .where(F.col("crowd") > CROWD_SIZE)
-        .orderBy(F.desc("crowd"), "value_hash")
-        .limit(CROWD_LIMIT)
-    )
-    marked = (
-        holders.withColumn("value_hash", F.xxhash64(*MATCH_KEY))
-        .join(F.broadcast(crowded), "value_hash", "left")
-        .drop("value_hash")
-    )
+    crowds = holders.groupBy(*MATCH_KEY).agg(F.count("*").alias("crowd"))
+    crowded = crowds.where(F.col("crowd") > CROWD_SIZE)
+    marked = materialize(lookup(holders, crowded, MATCH_KEY, "left"), "quality")
     memberships = (
         marked.where("crowd IS NOT NULL")
         .groupBy("identity", "match_rule", "context", "labelled")

@@ -1,5 +1,6 @@
 """Match confidences against brute force and held-out pairs, and the upkeep of identity groups."""
 
+from datetime import datetime
 from math import prod
 from statistics import fmean
 
@@ -9,6 +10,8 @@ from pyspark.ml.classification import LogisticRegressionModel
 from hubwright.identity import candidates, duckdb_sql, groups, match_model, queries, rule_quality
 from hubwright.identity.match_weights import MatchWeights
 from hubwright.sources.state import SavedState
+from hubwright.vault import model, same_as
+from hubwright.vault.loader import sightings, stage
 from tests.comparing import assert_matches_sql, plan_of, query, tuples
 
 
@@ -91,11 +94,35 @@ def test_a_stored_model_scores_new_pairs_and_one_class_gives_no_model(frame, sch
 
 def test_links_of_crowded_values_are_counted_exactly(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(rule_quality, "CROWD_SIZE", 2)
-    monkeypatch.setattr(rule_quality, "CROWD_LIMIT", 15)
     found = queries.match_rule_quality(spark, odd_dir)
     assert_matches_sql(found, odd_dir, duckdb_sql.MATCH_RULE_QUALITY)
 
 
+def two_systems(spark, people: int, tax_number: str, day: str = "1") -> dict:
+    """Made-up CRM and ERP tables that give person `id` the same tax number."""
+    return {
+        f"{system}_customers": spark.range(people).selectExpr(
+            f"IF(id = 0, '', string(id)) AS {system}_customer_id",
+            f"string({tax_number}) AS cpf",
+            f"make_timestamp_ntz(2026, 7, {day}, 0, 0, 0) AS _ingested_at",
+        )
+        for system in ("crm", "erp")
+    }
+
+
+def test_orphans_are_matched_without_pairing_the_other_holders(spark):
+    bronze = two_systems(spark, 3000, tax_number="7")
+    shown = same_as.evidence(sightings(model.SAME_AS_CUSTOMER, bronze))
+    links = same_as.match_orphans(model.SAME_AS_CUSTOMER, shown, stage(model.HUB_CUSTOMER, bronze))
+    assert links.count() == 2 * 3000 - 1
+
+
+def test_spanning_edges_since_a_time_cover_all_holders_of_the_values_seen_since(spark):
+    seen = sightings(model.SAME_AS_CUSTOMER, two_systems(spark, 7, "id % 3", day="id + 1"))
+    assert groups.spanning_edges(seen).count() == 3 * 3
+    assert groups.spanning_edges(seen, since=datetime(2026, 7, 7)).count() == 3
+
+
 def test_widely_shared_values_are_cut_before_the_shuffle(spark):
     shared = (f"'x' AS {detail}" for detail in candidates.CONTACT_DETAILS)
     identities = spark.range(100).selectExpr("id AS customer_hk", "id % 2 AS context", *shared)
