@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hubwright.functions.columns import record
-from hubwright.keys.review import CANDIDATE_FIELDS
+from hubwright.keys.review import ANSWER_JSON_SCHEMA, CANDIDATE_FIELDS, RULES
 from hubwright.session import in_parallel
 from hubwright.sources.tables import local_frame
 
@@ -47,7 +47,10 @@ class ChatModel:
             "model": self.name,
             "messages": [{"role": "user", "content": prompt}],
             "temperature": 0,
-            "response_format": {"type": "json_object"},
+            "response_format": {
+                "type": "json_schema",
+                "json_schema": {"name": "answer", "strict": True, "schema": ANSWER_JSON_SCHEMA},
+            },
         }
         request = Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
         if self.token:
@@ -77,20 +80,32 @@ def ask_model(requests: DataFrame, complete: Callable[[str], str], model_name: s
 
 
 def answer_by_rules(requests: DataFrame) -> DataFrame:
-    """Recommend the smallest, then best scored, candidate made only of issued identifiers."""
+    """Recommend the smallest, then best scored, candidate that identifies the table's own entity.
 
-    def is_issued(key: Column) -> Column:
-        return F.forall(key["columns"], lambda name: name.rlike(ISSUED_IDENTIFIER))
+    All of its columns must be issued identifiers, and one must name the entity or none: in a table
+    of orders, `customer_id` is a reference, however unique it is. A tie is left to a reviewer.
+    """
+    entity = F.regexp_extract(F.lower("table_name"), r"([^_.]+?)s?\z", 1)
+
+    def is_own(name: Column) -> Column:
+        named = F.regexp_replace(F.lower(name), ISSUED_IDENTIFIER, "")
+        return (named == "") | (F.substring_index(named, "_", -1) == entity)
+
+    def is_suitable(key: Column) -> Column:
+        is_issued = F.forall(key["columns"], lambda name: name.rlike(ISSUED_IDENTIFIER))
+        return is_issued & F.exists(key["columns"], is_own)
 
     def ranked(key: Column) -> Column:
-        return record(size=key["key_size"], shortfall=-key["score"], key=key)
+        return record(rank=record(size=key["key_size"], shortfall=-key["score"]), key=key)
 
     fields = ", ".join(f"{name} {kind}" for name, kind in CANDIDATE_FIELDS.items())
-    suitable = F.filter(F.from_json("candidates_json", f"array<struct<{fields}>>"), is_issued)
-    return requests.withColumn("best", F.array_min(F.transform(suitable, ranked))["key"]).select(
+    suitable = F.filter(F.from_json("candidates_json", f"array<struct<{fields}>>"), is_suitable)
+    first, second = F.get("ranking", 0), F.get("ranking", 1)
+    best = F.when(~first["rank"].eqNullSafe(second["rank"]), first["key"])
+    return requests.withColumn("ranking", F.sort_array(F.transform(suitable, ranked))).select(
         "table_name",
-        F.lit("rules").alias("answered_by"),
-        F.to_json(_recommendation(F.col("best"))).alias("result"),
+        F.lit(RULES).alias("answered_by"),
+        F.to_json(_recommendation(best)).alias("result"),
         F.lit(None).cast("string").alias("error_message"),
     )
 
@@ -108,8 +123,8 @@ def _recommendation(key: Column) -> Column:
         decision=F.when(key.isNull(), "NEEDS_REVIEW").otherwise("RECOMMENDED"),
         confidence=F.when(is_proven, "HIGH").when(is_unique, "MEDIUM").otherwise("LOW"),
         explanation=F.coalesce(
-            F.concat(F.lit("The smallest candidate made of issued identifiers: "), key["reason"]),
-            F.lit("No candidate is made only of issued identifiers"),
+            F.concat(F.lit("The smallest identifier of the table's own entity: "), key["reason"]),
+            F.lit("No one candidate stands out as the identifier of the table's own entity"),
         ),
         warnings=F.array_compact(warnings),
     )

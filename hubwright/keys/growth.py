@@ -16,18 +16,24 @@ ESTIMATE_ERROR = 0.01
 
 
 def summarize_new_rows(bronze: Tables, summaries: Table) -> None:
-    """Append sketches of the rows ingested since the last call; earlier rows are not needed.
+    """Append sketches of the ingestion runs that have none yet, also of backfilled ones.
 
-    The key is a table's first column.
+    Of the other runs only the time is read, and their rows need not be there at all. The key is a
+    table's first column.
     """
-    covered = {}
+    runs = union_all(
+        bronze[name].select(F.lit(name).alias("table_name"), "_ingested_at") for name in bronze
+    )
+    new_runs = None
     if summaries.exists():
-        covered = dict(summaries.read().groupBy("table_name").agg(F.max("covered_until")).collect())
+        covered = summaries.read().select("table_name", F.explode("covered_runs"))
+        new_runs = runs.distinct().subtract(covered).collect()
 
     def new_keys(name: str) -> DataFrame:
         rows = bronze[name]
-        if name in covered:
-            rows = rows.where(F.col("_ingested_at") > utc_time(covered[name]))
+        if new_runs is not None:
+            times = [utc_time(time) for table, time in new_runs if table == name]
+            rows = rows.where(F.col("_ingested_at").isin(times))
         key = normalized(quote(rows.columns[0]))
         return rows.select(F.lit(name).alias("table_name"), "_ingested_at", key.alias("key"))
 
@@ -37,12 +43,11 @@ def summarize_new_rows(bronze: Tables, summaries: Table) -> None:
         .groupBy("table_name", F.to_date("_ingested_at").alias("load_date"))
         .agg(
             F.count("*").alias("row_count"),
-            F.max("_ingested_at").alias("covered_until"),
+            F.collect_set("_ingested_at").alias("covered_runs"),
             sketch.alias("sketch"),
         )
     )
-    # A table's new days go into one file, so a stopped write cannot leave a gap among them.
-    summaries.append(days.repartition("table_name"))
+    summaries.append(days)
 
 
 def key_growth(summaries: DataFrame) -> DataFrame:

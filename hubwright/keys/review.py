@@ -40,6 +40,20 @@ CANDIDATE_FIELDS = {
 }
 ANSWER_SCHEMA = """recommended_columns ARRAY<STRING>, decision STRING, confidence STRING,
                    explanation STRING, warnings ARRAY<STRING>"""
+ANSWER_JSON_SCHEMA = {
+    "type": "object",
+    "properties": {
+        "recommended_columns": {"type": "array", "items": {"type": "string"}},
+        "decision": {"type": "string", "enum": ["RECOMMENDED", "NEEDS_REVIEW"]},
+        "confidence": {"type": "string", "enum": ["HIGH", "MEDIUM", "LOW"]},
+        "explanation": {"type": "string"},
+        "warnings": {"type": "array", "items": {"type": "string"}},
+    },
+    "required": ["recommended_columns", "decision", "confidence", "explanation", "warnings"],
+    "additionalProperties": False,
+}
+# What `answered_by` says where fixed rules answered in a model's place.
+RULES = "rules"
 # How the stored error begins when an answer cannot be read.
 MALFORMED_ANSWER = "Unexpected AI result JSON: "
 
@@ -70,14 +84,17 @@ def read_answers(answers: DataFrame, candidates: DataFrame) -> DataFrame:
 
     A failed or malformed answer marks only its own table. `offered` tells whether the recommended
     key is one of the candidates, which exposes an invented one. Other columns are passed on.
+    A recommendation that is `answered_by` the rules gets a status of its own.
     """
     offers = candidates.groupBy("table_name").agg(F.collect_set("key_columns").alias("offers"))
     recommended = F.col("answer.recommended_columns")
     is_incomplete = F.isnull("answer.decision") | F.isnull(recommended)
     complaint = F.concat(F.lit(MALFORMED_ANSWER), "result")
     error = F.coalesce("error_message", F.when(is_incomplete, complaint))
+    author = F.col("answered_by") if "answered_by" in answers.columns else F.lit(None)
     status = (
         F.when(error.isNotNull(), "AI_ERROR")
+        .when((F.size(recommended) > 0) & (author == RULES), "RULE_RECOMMENDED")
         .when(F.size(recommended) > 0, "AI_RECOMMENDED")
         .otherwise("NEEDS_REVIEW")
     )

@@ -143,6 +143,16 @@ def test_adding_a_day_of_growth_needs_no_earlier_rows(spark, schema):
     assert tuples(days, "row_count", "approx_keys_to_date") == [(10, 10), (10, 15)]
 
 
+def test_a_backfilled_day_is_counted_in_key_growth(spark, schema):
+    summaries = schema.table("sketches")
+    ingested_at = F.expr("make_timestamp_ntz(2026, 7, id, 0, 0, 0)")
+    rows = spark.range(1, 4).withColumn("_ingested_at", ingested_at)
+    for known in (rows.where("id <> 2"), rows):
+        growth.summarize_new_rows({"t": known}, summaries)
+    days = growth.key_growth(summaries.read())
+    assert tuples(days, "row_count", "approx_keys_to_date") == [(1, 1), (1, 2), (1, 3)]
+
+
 def test_containment_covers_more_columns_than_one_mask_word(spark):
     child = spark.range(100).selectExpr(*(f"id + {n} AS c{n}_id" for n in range(70)))
     found = key_containment({"child": child, "parent": spark.range(100).toDF("key")}, ["parent"])
@@ -190,9 +200,36 @@ def test_every_bronze_table_is_reviewed_with_its_discovered_keys(spark, sample_d
         row.table_name: [entry["columns"] for entry in json.loads(row.candidates_json)]
         for row in requests
     }
-    assert len(recommendations) == len(DATASETS)
-    for row in recommendations:
-        assert row.recommended_bk in [[], *discovered[row.table_name]]
+    assert {row.table_name: row.recommended_bk for row in recommendations} == {
+        "crm_customers": ["crm_customer_id"],
+        "erp_customers": ["erp_customer_id"],
+        "ecommerce_customers": ["ecommerce_customer_id"],
+        "loyalty_customers": ["loyalty_customer_id"],
+        "erp_orders": ["order_id"],
+        "erp_payments": ["order_id", "payment_sequential"],
+        "ecommerce_products": [],
+        "ecommerce_sellers": ["seller_id"],
+    }
+    assert {row.status for row in recommendations} == {"RULE_RECOMMENDED", "NEEDS_REVIEW"}
+
+
+def test_the_rules_prefer_the_tables_own_id_and_leave_ties_to_a_reviewer(spark):
+    columns = {
+        "erp_orders": ["customer_id", "order_id"],
+        "invoices": ["customer_id"],
+        "stores": ["old_store_id", "new_store_id"],
+    }
+    tables = {
+        name: spark.range(20).select([F.col("id").alias(column) for column in own])
+        for name, own in columns.items()
+    }
+    found = materialize(discover_keys(tables), "candidates")
+    answers = read_answers(advisors.answer(review_requests(found, tables, "raw")), found)
+    assert tuples(answers, "table_name", "recommended_bk", "status") == [
+        ("erp_orders", ["order_id"], "RULE_RECOMMENDED"),
+        ("invoices", [], "NEEDS_REVIEW"),
+        ("stores", [], "NEEDS_REVIEW"),
+    ]
 
 
 def test_a_bad_answer_marks_only_itself(frame, candidates):
@@ -230,7 +267,9 @@ def test_a_configured_model_is_asked_once_per_table(candidates, configure, monke
     prompts = []
 
     def reply(request, timeout):
-        prompt = json.loads(request.data)["messages"][0]["content"]
+        body = json.loads(request.data)
+        assert "recommended_columns" in body["response_format"]["json_schema"]["schema"]["required"]
+        prompt = body["messages"][0]["content"]
         prompts.append(prompt)
         if "raw.empty" in prompt:
             raise TimeoutError("too slow")
