@@ -1,6 +1,7 @@
 """The delivery reports in plain DuckDB SQL: an independent statement that tests compare with."""
 
 from hubwright.sources.datasets import DATASETS, GRAIN_KEYS, INTERNAL_TABLES, SOURCE_EXPORTS
+from hubwright.vault.duckdb_sql import readable_amount, readable_time
 
 BRONZE_FILE_AUDIT = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, source_file, row_count, source_date, ingested_at,
@@ -35,3 +36,46 @@ SOURCE_KEY_CHECK = " UNION ALL ".join(
 DUPLICATE_PAYMENT_KEYS = """
     SELECT order_id, payment_sequential, count(*) AS row_count
     FROM erp_payments GROUP BY 1, 2 HAVING row_count > 1"""
+
+_EMAIL = r"regexp_full_match(trim(#, ' '), '[^@\x20\x09-\x0D]+@[^@\x20\x09-\x0D]+')"
+_TIME = readable_time("trim(#, ' ')") + " IS NOT NULL"
+_COUNT = "regexp_full_match(trim(#, ' '), '[0-9]{1,9}')"
+# What the values of a table's column, written #, must satisfy.
+_CONDITIONS = (
+    ("crm_customers", "annual_income", "# BETWEEN 25000 AND 350000"),
+    ("crm_customers", "email", _EMAIL),
+    ("crm_customers", "status", "trim(#, ' ') IN ('ACTIVE', 'INACTIVE', 'PROSPECT')"),
+    ("crm_customers", "risk_score", "# BETWEEN 0 AND 100"),
+    ("erp_customers", "tax_category", "trim(#, ' ') IN ('Normal', 'Simples', 'MEI')"),
+    ("erp_customers", "invoice_email", _EMAIL),
+    ("ecommerce_customers", "email_address", _EMAIL),
+    ("loyalty_customers", "tier", "trim(#, ' ') IN ('Bronze', 'Silver', 'Gold', 'Platinum')"),
+    ("erp_orders", "order_purchase_timestamp", _TIME),
+    ("erp_orders", "order_approved_at", _TIME),
+    ("erp_orders", "order_delivered_carrier_date", _TIME),
+    ("erp_orders", "order_delivered_customer_date", _TIME),
+    ("erp_orders", "order_estimated_delivery_date", _TIME),
+    ("erp_payments", "payment_sequential", _COUNT),
+    ("erp_payments", "payment_installments", _COUNT),
+    ("erp_payments", "payment_value", readable_amount("#") + " IS NOT NULL"),
+    ("ecommerce_sellers", "seller_rating", "# BETWEEN 3.5 AND 5"),
+)
+
+
+def _judged_rows(table: str) -> str:
+    key = DATASETS[table].id_column
+    failures = "".join(
+        f", IF(# IS NULL OR {condition}, NULL, '#')".replace("#", column)
+        for owner, column, condition in _CONDITIONS
+        if owner == table
+    )
+    return f"""
+        SELECT '{table}' AS table_name, {key} AS business_key, _ingested_at AS ingested_at,
+               list_sort(list_distinct([
+                   IF(trim({key}, ' ') <> '', NULL, '{key}'),
+                   IF(_rescued_data IS NULL, NULL, '_rescued_data'){failures}])) AS failed_columns,
+               len(failed_columns) = 0 AS accepted
+        FROM {table}"""
+
+
+BRONZE_QUALITY_GATE = " UNION ALL ".join(map(_judged_rows, DATASETS))

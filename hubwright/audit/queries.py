@@ -2,14 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubwright.audit import deliveries, shape
-from hubwright.sources.datasets import (
-    DATASETS,
-    GRAIN_KEYS,
-    INTERNAL_TABLES,
-    SOURCE_EXPORTS,
-    without_lineage,
-)
+from hubwright.audit import deliveries, quality, shape
+from hubwright.operators.grouping import union_all
+from hubwright.sources.datasets import DATASETS, GRAIN_KEYS, INTERNAL_TABLES, SOURCE_EXPORTS
+from hubwright.sources.scratch import scratch_schema
 from hubwright.sources.tables import read_table, read_tables
 
 _ALL_TABLES = (*DATASETS, *SOURCE_EXPORTS, *INTERNAL_TABLES)
@@ -21,8 +17,20 @@ def bronze_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payments_restored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All Bronze payments with their rescued values put back, so that totals can include them."""
-    return without_lineage(deliveries.restore_rescued(read_table(spark, data_dir, "erp_payments")))
+    """All Bronze payments with their rescued values put back, so that totals can include them.
+
+    `_ingested_at` stays, since it tells a corrected amount from the one it replaces.
+    """
+    restored = deliveries.restore_rescued(read_table(spark, data_dir, "erp_payments"))
+    lineage = {name for name in restored.columns if name.startswith("_")}
+    return restored.drop(*lineage - {"_ingested_at"})
+
+
+def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every Bronze row as accepted or quarantined, and list which columns each failed."""
+    target = scratch_schema(spark, "quality")
+    quality.run_quality_gate(read_tables(spark, data_dir, DATASETS), target)
+    return union_all(quality.verdicts(target, name) for name in DATASETS).drop("source_date")
 
 
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Reports on deliveries that SQL cannot state. The rescued values are made up for the tests."""
 
 import json
+from datetime import date, datetime
 from decimal import Decimal
 
-from hubwright.audit import queries
+from hubwright.audit import quality, queries
 from hubwright.audit.deliveries import restore_rescued
 from hubwright.customers.purchases import order_values
 from hubwright.sources.datasets import DATASETS
@@ -47,7 +48,7 @@ def test_rescued_values_equal_those_that_python_reads(spark, data_dir):
 
 def test_restored_payments_equal_those_that_python_restores(spark, data_dir):
     expected = []
-    for row in query(data_dir, "SELECT COLUMNS('^[^_]'), _rescued_data FROM erp_payments"):
+    for row in query(data_dir, "SELECT COLUMNS('^[^_]|_rescued|_ingested') FROM erp_payments"):
         rescued = dict(members(row.pop("_rescued_data") or ""))
         restored = [name for name in row if row[name] is None and rescued.get(name) is not None]
         expected.append(row | {name: rescued[name] for name in restored})
@@ -66,6 +67,39 @@ def test_restored_amounts_count_toward_order_values(frame):
     assert tuples(order_values(restore_rescued(payments))) == [("O", 2, Decimal("137.50"))]
 
 
+def test_a_restored_correction_replaces_a_larger_amount(spark, frame, tmp_path):
+    frame(
+        """order_id STRING, payment_sequential STRING, payment_id STRING, payment_value STRING,
+           _rescued_data STRING, _ingested_at TIMESTAMP_NTZ""",
+        ("o", "1", None, "90.00", None, datetime(2026, 7, 1)),
+        ("o", "1", None, None, '{"payment_value": 9.00}', datetime(2026, 7, 2)),
+    ).write.parquet(str(tmp_path / "erp_payments.parquet"))
+    restored = queries.payments_restored(spark, str(tmp_path))
+    assert tuples(order_values(restored)) == [("O", 1, Decimal("9.00"))]
+
+
+def test_the_quality_gate_types_sound_rows_and_keeps_the_others_as_they_are(frame, schema):
+    lineage = date(2026, 7, 1), datetime(2026, 7, 2)
+    payments = frame(
+        """order_id STRING, payment_sequential STRING, payment_value STRING, _rescued_data STRING,
+           _source_date DATE, _ingested_at TIMESTAMP_NTZ""",
+        ("o", " 02 ", "1.5", None, *lineage),
+        (" ", "1", "1,5", None, *lineage),
+    )
+    for _ in range(2):
+        quality.run_quality_gate({"erp_payments": payments}, schema)
+    names = ["erp_payments_accepted", "erp_payments_quarantine", quality.REPORT_TABLE]
+    accepted, quarantined, report = schema.read(names).values()
+    assert tuples(accepted) == [("o", 2, Decimal("1.50"), None, *lineage)]
+    assert tuples(quarantined) == [(" ", "1", "1,5", None, *lineage, ["order_id", "payment_value"])]
+    assert tuples(report, "column_name", "rows_checked", "rows_failed") == [
+        ("_rescued_data", 2, 0),
+        ("order_id", 2, 1),
+        ("payment_sequential", 2, 0),
+        ("payment_value", 2, 1),
+    ]
+
+
 def test_the_most_repeated_payment_keys_come_first(spark, odd_dir):
     counts = [row.row_count for row in queries.duplicate_payment_keys(spark, odd_dir).collect()]
     assert counts == sorted(counts, reverse=True) and counts[0] > counts[-1]
