@@ -11,7 +11,7 @@ def last_of(value: str, condition: str) -> str:
     return f"last({value} ORDER BY event_time, event_id) FILTER ({condition})"
 
 
-def _state(satellite: str, context: str) -> str:
+def state_of(satellite: str, context: str) -> str:
     system_id = f"{context.lower()}_customer_id"
     return f"""(
         SELECT customer_unique_id, {system_id}, version.*
@@ -26,10 +26,10 @@ def holds(system: str) -> str:
     return f"{norm(system_id)} <> '' AND {norm(system_id)} IN ({known})"
 
 
-_CRM = _state(vault.SAT_CUSTOMER_CRM, "CRM")
-_ERP = _state(vault.SAT_CUSTOMER_ERP, "ERP")
-_ACCOUNTS = _state(vault.SAT_CUSTOMER_ECOMMERCE, "ECOMMERCE")
-_MEMBERS = _state(vault.SAT_CUSTOMER_LOYALTY, "LOYALTY")
+_CRM = state_of(vault.SAT_CUSTOMER_CRM, "CRM")
+_ERP = state_of(vault.SAT_CUSTOMER_ERP, "ERP")
+_ACCOUNTS = state_of(vault.SAT_CUSTOMER_ECOMMERCE, "ECOMMERCE")
+_MEMBERS = state_of(vault.SAT_CUSTOMER_LOYALTY, "LOYALTY")
 
 _FULL_ADDRESS = "event_type = 'ADDRESS_CHANGED' AND payload.street || payload.city || payload.state"
 APPLY_CONTACT_CHANGES = f"""
@@ -192,9 +192,17 @@ CHANGE_EVENT_PROBLEMS = f"""
         WHEN event_type NOT IN ('LOGIN', 'NEW_ORDER', 'LOYALTY_REDEEM', 'NEW_CUSTOMER',
             'PHONE_CHANGED', 'EMAIL_CHANGED', 'ADDRESS_CHANGED') THEN 'UNKNOWN_TYPE'
         WHEN customer_unique_id IS NULL THEN 'NO_PERSON'
-        WHEN event_type = 'NEW_CUSTOMER'
-            THEN IF(global_customer_id IS NULL, NULL, 'ALREADY_A_CUSTOMER')
+        WHEN event_type = 'NEW_CUSTOMER' THEN CASE
+            WHEN global_customer_id IS NOT NULL THEN 'ALREADY_A_CUSTOMER'
+            WHEN row_number() OVER (
+                PARTITION BY customer_unique_id, event_type ORDER BY event_time, event_id) > 1
+                THEN 'REPEATED_SIGN_UP' END
         WHEN global_customer_id IS NULL THEN 'UNKNOWN_PERSON'
+        WHEN CASE event_type
+            WHEN 'LOGIN' THEN {holds("ecommerce")}
+            WHEN 'NEW_ORDER' THEN {holds("erp")}
+            WHEN 'LOYALTY_REDEEM' THEN {holds("loyalty")}
+            ELSE {holds("crm")} END IS NOT TRUE THEN 'NOT_HELD'
         WHEN CASE event_type
             WHEN 'PHONE_CHANGED' THEN payload.phone
             WHEN 'EMAIL_CHANGED' THEN payload.email
@@ -204,4 +212,5 @@ CHANGE_EVENT_PROBLEMS = f"""
             ELSE '' END IS NULL THEN 'INCOMPLETE_PAYLOAD'
         WHEN event_type = 'LOYALTY_REDEEM' AND payload.points < 0 THEN 'NEGATIVE_POINTS'
         END AS problem
-    FROM {EVENTS} LEFT JOIN customer_master USING (customer_unique_id) WHERE problem IS NOT NULL"""
+    FROM {EVENTS} LEFT JOIN customer_master USING (customer_unique_id)
+    QUALIFY problem IS NOT NULL"""

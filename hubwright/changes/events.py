@@ -45,9 +45,15 @@ def requested_points() -> Column:
     return at_least_zero(payload_of("LOYALTY_REDEEM", "points"))
 
 
+def known_distinct(events: DataFrame) -> DataFrame:
+    """Note on a stored batch that it has no copies, so that `each_once` need not shuffle it."""
+    return events.withMetadata("event_id", {"distinct": True})
+
+
 def each_once(events: DataFrame, types: Sequence[str], *columns: ColumnOrName) -> DataFrame:
     """The id, the person and some more columns of each event of the given types."""
-    return events.where(has_type(*types)).select("event_id", PERSON, *columns).distinct()
+    wanted = events.where(has_type(*types)).select("event_id", PERSON, *columns)
+    return wanted if events.schema["event_id"].metadata.get("distinct") else wanted.distinct()
 
 
 def last_value(value: ColumnOrName) -> Column:

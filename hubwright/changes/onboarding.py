@@ -43,6 +43,7 @@ def new_customers(
             "phone_number": F.col("phone"),
             "created_at": sign_up_date,
             "account_created": sign_up_date,
+            "last_login": F.col("event_time"),
             "join_date": sign_up_date,
             "status": F.lit("ACTIVE"),
             "active_member": F.lit(True),

@@ -121,10 +121,7 @@ def changed_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer records that each system must publish after the events."""
     tables = _read(spark, data_dir, *CUSTOMER_DATASETS)
     master, events = tables["customer_master"], tables["change_events"]
-    held = {
-        name: held_ids(master, tables[name], DATASETS[name].id_column) for name in CUSTOMER_DATASETS
-    }
-    return outputs.changed_keys(held, events, onboarding.new_customers(events, master))
+    return outputs.changed_keys(_held(tables), events, onboarding.new_customers(events, master))
 
 
 def publish_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,14 +147,21 @@ def append_payment_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_event_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the daily run passes over or can use only in part, and why."""
-    tables = _read(spark, data_dir)
-    return problem_events(tables["change_events"], tables["customer_master"])
+    tables = _read(spark, data_dir, *CUSTOMER_DATASETS)
+    return problem_events(tables["change_events"], tables["customer_master"], _held(tables))
 
 
 def _read(spark: SparkSession, data_dir: str, *datasets: str) -> Tables:
     return read_tables(spark, data_dir, [*INTERNAL_TABLES, *datasets])
 
 
+def _held(tables: Tables) -> Tables:
+    return {
+        name: held_ids(tables["customer_master"], tables[name], DATASETS[name].id_column)
+        for name in CUSTOMER_DATASETS
+    }
+
+
 def _state(tables: Tables, dataset: str, attributes: Sequence[str] | None = None) -> DataFrame:
     satellite = SATELLITE_OF[dataset]
     history = versions(satellite, tables, attributes) if attributes else stage(satellite, tables)

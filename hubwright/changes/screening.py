@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubwright.changes.apply import CONTACT_FIELDS
-from hubwright.changes.events import EVENT_TYPES, has_type, payload_of
-from hubwright.functions.columns import any_of
+from hubwright.changes.events import EVENT_ORDER, EVENT_TYPES, has_type, payload_of
+from hubwright.functions.columns import any_of, looked_up
+from hubwright.operators.grouping import union_all
 from hubwright.operators.skew import lookup
 from hubwright.sources.datasets import PERSON
+from hubwright.sources.tables import Tables
 
 # The payload fields without which an event of each type does not have its full effect.
 REQUIRED_FIELDS = {
@@ -16,22 +18,30 @@ REQUIRED_FIELDS = {
     "LOYALTY_REDEEM": ("points",),
 }
 
+# The dataset whose record an event is meant for. An order earns points only as a side effect.
+TARGETS = {kind: name for name, kinds in reversed(EVENT_TYPES.items()) for kind in kinds}
 
-def problem_events(events: DataFrame, master: DataFrame) -> DataFrame:
-    """One row per event that its sender should look at, with the first problem that it has."""
-    known_types = {"NEW_CUSTOMER"}.union(*EVENT_TYPES.values())
+
+def problem_events(events: DataFrame, master: DataFrame, held: Tables) -> DataFrame:
+    """One row per event that its sender should look at, with the first problem that it has.
+
+    `held` has, for each customer dataset, the people of whom it has a record.
+    """
     once = events.select(
         "event_id", "event_type", PERSON, "received_at", _payload_problem().alias("problem")
     ).distinct()
-    people = master.select(PERSON, F.lit(True).alias("is_listed"))
-    is_sign_up, is_listed = has_type("NEW_CUSTOMER"), F.isnotnull("is_listed")
+    is_sign_up = has_type("NEW_CUSTOMER")
+    is_listed = F.array_contains("datasets", "customer_master").eqNullSafe(True)
     problem = (
-        F.when(~has_type(*sorted(known_types)), "UNKNOWN_TYPE")
+        F.when(~has_type("NEW_CUSTOMER", *TARGETS), "UNKNOWN_TYPE")
         .when(F.isnull(PERSON), "NO_PERSON")
         .when(is_sign_up & is_listed, "ALREADY_A_CUSTOMER")
+        .when(is_sign_up & (F.col("event_id") != F.col("first_sign_up")), "REPEATED_SIGN_UP")
         .when(~is_sign_up & ~is_listed, "UNKNOWN_PERSON")
+        .when(~F.array_contains("datasets", looked_up("event_type", TARGETS)), "NOT_HELD")
         .otherwise(F.col("problem"))
     )
+    people = _people({"customer_master": master, **held}, events.where(is_sign_up))
     return (
         lookup(once, people, [PERSON], "left", census=events)
         .withColumn("problem", problem)
@@ -40,6 +50,22 @@ def problem_events(events: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def _people(tables: Tables, sign_ups: DataFrame) -> DataFrame:
+    """Per person, the tables that hold them and the id of their first sign-up."""
+    records = union_all(
+        rows.select(PERSON, F.lit(name).alias("dataset")) for name, rows in tables.items()
+    )
+    turns = sign_ups.select(PERSON, F.struct(*EVENT_ORDER).alias("turn"))
+    return (
+        records.unionByName(turns, allowMissingColumns=True)
+        .groupBy(PERSON)
+        .agg(
+            F.collect_set("dataset").alias("datasets"),
+            F.min("turn")["event_id"].alias("first_sign_up"),
+        )
+    )
+
+
 def _payload_problem() -> Column:
     is_incomplete = any_of(
         has_type(event_type) & F.isnull(f"payload.{field}")

@@ -2,22 +2,26 @@
 
 A run has two steps, and each ends in one version of the saved state. The first applies the events
 and records their ids. The second writes the drops from that saved state and adds the control row.
-A repeated run skips the steps that are done, so no event is ever applied twice.
+A repeated run skips the steps that are done, so no event is ever applied twice. Dates only move
+forward, so a run never replaces the drops of the first load or of another run.
 """
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubwright.audit.shape import table_shapes
 from hubwright.changes import apply, onboarding, outputs
+from hubwright.changes.events import known_distinct
 from hubwright.changes.state import customer_state
 from hubwright.functions.business_rules import Roster
 from hubwright.functions.clock import utc_time
 from hubwright.functions.columns import one_row_each, record
+from hubwright.operators.grouping import union_all
+from hubwright.operators.narrowing import is_worth_narrowing, with_keys_of
 from hubwright.session import side_by_side
-from hubwright.sources.datasets import CUSTOMER_DATASETS, without_lineage
+from hubwright.sources.datasets import CUSTOMER_DATASETS, DATASETS, PERSON, without_lineage
 from hubwright.sources.landing import publish_drops
 from hubwright.sources.scratch import materialize
 from hubwright.sources.state import SavedState
@@ -30,6 +34,7 @@ PUBLISHED = (*CUSTOMER_DATASETS, *TRANSACTIONS)
 
 _APPLIED = "applied-"
 _ONE_DAY = timedelta(days=1)
+_EVENT_FILE = "_event_file"
 
 
 def state_from_bronze(master: DataFrame, bronze: Tables) -> Tables:
@@ -41,31 +46,55 @@ def state_from_bronze(master: DataFrame, bronze: Tables) -> Tables:
     return {"customer_master": master, **customers, **{name: bronze[name] for name in TRANSACTIONS}}
 
 
-def seed_state(tables: Tables, state_root: str) -> None:
-    """Save the master and the six datasets that the first run starts from, unless that is done."""
+def seed_state(tables: Tables, state_root: str, as_of: date) -> None:
+    """Save the master and the six datasets that the first run starts from, unless that is done.
+
+    `as_of` is the date of the last drops that are published already.
+    """
     spark = session_of(tables)
     first = {name: without_lineage(tables[name]) for name in ("customer_master", *PUBLISHED)}
     first["applied_events"] = local_frame(spark, [], "event_id BIGINT")
+    first["first_load"] = local_frame(spark, [(as_of,)], "load_date DATE")
     SavedState(spark, state_root).commit("seeded", replace=first)
 
 
+def unread_events(spark: SparkSession, events_path: str, state_root: str) -> DataFrame:
+    """The events of the Parquet files that no run has used up. The other files are not opened."""
+    state, events = SavedState(spark, state_root), spark.read.parquet(events_path)
+    if state.has("event_files"):
+        listed = spark.read.format("binaryFile").load(events_path, recursiveFileLookup=True)
+        unread = listed.select(_event_file()).subtract(state.read("event_files"))
+        paths = [file.file_path for (file,) in unread.collect()]
+        events = events.where(F.col("_metadata.file_path").isin(paths))
+    return events.select("*", _event_file())
+
+
 def publish_daily_increment(
     events: DataFrame,
     state_root: str,
     landing_root: str,
     run_date: date,
     managers: Roster | None = None,
+    change_feed: bool = False,
 ) -> DataFrame:
     """Apply the events received by `run_date` that are not applied yet, and publish the changes.
 
     Returns each dataset's published and saved row counts. Events that turn up after a date has
-    been run are taken by the next run. `managers` is as in `apply.apply_new_orders`.
+    been run are taken by the next run. Pass `unread_events` as they are, and later runs skip the
+    files that this one uses up. `managers` is as in `apply.apply_new_orders`. A `change_feed` also
+    tells each record's operation, source, batch and time of publishing.
+
+    Raises ValueError, before anything is written, for a new date that is not after the last one.
     """
     state = SavedState(events.sparkSession, state_root)
-    _publish_pending(state, landing_root)
-    if f"{_APPLIED}{run_date}" not in state.labels():
-        _apply_events(state, _due_events(state, events, run_date), run_date, managers)
-        _publish_pending(state, landing_root)
+    dates = _run_dates(state)
+    last = dates[-1] if dates else state.read("first_load").first().load_date
+    if run_date <= last and run_date not in dates:
+        raise ValueError(f"Drops are published up to {last}; a new run cannot be for {run_date}")
+    _publish_pending(state, landing_root, change_feed)
+    if run_date > last:
+        _apply_events(state, events, run_date, managers)
+        _publish_pending(state, landing_root, change_feed)
     counts = (
         record(dataset=F.lit(name), incremental_rows=f"{name}_published", state_rows=name)
         for name in PUBLISHED
@@ -78,18 +107,50 @@ def publish_daily_increment(
     )
 
 
-def _due_events(state: SavedState, events: DataFrame, run_date: date) -> DataFrame:
+def customer_overview(state: SavedState) -> DataFrame:
+    """Each person's main figures in all systems, and how many records of theirs were published."""
+    figures = {
+        "crm_customers": ["phone", "email", "street", "city", "state"],
+        "erp_customers": ["total_orders", "total_spent", "customer_group", "credit_limit"],
+        "ecommerce_customers": ["last_login"],
+        "loyalty_customers": ["points", "redeemed_points", "available_points", "tier"],
+    }
+    people = state.read("customer_master").select(PERSON, "global_customer_id")
+    for name, columns in figures.items():
+        people = people.join(state.read(name).select(PERSON, *columns), PERSON, "left")
+    counts = {name: F.col(name).cast("bigint") for name, kind in people.dtypes if kind == "int"}
+    if not state.has("published_customers"):
+        return people.withColumns(counts | {"published_rows": F.lit(0).cast("bigint")})
+    published = state.read("published_customers").groupBy(PERSON).count()
+    people = people.join(published, PERSON, "left")
+    return people.withColumns(counts | {"published_rows": F.zeroifnull("count")}).drop("count")
+
+
+def _event_file() -> Column:
+    facts = ("file_path", "file_size", "file_modification_time")
+    return F.struct(*(f"_metadata.{fact}" for fact in facts)).alias(_EVENT_FILE)
+
+
+def _run_dates(state: SavedState) -> list[date]:
+    applied = (label for label in state.labels() if label.startswith(_APPLIED))
+    return [date.fromisoformat(label.removeprefix(_APPLIED)) for label in applied]
+
+
+def _due_events(state: SavedState, received: DataFrame) -> DataFrame:
     """Each unapplied event once. Applied ids below all of the batch's are skipped in the scan."""
-    received = events.where(F.col("received_at") < utc_time(run_date + _ONE_DAY))
     (least_id,) = received.agg(F.min("event_id")).first()
     applied = state.read("applied_events").where(F.col("event_id") >= F.lit(least_id))
-    due = received.dropDuplicates(["event_id"]).join(applied, "event_id", "left_anti")
-    return materialize(due, "events")
+    if is_worth_narrowing(applied):
+        applied = with_keys_of(applied, received, ["event_id"])
+    due = received.join(applied, "event_id", "left_anti").dropDuplicates(["event_id"])
+    return known_distinct(materialize(due, "events"))
 
 
 def _apply_events(
-    state: SavedState, events: DataFrame, run_date: date, managers: Roster | None
+    state: SavedState, handed: DataFrame, run_date: date, managers: Roster | None
 ) -> None:
+    is_due = F.col("received_at") < utc_time(run_date + _ONE_DAY)
+    events = _due_events(state, handed.where(is_due).drop(_EVENT_FILE))
     saved = state.read_all([*CUSTOMER_DATASETS, "customer_master"])
     updated, sign_ups, orders = side_by_side(
         state.spark,
@@ -98,30 +159,42 @@ def _apply_events(
         lambda: outputs.new_orders(events, saved["erp_customers"]),
     )
     joined = onboarding.system_records(sign_ups)
+    operation = F.when(F.col("changed"), "U")
     customers = {
-        name: rows.withColumnRenamed("changed", "_changed").unionByName(
-            joined[name].withColumn("_changed", F.lit(True)), allowMissingColumns=True
-        )
+        name: rows.withColumn("_operation", operation)
+        .drop("changed")
+        .unionByName(joined[name].withColumn("_operation", F.lit("I")), allowMissingColumns=True)
         for name, rows in updated.items()
     }
+    # The ERP writes times as text, in whole seconds.
+    purchase_time = F.substring_index(F.col("order_purchase_timestamp").cast("string"), ".", 1)
     additions = {
         "customer_master": joined["customer_master"],
-        "erp_orders": orders,
+        "erp_orders": orders.withColumn("order_purchase_timestamp", purchase_time),
         "erp_payments": outputs.new_payments(events),
         "applied_events": events.select("event_id"),
     }
+    if _EVENT_FILE in handed.columns:
+        files = handed.groupBy(_EVENT_FILE).agg(F.every(is_due).alias("used_up"))
+        additions["event_files"] = files.where("used_up").select(_EVENT_FILE)
     state.commit(f"{_APPLIED}{run_date}", replace=customers, append=additions)
 
 
-def _publish_pending(state: SavedState, landing_root: str) -> None:
+def _publish_pending(state: SavedState, landing_root: str, change_feed: bool) -> None:
     """Finish the last run, if its events are applied but its control row is missing."""
-    labels = state.labels()
-    if not labels or not labels[-1].startswith(_APPLIED):
+    if not state.labels()[-1].startswith(_APPLIED):
         return
-    run_date = date.fromisoformat(labels[-1].removeprefix(_APPLIED))
+    run_date = _run_dates(state)[-1]
     saved = state.read_all(PUBLISHED)
-    changes = {name: saved[name].where("_changed") for name in CUSTOMER_DATASETS}
-    changes |= {name: state.read_added(name) for name in TRANSACTIONS}
+    changes = {name: saved[name].where("_operation IS NOT NULL") for name in CUSTOMER_DATASETS}
+    log = union_all(
+        rows.select(PERSON, F.lit(name).alias("dataset"), F.lit(run_date).alias("run_date"))
+        for name, rows in changes.items()
+    )
+    for name in TRANSACTIONS:
+        changes[name] = state.read_added(name).withColumn("_operation", F.lit("I"))
+    if change_feed:
+        changes = _as_feed(changes, run_date)
     drops = publish_drops(changes, landing_root, run_date)
 
     counted = saved | {f"{name}_published": rows for name, rows in drops.items()}
@@ -132,4 +205,19 @@ def _publish_pending(state: SavedState, landing_root: str) -> None:
         .pivot("dataset", list(counted))
         .sum("row_count")
     )
-    state.commit(f"published-{run_date}", append={"control": control})
+    state.commit(f"published-{run_date}", append={"control": control, "published_customers": log})
+
+
+def _as_feed(changes: Tables, run_date: date) -> Tables:
+    now = utc_time(datetime.now(UTC).replace(tzinfo=None))
+    return {
+        name: rows.withColumns(
+            {
+                "operation_type": F.col("_operation"),
+                "record_source": F.lit(DATASETS[name].system),
+                "batch_id": F.lit(f"daily-{run_date}"),
+                "load_datetime": now,
+            }
+        )
+        for name, rows in changes.items()
+    }

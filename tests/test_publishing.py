@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hubwright.changes import duckdb_sql as changes_sql
 from hubwright.changes import outputs
+from hubwright.changes.queries import change_event_problems
+from hubwright.changes.screening import TARGETS
 from hubwright.customers import duckdb_sql as customers_sql
 from hubwright.plans import daily_increment
 from hubwright.plans import duckdb_sql as plans_sql
@@ -61,7 +63,7 @@ def test_a_stopped_daily_run_is_completed_and_applies_nothing_twice(
     events = tables["change_events"]
     (last_day,) = events.agg(F.to_date(F.max("received_at"))).first()
     first_state = daily_increment.state_from_bronze(tables["customer_master"], tables)
-    daily_increment.seed_state(first_state, str(tmp_path / "state"))
+    daily_increment.seed_state(first_state, str(tmp_path / "state"), date(2026, 7, 21))
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
         stopped.setattr(daily_increment, "publish_drops", stop)
         run(last_day)
@@ -81,6 +83,31 @@ def test_a_stopped_daily_run_is_completed_and_applies_nothing_twice(
         assert_matches_sql(earlier_customers.select(PERSON, *figures), odd_dir, expected)
 
 
+def test_the_events_reported_as_passed_over_are_those_without_effect(spark, odd_dir, tmp_path):
+    tables = read_tables(spark, odd_dir, [*INTERNAL_TABLES, *daily_increment.PUBLISHED])
+    events, root = tables["change_events"], str(tmp_path / "state")
+    first_state = daily_increment.state_from_bronze(tables["customer_master"], tables)
+    daily_increment.seed_state(first_state, root, date(2026, 7, 21))
+    daily_increment.publish_daily_increment(events, root, str(tmp_path / "drops"), date(2027, 1, 1))
+
+    reported = tuples(change_event_problems(spark, odd_dir), "event_id", "problem")
+    in_part = ("INCOMPLETE_PAYLOAD", "NEGATIVE_POINTS")
+    passed_over = {number for number, problem in reported if problem not in in_part}
+    written = {
+        name: dict(tuples(rows, PERSON, "_operation"))
+        for name, rows in SavedState(spark, root).read_all(list(set(TARGETS.values()))).items()
+    }
+    signed_up = []
+    for number, kind, person in set(tuples(events, "event_id", "event_type", PERSON)):
+        if kind != "NEW_CUSTOMER":
+            was_applied = kind in TARGETS and written[TARGETS[kind]].get(person) == "U"
+            assert was_applied == (number not in passed_over)
+        elif number not in passed_over:
+            signed_up.append(person)
+    inserted = [person for person, done in written["crm_customers"].items() if done == "I"]
+    assert sorted(signed_up) == inserted
+
+
 def test_orders_are_not_published_if_the_erp_holds_a_person_twice(spark, frame, odd_dir):
     ids = frame(f"{PERSON} STRING, erp_customer_id STRING", ("p1", "a"), ("p1", "b"))
     with pytest.raises(ValueError, match="2 records of person p1"):
