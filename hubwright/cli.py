@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hubwright.audit.quality import REPORT_TABLE, run_quality_gate
 from hubwright.audit.shape import previews
 from hubwright.functions.business_rules import Roster
 from hubwright.keys.registry import DECISIONS, KeyRegistry
@@ -17,9 +18,13 @@ from hubwright.plans import daily_increment
 from hubwright.plans.business_vault import audit_vault, build_marts
 from hubwright.plans.initial_load import publish_initial_snapshot
 from hubwright.plans.landing_to_vault import refresh_vault
+from hubwright.plans.order_lines import load_order_lines
+from hubwright.plans.sales_mart import build_sales_mart
 from hubwright.session import build_session
 from hubwright.sources.catalog import Schema
-from hubwright.sources.datasets import DATASETS
+from hubwright.sources.datasets import CUSTOMER_DATASETS, DATASETS
+from hubwright.sources.runs import finished_tables
+from hubwright.sources.state import SavedState
 from hubwright.streaming.ingest import ingest_all, ingest_dataset
 from hubwright.streaming.vault import stream_vault
 from hubwright.vault.loader import load_vault
@@ -40,7 +45,7 @@ def _publish_initial(spark: SparkSession, options: Namespace) -> None:
         spark, options.source_root, options.landing_root, options.date, managers=options.managers
     )
     if options.save_state:
-        daily_increment.seed_state(load.state, options.save_state)
+        daily_increment.seed_state(load.state, options.save_state, options.date)
     _show(load.input_shapes)
     _show(load.key_counts)
 
@@ -49,19 +54,28 @@ def _seed_state(spark: SparkSession, options: Namespace) -> None:
     """Take the daily run's starting state from Bronze and a customer master."""
     bronze = _schema(spark, options, "bronze").read(daily_increment.PUBLISHED)
     tables = daily_increment.state_from_bronze(spark.read.parquet(options.customer_master), bronze)
-    daily_increment.seed_state(tables, options.state_root)
+    daily_increment.seed_state(tables, options.state_root, options.date)
 
 
 def _publish_daily(spark: SparkSession, options: Namespace) -> None:
     """Apply change events to the saved state and publish the changed records."""
-    events = spark.read.parquet(options.events)
+    events = daily_increment.unread_events(spark, options.events, options.state_root)
+    places = options.state_root, options.landing_root
     _show(
         daily_increment.publish_daily_increment(
-            events, options.state_root, options.landing_root, options.date, options.managers
+            events, *places, options.date, options.managers, options.change_feed
         )
     )
 
 
+def _list_old_state(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of saved state that are superseded and may be deleted."""
+    state = SavedState(spark, options.state_root)
+    for name in CUSTOMER_DATASETS:
+        for folder in state.superseded(name, options.keep):
+            print(folder)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Append new landing files to Bronze."""
     places = options.landing_root, options.checkpoint_root, _schema(spark, options, "bronze")
@@ -88,6 +102,26 @@ def _refresh_vault(spark: SparkSession, options: Namespace) -> None:
     refresh_vault(options.landing_root, options.checkpoint_root, bronze, vault)
 
 
+def _load_order_lines(spark: SparkSession, options: Namespace) -> None:
+    """Take the export of order lines through landing and Bronze into the vault."""
+    schemas = _schema(spark, options, "bronze"), _schema(spark, options, "vault")
+    load_order_lines(
+        options.source_root, options.landing_root, options.date, *schemas, options.checkpoint_root
+    )
+
+
+def _check_quality(spark: SparkSession, options: Namespace) -> None:
+    """Store the sound Bronze rows typed, and quarantine the others with their failing columns."""
+    target = _schema(spark, options, "quality")
+    run_quality_gate(finished_tables(_schema(spark, options, "bronze"), options.tables), target)
+    _show(target.table(REPORT_TABLE).read().where("rows_failed > 0"))
+
+
+def _build_sales_mart(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the sales facts and their customer, product, seller and date dimensions."""
+    build_sales_mart(_schema(spark, options, "vault"), _schema(spark, options, "gold"))
+
+
 def _build_marts(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the point-in-time table, the payment bridge and the golden customer records."""
     build_marts(_schema(spark, options, "vault"), _schema(spark, options, "marts"), options.days)
@@ -159,9 +193,13 @@ _OPTIONS = {
     "events": {"required": True, "help": "Parquet path of the change events"},
     "date": {"required": True, "type": date.fromisoformat, "help": "the drops' date, yyyy-MM-dd"},
     "managers": {"type": _roster, "help": "JSON file with two account managers per customer group"},
+    "change-feed": {"action": "store_true", "help": "add operation, source, batch and load time"},
+    "keep": {"type": int, "default": 7, "help": "newest copies to keep; default: %(default)s"},
     "bronze": {"default": "bronze", "help": "Bronze schema, as schema or catalog.schema"},
     "vault": {"default": "silver", "help": "raw vault schema"},
     "marts": {"default": "marts", "help": "schema for the tables derived from the vault"},
+    "gold": {"default": "gold", "help": "schema for the sales star"},
+    "quality": {"default": "quality", "help": "schema for accepted and quarantined rows"},
     "metadata": {"default": "metadata", "help": "schema for key analyses and audits"},
     "dataset": {"nargs": 2, "metavar": ("SYSTEM", "ENTITY"), "help": "default: all datasets"},
     "include-existing": {
@@ -185,8 +223,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]
         _publish_initial,
         ["source-root", "landing-root", "date", "save-state", "managers"],
     ),
-    "seed-state": (_seed_state, ["customer-master", "bronze", "state-root"]),
-    "publish-daily": (_publish_daily, ["events", "state-root", "landing-root", "date", "managers"]),
+    "seed-state": (_seed_state, ["customer-master", "bronze", "state-root", "date"]),
+    "publish-daily": (
+        _publish_daily,
+        ["events", "state-root", "landing-root", "date", "managers", "change-feed"],
+    ),
+    "list-old-state": (_list_old_state, ["state-root", "keep"]),
     "ingest": (
         _ingest,
         ["landing-root", "checkpoint-root", "bronze", "dataset", "include-existing"],
@@ -197,6 +239,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]
         _refresh_vault,
         ["landing-root", "checkpoint-root", "bronze", "vault", "buckets"],
     ),
+    "load-order-lines": (
+        _load_order_lines,
+        ["source-root", "landing-root", "checkpoint-root", "date", "bronze", "vault", "buckets"],
+    ),
+    "check-quality": (_check_quality, ["bronze", "quality", "tables"]),
+    "build-sales-mart": (_build_sales_mart, ["vault", "gold"]),
     "build-marts": (_build_marts, ["vault", "marts", "days"]),
     "audit-vault": (_audit_vault, ["bronze", "vault", "metadata"]),
     "discover-keys": (

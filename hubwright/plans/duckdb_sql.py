@@ -1,6 +1,8 @@
-"""The daily run's counts in plain DuckDB SQL: an independent statement that tests compare with."""
+"""The jobs' results in plain DuckDB SQL: an independent statement that tests compare with."""
 
 from hubwright.changes.duckdb_sql import CHANGED_CUSTOMER_KEYS, holds
+from hubwright.identity.duckdb_sql import GOLDEN_CUSTOMER, IDENTITY_GROUPS
+from hubwright.vault.duckdb_sql import CUSTOMER_ORDER_PAYMENT_BRIDGE, POINT_IN_TIME_ON_CHANGE_DAYS
 
 _CUSTOMER_COUNTS = [
     f"""SELECT '{system}_customers' AS dataset, count(*) AS incremental_rows,
@@ -21,3 +23,13 @@ DAILY_INCREMENT_PUBLISH = f"""
            (SELECT max(received_at)::DATE + 1 FROM change_events) AS next_run_date,
            incremental_rows, state_rows
     FROM ({" UNION ALL ".join(_CUSTOMER_COUNTS + _TRANSACTION_COUNTS)})"""
+
+BUSINESS_VAULT_BUILD = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS object_name, * FROM ({rows})"
+    for name, rows in (
+        ("customer_point_in_time", POINT_IN_TIME_ON_CHANGE_DAYS),
+        ("customer_order_payment_bridge", CUSTOMER_ORDER_PAYMENT_BRIDGE),
+        ("identity_groups", IDENTITY_GROUPS),
+        ("golden_customer", GOLDEN_CUSTOMER),
+    )
+)

@@ -1,25 +1,79 @@
 """End-to-end jobs over a folder of tables (`<name>.parquet`), working in the shared folder."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hubwright.changes.events import last_receipt_date
+from hubwright.functions.hashing import hash_key
+from hubwright.operators.grouping import union_all
+from hubwright.plans.business_vault import MART_SOURCES, MARTS, build_marts
 from hubwright.plans.daily_increment import (
     PUBLISHED,
+    TRANSACTIONS,
     publish_daily_increment,
     seed_state,
     state_from_bronze,
+    unread_events,
 )
-from hubwright.sources.datasets import INTERNAL_TABLES
-from hubwright.sources.scratch import scratch_folder
-from hubwright.sources.tables import read_tables
+from hubwright.sources.datasets import DATASETS, FEED_COLUMNS
+from hubwright.sources.landing import read_drop
+from hubwright.sources.scratch import scratch_folder, scratch_schema
+from hubwright.sources.tables import read_tables, table_path
+from hubwright.vault.loader import load_objects
+from hubwright.vault.model import SATELLITE_OF, tables_of
+from hubwright.vault.satellites import source_attributes
+
+_MART_COLUMNS = """
+    object_name STRING, customer_hk STRING, as_of_date DATE, order_hk STRING, group_hk STRING,
+    satellite STRING, version_load_datetime TIMESTAMP_NTZ, hashdiff STRING, order_status STRING,
+    payment_count BIGINT, paid_total DECIMAL(18,2), business_key_context STRING, customer_bk STRING,
+    group_size BIGINT, identities BIGINT, name STRING, cpf STRING, email STRING, phone STRING,
+    order_count BIGINT"""
 
 
 def daily_increment_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed the state from Bronze, apply all events in one run, and report the row counts."""
-    tables = read_tables(spark, data_dir, [*INTERNAL_TABLES, *PUBLISHED])
-    events = tables["change_events"]
-    root = scratch_folder(spark, "daily")
-    seed_state(state_from_bronze(tables["customer_master"], tables), f"{root}/state")
-    return publish_daily_increment(
-        events, f"{root}/state", f"{root}/landing", last_receipt_date(events)
+    return _run_once(spark, data_dir, scratch_folder(spark, "landing"), change_feed=False)
+
+
+def daily_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one run as a change feed, and list its records with the hashdiff each will get."""
+    landing = scratch_folder(spark, "landing")
+    run_date = _run_once(spark, data_dir, landing, change_feed=True).first().run_date
+
+    def listed(name: str) -> DataFrame:
+        records = read_drop(spark, landing, DATASETS[name], run_date)
+        has_hashdiff = F.lit(name in TRANSACTIONS) | (F.col("operation_type") == "U")
+        hashdiff = F.when(has_hashdiff, hash_key(*source_attributes(SATELLITE_OF[name], records)))
+        return records.select(
+            F.lit(name).alias("dataset"),
+            records[0].alias("business_key"),
+            *FEED_COLUMNS,
+            hashdiff.alias("hashdiff"),
+        )
+
+    return union_all(map(listed, PUBLISHED))
+
+
+def business_vault_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw vault, build the four marts from it alone, and list all their rows."""
+    vault, marts = scratch_schema(spark, "vault"), scratch_schema(spark, "marts")
+    load_objects(MART_SOURCES, read_tables(spark, data_dir, tables_of(*MART_SOURCES)), vault)
+    build_marts(vault, marts)
+    return union_all(
+        rows.withColumn("object_name", F.lit(name)).to(StructType.fromDDL(_MART_COLUMNS))
+        for name, rows in marts.read(MARTS).items()
     )
+
+
+def _run_once(spark: SparkSession, data_dir: str, landing: str, change_feed: bool) -> DataFrame:
+    tables = read_tables(spark, data_dir, ["customer_master", *PUBLISHED])
+    state = scratch_folder(spark, "state")
+    events = unread_events(spark, table_path(data_dir, "change_events"), state)
+    run_date = last_receipt_date(events)
+    first_state = state_from_bronze(tables["customer_master"], tables)
+    seed_state(first_state, state, as_of=run_date - timedelta(days=1))
+    return publish_daily_increment(events, state, landing, run_date, change_feed=change_feed)

@@ -31,15 +31,21 @@ def test_from_csv_exports_to_golden_records(spark, sample_dir, tmp_path, capsys)
     assert [table.name for table in spark.catalog.listTables("bronze")] == ["crm_customers"]
     run(f"ingest {landing} {checkpoints}")
     master = state / "00000000-seeded/customer_master"
-    run(f"seed-state --customer-master {master} --state-root {tmp_path}/rebuilt")
+    run(f"seed-state --customer-master {master} --state-root {tmp_path}/rebuilt --date 2026-07-21")
     saved, rebuilt = (SavedState(spark, str(tmp_path / name)) for name in ("state", "rebuilt"))
     assert_same_rows(rebuilt.read("erp_customers"), saved.read("erp_customers"))
-    run(f"publish-daily {publishing} --date 2026-08-04 {events} --state-root {state}")
+    run(f"publish-daily {publishing} --date 2026-08-04 {events} --state-root {state} --change-feed")
+    run(f"list-old-state --state-root {state} --keep 1")
+    assert f"{state}/00000000-seeded/crm_customers\n" in capsys.readouterr().out
     run(f"refresh-vault {landing} {checkpoints} --buckets 2")
     identities = spark.table("silver.hub_customer").count()
     run("load-vault --objects hub_customer sat_customer_erp")
     run("build-marts --days 2999-01-01")
     run("audit-vault")
+    run(f"load-order-lines {sources} {landing} {checkpoints} --date 2026-07-21")
+    run("load-vault --objects link_order_item")
+    run("build-sales-mart")
+    run("check-quality --tables erp_payments")
     run("discover-keys --tables loyalty_customers --max-columns 1 --recommend")
     run("decide-key --status CONFIRMED --table loyalty_customers --columns loyalty_customer_id")
     run("preview --tables erp_orders")
@@ -48,6 +54,9 @@ def test_from_csv_exports_to_golden_records(spark, sample_dir, tmp_path, capsys)
     assert spark.table("marts.identity_groups").count() == identities
     assert spark.table("marts.customer_point_in_time").select("as_of_date").distinct().count() == 1
     assert spark.table("marts.golden_customer").where("order_count > 0").count() > 0
+    lines = spark.table("gold.fact_sales").where("order_item_hk IS NOT NULL")
+    assert 0 < lines.count() <= spark.table("silver.link_order_item").count()
+    assert spark.table("quality.erp_payments_quarantine").count() > 0
     terms = spark.table("silver.sat_customer_erp")
     assert set(tuples(terms.groupBy("customer_hk").count(), "count")) == {(1,), (2,)}
     assert set(tuples(terms, "account_manager")) == {(None,), ("first",), ("second",)}
@@ -55,7 +64,7 @@ def test_from_csv_exports_to_golden_records(spark, sample_dir, tmp_path, capsys)
     totals = accounts.groupBy().sum("bronze_rows", "stored_rows", "conflicting_rows").first()
     assert totals == (spark.table("bronze.erp_customers").count(), terms.count(), 0)
     assert tuples(spark.table("metadata.business_key_decisions"), "decision") == [("CONFIRMED",)]
-    assert "AI_RECOMMENDED" in capsys.readouterr().out
+    assert "RULE_RECOMMENDED" in capsys.readouterr().out
 
 
 def test_an_unknown_vault_object_is_rejected_before_spark_starts(capsys):
