@@ -8,6 +8,8 @@ A null text counts as empty but stays null, nulls in other columns mean nothing,
 processed in full. Ties go to the smallest id. An empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from hubwright.llm.near_dedup import drop_near_duplicates
 from hubwright.llm.passage_dedup import drop_repeated_passages
 from hubwright.llm.queries import learnt_lexicon, training_pieces
 from hubwright.llm.toxicity import drop_toxic
+from hubwright.session import build_session
 from hubwright.sources.scratch import materialize
 from hubwright.sources.tables import read_table
 
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
