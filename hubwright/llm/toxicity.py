@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubwright.llm.arrays import owners
-from hubwright.llm.corpus import MAX_BROADCAST_IDS, one_row_per_id, texts, without
+from hubwright.llm.corpus import MAX_BROADCAST_IDS, identified_texts, one_row_per_id, texts, without
 from hubwright.llm.lexicon import (
     ENGLISH,
     STEM_MARK,
@@ -93,7 +93,7 @@ def learn_lexicon(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = texts(documents).join(F.broadcast(materialize(drawn, "labels")), "doc_id")
+    examples = identified_texts(documents).join(F.broadcast(materialize(drawn, "labels")), "doc_id")
     prior = dict.fromkeys(_telling_terms(examples, max_terms), 0.0)
     prior |= {canonical(term): weight for term, weight in seed.weights.items()}
     proposed = replace(seed, weights=prior)

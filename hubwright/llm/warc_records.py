@@ -99,7 +99,7 @@ class GzipArchive(Archive):
     magic = GZIP_MAGIC
 
     def successor(self, offset: int) -> int | None:
-        with suppress(zlib.error, EOFError):
+        with suppress(zlib.error, ValueError):
             content, successor = self._member(offset)
             if _record_size(iter([content])) == len(content):
                 return successor
@@ -113,10 +113,12 @@ class GzipArchive(Archive):
         inflater, parts = zlib.decompressobj(GZIP_FORMAT), []
         for piece in self._pieces(offset):
             parts.append(inflater.decompress(piece))
+            if not PLAIN_MAGIC.startswith(parts[0][: len(PLAIN_MAGIC)]):
+                break
             offset += len(piece)
             if inflater.eof:
                 return b"".join(parts), offset - len(inflater.unused_data)
-        raise EOFError("The file ends within a gzip member")
+        raise ValueError("The gzip member is cut off or holds no record")
 
 
 def _record_size(pieces: Iterator[bytes]) -> int | None:

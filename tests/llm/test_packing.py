@@ -55,17 +55,18 @@ def test_every_id_of_every_document_lies_in_one_piece(spark, sample_dir, ids_of)
 
 
 def test_odd_rows_are_packed_as_they_are(corpus, odd_rows, encoder, ids_of):
-    unpacked = Counter()
+    documents = [(doc_id, [*ids_of(text), 1]) for doc_id, text in odd_rows]
+    expected = {(doc_id, len(ids)): ids for doc_id, ids in documents}
+    copies = Counter((doc_id, len(ids)) for doc_id, ids in documents)
+    missing = {key: np.full(key[1], count) for key, count in copies.items()}
     for row in records(pack_documents(corpus(odd_rows), encoder, Layout(pad_id=7))):
         ids, size = np.frombuffer(row["ids"], "<u4").tolist(), row["n_tokens"]
         assert ids[size:] == ([] if size.bit_count() == 1 else [7] * (2048 - size))
-        for piece in row["pieces"]:
-            own = enumerate(ids[piece["offset"] :][: piece["length"]], piece["start"])
-            unpacked.update((piece["doc_id"], *token) for token in own)
-    expected = (
-        (doc_id, *token) for doc_id, text in odd_rows for token in enumerate([*ids_of(text), 1])
-    )
-    assert unpacked == Counter(expected)
+        for doc_id, start, length, doc_tokens, offset in map(dict.values, row["pieces"]):
+            own = slice(start, start + length)
+            assert ids[offset : offset + length] == expected[doc_id, doc_tokens][own]
+            missing[doc_id, doc_tokens][own] -= 1
+    assert not any(counts.any() for counts in missing.values())
 
 
 def test_leftovers_of_all_partitions_are_merged(corpus, encoder):
