@@ -28,6 +28,7 @@ LEVEL_COUNTS = np.concatenate([[0], (LEVEL_FLOORS[:-1] + LEVEL_FLOORS[1:] - 1) /
 # One false positive in about 270 probes.
 BITS_PER_ENTRY = 12
 HASHES_PER_ENTRY = 6
+HASHES_WHILE_CLIMBING = 2
 
 KEYS_PER_SHARD = 2**21
 KEYS_PER_PROBE = 2**16
@@ -147,8 +148,8 @@ def _build_shard(key: tuple[int], batches: Batches) -> Iterator[Columns]:
         counts = np.bincount(same, counts)
     levels = np.searchsorted(LEVEL_FLOORS, counts, side="right")
     bits = np.zeros(64 * ceil(levels.sum() * BITS_PER_ENTRY / 64), bool)
-    for level in range(levels.max()):
-        hashes = _level_hashes(entries[levels > level], level)
+    for level in range(1, levels.max() + 1):
+        hashes = _level_hashes(entries[levels >= level], level)
         for turn in range(HASHES_PER_ENTRY):
             bits[_bit_of(hashes, turn, len(bits))] = True
     yield {"shard": key, "bits": [np.packbits(bits, bitorder="little").tobytes()]}
@@ -157,26 +158,35 @@ def _build_shard(key: tuple[int], batches: Batches) -> Iterator[Columns]:
 def _read_levels(
     content: bytes, starts: np.ndarray, sizes: np.ndarray, entries: np.ndarray
 ) -> np.ndarray:
-    """The level of each entry, whose shard has `sizes` bits from bit `starts` on."""
+    """The level of each entry, whose shard has `sizes` bits from bit `starts` on.
+
+    Only the highest level needs a full probe. So entries climb on a few of their hashes, and then
+    step back until the others agree.
+    """
     bits = np.frombuffer(content, np.uint8)
     levels = np.zeros(len(entries), np.uint8)
-    present = np.arange(len(entries))
-    for level in range(len(LEVEL_COUNTS) - 1):
-        hashes = _level_hashes(entries[present], level)
-        start, size = starts[present], sizes[present]
-        found = np.ones(len(present), np.uint8)
-        for turn in range(HASHES_PER_ENTRY):
+
+    def holds(asked: np.ndarray, level: np.ndarray | int, turns: range) -> np.ndarray:
+        hashes, start, size = _level_hashes(entries[asked], level), starts[asked], sizes[asked]
+        found = np.ones(len(asked), np.uint8)
+        for turn in turns:
             place = (start + _bit_of(hashes, turn, size)).view(np.int64)
             found &= bits[place >> 3] >> (place.astype(np.uint8) & 7)
-        present = present[found.view(bool)]
-        if not len(present):
-            break
-        levels[present] = level + 1
+        return found.view(bool)
+
+    climbing, level = np.arange(len(entries)), 0
+    while len(climbing) and (level := level + 1) < len(LEVEL_COUNTS):
+        climbing = climbing[holds(climbing, level, range(HASHES_WHILE_CLIMBING))]
+        levels[climbing] = level
+    doubted, other_turns = np.arange(len(entries)), range(HASHES_WHILE_CLIMBING, HASHES_PER_ENTRY)
+    while len(doubted := doubted[levels[doubted] > 0]):
+        doubted = doubted[~holds(doubted, levels[doubted].astype(np.uint64), other_turns)]
+        levels[doubted] -= 1
     return levels
 
 
-def _level_hashes(entries: np.ndarray, level: int) -> np.ndarray:
-    return scramble(entries.astype(np.uint64) | (level + 1) << 32)
+def _level_hashes(entries: np.ndarray, level: np.ndarray | int) -> np.ndarray:
+    return scramble(entries.astype(np.uint64) | level << 32)
 
 
 def _bit_of(hashes: np.ndarray, turn: int, size: np.ndarray | int) -> np.ndarray:

@@ -83,8 +83,9 @@ def add_one_scores(documents: DataFrame, known: TokenCounts) -> DataFrame:
 
     def score_frequent(batch: pa.RecordBatch) -> Columns:
         tokens = tokens_of(batch["text"])
-        places = pc.index_in(tokens.vocabulary, shared.value["token"])
-        counts = shared.value["count"].take(places).fill_null(0).to_numpy()
+        places = pc.index_in(shared.value["token"], tokens.vocabulary)
+        counts = np.zeros(len(tokens.vocabulary), np.int64)
+        counts[places.drop_null().to_numpy()] = shared.value["count"].filter(places.is_valid())
         logarithms = np.log10(counts + 1)[tokens.codes]
         rare = (counts == 0)[tokens.codes]
         rare_tokens = tokens.vocabulary.take(tokens.codes[rare])
