@@ -79,9 +79,8 @@ class CountFilter:
         shared = rows.sparkSession.sparkContext.broadcast(self._collected())
 
         def levels_of(keys: np.ndarray) -> np.ndarray:
-            bits, offsets = shared.value
-            shard = _shard_of(keys, n_shards)
-            starts, sizes = offsets[shard], np.diff(offsets)[shard]
+            bits, extents = shared.value
+            starts, sizes = extents[:, _shard_of(keys, n_shards)]
             return _read_levels(bits, starts, sizes, keys.astype(np.uint32))
 
         def counts_of(keys: np.ndarray) -> np.ndarray:
@@ -91,11 +90,18 @@ class CountFilter:
 
         return map_batches(rows, lambda batch: work(batch, counts_of), ddl)
 
-    def _collected(self) -> tuple[bytes, np.ndarray]:
-        """All shards' bits in a row, and the bit at which each starts."""
-        found = dict(self.shards.toLocalIterator())
-        shards = [found.get(shard, bytes(1)) for shard in range(self.n_shards)]
-        return b"".join(shards), offsets_of([8 * len(bits) for bits in shards]).astype(np.uint64)
+    def _collected(self) -> tuple[np.ndarray, np.ndarray]:
+        """All shards' bytes in a row, and each shard's first bit and number of bits.
+
+        The shards without keys share the first byte, which is empty.
+        """
+        content, start = np.zeros(1 + self.n_bytes, np.uint8), 1
+        extents = np.repeat(np.uint64([[0], [8]]), self.n_shards, axis=1)
+        for shard, bits in self.shards.toLocalIterator():
+            content[start : start + len(bits)] = np.frombuffer(bits, np.uint8)
+            extents[:, shard] = 8 * start, 8 * len(bits)
+            start += len(bits)
+        return content, extents
 
     def _map_routed(self, rows: DataFrame, keys_of: KeysOf, work: Work, ddl: str) -> DataFrame:
         n_shards = self.n_shards
@@ -156,7 +162,7 @@ def _build_shard(key: tuple[int], batches: Batches) -> Iterator[Columns]:
 
 
 def _read_levels(
-    content: bytes, starts: np.ndarray, sizes: np.ndarray, entries: np.ndarray
+    content: bytes | np.ndarray, starts: np.ndarray, sizes: np.ndarray, entries: np.ndarray
 ) -> np.ndarray:
     """The level of each entry, whose shard has `sizes` bits from bit `starts` on.
 

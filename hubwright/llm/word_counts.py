@@ -23,8 +23,8 @@ from hubwright.sources.scratch import materialize
 # No word can be spelt so.
 END = "\n"
 
-# The most frequent tokens are broadcast, which takes 40 MB at most. The rest are joined.
-FREQUENT_TOKENS = 2**19
+# The most frequent tokens are broadcast, which takes 20 MB at most. The rest are joined.
+FREQUENT_TOKENS = 2**18
 FREQUENT_TOKEN_BYTES = 64
 
 # A task merges its batches' counts whenever it holds so many.
