@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubwright.llm.arrays import offsets_of, pack, run_offsets, scramble, unpack
+from hubwright.llm.arrays import pack, run_offsets, scramble, unpack
 from hubwright.llm.tasks import Batches, Columns, map_batches, map_groups
 from hubwright.sources.scratch import materialize
 
