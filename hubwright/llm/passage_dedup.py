@@ -8,7 +8,7 @@ over many tasks.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubwright.functions.columns import quote, quote_all
@@ -24,7 +24,7 @@ from hubwright.llm.suffix_array import (
     minimisers,
 )
 from hubwright.llm.tasks import Columns, map_batches
-from hubwright.llm.words import WHITE_SPACE, Words, word_spans
+from hubwright.llm.words import Words
 from hubwright.operators.skew import lookup
 from hubwright.sources.scratch import materialize
 
@@ -56,16 +56,19 @@ def cut_passages(documents: DataFrame, passages: DataFrame, count_as: str) -> Da
     texts, also null ones, are unchanged.
     """
     documents = one_row_per_id(documents).withColumn(count_as, F.lit(0).cast("long"))
-    text = F.arrow_udf(_cut_texts, "string")(F.col("row.text").cast("binary"), "passages")
+    parts = F.regexp_extract_all(F.concat(F.lit(" "), "row.text"), F.lit(r"\s+|\S+"), 0)
     count = F.aggregate(
         "passages",
         F.lit(0).cast("long"),
         lambda words, passage: words + passage["end_word"] - passage["first_word"],
     )
+    has_words_left = count < F.floor(F.size("parts") / 2)
+    text = F.when(has_words_left, _outside(F.col("passages"), F.col("parts"))).otherwise("")
     edited = (
         among(documents, passages)
         .select("doc_id", F.struct(*quote_all(documents.columns)).alias("row"))
         .join(passages.hint("shuffle_hash"), "doc_id")
+        .withColumn("parts", parts)
         .select(F.col("row").withField("text", text).withField(quote(count_as), count).alias("row"))
     )
     return without(documents, passages).union(edited.select("row.*"))
@@ -137,16 +140,13 @@ def _merged(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _cut_texts(texts: pa.Array, passages: pa.Array) -> pa.Array:
-    cut = (_cut(text.as_py(), listed.as_py()) for text, listed in zip(texts, passages))
-    return pa.array(cut, pa.string(), size=len(texts))
-
-
-def _cut(text: bytes, passages: list[dict]) -> str:
-    spans = word_spans(text)
-    parts, resume = [], 0
-    for passage in passages:
-        parts.append(text[resume : spans[passage["first_word"], 0]])
-        resume = spans[passage["end_word"] - 1, 1]
-    rest = b"".join([*parts, text[resume:]])
-    return rest.decode(errors="replace") if rest.strip(WHITE_SPACE) else ""
+def _outside(passages: Column, parts: Column) -> Column:
+    """The text between the passages. `parts` is white space and words in turn, after one space."""
+    resumes = F.array_prepend(F.transform(passages["end_word"], lambda word: 2 * word), 0)
+    stops = F.transform(passages["first_word"], lambda word: 2 * word + 1)
+    stretches = F.zip_with(
+        resumes,
+        F.array_append(stops, F.size(parts)),
+        lambda resume, stop: F.slice(parts, resume + 1, stop - resume),
+    )
+    return F.substr(F.array_join(F.flatten(stretches), ""), F.lit(2))

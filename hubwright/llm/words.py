@@ -10,8 +10,6 @@ from xxhash import xxh3_64_intdigest
 
 from hubwright.llm.arrays import offsets_of, scramble
 
-WHITE_SPACE = b" \t\n\x0b\x0c\r"
-
 # 2**64 divided by the golden ratio: an odd multiplier with well-mixed bits.
 GOLDEN = 0x9E3779B97F4A7C15
 
@@ -50,8 +48,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for every word of every text."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        return word_hashes(self.vocabulary)[self.codes]
 
     def _with_marker(self, marker: str, places: np.ndarray) -> "Words":
         return Words(
@@ -61,6 +58,11 @@ class Words:
         )
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def combined_hash(parts: Iterable[np.ndarray]) -> np.ndarray:
     """Hash equally shaped arrays of hashes element by element; their order matters."""
     first, *rest = parts
@@ -75,9 +77,3 @@ def ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of the `size` words that start at each position where so many are left."""
     count = max(len(hashes) - size + 1, 0)
     return combined_hash(hashes[shift : shift + count] for shift in range(size))
-
-
-def word_spans(text: bytes) -> np.ndarray:
-    """One row (first byte, byte after the last) per word."""
-    in_word = ~np.isin(np.frombuffer(text, np.uint8), list(WHITE_SPACE))
-    return np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
