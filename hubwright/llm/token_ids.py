@@ -1,27 +1,28 @@
 """Turning texts into the ids of a vocabulary file of the `tokenizers` library."""
 
 import os
-import re
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import batched, filterfalse, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hubwright.llm.arrays import offsets_of, ranges
-from hubwright.llm.words import Words
+from hubwright.llm.arrays import as_lists, offsets_of
+from hubwright.llm.words import Words, word_hashes
 
 ID_TYPE = np.dtype("<u4")
 
-# About 120 MB per Python worker.
-REMEMBERED_WORDS = 750_000
+# About 50 MB per Python worker.
+REMEMBERED_WORDS = 800_000
+HASH_SLOTS = 2**22
 TEXTS_PER_CALL = 256
 
 # Common letters and perhaps a stop or comma: one word for a tokenizer, or two.
-PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿА-я]+[.,]?")
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿА-я]+[.,]?$"
 
 
 def vocabulary_file(name: str) -> str:
@@ -65,7 +66,7 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, tokenizer_file: str):
         super().__init__(tokenizer_file)
-        self._known: dict[str, bytes] = {}
+        self._known = _word_table(pa.array([""]), [b""])
         probe = " Words, apart\tand  together\n"
         whole, *parts = TextEncoder(tokenizer_file).encode(pa.array([probe, *probe.split()]))
         if whole != b"".join(parts):
@@ -73,29 +74,29 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
-        encoded = self._encode_words(words.vocabulary)
-        word_ids = np.frombuffer(b"".join(encoded), ID_TYPE)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        lengths = sizes[words.codes]
-        ids = word_ids[ranges(offsets_of(sizes)[words.codes], lengths)]
-        return [part.tobytes() for part in np.split(ids, offsets_of(lengths)[words.offsets[1:-1]])]
-
-    def _encode_words(self, vocabulary: pa.Array) -> list[bytes]:
+        rows = self._rows_of(words.vocabulary.cast(pa.string()))
+        listed = self._known["ids"].take(rows[words.codes])
+        cuts = listed.offsets.to_numpy()[words.offsets[1:-1]]
+        return [part.tobytes() for part in np.split(listed.values.to_numpy(), cuts)]
+
+    def _rows_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's row among the known ones. A hash suggests it, and the spelling decides."""
         if len(self._known) > REMEMBERED_WORDS:
             # Frequent words are met first, so the later half is the one to forget.
-            while len(self._known) > REMEMBERED_WORDS // 2:
-                self._known.popitem()
-        spellings = vocabulary.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._known.get, spellings))
-        places = [place for place, ids in enumerate(encoded) if ids is None]
-        new = spellings[places].tolist()
-        unusual = list(filterfalse(PLAIN_WORD.fullmatch, new))
-        self._known.update(zip(unusual, self._encode_each(unusual)))
-        for plain in batched(filter(PLAIN_WORD.fullmatch, new), TEXTS_PER_CALL):
-            self._known.update(zip(plain, self._encode_together(plain)))
-        for place, spelling in zip(places, new):
-            encoded[place] = self._known[spelling]
-        return encoded
+            self._known = self._known[: REMEMBERED_WORDS // 2]
+            self._row_by_slot[self._row_by_slot >= len(self._known)] = 0
+        slots = word_hashes(words) % HASH_SLOTS
+        rows = self._row_by_slot[slots]
+        new = np.flatnonzero(pc.not_equal(self._known["word"].take(rows), words))
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), PLAIN_WORD))
+        unusual, plain = new[~is_plain], new[is_plain]
+        encoded = self._encode_each(np.asarray(words.take(unusual)))
+        for some in batched(np.asarray(words.take(plain)), TEXTS_PER_CALL):
+            encoded += self._encode_together(some)
+        new = np.concatenate([unusual, plain])
+        rows[new] = self._row_by_slot[slots[new]] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_batches([self._known, _word_table(words.take(new), encoded)])
+        return rows
 
     def _encode_together(self, plain: Sequence[str]) -> list[bytes]:
         """Encode plain words as one text, which takes half the time, and cut it at word ends."""
@@ -107,6 +108,10 @@ class WordEncoder(TextEncoder):
         cuts = (ends[words_so_far - 1] * ID_TYPE.itemsize).tolist()
         return [ids[start:end] for start, end in pairwise([0, *cuts])]
 
+    @cached_property
+    def _row_by_slot(self) -> np.ndarray:
+        return np.zeros(HASH_SLOTS, np.int32)
+
     @cached_property
     def _ends_word(self) -> np.ndarray:
         """For each id, whether the vocabulary marks it as the end of a word."""
@@ -115,3 +120,9 @@ class WordEncoder(TextEncoder):
         if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             marked[[number for token, number in vocabulary.items() if token.endswith(mark)]] = True
         return marked
+
+
+def _word_table(words: pa.Array, encoded: list[bytes]) -> pa.RecordBatch:
+    ids = np.frombuffer(b"".join(encoded), ID_TYPE)
+    offsets = offsets_of(list(map(len, encoded))) // ID_TYPE.itemsize
+    return pa.record_batch({"word": words, "ids": as_lists(ids, offsets)})
