@@ -22,6 +22,7 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 2 * 2**20
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 LIBRARY_ARCHIVE = "hubwright-tasks.zip"
 
 _shipping = Lock()
@@ -32,9 +33,12 @@ def map_partitions(
 ) -> DataFrame:
     """Stream each partition through `work`, which yields the columns that `ddl` names.
 
-    A batch is never empty, and is larger than `BATCH_BYTES` only if it is a single row.
+    A batch is never empty, and is larger than `BATCH_BYTES` only if it is a single row. Unless
+    the session sets `TRANSFER_SETTING` itself, Spark's own buffers are kept about as small.
     """
-    ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_library(spark)
+    spark.conf.set(TRANSFER_SETTING, spark.conf.get(TRANSFER_SETTING, str(BATCH_BYTES * 15 // 8)))
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
