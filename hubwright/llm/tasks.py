@@ -22,7 +22,11 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 2 * 2**20
+
+# Spark ends a transfer one row past this size, and two batches should still hold it.
+TRANSFER_BYTES = BATCH_BYTES * 15 // 8
 TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 LIBRARY_ARCHIVE = "hubwright-tasks.zip"
 
 _shipping = Lock()
@@ -38,7 +42,7 @@ def map_partitions(
     """
     spark = rows.sparkSession
     ship_library(spark)
-    spark.conf.set(TRANSFER_SETTING, spark.conf.get(TRANSFER_SETTING, str(BATCH_BYTES * 15 // 8)))
+    spark.conf.set(TRANSFER_SETTING, spark.conf.get(TRANSFER_SETTING, str(TRANSFER_BYTES)))
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
