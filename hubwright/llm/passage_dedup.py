@@ -118,13 +118,11 @@ def _suffixes(documents: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _settled(matches: DataFrame, repeats: Repeats) -> DataFrame:
-    """The matches within blocks, and the open windows that another block has earlier."""
-    turn = F.struct("doc_id", "first_word") if repeats.within_documents else F.col("doc_id")
-    windows = matches.dropna(subset=["open_window"])
-    turns = windows.groupBy("open_window").agg(F.min(turn).alias("min"), F.max(turn).alias("max"))
-    contested = materialize(turns.where("min < max"), "contested-windows")
-    later = lookup(windows, contested, ["open_window"]).where(turn > F.col("min"))
-    return matches.where("open_window IS NULL").union(later.select(matches.columns))
+    """Keep the open windows that another block has earlier."""
+    order = ["doc_id", "first_word"] if repeats.within_documents else ["doc_id"]
+    turn = F.rank().over(Window.partitionBy("open_window").orderBy(*order))
+    later = matches.dropna(subset=["open_window"]).withColumn("turn", turn).where("turn > 1")
+    return matches.where("open_window IS NULL").union(later.drop("turn"))
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
