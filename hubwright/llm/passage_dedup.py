@@ -118,11 +118,21 @@ def _suffixes(documents: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _settled(matches: DataFrame, repeats: Repeats) -> DataFrame:
-    """Keep the open windows that another block has earlier."""
-    order = ["doc_id", "first_word"] if repeats.within_documents else ["doc_id"]
-    turn = F.rank().over(Window.partitionBy("open_window").orderBy(*order))
-    later = matches.dropna(subset=["open_window"]).withColumn("turn", turn).where("turn > 1")
-    return matches.where("open_window IS NULL").union(later.drop("turn"))
+    """The matches within blocks, and the open windows that another block has earlier.
+
+    A run of one word holds the same window at every place, so the places are reduced to the
+    earliest before they are shuffled, and are then compared with it in a salted join.
+    """
+    turn = F.struct("doc_id", "first_word") if repeats.within_documents else F.col("doc_id")
+    windows = matches.dropna(subset=["open_window"])
+    contested = (
+        windows.groupBy("open_window")
+        .agg(F.min(turn).alias("earliest"), F.max(turn).alias("latest"))
+        .where("earliest < latest")
+    )
+    placed = lookup(windows, materialize(contested, "contested-windows"), ["open_window"])
+    later = placed.where(turn > F.col("earliest")).select(matches.columns)
+    return matches.where("open_window IS NULL").union(later)
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
