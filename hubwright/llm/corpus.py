@@ -2,13 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hubwright.functions.columns import quote_all
 from hubwright.operators.components import connected_components
 from hubwright.operators.skew import lookup
 from hubwright.sources.scratch import materialize
 
-# A list of so many ids takes about 100 MB as a hash table. Longer lists are joined by a shuffle.
+# So many ids, or blocks of a bitmap of ids, take a little over 100 MB as a hash table.
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -51,12 +52,30 @@ def without(rows: DataFrame, listed: DataFrame, key: str = "doc_id") -> DataFram
 
 
 def _filtered(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
+    """Filter the rows where they are read if the list is small enough, and else by a shuffle.
+
+    A long list of integers may still be small as a bitmap. That holds for any verdict on up to
+    128 million consecutively numbered documents.
+    """
     ids = listed.select(key)
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
+    elif all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, ids)):
+        block, bit = _place_in_bitmap(F.col(key).cast("long"))
+        bitmap = ids.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+        bitmap = materialize(bitmap, "id-bitmap")
+        if bitmap.count() <= MAX_BROADCAST_IDS:
+            is_listed = (block == bitmap["block"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+            return rows.join(F.broadcast(bitmap), is_listed, how)
     return rows.join(ids, key, how).select(quote_all(rows.columns))
 
 
+def _place_in_bitmap(number: Column) -> tuple[Column, Column]:
+    """The block of 64 consecutive integers that a number lies in, and its bit there."""
+    position = number.bitwiseAND(63).cast("int")
+    return F.shiftright(number, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written in decimal, leaves the remainder `fold`."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
