@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hubwright.operators import skew
 from tests.llm.samples import AWKWARD_TEXTS, DOCUMENTS, prose
 
 # Names that the operators use for columns of their own.
@@ -30,3 +31,11 @@ def odd_texts() -> dict[int, str | None]:
 def odd_rows(odd_texts) -> list[tuple]:
     """The odd texts, one of them twice, an id with a second text, and a row without an id."""
     return [*odd_texts.items(), (2, odd_texts[2]), (0, "a lesser text"), (None, "no id")]
+
+
+@pytest.fixture
+def small_groups_are_hot(monkeypatch, as_if_large):
+    """Makes joins salt every key that has more than a few rows."""
+    limits = {"CENSUS_MIN_BYTES": 0, "CENSUS_FRACTION": 1.0, "ROWS_PER_SALT": 8}
+    for name, value in limits.items():
+        monkeypatch.setattr(skew, name, value)

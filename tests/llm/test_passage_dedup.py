@@ -73,3 +73,15 @@ def test_odd_rows_and_the_least_length(corpus, odd_rows, odd_texts):
     assert kept.dtypes == documents.dtypes
     assert tuples(kept, "doc_id", "text") == [*odd_texts.items(), (20, "é\n  ü"), (21, added[21])]
     assert drop_repeated_passages(corpus([])).isEmpty()
+
+
+@pytest.mark.parametrize("within_documents", [False, True])
+@pytest.mark.usefixtures("small_groups_are_hot")
+def test_a_run_of_one_word_is_settled_across_tasks(corpus, within_documents):
+    repeats = Repeats(within_documents=within_documents)
+    texts = {doc_id: f"{prose(doc_id, 60)} {'la ' * 900}end{doc_id}" for doc_id in range(3)}
+    found = {
+        doc_id: {word for passage in passages for word in range(*passage)}
+        for doc_id, passages in find_repeated_passages(corpus(texts.items()), repeats).collect()
+    }
+    assert found == repeated_words(texts, repeats)
