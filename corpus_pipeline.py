@@ -19,8 +19,12 @@ from hubwright.llm.passage_dedup import drop_repeated_passages
 from hubwright.llm.queries import learnt_lexicon, training_pieces
 from hubwright.llm.toxicity import drop_toxic
 from hubwright.session import build_session
+from hubwright.sources.files import Folder
 from hubwright.sources.scratch import materialize
-from hubwright.sources.tables import read_table
+from hubwright.sources.tables import read_table, table_path
+
+# The file in an output folder that names the tables which its results were made from.
+SOURCE_NOTE = "_source"
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,12 +72,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like `run`, but every stage's result stays in `<output>/<stage name>`.
+
+    A result gets its name only when it is complete, and another call goes on after the last stage
+    that has one. So a stopped application loses one stage at most. The tables must not change in
+    between, and an output folder that was begun for other tables is rejected.
+    """
+    results, source = Folder(spark, output), Folder(spark, sf_dir).uri
+    if not results.exists(SOURCE_NOTE) and not results.names():
+        results.write_text(SOURCE_NOTE, source)
+    if not results.exists(SOURCE_NOTE) or results.read_text(SOURCE_NOTE) != source:
+        raise FileExistsError(f"{output} holds something other than results for {source}")
+    finished = max((n for n, (name, _) in enumerate(STAGES, 1) if results.exists(name)), default=0)
+    inputs = [table_path(sf_dir, "documents"), *(f"{results.path}/{name}" for name, _ in STAGES)]
+    for (name, stage), path in zip(STAGES[finished:], inputs[finished:]):
+        with results.publishing(name) as staging:
+            stage(spark, spark.read.parquet(path), sf_dir).write.parquet(staging)
+    return spark.read.parquet(inputs[-1])
+
+
 def main() -> None:
     parser = ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="folder for each stage's result; give it again to resume")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+    run_resumably(build_session("corpus pipeline"), options.tables, options.output)
 
 
 if __name__ == "__main__":

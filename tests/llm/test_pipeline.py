@@ -47,3 +47,25 @@ def test_each_stage_takes_effect(spark, corpus, odd_rows, folder, monkeypatch, b
 def test_an_empty_table_passes_through(spark, corpus, folder):
     corpus([]).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, corpus, folder, monkeypatch):
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where(F.assert_true(F.lit(len(calls) > 2), "stopped").isNull())
+
+    calls, output = [], f"{folder}/results"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    corpus([(1, "a"), (2, "b")]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, folder, output)
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run_resumably(spark, folder, output), "text") == [("b",)]
+    assert calls == ["first", "second", "second"]
+    for tables, taken in ((f"{folder}/other", output), (folder, folder)):
+        with pytest.raises(FileExistsError):
+            corpus_pipeline.run_resumably(spark, tables, taken)
