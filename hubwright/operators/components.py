@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubwright.functions.columns import record
-from hubwright.operators.skew import lookup
+from hubwright.operators.skew import lookup, lookup_each
 from hubwright.sources.scratch import materialize
 
 
@@ -45,11 +45,11 @@ def _merge_into_neighbours(edges: DataFrame, level: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The edges that still lead from one merged node to another."""
-    moved = edges
-    for end in ("a", "b"):
-        moved = lookup(moved, merged.toDF(end, f"new_{end}"), [end], census=edges)
+    # The old ends stay until both are replaced: rows that have become equal could not be salted.
+    ends = edges.withColumns({"new_a": F.col("a"), "new_b": F.col("b")})
     return (
-        moved.where(F.col("new_a") != F.col("new_b"))
+        lookup_each(ends, merged, ["new_a", "new_b"])
+        .where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )

@@ -1,6 +1,6 @@
 """Joins that split hot keys over many tasks.
 
-Both joins first find their heaviest keys and salt only those. Every other key takes the plain
+These joins first find their heaviest keys and salt only those. Every other key takes the plain
 join, so what is found decides how the work is laid out and never what the result is.
 """
 
@@ -46,6 +46,18 @@ def lookup(
     return facts.join(dimension, keys, how).drop("_salt")
 
 
+def lookup_each(facts: DataFrame, names: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the keys in several columns of one type by their `names`, which are (key, name).
+
+    Rows with a key that has no name are left out. One census serves all the columns.
+    """
+    sizes = _hot_keys(facts.select(F.explode(F.array(*quote_all(columns))).alias("key")), ["key"])
+    for column in columns:
+        salted, named, keys = _salted(facts, names.toDF(column, "_name"), [column], sizes)
+        facts = salted.join(named, keys).withColumn(column, F.col("_name")).drop("_salt", "_name")
+    return facts
+
+
 def salt_hot_keys(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], census: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -55,16 +67,7 @@ def salt_hot_keys(
     The salt is a hash of the row, so that a retried task sends it to the same place; reduce
     exact copies of a fact beforehand.
     """
-    sizes = _hot_keys(facts if census is None else census, on)
-    if not sizes:
-        return facts, dimension, list(on)
-    salts = [(key, _parts(size, ROWS_PER_SALT)) for key, size in sizes]
-    hot = local_frame(facts.sparkSession, salts, "_key BIGINT, _salts INT")
-    return (
-        _laid_out(facts, on, hot, _salt=_one_of("_salts", facts)),
-        _laid_out(dimension, on, hot, _salt=_each_of("_salts")),
-        [*on, "_salt"],
-    )
+    return _salted(facts, dimension, on, _hot_keys(facts if census is None else census, on))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -89,6 +92,20 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return joined.drop("_row", "_column")
 
 
+def _salted(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], sizes: Sequence[Row]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    if not sizes:
+        return facts, dimension, list(on)
+    salts = [(key, _parts(size, ROWS_PER_SALT)) for key, size in sizes]
+    hot = local_frame(facts.sparkSession, salts, "_key BIGINT, _salts INT")
+    return (
+        _laid_out(facts, on, hot, _salt=_one_of("_salts", facts)),
+        _laid_out(dimension, on, hot, _salt=_each_of("_salts")),
+        [*on, "_salt"],
+    )
+
+
 def _hot_keys(census: DataFrame, on: Sequence[str]) -> list[Row]:
     """The hash and the estimated rows of each key that is worth splitting."""
     if input_bytes(census) < CENSUS_MIN_BYTES:

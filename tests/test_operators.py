@@ -14,7 +14,7 @@ from hubwright.operators.as_of import as_of_join
 from hubwright.operators.components import connected_components
 from hubwright.operators.grouping import least_row
 from hubwright.operators.ordering import number_rows, running_total
-from hubwright.operators.skew import lookup, tiled_join
+from hubwright.operators.skew import lookup, lookup_each, tiled_join
 from tests.comparing import tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -50,6 +50,14 @@ def test_lookup_spreads_a_hot_key(frame, facts):
     assert largest_share_of_hot_key(lookup(facts, frame("key BIGINT", (0,)), ["key"])) < 0.5
 
 
+def test_one_census_spreads_a_key_that_is_hot_in_the_last_column(spark, facts):
+    facts = facts.withColumn("other", F.col("id") % 900)
+    named = lookup_each(facts, spark.range(800).selectExpr("id", "-id"), ["other", "key"])
+    expected = facts.where("key < 800 AND other < 800").selectExpr("id", "-key key", "-other other")
+    assert fingerprint(named) == fingerprint(expected)
+    assert largest_share_of_hot_key(named) < 0.5
+
+
 def test_lookup_rejects_joins_that_salting_would_falsify(facts):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, facts, ["key"], "full")
