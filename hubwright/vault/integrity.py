@@ -5,7 +5,7 @@ from functools import reduce
 from itertools import combinations
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubwright.functions.columns import all_of, any_of, one_row_each, record
@@ -53,6 +53,23 @@ def reconcile(bronze: Tables, histories: Tables) -> DataFrame:
     A row repeats another of its batch, loses to a conflicting one of its batch, brings no change,
     or is stored. `histories` holds the satellites to check, by name.
     """
+    arrivals = _arrivals(bronze, [find_object(name) for name in histories]).drop("hashdiff")
+    versions = union_all(
+        history.select(F.lit(name).alias("satellite"), "load_datetime", F.lit(True).alias("stored"))
+        for name, history in histories.items()
+    )
+    return _daily_accounts(arrivals.unionByName(versions, allowMissingColumns=True))
+
+
+def expected_accounts(bronze: Tables, checked: Sequence[Satellite]) -> DataFrame:
+    """What `reconcile` gives after a full load, from one scan of Bronze and without a vault."""
+    timeline = Window.partitionBy("hash_key", "satellite").orderBy("load_datetime")
+    is_change = ~F.equal_null(F.lag("hashdiff").over(timeline), "hashdiff")
+    return _daily_accounts(_arrivals(bronze, checked).withColumn("stored", is_change))
+
+
+def _arrivals(bronze: Tables, checked: Sequence[Satellite]) -> DataFrame:
+    """Per key and batch: the rows that `arrived`, their `variants` and the winning `hashdiff`."""
     seen = union_all(
         satellites.sightings(satellite, bronze).select(
             F.unhex(satellite.hash_key).alias("hash_key"),
@@ -60,20 +77,21 @@ def reconcile(bronze: Tables, histories: Tables) -> DataFrame:
             "load_datetime",
             F.unhex("hashdiff").alias("hashdiff"),
         )
-        for satellite in map(find_object, histories)
-    )
-    arrivals = seen.groupBy("hash_key", "satellite", "load_datetime").agg(
-        F.count("*").alias("arrived"), F.count_distinct("hashdiff").alias("variants")
+        for satellite in checked
     )
-    versions = union_all(
-        history.select(F.lit(name).alias("satellite"), "load_datetime", F.lit(1).alias("stored"))
-        for name, history in histories.items()
+    copies = seen.groupBy(seen.columns).count()
+    return copies.groupBy("hash_key", "satellite", "load_datetime").agg(
+        F.sum("count").alias("arrived"),
+        F.count("*").alias("variants"),
+        F.min("hashdiff").alias("hashdiff"),
     )
+
+
+def _daily_accounts(entries: DataFrame) -> DataFrame:
     arrived, variants = F.zeroifnull(F.sum("arrived")), F.zeroifnull(F.sum("variants"))
-    kept, stored = F.count("arrived"), F.count("stored")
+    kept, stored = F.count("arrived"), F.count_if("stored")
     return (
-        arrivals.unionByName(versions, allowMissingColumns=True)
-        .groupBy("satellite", F.to_date("load_datetime").alias("load_date"))
+        entries.groupBy("satellite", F.to_date("load_datetime").alias("load_date"))
         .agg(
             arrived.alias("bronze_rows"),
             (arrived - variants).alias("repeated_rows"),

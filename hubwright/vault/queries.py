@@ -221,8 +221,7 @@ def vault_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def vault_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each day's Bronze rows in their satellite."""
     bronze = _sources(spark, data_dir, *model.SATELLITES)
-    histories = {item.name: versions(item, bronze, []) for item in model.SATELLITES}
-    return integrity.reconcile(bronze, histories)
+    return integrity.expected_accounts(bronze, model.SATELLITES)
 
 
 def _sources(spark: SparkSession, data_dir: str, *objects: model.VaultObject) -> Tables:
