@@ -27,6 +27,7 @@ from hubwright.sources.runs import finished_tables
 from hubwright.sources.state import SavedState
 from hubwright.streaming.ingest import ingest_all, ingest_dataset
 from hubwright.streaming.vault import stream_vault
+from hubwright.vault.compaction import compact_vault
 from hubwright.vault.loader import load_vault
 from hubwright.vault.model import OBJECTS
 
@@ -102,6 +103,11 @@ def _refresh_vault(spark: SparkSession, options: Namespace) -> None:
     refresh_vault(options.landing_root, options.checkpoint_root, bronze, vault)
 
 
+def _compact_vault(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of vault tables, without changing their rows."""
+    _show(compact_vault(_schema(spark, options, "vault"), options.objects))
+
+
 def _load_order_lines(spark: SparkSession, options: Namespace) -> None:
     """Take the export of order lines through landing and Bronze into the vault."""
     schemas = _schema(spark, options, "bronze"), _schema(spark, options, "vault")
@@ -239,6 +245,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]
         _refresh_vault,
         ["landing-root", "checkpoint-root", "bronze", "vault", "buckets"],
     ),
+    "compact-vault": (_compact_vault, ["vault", "objects"]),
     "load-order-lines": (
         _load_order_lines,
         ["source-root", "landing-root", "checkpoint-root", "date", "bronze", "vault", "buckets"],

@@ -3,9 +3,11 @@
 Every table has one writer at a time. A write that was stopped is completed by repeating it.
 """
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,6 +124,25 @@ class Table:
             fitted.write.parquet(staging)
         self.spark.catalog.refreshTable(self.quoted_name)
 
+    def replace_files(self, rows: DataFrame) -> None:
+        """Like `overwrite`, for rows in the table's own columns; it also keeps the buckets."""
+        twin = f"{self.schema.quoted_name}.rewritten_{uuid4().hex}"
+        create = f"CREATE TABLE {twin} LIKE {self.quoted_name} LOCATION :folder"
+        with Folder(self.spark, self.schema.folder).publishing(self.name, replace=True) as staging:
+            self.spark.sql(create, {"folder": staging})
+            try:
+                rows.write.insertInto(twin)
+            finally:
+                # A table with a location of its own leaves its files behind.
+                self.spark.sql(f"DROP TABLE {twin}")
+        self.spark.catalog.refreshTable(self.quoted_name)
+
+    def bucketing(self) -> tuple[int, list[str]]:
+        """The number of buckets and their columns; (0, []) for a table without any."""
+        (text,) = self.spark.sql(f"DESCRIBE EXTENDED {self.quoted_name} AS JSON").first()
+        details = json.loads(text)
+        return int(details.get("num_buckets", 0)), details.get("bucket_columns", [])
+
     def overwrite_partitions(self, rows: DataFrame, column: str, keep_others: bool = True) -> None:
         """Rebuild the partitions that `rows` has values for, and keep or retire the others."""
         fitted = self._prepare_for(rows, f"PARTITIONED BY ({quote(column)})")

@@ -39,6 +39,8 @@ def test_from_csv_exports_to_golden_records(spark, sample_dir, tmp_path, capsys)
     assert f"{state}/00000000-seeded/crm_customers\n" in capsys.readouterr().out
     run(f"refresh-vault {landing} {checkpoints} --buckets 2")
     identities = spark.table("silver.hub_customer").count()
+    run("compact-vault")
+    assert "same_as_link_customer_evidence" in capsys.readouterr().out
     run("load-vault --objects hub_customer sat_customer_erp")
     run("build-marts --days 2999-01-01")
     run("audit-vault")
