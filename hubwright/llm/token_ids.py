@@ -1,6 +1,7 @@
 """Turning texts into the ids of a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import batched, pairwise
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from hubwright.llm.arrays import as_lists, offsets_of
 from hubwright.llm.words import Words, word_hashes
@@ -99,8 +101,10 @@ class WordEncoder(TextEncoder):
         return rows
 
     def _encode_together(self, plain: Sequence[str]) -> list[bytes]:
-        """Encode plain words as one text, which takes half the time, and cut it at word ends."""
-        (ids,) = self._encode_each([" ".join(plain)])
+        """Encode plain words as one text, with the bare model, and cut it at word ends."""
+        if not self._bare_model.agrees:
+            return self._encode_each(plain)
+        ids = np.array(self._bare_model.encode(" ".join(plain)), ID_TYPE).tobytes()
         ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
         words_so_far = np.cumsum([1 + (word[-1] in ".,") for word in plain])
         if len(ends) != words_so_far[-1]:
@@ -108,6 +112,10 @@ class WordEncoder(TextEncoder):
         cuts = (ends[words_so_far - 1] * ID_TYPE.itemsize).tolist()
         return [ids[start:end] for start, end in pairwise([0, *cuts])]
 
+    @cached_property
+    def _bare_model(self) -> "_BareModel":
+        return _BareModel(self._tokenizer)
+
     @cached_property
     def _row_by_slot(self) -> np.ndarray:
         return np.zeros(HASH_SLOTS, np.int32)
@@ -122,6 +130,34 @@ class WordEncoder(TextEncoder):
         return marked
 
 
+class _BareModel:
+    """A tokenizer's model without the normalising and splitting steps before it.
+
+    For plain words, those steps only respell each character and set the stop apart, and a table
+    can do that. `agrees` says whether this holds for the given tokenizer, on every such character.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def spelling(text: str) -> str:
+            if tokenizer.normalizer:
+                text = tokenizer.normalizer.normalize_str(text)
+            if tokenizer.pre_tokenizer:
+                text = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+            return text
+
+        letters = list(filter(re.compile(PLAIN_WORD).match, map(chr, range(2**11))))
+        self._spellings = {ord(letter): spelling(letter) for letter in letters}
+        self._spellings |= {ord(stop): " " + spelling(stop) for stop in ".,"}
+        self._tokenizer = Tokenizer(tokenizer.model)
+        self._tokenizer.pre_tokenizer = WhitespaceSplit()
+        probe = f"{''.join(letters)}, {' '.join(letters)}."
+        self.agrees = self.encode(probe) == tokenizer.encode(probe, add_special_tokens=False).ids
+
+    def encode(self, plain_words: str) -> list[int]:
+        (encoding,) = self._tokenizer.encode_batch_fast([plain_words.translate(self._spellings)])
+        return encoding.ids
+
+
 def _word_table(words: pa.Array, encoded: list[bytes]) -> pa.RecordBatch:
     ids = np.frombuffer(b"".join(encoded), ID_TYPE)
     offsets = offsets_of(list(map(len, encoded))) // ID_TYPE.itemsize
