@@ -48,12 +48,17 @@ def find_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -
     return materialize(_merged(repeated), "passages")
 
 
-def cut_passages(documents: DataFrame, passages: DataFrame, count_as: str) -> DataFrame:
+def cut_passages(
+    documents: DataFrame, passages: DataFrame, count_as: str, keep_emptied: bool = True
+) -> DataFrame:
     """The rows of `one_row_per_id`, with the found passages deleted from `text`.
 
     The column `count_as` gets the number of deleted words. The white space around a passage stays,
-    and a text that has no words left becomes empty. Other columns, whatever their names, and other
-    texts, also null ones, are unchanged.
+    and a text that has no words left becomes empty, or is left out without `keep_emptied`. Other
+    columns, whatever their names, and other texts, also null ones, are unchanged.
+
+    Store the result before filtering it by `text`: Catalyst would copy the cut into the filter,
+    and there split a text anew for each of its passages.
     """
     documents = one_row_per_id(documents).withColumn(count_as, F.lit(0).cast("long"))
     parts = F.regexp_extract_all(F.concat(F.lit(" "), "row.text"), F.lit(r"\s+|\S+"), 0)
@@ -64,11 +69,13 @@ def cut_passages(documents: DataFrame, passages: DataFrame, count_as: str) -> Da
     )
     has_words_left = count < F.floor(F.size("parts") / 2)
     text = F.when(has_words_left, _outside(F.col("passages"), F.col("parts"))).otherwise("")
+    keeps_first_word = F.get("passages", 0)["first_word"] > 0
     edited = (
         among(documents, passages)
         .select("doc_id", F.struct(*quote_all(documents.columns)).alias("row"))
         .join(passages.hint("shuffle_hash"), "doc_id")
         .withColumn("parts", parts)
+        .where(F.lit(keep_emptied) | keeps_first_word | has_words_left)
         .select(F.col("row").withField("text", text).withField(quote(count_as), count).alias("row"))
     )
     return without(documents, passages).union(edited.select("row.*"))
@@ -77,8 +84,8 @@ def cut_passages(documents: DataFrame, passages: DataFrame, count_as: str) -> Da
 def drop_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """Cut out the repeated passages, and leave out the documents that consisted of nothing else."""
     count = "_" * max(map(len, documents.columns)) + "removed"
-    edited = cut_passages(documents, find_repeated_passages(documents, repeats), count)
-    return edited.where((F.col(count) == 0) | (F.col("text") != "")).drop(count)
+    passages = find_repeated_passages(documents, repeats)
+    return cut_passages(documents, passages, count, keep_emptied=False).drop(count)
 
 
 def _suffixes(documents: DataFrame, repeats: Repeats) -> DataFrame:

@@ -1,6 +1,7 @@
 """Repeated passages, against a table of every window."""
 
 import random
+import time
 
 import pytest
 
@@ -85,3 +86,13 @@ def test_a_run_of_one_word_is_settled_across_tasks(corpus, within_documents):
         for doc_id, passages in find_repeated_passages(corpus(texts.items()), repeats).collect()
     }
     assert found == repeated_words(texts, repeats)
+
+
+def test_a_long_text_is_not_split_again_for_each_passage(corpus):
+    passage, own = prose(1, 55), [f"own{n}" for n in range(3000)]
+    documents = corpus([(1, passage), (2, " ".join(f"{passage} {word}" for word in own))])
+    started = time.monotonic()
+    kept = dict(tuples(drop_repeated_passages(documents), "doc_id", "text"))
+    assert (kept[1], words_of(kept[2])) == (passage, own)
+    # One split takes a fraction of a second, and one per passage takes minutes.
+    assert time.monotonic() - started < 90
