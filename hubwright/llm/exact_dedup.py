@@ -1,15 +1,17 @@
 """Exact deduplication by chunk recipes, in built-in Spark functions only.
 
 A text is cut into chunks at places that its content decides. Every distinct chunk gets an
-identifier, verified by comparing bytes, and a text's recipe is the list of its identifiers. Texts
-are equal exactly when their recipes are. Each chunk is shuffled once, after copies within a
-partition have been merged; all later steps move recipes, which are a hundredth of the text.
+identifier, and a text's recipe is the list of its identifiers. Texts are equal exactly when their
+recipes are, because identifiers are verified by comparing bytes wherever two recipes look alike.
+
+Only the chunks of such texts are shuffled, once, after copies within a partition have been merged.
+All other steps move recipes, which are a hundredth of the text.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubwright.llm.corpus import identified_texts, one_row_per_id, without
+from hubwright.llm.corpus import among, identified_texts, one_row_per_id, without
 from hubwright.operators.skew import lookup
 from hubwright.sources.scratch import materialize
 
@@ -33,12 +35,7 @@ def find_exact_duplicates(documents: DataFrame, fingerprint_bits: int = 64) -> D
     rows that share one count once, with their greatest text. Other columns are ignored; no rows
     give no rows.
     """
-    normalised = identified_texts(documents).select(
-        "doc_id",
-        F.length("text").alias("code_points"),
-        F.regexp_replace("text", WHITE_SPACE, "").cast("binary").alias("content"),
-    )
-    recipes = _recipes(normalised, fingerprint_bits)
+    recipes = _recipes(identified_texts(documents), fingerprint_bits)
     recipe = ["fingerprints", "variants"]
     groups = recipes.groupBy(*recipe).agg(
         F.min(F.struct(-F.col("code_points"), "doc_id"))["doc_id"].alias("keep_id"),
@@ -75,21 +72,30 @@ def content_chunks(content: Column) -> Column:
     return F.regexp_extract_all(F.decode(content, "ISO-8859-1"), F.lit(chunk), 0)
 
 
-def _recipes(normalised: DataFrame, fingerprint_bits: int) -> DataFrame:
+def _normalised(documents: DataFrame) -> DataFrame:
+    return documents.select(
+        "doc_id",
+        F.length("text").alias("code_points"),
+        F.regexp_replace("text", WHITE_SPACE, "").cast("binary").alias("content"),
+    )
+
+
+def _recipes(documents: DataFrame, fingerprint_bits: int) -> DataFrame:
     """Each text's identifiers: its chunks' `fingerprints`, and `variants` where those clash."""
 
     def fingerprint(chunk: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(chunk), 64 - fingerprint_bits)
 
     cut = content_chunks(F.col("content"))
-    recipes = normalised.select(
+    recipes = _normalised(documents).select(
         "doc_id",
         "code_points",
         F.sha2("content", 256).alias("text_sha256"),
         F.transform(cut, fingerprint).alias("fingerprints"),
     )
     recipes = materialize(recipes, "recipes")
-    chunks = normalised.select("doc_id", F.posexplode(cut).alias("place", "chunk"))
+    alike = _normalised(among(documents, _lookalikes(recipes)))
+    chunks = alike.select("doc_id", F.posexplode(cut).alias("place", "chunk"))
     chunks = chunks.withColumn("fingerprint", fingerprint(F.col("chunk")))
     store = chunks.select("fingerprint", "chunk").distinct()
     clashes = materialize(store.groupBy("fingerprint").count().where("count > 1"), "clashes")
@@ -101,6 +107,14 @@ def _recipes(normalised: DataFrame, fingerprint_bits: int) -> DataFrame:
     return completed.withColumn("variants", F.coalesce("variants", no_variants))
 
 
+def _lookalikes(recipes: DataFrame) -> DataFrame:
+    """The ids of the texts that may equal another; other fingerprints prove other bytes."""
+    digests = recipes.select("doc_id", F.xxhash64("fingerprints").alias("digest"))
+    shared = materialize(digests.groupBy("digest").count().where("count > 1"), "shared-recipes")
+    holders = lookup(digests, shared, ["digest"], "left_semi")
+    return materialize(holders.select("doc_id"), "lookalikes")
+
+
 def _variants(chunks: DataFrame) -> DataFrame:
     """Number the different chunks of each fingerprint, and list each text's numbers in order."""
     chunks = materialize(chunks, "clashing-chunks")

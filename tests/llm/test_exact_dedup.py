@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hubwright.llm import duckdb_sql, queries
+from hubwright.llm import duckdb_sql, exact_dedup, queries
 from hubwright.llm.exact_dedup import MAX_CHUNK_BYTES, content_chunks, find_exact_duplicates
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from tests.llm.samples import edited, prose
@@ -51,3 +51,23 @@ def test_chunks_cover_the_content_and_survive_an_insertion(frame):
     assert "".join(plain).encode("latin-1") == content.encode()
     assert len(plain) > 40 and len(set(plain) - set(shifted)) <= 2
     assert max(map(len, uniform)) == MAX_CHUNK_BYTES
+
+
+def test_only_texts_with_like_recipes_are_verified(corpus, monkeypatch):
+    verified = []
+
+    def among(documents, listed):
+        verified.extend(tuples(listed))
+        return documents.join(listed, "doc_id", "left_semi")
+
+    monkeypatch.setattr(exact_dedup, "among", among)
+    text = prose(1, 2000)
+    find_exact_duplicates(corpus(enumerate([text, f"{text} more", f" {text}", prose(2, 2000)])))
+    assert verified == [(0,), (2,)]
+
+
+@pytest.mark.usefixtures("small_groups_are_hot")
+def test_a_salted_group_of_copies_stays_one_group(corpus):
+    documents = corpus((n, prose(n, 20) if n % 3 else "the same") for n in range(300))
+    expected = [(n, n, 1) if n % 3 else (n, 0, 100) for n in range(300)]
+    assert tuples(find_exact_duplicates(documents), "doc_id", "keep_id", "group_size") == expected
