@@ -1,9 +1,10 @@
 """Grouping near-duplicate embeddings by sorted projection passes (Charikar, STOC 2002).
 
 Each pass sorts the vectors by a string of random sign hashes and compares every vector with the
-next few. The work per vector is fixed, however crowded its neighbourhood. The verified pairs of
-all passes are united into groups, and links are then counted exactly within each group, which
-covers the pairs that a crowd keeps further apart than the window.
+next few. Vectors whose strings begin alike form a bucket. Where a bucket is longer than that
+window, the groups in it are compared with each other in full, so a crowd hides no link. The
+verified pairs of all passes are united into groups, and links are then counted exactly within
+each group.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,8 @@ from hubwright.llm.corpus import one_row_per_id, smallest_reachable
 from hubwright.llm.tasks import Batches, Columns, equal_runs, map_batches, map_groups
 from hubwright.llm.tiles import map_tiles
 from hubwright.llm.vectors import (
+    HASH_BITS,
+    bucket_bits,
     least_connected,
     neighbour_links,
     passes_needed,
@@ -42,8 +45,8 @@ class Search:
     """Vectors are linked at a cosine of `threshold` or more.
 
     Unless `passes` is given, there are enough of them to find the share `recall` of the pairs at
-    the threshold among evenly spread vectors. Closer pairs are found more surely. Give more passes
-    for embeddings that all point the same way.
+    the threshold, however the vectors are spread. Closer pairs are found more surely. A dense
+    cluster of vectors that are not linked costs time quadratic in its size, shared among tasks.
     """
 
     threshold: float = 0.93
@@ -78,7 +81,7 @@ def find_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         F.min("vec_id").alias("node"), F.count("*").alias("copies")
     )
     nodes = materialize(nodes, "distinct-vectors")
-    groups = smallest_reachable(_spanning_links(nodes, search))
+    groups = _find_groups(nodes, search)
     grouped = materialize(nodes.drop("label").join(groups, "node"), "grouped-vectors")
     outcomes = nodes.join(_count_neighbours(grouped, search.threshold), "node", "left").select(
         *content,
@@ -95,32 +98,41 @@ def find_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     )
 
 
-def _spanning_links(nodes: DataFrame, search: Search) -> DataFrame:
-    """Edges (a, b) that connect what the verified pairs connect: one per vector and pass at most.
-
-    Only keys are sorted. The sorted order is then cut into blocks that overlap by one window, and
-    each vector is sent to its blocks, so the result does not depend on Spark's partitions.
-    """
+def _find_groups(nodes: DataFrame, search: Search) -> DataFrame:
+    """(node, component) for each vector that is linked with another."""
 
     def hash_vectors(batch: pa.RecordBatch) -> Columns:
         keys = matrix_rows(projection_keys(batch["embedding"], passes))
         return {"node": batch["node"], "scope": batch["scope"], "keys": keys}
 
-    def compare(_: tuple, batches: Batches) -> Iterator[Columns]:
-        for run in equal_runs(pa.concat_batches(batches), ["pass", "scope"]):
-            ids = run["node"].to_numpy()
-            links = neighbour_links(unit_rows(run["embedding"]), search.window, search.threshold)
-            least = least_connected(ids, links)
-            yield {"a": least[least != ids], "b": ids[least != ids]}
-
     scope = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string"))
     nodes = nodes.select("node", scope.alias("scope"), "embedding")
     (largest,) = nodes.groupBy("scope").count().agg(F.zeroifnull(F.max("count"))).first()
-    angle = acos(search.threshold)
-    passes = search.passes or passes_needed(largest, search.window, angle, search.recall)
+    bits = bucket_bits(largest, search.window)
+    passes = search.passes or passes_needed(bits, acos(search.threshold), search.recall)
     hashed = map_batches(nodes, hash_vectors, "node BIGINT, scope STRING, keys ARRAY<BIGINT>")
     keys = hashed.select("node", "scope", F.posexplode("keys").alias("pass", "key"))
     ranked = number_rows(keys, ["pass", "scope", "key", "node"], "rank", start=search.window)
+    groups = materialize(smallest_reachable(_window_links(nodes, ranked, search)), "window-groups")
+    crowds = materialize(_crowds(ranked, groups, bits, search.window), "crowds")
+    if crowds.isEmpty():
+        return groups
+    bridges = materialize(_crowd_links(nodes, crowds, search.threshold), "crowd-links")
+    return groups if bridges.isEmpty() else smallest_reachable(bridges.union(groups))
+
+
+def _window_links(nodes: DataFrame, ranked: DataFrame, search: Search) -> DataFrame:
+    """Edges (a, b) that connect what the verified pairs connect: one per vector and pass at most.
+
+    Only keys are sorted. The sorted order is then cut into blocks that overlap by one window, and
+    each vector is sent to its blocks, so the result does not depend on Spark's partitions.
+    """
+
+    def compare(_: tuple, batches: Batches) -> Iterator[Columns]:
+        for run in equal_runs(pa.concat_batches(batches), ["pass", "scope"]):
+            links = neighbour_links(unit_rows(run["embedding"]), search.window, search.threshold)
+            yield _spanning_edges(run["node"].to_numpy(), links)
+
     places = ranked.groupBy("node").agg(F.collect_list(F.struct("pass", "rank")).alias("places"))
     block_rows = WINDOWS_PER_BLOCK * search.window
     blocks = (F.floor((F.col("rank") - back) / block_rows) for back in (0, search.window))
@@ -132,6 +144,63 @@ def _spanning_links(nodes: DataFrame, search: Search) -> DataFrame:
     return map_groups(dealt, ["block"], compare, "a BIGINT, b BIGINT", order=["rank"]).distinct()
 
 
+def _crowds(ranked: DataFrame, groups: DataFrame, bits: int, window: int) -> DataFrame:
+    """(bucket, node, component, outsider) for the buckets that a window may have left unsettled.
+
+    Those are longer than the window and hold several groups. An outsider is not in the group that
+    has most of its bucket's vectors.
+    """
+    bucket = ["pass", "scope", "prefix"]
+    places = ranked.withColumn("prefix", F.shiftright("key", HASH_BITS - bits))
+    sizes = places.groupBy(*bucket).agg(F.min("rank").alias("bucket"), F.count("*").alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > window + 1), "crowded-buckets")
+    members = (
+        lookup(places, crowded, bucket)
+        .join(groups, "node", "left")
+        .select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    )
+    members = materialize(members, "bucket-members")
+    mixed = (
+        members.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("groups"))
+        .where("groups > 1")
+    )
+    members = lookup(members, materialize(mixed, "mixed-buckets"), ["bucket"])
+    outsider = F.col("component") != F.col("largest")
+    return members.select("bucket", "node", "component", outsider.alias("outsider"))
+
+
+def _crowd_links(nodes: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
+    """Edges (a, b) between the groups that have a similar pair in one of the buckets.
+
+    Only outsiders meet their whole bucket, so a crowd of near copies is not compared with itself.
+    """
+
+    def compare(outer: pa.RecordBatch, everyone: pa.RecordBatch) -> Iterator[Columns]:
+        similar = unit_rows(outer["embedding"]) @ unit_rows(everyone["embedding"]).T >= threshold
+        own, other = outer["component"].to_numpy(), everyone["component"].to_numpy()
+        links = np.argwhere(similar & (own[:, None] != other)) + [0, len(own)]
+        yield _spanning_edges(np.concatenate([own, other]), links.T)
+
+    return map_tiles(
+        crowds.join(nodes.drop("scope"), "node"),
+        group="bucket",
+        member="node",
+        is_row=F.col("outsider"),
+        share=F.lit(1 / TILE_SIDE),
+        work=compare,
+        ddl="a BIGINT, b BIGINT",
+    ).distinct()
+
+
+def _spanning_edges(ids: np.ndarray, links: np.ndarray) -> Columns:
+    """An edge to each id from the least one that the links between rows connect it with."""
+    least = least_connected(ids, links)
+    return {"a": least[least != ids], "b": ids[least != ids]}
+
+
 def _count_neighbours(grouped: DataFrame, threshold: float) -> DataFrame:
     """(node, component, neighbours): the rows of its group that are similar to it, itself too.
 

@@ -29,16 +29,22 @@ def projection_keys(embeddings: pa.Array, passes: int) -> np.ndarray:
     return keys
 
 
-def passes_needed(n_vectors: int, window: int, angle: float, recall: float) -> int:
-    """The passes after which a pair at `angle` has shared a window with the chance `recall`.
+def bucket_bits(n_vectors: int, window: int) -> int:
+    """How many leading bits of their keys the vectors of one bucket share.
 
-    Of evenly spread vectors, about a window's worth share the first log2(n / window) bits of their
-    keys, and a pair agrees in each bit with the chance 1 - angle / pi. One more bit is a margin.
+    Of evenly spread vectors, about a window's worth share the first log2(n / window) bits. One
+    more bit is a margin, so that few of their buckets outgrow the window.
     """
-    if n_vectors <= window + 1 or not angle:
-        return 1
-    chance = (1 - angle / pi) ** (log2(n_vectors / window) + 1)
-    return ceil(log(1 - recall) / log1p(-chance))
+    return ceil(log2(n_vectors / window)) + 1 if n_vectors > window + 1 else 0
+
+
+def passes_needed(bits: int, angle: float, recall: float) -> int:
+    """The passes after which a pair at `angle` has shared a bucket with the chance `recall`.
+
+    A pair agrees in each bit with the chance 1 - angle / pi, wherever the other vectors lie.
+    """
+    chance = (1 - angle / pi) ** bits
+    return ceil(log(1 - recall) / log1p(-chance)) if chance < 1 else 1
 
 
 def neighbour_links(units: np.ndarray, window: int, threshold: float) -> np.ndarray:

@@ -26,6 +26,18 @@ def as_rows(vectors: np.ndarray, labels: int = 1) -> list[tuple]:
     return [(number, vector, number % labels) for number, vector in enumerate(shuffled)]
 
 
+def turned(units: np.ndarray, cosine: float, seed: int) -> np.ndarray:
+    """For each unit vector, a random one at the given cosine to it."""
+    aside = np.random.default_rng(seed).standard_normal(units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * units + np.sqrt(1 - cosine**2) * aside
+
+
+def cluster(size: int, mutual_cosine: float, seed: int) -> np.ndarray:
+    return turned(np.full((size, 64), 1 / 8), np.sqrt(mutual_cosine), seed)
+
+
 def test_the_table_matches_all_pairs(spark, sample_dir):
     rows = [tuple(row.values()) for row in query(sample_dir, "FROM embeddings")]
     assert tuples(queries.duplicate_embeddings(spark, sample_dir)) == brute_force(rows)
@@ -58,6 +70,26 @@ def test_pairs_just_above_the_threshold_are_recalled(frame, common_direction):
     assert found <= expected and len(found) >= 0.98 * len(expected)
 
 
+def test_pairs_in_a_dense_cluster_are_recalled(frame):
+    pairs = 5000
+    first = cluster(pairs, 0.8, seed=101)
+    spread = np.random.default_rng(102).standard_normal((4 * pairs, 64))
+    vectors = np.concatenate([first, turned(first, 0.931, seed=103), spread]).tolist()
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors)]
+    group = dict(tuples(find_duplicate_vectors(frame(VECTORS, *rows)), "vec_id", "component_id"))
+    assert sum(group[number] == group[number + pairs] for number in range(pairs)) >= 0.998 * pairs
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_groups_that_a_crowd_keeps_apart_are_joined(frame, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_SIDE", 100)
+    first = cluster(400, 0.89, seed=104)
+    near_copies = turned(np.repeat(first[:1], 200, axis=0), 0.999, seed=105)
+    rows = as_rows(np.concatenate([first, turned(first, 0.94, seed=106), near_copies]))
+    found = find_duplicate_vectors(frame(VECTORS, *rows), Search(window=8, passes=40))
+    assert tuples(found) == brute_force(rows)
+
+
 def test_unusable_vectors_link_with_nothing(frame, with_clashing_columns):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
