@@ -1,11 +1,13 @@
 """A sales star from the vault: one fact per order line, with customer, product, seller and date.
 
-Every dimension has an unknown member, so each fact joins exactly one row of each.
+Every dimension has an unknown member, so each fact joins exactly one row of each. Hash keys are
+packed while they are joined, and stored as text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubwright.functions.hashing import hex_text, pack, unpack
 from hubwright.functions.parsing import amount, exact_time
 from hubwright.operators.skew import lookup
 from hubwright.plans.business_vault import golden_customers, identity_groups
@@ -27,12 +29,14 @@ DIMENSION_KEYS = {
     "dim_seller": "seller_key",
     "dim_date": "date_key",
 }
+_HASHED = ("customer_key", "product_key", "seller_key")
 
 
 def build_sales_mart(vault: Schema, gold: Schema) -> None:
     """Rebuild the facts and the four dimensions. The vault must hold the order lines."""
     spark = vault.spark
-    groups = materialize(identity_groups(vault), "groups")
+    members = identity_groups(vault).select("customer_hk", "group_hk", "group_size")
+    groups = materialize(pack(members, "customer_hk", "group_hk"), "groups")
     orders = materialize(_orders(vault, groups), "orders")
     dimensions = {
         "dim_customer": _customers(vault, groups),
@@ -50,14 +54,28 @@ def build_sales_mart(vault: Schema, gold: Schema) -> None:
 
 def read_sales(gold: Schema) -> DataFrame:
     """The stored facts with the columns of all their dimensions."""
-    sales = facts = gold.table(FACT_TABLE).read()
-    for name, members in gold.read(DIMENSION_KEYS).items():
-        sales = lookup(sales, members, [DIMENSION_KEYS[name]], census=facts)
-    return sales
+    sales = facts = _pack_members(pack(gold.table(FACT_TABLE).read(), "order_item_hk"))
+    # Customers come last, so that no later join carries their long columns.
+    for name, members in reversed(gold.read(DIMENSION_KEYS).items()):
+        sales = lookup(sales, _pack_members(members), [DIMENSION_KEYS[name]], census=facts)
+    texts = {key: F.when(F.col(key) == b"", UNKNOWN).otherwise(hex_text(key)) for key in _HASHED}
+    return unpack(sales, "order_item_hk").withColumns(texts)
+
+
+def _pack_members(rows: DataFrame) -> DataFrame:
+    """Pack the dimension keys that are hashes. The unknown member's has no bytes."""
+    keys = [key for key in _HASHED if key in rows.columns]
+    return rows.withColumns(
+        {key: F.when(F.col(key) == UNKNOWN, b"").otherwise(F.unhex(key)) for key in keys}
+    )
 
 
 def _read(vault: Schema, *objects: model.VaultObject) -> list[DataFrame]:
-    return list(vault.read(item.name for item in objects).values())
+    stored = vault.read(item.name for item in objects)
+    return [
+        pack(stored[item.name], *(owner.hash_key for owner in (item, *item.parents)))
+        for item in objects
+    ]
 
 
 def _orders(vault: Schema, groups: DataFrame) -> DataFrame:
@@ -87,7 +105,8 @@ def _lines(vault: Schema) -> DataFrame:
     lines = link.select("order_item_hk", "order_hk", "product_hk", "seller_hk")
     lines = lines.join(amounts, "order_item_hk", "left")
     for hub, member in ((model.HUB_PRODUCT, "product"), (model.HUB_SELLER, "seller")):
-        keys = vault.table(hub.name).read().select(hub.hash_key, F.col(hub.hash_key).alias(member))
+        (known,) = _read(vault, hub)
+        keys = known.select(hub.hash_key, F.col(hub.hash_key).alias(member))
         lines = lookup(lines, keys, [hub.hash_key], "left", census=link).drop(hub.hash_key)
     return lines
 
@@ -107,7 +126,7 @@ def _facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
     by_price = F.try_divide(weight.cast("double"), "order_weight")
     share = F.coalesce(by_price, 1 / F.col("line_count"), F.lit(1.0))
-    return rows.select(
+    return unpack(rows, "order_item_hk", "group_hk", "product", "seller").select(
         "order_bk",
         "order_item_hk",
         _member_key("group_hk").alias("customer_key"),
@@ -125,7 +144,7 @@ def _customers(vault: Schema, groups: DataFrame) -> DataFrame:
     """Every identity group, also one that only orders mention and that has no golden record."""
     names = golden_customers(vault, groups).selectExpr("group_hk", "name AS customer_name")
     heads = groups.where("customer_hk = group_hk").select("group_hk", "group_size")
-    return heads.join(names, "group_hk", "left")
+    return heads.join(pack(names, "group_hk"), "group_hk", "left")
 
 
 def _described(vault: Schema, satellite: model.Satellite) -> DataFrame:
@@ -149,6 +168,7 @@ def _member_key(natural_key: str) -> Column:
 def _store(gold: Schema, name: str, members: DataFrame) -> None:
     """Store a dimension whose first column identifies its members, and the unknown member."""
     key = DIMENSION_KEYS[name]
-    keyed = members.select(_member_key(members.columns[0]).alias(key), "*")
+    natural_key = members.columns[0]
+    keyed = unpack(members, natural_key).select(_member_key(natural_key).alias(key), "*")
     unknown = local_frame(gold.spark, [(UNKNOWN,)], f"{key} STRING")
     gold.table(name).overwrite(keyed.unionByName(unknown, allowMissingColumns=True))

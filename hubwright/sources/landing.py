@@ -10,7 +10,7 @@ from hubwright.operators.encoding import repair_text_columns
 from hubwright.session import in_parallel
 from hubwright.sources.datasets import DATASETS, PERSON, Dataset, without_lineage
 from hubwright.sources.files import Folder
-from hubwright.sources.tables import Tables, session_of
+from hubwright.sources.tables import Tables, compressed, session_of
 
 
 def drop_date(path: ColumnOrName) -> Column:
@@ -28,7 +28,7 @@ def write_drop(rows: DataFrame, root: str, dataset: Dataset, day: date) -> DataF
     public = without_lineage(rows).drop(PERSON)
     month = Folder(spark, f"{dataset.folder(root)}/{day:%Y/%m}")
     with month.publishing(f"{day:%d}", replace=True) as staging:
-        public.write.parquet(staging)
+        compressed(public).parquet(staging)
     return spark.read.schema(public.schema).parquet(f"{month.path}/{day:%d}")
 
 

@@ -44,6 +44,18 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(rows: DataFrame) -> list[dict[str, str]]:
+    """The columns, with their types, that each planned shuffle moves; the last shuffle first."""
+
+    def walk(node) -> Iterable[dict[str, str]]:
+        if node.nodeName() == "Exchange":
+            yield {field.name(): field.dataType().typeName() for field in node.schema().fields()}
+        for number in range(node.children().size()):
+            yield from walk(node.children().apply(number))
+
+    return list(walk(rows._jdf.queryExecution().executedPlan().initialPlan()))
+
+
 def assert_matches_sql(rows: DataFrame, data_dir: str | Path, sql: str) -> None:
     assert_same_records(records(rows), query(data_dir, sql))
 
