@@ -15,7 +15,8 @@ from hubwright.sources.scratch import scratch_schema
 from hubwright.sources.tables import read_tables
 from hubwright.vault import model
 from hubwright.vault.loader import load_objects
-from tests.comparing import tuples
+from hubwright.vault.navigation import payment_bridge
+from tests.comparing import shuffles_of, tuples
 
 LINES = "order_id order_item_id product_id seller_id shipping_limit_date price freight_value"
 BRONZE = {
@@ -94,3 +95,14 @@ def test_marts_need_no_pairs_and_keep_no_outdated_days(spark, vault, monkeypatch
     build_marts(vault, marts)
     assert model.SAME_AS_CUSTOMER.name not in opened
     assert tuples(marts.table(POINT_IN_TIME).read(), "as_of_date") == [(date(2026, 7, 21),)] * 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_bridge_shuffles_packed_keys_and_returns_text(vault):
+    links = model.LINK_CUSTOMER_ORDER, model.LINK_ORDER_PAYMENT
+    stored = vault.read(item.name for item in (*links, model.SAT_ORDER, model.SAT_ORDER_PAYMENT))
+    bridge = payment_bridge(*stored.values())
+    moved = [column for shuffle in shuffles_of(bridge) for column in shuffle.items()]
+    assert {kind for name, kind in moved if name.endswith("_hk")} == {"binary"}
+    (keys,) = tuples(stored["link_customer_order"], "customer_hk", "order_hk")
+    assert tuples(bridge) == [(*keys, None, 1, Decimal(80))]
