@@ -20,6 +20,7 @@ from hubwright.changes.events import (
 )
 from hubwright.functions import business_rules as rules
 from hubwright.functions.columns import all_of, quote_all
+from hubwright.operators.narrowing import narrowed, split_by_keys_of
 from hubwright.sources.datasets import CUSTOMER_DATASETS, PERSON, without_lineage
 from hubwright.sources.tables import Tables
 
@@ -53,12 +54,13 @@ def apply_contact_changes(crm: DataFrame, events: DataFrame) -> DataFrame:
         is_usable = has_type(event_type) & all_of(map(F.isnotnull, values))
         last_changes.append(last_value(F.when(is_usable, F.struct(*values))).alias(event_type))
         updates |= {field: F.coalesce(f"{event_type}.{field}", field) for field in fields}
-    latest = events.where(has_type(*CONTACT_FIELDS)).groupBy(PERSON).agg(*last_changes)
-    return _update(crm, latest, updates)
+    events = events.where(has_type(*CONTACT_FIELDS))
+    return _update(crm, events, events.groupBy(PERSON).agg(*last_changes), updates)
 
 
 def apply_logins(accounts: DataFrame, events: DataFrame) -> DataFrame:
     """Move the last login forward and take over browser and device; adds `login_count`."""
+    events = events.where(has_type("LOGIN"))
     logins = (
         each_once(events, ["LOGIN"], "event_time", "payload.browser", "payload.device")
         .groupBy(PERSON)
@@ -74,7 +76,7 @@ def apply_logins(accounts: DataFrame, events: DataFrame) -> DataFrame:
         "browser": F.coalesce("new_browser", "browser"),
         "device": F.coalesce("new_device", "device"),
     }
-    return _update(accounts, logins, updates, login_count=F.zeroifnull("logins"))
+    return _update(accounts, events, logins, updates, login_count=F.zeroifnull("logins"))
 
 
 def apply_new_orders(
@@ -84,6 +86,7 @@ def apply_new_orders(
 
     With a roster of `managers`, buyers also get an account manager of their group.
     """
+    events = events.where(has_type("NEW_ORDER"))
     orders = (
         each_once(events, ["NEW_ORDER"], order_amount().alias("amount"))
         .groupBy(PERSON)
@@ -103,7 +106,7 @@ def apply_new_orders(
     if managers:
         slot = rules.manager_slot(PERSON)
         updates["account_manager"] = rules.account_manager(group, slot, managers)
-    return _update(erp, orders, updates, new_orders=F.zeroifnull("orders"))
+    return _update(erp, events, orders, updates, new_orders=F.zeroifnull("orders"))
 
 
 def recompute_loyalty(members: DataFrame, erp: DataFrame, events: DataFrame) -> DataFrame:
@@ -113,11 +116,12 @@ def recompute_loyalty(members: DataFrame, erp: DataFrame, events: DataFrame) ->
     available, so no order is needed here. Tier and wallet follow the points earned.
     """
     earned = erp.select(PERSON, rules.earned_points("total_spent").alias("earned"))
+    events = events.where(has_type(*EVENT_TYPES["loyalty_customers"]))
     activity = (
         each_once(events, EVENT_TYPES["loyalty_customers"], requested_points().alias("asked"))
         .groupBy(PERSON)
         .agg(F.sum("asked").alias("asked"))
-        .join(earned, PERSON, "left")
+        .join(narrowed(earned, events, [PERSON]), PERSON, "left")
     )
     points = F.coalesce("earned", "points", F.lit(0))
     granted = F.least("asked", rules.at_least_zero("available_points"))
@@ -129,16 +133,22 @@ def recompute_loyalty(members: DataFrame, erp: DataFrame, events: DataFrame) ->
         "tier": rules.loyalty_tier(points),
         "wallet_balance": rules.wallet_balance(points),
     }
-    return _update(members, activity, updates)
+    return _update(members, events, activity, updates)
 
 
 def _update(
-    state: DataFrame, per_person: DataFrame, updates: Mapping[str, Column], **added: Column
+    state: DataFrame,
+    events: DataFrame,
+    per_person: DataFrame,
+    updates: Mapping[str, Column],
+    **added: Column,
 ) -> DataFrame:
     """Apply expressions over the old values and `per_person` to the people who have a row there.
 
-    Updates of columns that the state does not carry are left out.
+    `per_person` sums up the `events`; people without any stay out of the join. Updates of columns
+    that the state does not carry are left out.
     """
+    named, others = split_by_keys_of(state, events, [PERSON]) or (state, state.limit(0))
     is_touched = F.isnotnull("_touched")
     updated = {
         name: F.when(is_touched, value).otherwise(F.col(name))
@@ -146,7 +156,8 @@ def _update(
         if name in state.columns
     }
     return (
-        state.join(per_person.withColumn("_touched", F.lit(True)), PERSON, "left")
+        named.join(per_person.withColumn("_touched", F.lit(True)), PERSON, "left")
+        .unionByName(others, allowMissingColumns=True)
         .withColumns({**updated, **added, "changed": is_touched})
         .selectExpr(*quote_all(state.columns), *added, "changed")
     )

@@ -10,6 +10,7 @@ from hubwright.customers.terms import with_erp_terms, with_opening_balance
 from hubwright.functions.business_rules import Roster, money
 from hubwright.functions.text import joined_if_any
 from hubwright.operators.grouping import least_row
+from hubwright.operators.narrowing import narrowed
 from hubwright.operators.ordering import number_rows
 from hubwright.sources.datasets import PERSON
 
@@ -29,7 +30,8 @@ def new_customers(
     sign_ups = events.where(has_type("NEW_CUSTOMER") & F.isnotnull(PERSON)).select(
         PERSON, *EVENT_ORDER, *(f"payload.{field}" for field in _SIGN_UP_FIELDS)
     )
-    unknown = least_row(sign_ups, [PERSON], EVENT_ORDER).join(master, PERSON, "left_anti")
+    known = narrowed(master, sign_ups, [PERSON])
+    unknown = least_row(sign_ups, [PERSON], EVENT_ORDER).join(known, PERSON, "left_anti")
     numbered = number_rows(unknown, EVENT_ORDER, "customer_no", start=master.count() + 1)
     full_name, sign_up_date = joined_if_any(" ", *_NAMES), F.to_date("event_time")
     people = numbered.withColumns(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hubwright.changes.events import EVENT_TYPES, each_once, has_type
 from hubwright.functions.columns import one_row_each, record
 from hubwright.operators.grouping import union_all
+from hubwright.operators.narrowing import narrowed
 from hubwright.operators.skew import lookup
 from hubwright.sources.datasets import DATASETS, PERSON
 from hubwright.sources.tables import Tables
@@ -42,7 +43,7 @@ def new_orders(events: DataFrame, erp_ids: DataFrame) -> DataFrame:
     if repeated := erp_ids.groupBy(PERSON).count().where("count > 1").first():
         raise ValueError(f"The ERP holds {repeated['count']} records of person {repeated[PERSON]}")
     orders = each_once(events, ["NEW_ORDER"], "payload.order_id", "event_time")
-    ids = erp_ids.select(PERSON, "erp_customer_id")
+    ids = narrowed(erp_ids.select(PERSON, "erp_customer_id"), orders, [PERSON])
     return lookup(orders, ids, [PERSON], "left", census=events.where(has_type("NEW_ORDER"))).select(
         "order_id",
         F.col("event_time").alias("order_purchase_timestamp"),

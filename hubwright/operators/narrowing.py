@@ -26,9 +26,29 @@ def with_keys_of(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> Data
     The batch's key hashes are broadcast if they are few enough, so the table is filtered where it
     is read. Otherwise this is a salted join, which shuffles the table unless it is bucketed.
     """
-    if is_worth_narrowing(stored):
-        key_hash = F.xxhash64(*quote_all(on))
-        wanted = materialize(batch.select(key_hash.alias("_wanted")).distinct(), "batch-keys")
-        if wanted.count() <= MAX_BATCH_KEYS:
-            return stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
+    if parts := split_by_keys_of(stored, batch, on):
+        return parts[0]
     return lookup(stored, batch.select(quote_all(on)).distinct(), on, "left_semi")
+
+
+def narrowed(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least the stored rows whose key the batch has; all, where fewer would take a shuffle."""
+    parts = split_by_keys_of(stored, batch, on)
+    return parts[0] if parts else stored
+
+
+def split_by_keys_of(
+    stored: DataFrame, batch: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame] | None:
+    """The stored rows whose key the batch may have, and all others, without shuffling either.
+
+    None if the table is too small to be worth it or the batch has too many keys to broadcast.
+    """
+    if not is_worth_narrowing(stored):
+        return None
+    key_hash = F.xxhash64(*quote_all(on))
+    wanted = materialize(batch.select(key_hash.alias("_wanted")).distinct(), "batch-keys")
+    if wanted.count() > MAX_BATCH_KEYS:
+        return None
+    wanted, is_wanted = F.broadcast(wanted), key_hash == F.col("_wanted")
+    return stored.join(wanted, is_wanted, "left_semi"), stored.join(wanted, is_wanted, "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from hubwright.session import in_parallel
 from hubwright.sources.files import Folder
-from hubwright.sources.tables import Tables, new_fields
+from hubwright.sources.tables import Tables, compressed, new_fields
 
 _ADDED = ".added"
 
@@ -44,7 +44,7 @@ class SavedState:
             parts[name + _ADDED] = self._in_saved_columns(name, rows)
         with self._root.publishing(f"{number:08d}-{label}") as staging:
             in_parallel(
-                self.spark, lambda name: parts[name].write.parquet(f"{staging}/{name}"), parts
+                self.spark, lambda name: compressed(parts[name]).parquet(f"{staging}/{name}"), parts
             )
 
     def read(self, name: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from hubwright.changes import apply
 from hubwright.customers.layouts import LAYOUTS, in_layout
+from hubwright.operators import narrowing
 from hubwright.plans import queries
 from hubwright.plans.daily_increment import (
     TRANSACTIONS,
@@ -22,7 +24,7 @@ from hubwright.sources.tables import read_table
 from hubwright.vault.duckdb_sql import hashed
 from hubwright.vault.loader import stage
 from hubwright.vault.model import SATELLITE_OF
-from tests.comparing import assert_matches_sql, tuples
+from tests.comparing import assert_matches_sql, plan_of, tuples
 
 
 def day(number: int) -> date:
@@ -128,3 +130,31 @@ def test_the_feeds_payments_have_their_satellites_hashdiff(spark, odd_dir):
                {hashed("NULL", "NULL", "payload.amount")} AS hashdiff
         FROM (SELECT DISTINCT * FROM change_events) WHERE event_type = 'NEW_ORDER'"""
     assert_matches_sql(payments.drop("dataset", "batch_id", "load_datetime"), odd_dir, expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_people_without_events_stay_out_of_the_join(frame, deliver, unread, monkeypatch):
+    monkeypatch.setattr(narrowing, "MIN_STORED_BYTES", 0)
+    logins = enumerate(["ana", "stranger", None])
+    deliver(*((number, 2, 2, person, "LOGIN", {"device": "new"}) for number, person in logins))
+    people = [(person, "old") for person in ("ana", "ana", "bia", None)]
+    accounts = frame(f"{PERSON} STRING, device STRING", *people)
+    few = apply.apply_logins(accounts, unread())
+    monkeypatch.setattr(narrowing, "MAX_BATCH_KEYS", 1)
+    many = apply.apply_logins(accounts, unread())
+    assert "BroadcastHashJoin LeftAnti" in plan_of(few) and "Broadcast" not in plan_of(many)
+    expected = [(None, "old", 0, False), *[("ana", "new", 1, True)] * 2, ("bia", "old", 0, False)]
+    assert tuples(few) == tuples(many) == expected
+
+
+def test_a_run_over_narrowed_state_applies_every_event(state, deliver, run, monkeypatch):
+    monkeypatch.setattr(narrowing, "MIN_STORED_BYTES", 0)
+    deliver(
+        (1, 2, 2, "ana", "NEW_ORDER", {"amount": Decimal(10)}),
+        (2, 2, 2, "ana", "NEW_CUSTOMER", {"phone": "again"}),
+        (3, 2, 2, "bia", "NEW_CUSTOMER", {"phone": "first"}),
+    )
+    run(2)
+    figures = tuples(customer_overview(state), PERSON, "phone", "total_orders", "points")
+    assert figures == [("ana", None, 1, 100), ("bia", "first", 0, 0)]
+    assert tuples(state.read("erp_orders"), "erp_customer_id") == [("A",)]
