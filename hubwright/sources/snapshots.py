@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hubwright.functions.columns import quote_all
 from hubwright.sources.catalog import Table
 from hubwright.sources.files import Journal
+from hubwright.sources.tables import compressed
 
 
 class Snapshot:
@@ -40,13 +41,15 @@ class Snapshot:
     def fold_if_due(self) -> None:
         """Write a new snapshot once the rows written since outnumber those of the last.
 
-        That costs a constant amount per written row, and keeps a read at two rows per key.
+        That costs a constant amount per written row, and keeps a read at two rows per key. The
+        first snapshot waits until the table has more than that; before, it would be a mere copy.
         """
         files = self._files()
         fold, recent = self._last_fold(files), self._recent(files)
-        if recent.count() > 2 * (fold["rows"] if fold else 0):
+        keys = fold["rows"] if fold else recent.agg(F.approx_count_distinct(self._key)).first()[0]
+        if recent.count() > 2 * keys:
             fold = {"folder": uuid4().hex, "files": sorted(files)}
-            self._newest(recent).write.parquet(f"{self._root}/{fold['folder']}")
+            compressed(self._newest(recent)).parquet(f"{self._root}/{fold['folder']}")
             self._journal.write(fold | {"rows": self._folded(fold).count()})
 
     def _files(self) -> set[str]:

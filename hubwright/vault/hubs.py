@@ -44,6 +44,11 @@ def first_sightings(hub: Hub, seen: DataFrame) -> DataFrame:
     return _hashed(hub, least_row(seen, [hub.business_key, CONTEXT], AUDIT_COLUMNS))
 
 
+def natural_key(hub: Hub) -> list[str]:
+    """The columns that the hash key is made of. Sightings are grouped by these."""
+    return [hub.business_key, CONTEXT]
+
+
 def tracking(hub: Hub, seen: DataFrame) -> DataFrame:
     """When each key was first and last delivered, and in how many batches and rows.
 

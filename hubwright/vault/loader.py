@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubwright.functions.clock import utc_time
-from hubwright.operators.narrowing import is_worth_narrowing, with_keys_of
+from hubwright.operators.narrowing import is_worth_narrowing, narrowed, with_keys_of
 from hubwright.session import in_parallel
 from hubwright.sources.catalog import BATCH_COLUMN, Schema, Table
 from hubwright.sources.files import Journal
@@ -98,6 +98,8 @@ def load_increment(item: VaultObject, seen: DataFrame, vault: Schema) -> None:
     """Add one batch of an object's `sightings` to what is stored."""
     table = vault.table(item.name)
     match item:
+        case Hub() if _is_stored_unbucketed(table):
+            _extend_hub(item, seen, table)
         case Hub():
             _insert_few(table, hubs.first_sightings(item, seen), item.key)
         case Link():
@@ -129,7 +131,20 @@ def _insert_few(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         table.insert_new(rows, key)
         return
     rows = materialize(rows, table.name)
-    table.append(rows.join(with_keys_of(stored, rows, key), list(key), "left_anti"), key[0])
+    # With its true size known, a short list of stored keys is broadcast and no row is shuffled.
+    known = materialize(with_keys_of(stored.select(*key), rows, key), "known")
+    table.append(rows.join(known, list(key), "left_anti"), key[0])
+
+
+def _is_stored_unbucketed(table: Table) -> bool:
+    return table.exists() and not table.bucketing()[0]
+
+
+def _extend_hub(hub: Hub, seen: DataFrame, table: Table) -> None:
+    """Compare by business key: the batch is grouped by it already, and no hash is shuffled."""
+    key = hubs.natural_key(hub)
+    stored = narrowed(table.read(), seen, key)
+    table.append(hubs.first_sightings(hub, seen).join(stored, key, "left_anti"))
 
 
 def _extend_history(satellite: Satellite, seen: DataFrame, table: Table) -> None:

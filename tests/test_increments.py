@@ -55,3 +55,12 @@ def test_replayed_increments_after_a_full_load_give_the_same_keys(spark, odd_dir
     for days in ((203, 209), (203, 209), (210, 366)):
         load_increment(item, sightings(item, part(*days)), schema)
     assert_same_rows(table.read().select(*item.key), stage(item, bronze).select(*item.key))
+
+
+def test_a_table_without_history_is_not_copied_into_a_snapshot(spark, schema):
+    table = schema.table("versions")
+    table.append(spark.range(10).withColumn("turn", F.lit(0)))
+    snapshot = Snapshot(table, "id", "turn")
+    snapshot.fold_if_due()
+    assert set(snapshot.recent_rows().inputFiles()) == set(table.read().inputFiles())
+    assert tuples(snapshot.newest_rows()) == [(key, 0) for key in range(10)]
