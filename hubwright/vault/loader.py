@@ -65,6 +65,8 @@ def load_object(item: VaultObject, bronze: Tables, vault: Schema) -> Table:
         evidence = materialize(same_as.evidence(sightings(item, bronze)), "evidence")
         table.insert_new(same_as.match(item, evidence), item.key)
         evidence_table(item, vault).insert_new(evidence, (*same_as.MATCH_KEY, "identity"))
+    elif isinstance(item, Hub) and _is_stored_unbucketed(table):
+        table.append(stage(item, bronze).join(table.read(), hubs.natural_key(item), "left_anti"))
     else:
         table.insert_new(stage(item, bronze), item.key)
     return table

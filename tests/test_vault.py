@@ -6,6 +6,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from hubwright.sources.catalog import Table
 from hubwright.sources.scratch import scratch_schema
 from hubwright.sources.tables import read_tables
 from hubwright.vault import duckdb_sql, history, model, navigation, queries
@@ -19,7 +20,7 @@ from hubwright.vault.loader import (
     stage,
 )
 from hubwright.vault.satellites import flag_redundant
-from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, tuples
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, shuffles_of, tuples
 
 CRM = "crm_customer_id STRING, city STRING, _ingested_at TIMESTAMP_NTZ"
 
@@ -201,3 +202,17 @@ def test_a_hub_reads_three_columns_and_shuffles_once(spark, sample_dir):
     assert "struct<product_id:string,_source_system:string,_ingested_at:timestamp_ntz>" in plan
     assert "IsNotNull(product_id)" in plan and "partial_min" in plan
     assert plan.count(") Exchange") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hub_is_reloaded_without_shuffling_hashes(frame, schema, monkeypatch):
+    hub, added = model.HUB_CUSTOMER, []
+    load_object(hub, {"crm_customers": frame(CRM, ("a", None, day(1)))}, schema)
+    again = frame(CRM, (" A", None, day(2)), ("b", None, day(2)))
+    erp = again.withColumnRenamed("crm_customer_id", "erp_customer_id")
+    monkeypatch.setattr(Table, "append", lambda table, rows, **options: added.append(rows))
+    load_object(hub, {"crm_customers": again, "erp_customers": erp}, schema)
+    (rows,) = added
+    assert [hub.hash_key in moved for moved in shuffles_of(rows)] == [False, False]
+    expected = [("CRM", "B"), ("ERP", "A"), ("ERP", "B")]
+    assert tuples(rows, "business_key_context", "customer_bk") == expected
