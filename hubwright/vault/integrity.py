@@ -9,19 +9,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubwright.functions.columns import all_of, any_of, one_row_each, record
+from hubwright.functions.hashing import hex_text, pack
 from hubwright.operators.grouping import union_all
+from hubwright.operators.sizing import in_bounded_tasks
 from hubwright.sources.tables import Tables
 from hubwright.vault import satellites
 from hubwright.vault.model import Hub, SameAsLink, Satellite, VaultObject, find_object
 
 Parents = tuple[VaultObject, ...]
 
+# Roughly how much larger a key's counts for all roles are in memory than its rows on disk.
+_COUNTS_GROWTH = 4
+
 
 def orphans(vault: Tables) -> DataFrame:
     """Keys whose parent lacks them (NO_PARENT) and hub keys without attributes (NO_SATELLITE).
 
     `vault` holds the objects to check, by name. All of their keys meet in one aggregation that
     counts the rows holding a key in each role, so every table is read once and nothing is joined.
+    Keys get that wide row of counts only after the shuffle, in tasks of bounded size.
     """
     objects = [find_object(name) for name in vault]
     parents = {parent for item in objects for parent in item.parents}
@@ -35,15 +41,18 @@ def orphans(vault: Tables) -> DataFrame:
             held.append((_role(item), F.col(item.hash_key)))
         roles += dict(held)
         keys = (record(role=F.lit(roles.index(role)), hash_key=key) for role, key in held)
-        mentions.append(vault[item.name].select(one_row_each(keys)))
+        mentions.append(_counted(item, vault[item.name].select(one_row_each(keys))))
+    counts = (
+        F.sum(F.when(F.col("role") == n, F.col("count")).otherwise(0)).alias(role)
+        for n, role in enumerate(roles)
+    )
     return (
-        union_all(mentions)
-        .where("hash_key IS NOT NULL")
+        in_bounded_tasks(union_all(mentions), ["hash_key"], _COUNTS_GROWTH)
         .groupBy("hash_key")
-        .agg(*(F.count_if(F.col("role") == n).alias(role) for n, role in enumerate(roles)))
+        .agg(*counts)
         .select("hash_key", one_row_each(_finding(item, objects) for item in objects))
         .where("row_count > 0")
-        .select("object_name", "problem", "hash_key", "row_count")
+        .select("object_name", "problem", hex_text("hash_key").alias("hash_key"), "row_count")
     )
 
 
@@ -102,6 +111,14 @@ def _daily_accounts(entries: DataFrame) -> DataFrame:
     )
 
 
+def _counted(item: VaultObject, mentions: DataFrame) -> DataFrame:
+    """Mentions with a `count`. Only a link can hold a key very often, so only its are summed."""
+    mentions = pack(mentions.where("hash_key IS NOT NULL"), "hash_key")
+    if isinstance(item, Hub | Satellite):
+        return mentions.withColumn("count", F.lit(1))
+    return mentions.groupBy("role", "hash_key").count()
+
+
 def _role(item: VaultObject, parents: Parents = ()) -> str:
     """Names the count of an object's rows that hold a key as their own, or for some parents."""
     return "__".join(member.name for member in (item, *parents))
