@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hubwright.functions.hashing import pack
 from hubwright.identity import candidates, groups, link_audit, match_model, match_weights
 from hubwright.identity.duplicates import DUPLICATE_ATTRIBUTES, duplicate_registrations
 from hubwright.identity.golden import GOLDEN_DETAILS, golden_records
@@ -85,13 +86,17 @@ def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def golden_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored record per identity group, from the best current values of all systems."""
+
+    def kept(rows: DataFrame, label: str) -> DataFrame:
+        return materialize(pack(rows, "customer_hk", "group_hk", "order_hk"), label)
+
     bronze = read_tables(spark, data_dir, HUB_CUSTOMER.tables)
     orders = stage(LINK_CUSTOMER_ORDER, bronze).select("customer_hk", "order_hk")
     built = side_by_side(
         spark,
-        lambda: materialize(_groups(bronze), "groups"),
-        lambda: materialize(_details(bronze, CUSTOMER_DATASETS, GOLDEN_DETAILS), "details"),
-        lambda: materialize(orders, "orders"),
+        lambda: kept(_groups(bronze).select("customer_hk", "group_hk"), "groups"),
+        lambda: kept(_details(bronze, CUSTOMER_DATASETS, GOLDEN_DETAILS), "details"),
+        lambda: kept(orders, "orders"),
     )
     table = scratch_schema(spark, "identity").table("golden_customer")
     table.overwrite(golden_records(*built))
